@@ -1,4 +1,10 @@
-"""One random forest for all sensor pairs together, fitted by MLlib across the cluster."""
+"""One MLlib random forest for all sensor pairs together.
+
+MLlib bins every feature anyway, yet it keeps one bootstrap count per tree for each row, and visits
+each row once per tree and level. So the examples are first merged into the cells of a quantile
+grid, and the forest is fitted on the cells, weighted by their counts. Every example takes part,
+and the cost that grows with the data is two scans; the bootstrap draws cells instead of rows.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +13,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +24,33 @@ from gaugeline.forecasting.settings import DEFAULT_FOREST, ForestSettings
 from gaugeline.operators.ordering import union_all
 from gaugeline.runtime import concurrently, materialize
 
+# From fewer cells than this, a tree might draw an empty sample, and would then predict 0.
+_MIN_BOOTSTRAP_CELLS = 32
+
 
 def fit_fleet_forest(
     train: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = DEFAULT_FOREST
 ) -> PipelineModel | None:
     """A model on the unscaled ``features``; None without examples.
 
-    MLlib passes over ``train`` several times, so it should be stored rather than a long plan.
+    ``train`` is read more than once, so it should be stored rather than a long plan.
     """
     if train.isEmpty():
         return None
+    cells = _grid_cells(train, features, forest.bins)
     regressor = RandomForestRegressor(
         labelCol=LABEL,
+        weightCol="n_examples",
         predictionCol="predicted",
         numTrees=forest.trees,
         seed=forest.seed,
         maxDepth=forest.max_depth,
         maxBins=forest.bins,
         featureSubsetStrategy="all",
+        bootstrap=cells.count() >= _MIN_BOOTSTRAP_CELLS,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, regressor]).fit(train.select(*features, LABEL))
+    return Pipeline(stages=[assembler, regressor]).fit(cells)
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -92,3 +104,12 @@ def backtest(
     latest = [row.day for row in dated.select("day").distinct().orderBy(F.desc("day")).take(days)]
     replays = (partial(replay, day) for day in latest or [date.max])
     return union_all(concurrently(dated.sparkSession, *replays))
+
+
+def _grid_cells(train: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+    """The mean features, mean label and ``n_examples`` of each occupied cell."""
+    cell = [f"{feature}_bin" for feature in features]
+    grid = QuantileDiscretizer(inputCols=list(features), outputCols=cell, numBuckets=bins).fit(train)
+    means = (F.avg(name).alias(name) for name in (*features, LABEL))
+    cells = grid.transform(train).groupBy(*cell).agg(*means, F.count("*").alias("n_examples"))
+    return materialize(cells.sortWithinPartitions(*cell).drop(*cell), "cells")

@@ -39,5 +39,6 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def add_seconds(ts: Column, seconds: Column) -> Column:
-    """``ts`` moved by whole seconds; null where that leaves the calendar."""
-    return F.try_add(ts, F.try_multiply(F.expr("INTERVAL '1' SECOND"), seconds))
+    """``ts`` moved by whole seconds; null where that leaves the years 1 to 9999."""
+    moved = F.try_add(ts, F.try_multiply(F.expr("INTERVAL '1' SECOND"), seconds))
+    return F.when(moved.between(instant(datetime.min), instant(datetime.max)), moved)

@@ -15,7 +15,7 @@ def number_from_text(text: Column) -> Column:
 
     A plain cast would also take ``nan``, ``inf`` and ``12f``.
     """
-    cleaned = F.replace(F.trim(text), F.lit(","), F.lit("."))
+    cleaned = _replace(F.trim(text), {",": "."})
     number = cleaned.try_cast("double")
     return F.when(cleaned.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
@@ -29,16 +29,23 @@ def time_from_text(text: Column) -> Column:
 def drop_invalid_utf8(raw: Column) -> Column:
     """Bytes or unchecked text as valid text, without the bytes that are not UTF-8.
 
-    Spark can only turn such bytes into replacement characters, which are then removed. Where
-    damaged text also holds a genuine replacement character, it is kept as a question mark.
+    Spark can only turn such bytes into replacement characters, which are then removed. Genuine
+    replacement characters are escaped meanwhile, so they stay.
     """
     text = raw.cast("string")
-    marker = F.lit(_REPLACEMENT_CHARACTER)
-    repaired = F.make_valid_utf8(F.replace(text, marker, F.lit("?")))
-    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(repaired, marker, F.lit("")))
+    escaped = _replace(text, {"?": "?0", _REPLACEMENT_CHARACTER: "?1"})
+    repairs = {_REPLACEMENT_CHARACTER: "", "?1": _REPLACEMENT_CHARACTER, "?0": "?"}
+    repaired = _replace(F.make_valid_utf8(escaped), repairs)
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
 def two_decimals(number: Column) -> Column:
     """A number with a point, two decimals and no thousands separator."""
     fixed = number.try_cast("decimal(18,2)").cast("string")
     return F.coalesce(fixed, F.format_string("%.2f", number))
+
+
+def _replace(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

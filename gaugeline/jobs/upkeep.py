@@ -12,7 +12,7 @@ from gaugeline.jobs.loading import rejected
 from gaugeline.operators.admission import is_stored, judge_staged_readings
 from gaugeline.operators.merging import MEASUREMENT, corrections, deduplicate_readings, last_values
 from gaugeline.operators.reports import asset_totals
-from gaugeline.runtime import concurrently, materialize
+from gaugeline.runtime import concurrently, materialize, materialize_with_days
 from gaugeline.schemas import ASSETS, READINGS, REJECTED_READINGS, SENSORS, Table
 from gaugeline.sources.store import Store, Transaction
 
@@ -57,10 +57,10 @@ def upsert_readings(store: Store, staged: DataFrame) -> DataFrame:
     Returns the whole merged table with each key's ``outcome``. Merging again changes nothing.
     """
     with store.transaction() as transaction:
-        judged = materialize(judge_staged_readings(staged, transaction.read(SENSORS)), "judged")
-        valid = judged.where(is_stored())
-        current = transaction.read(KEYED_READINGS, days=days_of(valid, "ts"))
-        changes = materialize(corrections(current, last_values(valid, "row_id")), "corrections")
+        judged = judge_staged_readings(staged, transaction.read(SENSORS))
+        judged, days = materialize_with_days(judged, "ts")
+        incoming = last_values(judged.where(is_stored()), "row_id")
+        changes = materialize(corrections(transaction.read(KEYED_READINGS, days=days), incoming))
         invalid = rejected(judged).join(transaction.read(REJECTED_READINGS), "row_id", "left_anti")
         concurrently(
             store.spark,
@@ -85,9 +85,9 @@ def refresh_hourly_summary(store: Store, staged: DataFrame) -> None:
     """
     with store.transaction() as transaction:
         judged = judge_staged_readings(staged, transaction.read(SENSORS))
-        valid = materialize(judged.where(is_stored()).select("row_id", *MEASUREMENT, "value"))
-        folded = transaction.read(SUMMARISED_ROWS, days=days_of(valid, "ts"))
-        fresh = valid.join(folded, "row_id", "left_anti")
+        valid = judged.where(is_stored()).select("row_id", *MEASUREMENT, "value")
+        valid, days = materialize_with_days(valid, "ts")
+        fresh = valid.join(transaction.read(SUMMARISED_ROWS, days=days), "row_id", "left_anti")
         increments = _hourly_totals(transaction, fresh).withColumn("n_added", F.col("n_readings"))
         concurrently(
             store.spark,
@@ -108,24 +108,18 @@ def hourly_summary(store: Store) -> DataFrame:
     )
 
 
-def accumulate(transaction: Transaction, table: Table, increments: DataFrame) -> DataFrame:
-    """Add ``increments`` to a table of counts and sums, and return the rows that changed.
+def accumulate(
+    transaction: Transaction, table: Table, increments: DataFrame
+) -> tuple[DataFrame, set[date]]:
+    """Add ``increments`` to a table of counts and sums; return the changed rows and their days.
 
     Only the days that the increments touch are read, and only the changed keys are written.
     """
     key = list(table.upsert_key)
-    increments = materialize(increments.select(*table.columns), "increments")
-    stored = transaction.read(table, days=days_of(increments, table.time_column))
+    increments, days = materialize_with_days(increments.select(*table.columns), table.time_column)
+    stored = transaction.read(table, days=days).join(increments, key, "left_semi")
     sums = [F.sum(name).alias(name) for name in table.columns if name not in key]
-    changed = stored.join(increments, key, "left_semi").unionByName(increments)
-    changed = materialize(changed.groupBy(*key).agg(*sums), "totals")
-    transaction.upsert(table, changed)
-    return changed
-
-
-def days_of(rows: DataFrame, time_column: str) -> set[date]:
-    """The calendar days that ``rows`` touch."""
-    return {day for (day,) in rows.select(F.to_date(time_column)).distinct().collect()}
+    return transaction.upsert(table, stored.unionByName(increments).groupBy(*key).agg(*sums)), days
 
 
 def _hourly_totals(transaction: Transaction, readings: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline.sources.files import Folder
+from gaugeline.sources.files import NO_SUCCESS_FILE, Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -23,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -67,10 +71,17 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(location)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_with_days(rows: DataFrame, time_column: str) -> tuple[DataFrame, set[date]]:
+    """Like :func:`materialize`, and also return the calendar days that the rows touch."""
+    stored = materialize(rows)
+    days = stored.select(F.to_date(time_column)).distinct().collect()
+    return stored, {day for (day,) in days if day is not None}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:

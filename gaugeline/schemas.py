@@ -83,6 +83,17 @@ STAGED_RECORDS = Table(
 )
 METRIC_FILES = Table("metric_files", "pair_id bigint, json_text string")
 
+DATASET_TABLES = (
+    *CORE_TABLES,
+    SENSOR_PAIRS,
+    SERIAL_LOGS,
+    SERIAL_LINES,
+    WIDE_CSV_FILES,
+    STAGED_READINGS,
+    STAGED_RECORDS,
+    METRIC_FILES,
+)
+
 # Where a loaded reading came from: a log's sample, a CSV file's record or a staged row.
 _ORIGIN = (
     "log_id bigint, ordinal bigint, file_id bigint, row_no bigint, role string, "

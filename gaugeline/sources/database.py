@@ -79,7 +79,7 @@ class Database:
         with self._statement() as statement:
             if not _exists(statement, name):
                 if _numbers(statement, "COUNT(*)", staging) == [expected]:
-                    statement.executeUpdate(self._rename_sql(staging, name))
+                    self._rename(statement, staging, name)
                     return
                 self._write(rows.limit(0), name)
             statement.executeUpdate(f"INSERT INTO {name} SELECT DISTINCT * FROM {staging}")
@@ -108,10 +108,15 @@ class Database:
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def _rename_sql(self, old: str, new: str) -> str:
-        identifier = self.spark._jvm.org.apache.spark.sql.connector.catalog.Identifier.of
-        no_schema = self.spark.sparkContext._gateway.new_array(self.spark._jvm.java.lang.String, 0)
-        return self._dialect().renameTable(identifier(no_schema, old), identifier(no_schema, new))
+    def _rename(self, statement: Any, old: str, new: str) -> None:
+        """The dialect quotes both names, so they are spelt the way the database stores them."""
+        if statement.getConnection().getMetaData().storesUpperCaseIdentifiers():
+            old, new = old.upper(), new.upper()
+        jvm = self.spark._jvm
+        no_schema = self.spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
+        identifier = jvm.org.apache.spark.sql.connector.catalog.Identifier
+        names = (identifier.of(no_schema, name) for name in (old, new))
+        statement.executeUpdate(self._dialect().renameTable(*names))
 
     @contextmanager
     def _statement(self) -> Iterator[Any]:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A longer text continues in further files, so that no task has to write more than this.
 LINES_PER_FILE = 1_000_000
 
+# Writer options for folders that nobody polls for completion.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""

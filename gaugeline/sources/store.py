@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gaugeline.runtime import scratch_folder
 from gaugeline.schemas import Table
 from gaugeline.sources.dataset import Dataset
-from gaugeline.sources.files import Folder
+from gaugeline.sources.files import NO_SUCCESS_FILE, Folder
 
 _DAY = "on_day"
 _REVISION_TYPES = {"revision": "bigint", "withdrawn": "boolean"}
@@ -45,6 +45,7 @@ class Snapshot:
         state = json.loads(store.commits.read_text(names[-1])) if names else {}
         self.version: int = state.get("version", 0)
         self.folders: dict[str, list[dict]] = state.get("folders", {})
+        self.revisions: dict[str, int] = state.get("revisions", {})
         self.highest_keys: dict[str, int] = state.get("highest_keys", {})
         self.stream_batches: dict[str, int] = state.get("stream_batches", {})
 
@@ -56,17 +57,12 @@ class Snapshot:
         With ``days`` or ``since``, only those calendar days are returned and no other day's files
         are opened.
         """
-        paths = [
-            folder["path"]
+        wanted = [
+            folder
             for folder in self.folders.get(table.name, [])
             if folder["day"] is None or _is_wanted(date.fromisoformat(folder["day"]), days, since)
         ]
-        types = _file_types(table)
-        if paths:
-            schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-            rows = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            rows = _conform(self.spark.range(1).limit(0), types)
+        rows = self._scan(table, wanted)
         if days is not None:
             rows = rows.where(F.to_date(table.time_column).isin(list(days)))
         if since is not None:
@@ -75,6 +71,13 @@ class Snapshot:
             rows = _newest_revisions(rows, table)
         return rows.select(*table.columns)
 
+    def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
+        types = _file_types(table)
+        if not folders:
+            return _conform(self.spark.range(1).limit(0), types)
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        return self.spark.read.schema(schema).parquet(*(folder["path"] for folder in folders))
+
 
 class Transaction(Snapshot):
     """Writes that become visible together at :meth:`commit`. Its reads include its own writes."""
@@ -92,14 +95,17 @@ class Transaction(Snapshot):
         if highest_key is not None:
             self.highest_keys[table.name] = highest_key
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or update one row per ``table.upsert_key``, or remove it if ``withdrawn`` is true.
 
         Only ``rows`` are written, as a new revision, so the cost does not grow with the table.
+        They are returned as read back from there.
         """
         if not table.upsert_key:
             raise ValueError(f"{table.name} has no upsert key")
-        self.append(table, rows)
+        written = self._write(table, rows)
+        self._set_folders(table, self.folders.get(table.name, []) + written)
+        return self._scan(table, written).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
@@ -141,6 +147,7 @@ class Transaction(Snapshot):
             {
                 "version": version,
                 "folders": self.folders,
+                "revisions": self.revisions,
                 "highest_keys": self.highest_keys,
                 "stream_batches": self.stream_batches,
             }
@@ -152,9 +159,10 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> list[dict]:
         path = f"{self.store.location}/{table.name}/{uuid.uuid4().hex}"
-        rows = _conform(rows.withColumn("revision", F.lit(self.version + 1)), _file_types(table))
+        revision = self.revisions[table.name] = self.revisions.get(table.name, 0) + 1
+        rows = _conform(rows.withColumn("revision", F.lit(revision)), _file_types(table))
         if not table.time_column:
-            rows.write.parquet(path)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
             return [{"path": path, "day": None}]
         rows = rows.withColumn(_DAY, F.to_date(table.time_column))
         # Both layouts spread a busy day or sensor over as many tasks as it needs.
@@ -163,7 +171,7 @@ class Transaction(Snapshot):
         else:
             rows = rows.hint("rebalance", _DAY)
         rows = rows.sortWithinPartitions(_DAY, *(table.cluster_by or table.upsert_key))
-        rows.write.partitionBy(_DAY).parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(_DAY).parquet(path)
         return [
             {"path": f"{path}/{name}", "day": _day_of(name)}
             for name in Folder(self.spark, path).names()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
@@ -15,7 +15,6 @@ from gaugeline.forecasting.examples import temporal_split, with_next_value
 from gaugeline.forecasting.fleet import fit_fleet_forest, predict
 from gaugeline.forecasting.settings import DEFAULT_FOREST, ForestSettings
 from gaugeline.jobs.training import load_fleet_model
-from gaugeline.jobs.upkeep import days_of
 from gaugeline.operators.series import complete_pairs
 from gaugeline.runtime import materialize
 from gaugeline.schemas import Table
@@ -43,7 +42,7 @@ class ForecastScoring:
     def __init__(self, model_location: str | None):
         self.model = load_fleet_model(model_location)
 
-    def update(self, transaction: Transaction, changed: DataFrame) -> None:
+    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         transaction.upsert(LIVE_PREDICTIONS, predict(self.model, complete_pairs(changed)))
 
 
@@ -64,11 +63,10 @@ class ForecastRetraining:
     tables = (LIVE_PREDICTIONS, FORECAST_REVIEWS)
     _loaded: dict[str | None, PipelineModel | None] = field(default_factory=dict, repr=False)
 
-    def update(self, transaction: Transaction, changed: DataFrame) -> None:
-        paired = complete_pairs(changed)
-        days = days_of(paired, "minute")
+    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         if not days:
             return
+        paired = complete_pairs(changed)
         reviews = transaction.read(FORECAST_REVIEWS)
         last = reviews.orderBy(F.desc("review_no")).first() or _BEFORE_FIRST_REVIEW
         model = self._model_at(last.model_location)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.jobs.ingest import NOISE_SEED, stage_logs
 from gaugeline.jobs.loading import store_readings
-from gaugeline.jobs.upkeep import days_of
 from gaugeline.operators.admission import judge_staged_readings
-from gaugeline.runtime import materialize, session_settings
+from gaugeline.runtime import materialize_with_days, session_settings
 from gaugeline.schemas import LOG_LEDGER, REJECTED_READINGS, SENSORS, TRACED_READINGS
 from gaugeline.sources.serial_logs import in_file_order, stream_serial_lines
 from gaugeline.sources.store import Store, Transaction
@@ -46,9 +44,8 @@ def start_validation(staged: DataFrame, store: Store, every: str | None = None)
     """
 
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
-        judged = judge_staged_readings(batch.drop("reading_id"), transaction.read(SENSORS))
-        judged = materialize(judged, "judged")
-        days = days_of(judged.where(F.col("ts").isNotNull()), "ts")
+        judged = judge_staged_readings(batch, transaction.read(SENSORS))
+        judged, days = materialize_with_days(judged, "ts")
         accepted = transaction.read(TRACED_READINGS, days=days).select("row_id")
         seen = accepted.unionByName(transaction.read(REJECTED_READINGS).select("row_id"))
         store_readings(transaction, judged.join(seen.dropna(), "row_id", "left_anti"))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.measures import ALERT_THRESHOLD, exceeds
-from gaugeline.jobs.upkeep import accumulate, days_of
+from gaugeline.jobs.upkeep import accumulate
 from gaugeline.operators.monitoring import WINDOW_MINUTES, kpi_aggregates
 from gaugeline.operators.series import ROLES, complete_pairs, of_role, pair_members
+from gaugeline.runtime import concurrently
 from gaugeline.schemas import Table
 from gaugeline.sources.store import Store, Transaction
 from gaugeline.streaming.runner import start_stream
@@ -49,8 +51,8 @@ SLIDING_KPIS = Table(
 class PairView(Protocol):
     tables: Sequence[Table]
 
-    def update(self, transaction: Transaction, changed: DataFrame) -> None:
-        """Bring ``tables`` up to date with ``changed(pair_id, minute, temp, aux)``."""
+    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
+        """Bring ``tables`` up to date with ``changed(pair_id, minute, temp, aux)``, on ``days``."""
 
 
 def start_pair_views(
@@ -67,9 +69,10 @@ def start_pair_views(
             for name, column in (("n", "n_readings"), ("total", "total"))
         ]
         by_role = minute_totals(batch).join(pair_members(pairs), "sensor_id")
-        changed = accumulate(transaction, PAIR_TOTALS, by_role.groupBy(*PAIR_MINUTE).agg(*sums))
-        for view in views:
-            view.update(transaction, pair_means(changed))
+        increments = by_role.groupBy(*PAIR_MINUTE).agg(*sums)
+        changed, days = accumulate(transaction, PAIR_TOTALS, increments)
+        updates = (partial(view.update, transaction, pair_means(changed), days) for view in views)
+        concurrently(store.spark, *updates)
 
     tables = [PAIR_TOTALS, *(table for view in views for table in view.tables)]
     return start_stream("pair_views", readings, store, write_batch, tables, every)
@@ -85,7 +88,7 @@ class PairedMinutes:
 
     tables = (PAIRED_MINUTES,)
 
-    def update(self, transaction: Transaction, changed: DataFrame) -> None:
+    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         transaction.upsert(PAIRED_MINUTES, complete_pairs(changed))
 
 
@@ -96,8 +99,8 @@ class TemperatureAlerts:
     threshold: float = ALERT_THRESHOLD
     tables = (LIVE_ALERTS,)
 
-    def update(self, transaction: Transaction, changed: DataFrame) -> None:
-        raised = transaction.read(LIVE_ALERTS, days=days_of(changed, "minute"))
+    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
+        raised = transaction.read(LIVE_ALERTS, days=days)
         judged = changed.withColumn("withdrawn", ~exceeds(F.col("temp"), self.threshold))
         lapsed = judged.where("withdrawn").join(raised, list(PAIR_MINUTE), "left_semi")
         transaction.upsert(LIVE_ALERTS, judged.where("NOT withdrawn").unionByName(lapsed))
@@ -111,17 +114,13 @@ class SlidingKpis:
     threshold: float = ALERT_THRESHOLD
     tables = (SLIDING_KPIS,)
 
-    def update(self, transaction: Transaction, changed: DataFrame) -> None:
+    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         key = list(SLIDING_KPIS.upsert_key)
         reach = timedelta(minutes=self.window_minutes).days + 1
-        days = {
-            day + timedelta(days=shift)
-            for day in days_of(changed, "minute")
-            for shift in range(-reach, reach + 1)
-        }
+        nearby = {day + timedelta(days=shift) for day in days for shift in range(-reach, reach + 1)}
         touched = changed.select("pair_id", self._window_start()).distinct()
         figures = (
-            pair_means(transaction.read(PAIR_TOTALS, days=days))
+            pair_means(transaction.read(PAIR_TOTALS, days=nearby))
             .select("*", self._window_start())
             .join(touched, key, "left_semi")
             .groupBy(*key)

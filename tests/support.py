@@ -8,11 +8,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.schemas import Table
+from gaugeline.schemas import DATASET_TABLES, Table
 
 START = datetime(2025, 7, 1, 8)
 
@@ -34,6 +35,21 @@ def frame(spark: SparkSession, schema: Table | str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(ddl))
 
 
+def write_dataset(folder: Path, tables: dict[Table, list]) -> str:
+    """A dataset with the given rows; all its other tables are empty."""
+    for table in DATASET_TABLES:
+        rows = arrow_table(table, tables.get(table, []))
+        pq.write_table(rows, folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, contents: dict[str, bytes | str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in their present order."""
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
@@ -64,7 +80,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     if not ordered:
         order = [name for name in actual.column_names if name not in floats] + floats
-        actual, expected = (t.sort_by([(name, "ascending") for name in order]) for t in (actual, expected))
+        keys = [(name, "ascending") for name in order]
+        actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:
         if name in floats:
             assert actual[name].is_null().equals(expected[name].is_null()), name
@@ -74,3 +91,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False
             rows = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next((a, e) for a, e in rows if a[name] != e[name])
             raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
+
+
+def assert_matches_sql(rows: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    """The columns that ``sql`` states are as it states them."""
+    expected = run_sql(connect(data_dir), sql)
+    actual = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    assert_same_rows(actual.select(expected.column_names), expected)
