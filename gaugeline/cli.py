@@ -105,7 +105,9 @@ def train(spark: SparkSession, store: str, pairs: str, output: str) -> DataFrame
     return training.train_pair_forecasts(_open(spark, store), listed, output)
 
 
-def predict(spark: SparkSession, store: str, pairs: str, output: str, threshold: float) -> DataFrame:
+def predict(
+    spark: SparkSession, store: str, pairs: str, output: str, threshold: float
+) -> DataFrame:
     """Save a fleet model and predict each pair's coming temperature."""
     listed = _read(spark, schemas.SENSOR_PAIRS, pairs)
     return training.forecast_latest(_open(spark, store), listed, output, threshold)
@@ -156,8 +158,7 @@ def stream_logs(
     every: str | None,
 ) -> None:
     """Load device logs as their files arrive."""
-    listed = _read(spark, schemas.SERIAL_LOGS, logs)
-    start_log_ingest(_open(spark, store), listed, log_dir, noise_seed, every).awaitTermination()
+    start_log_ingest(_open(spark, store), logs, log_dir, noise_seed, every).awaitTermination()
 
 
 def stream_pairs(
@@ -216,7 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     time = datetime.fromisoformat
     options = {
         "store": required("the store's folder"),
-        "source": required("a folder of <table>.parquet files, or 'database' for the JDBC settings"),
+        "source": required("a folder of <table>.parquet files, or 'database' to use JDBC"),
         "logs": required("the Parquet table that lists the logs and their settings"),
         "log_dir": required("the folder of <log_id>.log files"),
         "files": required("the Parquet table that lists the CSV files and their sensors"),

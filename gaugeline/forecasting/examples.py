@@ -5,10 +5,13 @@ Every window here runs over one pair's minutes and reuses the partitioning of th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.operators.series import align_exact, minute_means, pair_series
+from gaugeline.runtime import materialize
 
 LABEL = "temp_next"
 FEATURES = ("temp", "aux")
@@ -29,7 +32,7 @@ def training_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def with_next_value(paired: DataFrame) -> DataFrame:
-    """Add the label ``temp_next`` and its ``label_minute``: the next paired row, however distant."""
+    """Add ``temp_next`` and ``label_minute`` from the next paired row, however distant."""
     return paired.withColumns(
         {LABEL: F.lead("temp").over(_by_time()), "label_minute": F.lead("minute").over(_by_time())}
     )
@@ -60,6 +63,12 @@ def temporal_split(
     )
 
 
+def stored_split(split: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """What a model needs of :func:`temporal_split`, computed once for training and testing."""
+    needed = split.select("pair_id", "minute", *features, LABEL, "is_train", "is_test")
+    return materialize(needed, "examples")
+
+
 def with_window_features(examples: DataFrame, size: int = 5) -> DataFrame:
     """Add summaries of each example and the ``size - 1`` before it. They never look ahead."""
     recent = _by_time().rowsBetween(1 - size, 0)

@@ -21,7 +21,9 @@ from gaugeline.rules import FAILURE, SENSOR_TYPES
 from gaugeline.runtime import materialize
 
 _MEASURES = ("reported", "level", "above_usual", "above_lowest", "above_previous")
-FEATURES = [f"{kind.lower()}_{measure}" for kind in SENSOR_TYPES for measure in _MEASURES]
+FEATURES = {
+    f"{kind.lower()}_{measure}": (kind, measure) for kind in SENSOR_TYPES for measure in _MEASURES
+}
 
 RISK_FOREST = ForestSettings(trees=100, max_depth=5)
 
@@ -49,9 +51,8 @@ def asset_days(
         )
     )
     features = [
-        F.max(F.when(F.col("sensor_type") == kind, F.col(measure))).alias(f"{kind.lower()}_{measure}")
-        for kind in SENSOR_TYPES
-        for measure in _MEASURES
+        F.max(F.when(F.col("sensor_type") == kind, F.col(measure))).alias(name)
+        for name, (kind, measure) in FEATURES.items()
     ]
     eves_of_failure = (
         events.where(F.col("event_type") == FAILURE)
@@ -90,7 +91,7 @@ def failure_risk(
             minInstancesPerNode=5,
             seed=forest.seed,
         )
-        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         scored = Pipeline(stages=[assembler, classifier]).fit(train).transform(scored)
         risk = vector_to_array(F.col("probability"))[1]
     return scored.select("asset_id", "day", "failed_next_day", risk.alias("risk"))

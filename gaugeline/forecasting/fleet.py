@@ -12,14 +12,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.forecasting.evaluation import mean_absolute_error
-from gaugeline.forecasting.examples import FEATURES, LABEL
+from gaugeline.forecasting.examples import FEATURES, LABEL, stored_split
+from gaugeline.forecasting.fleet_model import FleetModel
 from gaugeline.forecasting.settings import DEFAULT_FOREST, ForestSettings
 from gaugeline.operators.ordering import union_all
 from gaugeline.runtime import concurrently, materialize
@@ -30,7 +29,7 @@ _MIN_BOOTSTRAP_CELLS = 32
 
 def fit_fleet_forest(
     train: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = DEFAULT_FOREST
-) -> PipelineModel | None:
+) -> FleetModel | None:
     """A model on the unscaled ``features``; None without examples.
 
     ``train`` is read more than once, so it should be stored rather than a long plan.
@@ -38,10 +37,11 @@ def fit_fleet_forest(
     if train.isEmpty():
         return None
     cells = _grid_cells(train, features, forest.bins)
-    regressor = RandomForestRegressor(
+    return FleetModel.fit(
+        cells,
+        features,
         labelCol=LABEL,
         weightCol="n_examples",
-        predictionCol="predicted",
         numTrees=forest.trees,
         seed=forest.seed,
         maxDepth=forest.max_depth,
@@ -49,24 +49,20 @@ def fit_fleet_forest(
         featureSubsetStrategy="all",
         bootstrap=cells.count() >= _MIN_BOOTSTRAP_CELLS,
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, regressor]).fit(cells)
 
 
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict(model: FleetModel | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted``, which is null without a model."""
     if model is None:
         return rows.withColumn("predicted", F.lit(None).cast("double"))
-    return model.transform(rows).drop("features")
+    return model.predict(rows)
 
 
 def score_test_rows(
     split: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Fit on all pairs' training rows and predict their test rows."""
-    split = materialize(
-        split.select("pair_id", "minute", *features, LABEL, "is_train", "is_test"), "examples"
-    )
+    split = stored_split(split, features)
     model = fit_fleet_forest(split.where("is_train"), features, forest)
     return predict(model, split.where("is_test"))
 
@@ -109,7 +105,8 @@ def backtest(
 def _grid_cells(train: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """The mean features, mean label and ``n_examples`` of each occupied cell."""
     cell = [f"{feature}_bin" for feature in features]
-    grid = QuantileDiscretizer(inputCols=list(features), outputCols=cell, numBuckets=bins).fit(train)
+    grid = QuantileDiscretizer(inputCols=list(features), outputCols=cell, numBuckets=bins)
     means = (F.avg(name).alias(name) for name in (*features, LABEL))
-    cells = grid.transform(train).groupBy(*cell).agg(*means, F.count("*").alias("n_examples"))
+    binned = grid.fit(train).transform(train)
+    cells = binned.groupBy(*cell).agg(*means, F.count("*").alias("n_examples"))
     return materialize(cells.sortWithinPartitions(*cell).drop(*cell), "cells")

@@ -91,8 +91,11 @@ def pre_failure_conditions(
     whole_minutes = _figures_up_to_edges(
         measured, edges, cell=F.floor(minute / (60 * hours)), place=minute, closed_start=False
     )
+    near_edge = measured.withColumn("minute_no", minute).join(
+        edges.withColumn("minute_no", minute), ["sensor_id", "minute_no"], "left_semi"
+    )
     cut_minutes = _figures_up_to_edges(
-        measured, edges, cell=minute, place=F.col("ts") - instant(datetime.min), closed_start=True
+        near_edge, edges, cell=minute, place=F.col("ts") - instant(datetime.min), closed_start=True
     )
     figures = _combined(whole_minutes.unionByName(cut_minutes), "event_id", "sensor_id")
     return (
@@ -161,8 +164,9 @@ def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
-def _combined(figures: DataFrame, *keys: str) -> DataFrame:
-    return figures.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in _FIGURES.items()))
+def _combined(figures: DataFrame, *keys: Column | str) -> DataFrame:
+    merged = (merge(name).alias(name) for name, merge in _FIGURES.items())
+    return figures.groupBy(*keys).agg(*merged)
 
 
 def _figures_up_to_edges(
@@ -176,10 +180,8 @@ def _figures_up_to_edges(
     located = edges.withColumns({"cell": cell, "place": place})
     stops = located.select(*lane, "place").distinct()
     lanes = stops.groupBy("sensor_id", "cell").agg(F.collect_set("direction").alias("direction"))
-    rows = measured.withColumns({"cell": cell, "place": place})
-    wanted = rows.join(lanes, ["sensor_id", "cell"], "left_semi")
     stretches = (
-        _combined(wanted, "sensor_id", "cell", "place")
+        _combined(measured, "sensor_id", cell.alias("cell"), place.alias("place"))
         .join(lanes, ["sensor_id", "cell"])
         .withColumn("direction", F.explode("direction"))
     )

@@ -43,7 +43,8 @@ def reporting_coverage(readings: DataFrame, sensors: DataFrame, assets: DataFram
         .agg(F.sum("n_readings").alias("n_readings"), F.sum("minutes").alias("minutes"))
     )
     return (
-        enrich_readings(sensor_days, sensors, assets)
+        sensor_days.join(sensors, "sensor_id")
+        .join(assets, "asset_id")
         .groupBy("plant_id", "day")
         .agg(
             F.sum("n_readings").alias("n_readings"),
@@ -65,14 +66,12 @@ def suggest_limits(
     """
     counts = readings.groupBy("sensor_id", "value").agg(F.count("*").alias("n"))
     counts = materialize(counts, "value-counts")
-    large = counts.groupBy("sensor_id").count().where(F.col("count") > max_array)
-    if large.isEmpty():
-        clipped = _clip_in_arrays(counts, deviations, max_passes)
-    else:
-        few, many = (counts.join(large, "sensor_id", how) for how in ("left_anti", "left_semi"))
-        clipped = _clip_in_arrays(few, deviations, max_passes).unionByName(
-            _clip_by_aggregation(materialize(many, "value-counts"), deviations, max_passes)
-        )
+    sizes = counts.groupBy("sensor_id").agg(F.count("*").alias("size"), _first_centre())
+    large = materialize(sizes.where(F.col("size") > max_array), "large-sensors")
+    clipped = _clip_in_arrays(counts.join(large, "sensor_id", "left_anti"), deviations, max_passes)
+    if not large.isEmpty():
+        many = materialize(counts.join(large, "sensor_id").hint("rebalance"), "value-counts")
+        clipped = clipped.unionByName(_clip_by_aggregation(many, deviations, max_passes))
     return clipped.select(
         "sensor_id",
         "n_readings",
@@ -96,6 +95,10 @@ def _within_band(value: Column, kept: Column, deviations: float) -> Column:
     return value.between(kept["low"], kept["high"]) & near
 
 
+def _first_centre() -> Column:
+    return (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("centre")
+
+
 def _mean(kept: Column) -> Column:
     return kept["centre"] + kept["s1"] / kept["n"]
 
@@ -134,7 +137,7 @@ def _clip_in_arrays(counts: DataFrame, deviations: float, max_passes: int) -> Da
         counts.groupBy("sensor_id")
         .agg(
             F.sum("n").alias("n_readings"),
-            F.avg("value").alias("centre"),
+            _first_centre(),
             F.collect_list(F.struct("value", "n")).alias("values"),
         )
         .select("sensor_id", "n_readings", F.inline(F.array(end)))
@@ -151,13 +154,8 @@ def _clip_by_aggregation(counts: DataFrame, deviations: float, max_passes: int)
         F.sum(F.col("n") * distance).alias("s1"),
         F.sum(F.col("n") * distance * distance).alias("s2"),
     ).alias("kept")
-    centres = counts.groupBy("sensor_id").agg(F.avg("value").alias("centre"))
-    state = materialize(
-        counts.join(centres, "sensor_id")
-        .groupBy("sensor_id")
-        .agg(F.sum("n").alias("n_readings"), summary, F.lit(0).alias("n_rounds")),
-        "clipping",
-    )
+    start = F.sum("n").alias("n_readings"), summary, F.lit(0).alias("n_rounds")
+    state = materialize(counts.groupBy("sensor_id").agg(*start), "clipping")
     kept = F.col("kept")
     settled = _is_settled(kept, deviations)
     for number in range(1, max_passes + 1):

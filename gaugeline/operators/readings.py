@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,9 @@ from gaugeline.functions.clock import instant
 from gaugeline.functions.measures import outside_limits
 from gaugeline.functions.text import number_from_text, time_from_text
 from gaugeline.operators.ordering import with_position
+from gaugeline.operators.selection import id_filter
 from gaugeline.rules import TEMPERATURE
+from gaugeline.runtime import materialize
 from gaugeline.schemas import READINGS
 
 # Degrees Celsius: the upper calibration limit that the operational report gives thermometers.
@@ -31,9 +32,10 @@ def newest_first() -> list[Column]:
     return [F.desc("ts"), F.desc("reading_id")]
 
 
-def select_sensors(readings: DataFrame, sensor_ids: Collection[int]) -> DataFrame:
-    """The readings of a few sensors. The filter reaches the Parquet scan or the database."""
-    return readings.where(F.col("sensor_id").isin(list(sensor_ids)))
+def select_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The readings of the sensors that ``sensors.sensor_id`` names, each once."""
+    narrowed = readings.where(id_filter("sensor_id", sensors))
+    return narrowed.join(sensors, "sensor_id", "left_semi").select(*readings.columns)
 
 
 def readings_since(readings: DataFrame, start: datetime) -> DataFrame:
@@ -57,17 +59,22 @@ def readings_of_type(readings: DataFrame, sensors: DataFrame, sensor_type: str)
     return readings.join(chosen, "sensor_id").select(*readings.columns, "asset_id")
 
 
-def sensor_details(sensors: DataFrame, assets: DataFrame) -> DataFrame:
-    """Each sensor with its asset. Joining these first leaves one join for the readings, not two."""
-    return sensors.join(assets, "asset_id").select(
-        "sensor_id", "sensor_type", "unit", "asset_id", F.col("name").alias("asset_name"), "plant_id"
-    )
+def with_asset_id(readings: DataFrame, sensors: DataFrame, assets: DataFrame) -> DataFrame:
+    """Rows whose sensor and asset exist, with the ``asset_id``."""
+    fitted = sensors.join(assets, "asset_id", "left_semi").select("sensor_id", "asset_id")
+    return readings.join(fitted, "sensor_id")
 
 
 def enrich_readings(readings: DataFrame, sensors: DataFrame, assets: DataFrame) -> DataFrame:
-    """Rows whose sensor and asset exist, with the details of both."""
-    details = sensor_details(sensors, assets)
-    return readings.join(details, "sensor_id").select(*readings.columns, *details.columns[1:])
+    """Rows whose sensor and asset exist, with the details of both.
+
+    Joining sensors and assets first leaves one join for the readings, not two. That result is
+    written down, because Spark can only guess a join's size and would never broadcast it.
+    """
+    named = assets.select("asset_id", F.col("name").alias("asset_name"), "plant_id")
+    added = ["sensor_type", "unit", *named.columns]
+    details = materialize(sensors.join(named, "asset_id").select("sensor_id", *added), "sensors")
+    return readings.join(details, "sensor_id").select(*readings.columns, *added)
 
 
 def limit_breaches(readings: DataFrame, sensors: DataFrame) -> DataFrame:

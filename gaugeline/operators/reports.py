@@ -27,6 +27,7 @@ from gaugeline.operators.readings import (
     readings_of_type,
     readings_on_last_day,
     readings_since,
+    with_asset_id,
 )
 from gaugeline.rules import VIBRATION
 
@@ -57,8 +58,14 @@ def latest_readings(
     readings: DataFrame, sensors: DataFrame, assets: DataFrame, n: int = 10
 ) -> DataFrame:
     """The ``n`` newest readings of known equipment, with asset name and sensor type."""
-    candidates = enrich_readings(_newest_of_each_sensor(readings, n), sensors, assets)
-    return candidates.orderBy(*newest_first()).limit(n).select(*_READING_WITH_ASSET)
+    return (
+        _newest_of_each_sensor(readings, n)
+        .join(sensors, "sensor_id")
+        .join(assets.withColumnRenamed("name", "asset_name"), "asset_id")
+        .orderBy(*newest_first())
+        .limit(n)
+        .select(*_READING_WITH_ASSET)
+    )
 
 
 def readings_near_end(readings: DataFrame, hours: int = 24, n: int = 50) -> DataFrame:
@@ -92,7 +99,7 @@ def asset_totals(
     period = bucket_start("ts", f"1 {grain}").alias("period_start")
     per_sensor = readings.groupBy("sensor_id", period).agg(*value_totals())
     return (
-        enrich_readings(per_sensor, sensors, assets)
+        with_asset_id(per_sensor, sensors, assets)
         .groupBy("asset_id", "period_start")
         .agg(*summed_totals())
     )
@@ -119,7 +126,7 @@ def asset_summary(
     Most sensors report less than once a second, so reducing them first would gain nothing here.
     """
     return (
-        enrich_readings(readings, sensors, assets)
+        with_asset_id(readings, sensors, assets)
         .groupBy("asset_id", bucket_start("ts", f"1 {grain}").alias("second_ts"))
         .agg(F.avg("value").alias("mean_value"))
         .select("asset_id", "second_ts", F.hour("second_ts").alias("hour"), "mean_value")

@@ -30,11 +30,6 @@ def pair_members(pairs: DataFrame) -> DataFrame:
     return by_role.unpivot("pair_id", list(ROLES), "role", "sensor_id")
 
 
-def readings_of_pairs(readings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Readings of the sensors that serve any pair, each once."""
-    return readings.join(pair_members(pairs), "sensor_id", "left_semi").select(*readings.columns)
-
-
 def minute_means(readings: DataFrame) -> DataFrame:
     """One mean per sensor and clock minute. Silent minutes are not filled."""
     return readings.groupBy("sensor_id", bucket_start("ts", "1 minute").alias("minute")).agg(
@@ -42,14 +37,6 @@ def minute_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def role_series(minutes: DataFrame, pairs: DataFrame, role: str) -> DataFrame:
-    """One of each pair's two series: ``(pair_id, minute, <role>)``."""
-    sensor = pairs.select("pair_id", F.col(f"{role}_sensor_id").alias("sensor_id"))
-    return minutes.join(sensor, "sensor_id").select(
-        "pair_id", "minute", F.col("mean_value").alias(role)
-    )
-
-
 def align_exact(minutes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``temp`` and ``aux`` side by side for each minute in which either sensor reported."""
     return (

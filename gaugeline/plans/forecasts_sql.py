@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of :mod:`gaugeline.plans.forecasts`, as far as no model enters them."""
+"""DuckDB SQL for the results of :mod:`gaugeline.plans.forecasts`, but for what models predict."""
 
 from gaugeline.plans.monitoring_sql import PAIR_INPUT_STATUS, PAIR_SERIES
 

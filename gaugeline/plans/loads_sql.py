@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of :mod:`gaugeline.plans.loads`."""
 
 from gaugeline.plans.checks_sql import COERCE_READINGS
+from gaugeline.plans.monitoring_sql import SELECT_SENSORS
 from gaugeline.plans.reports_sql import (
     ANOMALIES,
     ASSET_SUMMARY_VIEW,
@@ -61,7 +62,4 @@ FROM (SELECT * FROM readings UNION ALL BY NAME SELECT * FROM {_VALID})
 JOIN sensors USING (sensor_id) JOIN assets USING (asset_id) GROUP BY ALL
 """
 
-DATABASE_ROUND_TRIP = """
-SELECT * FROM readings
-WHERE sensor_id IN (SELECT unnest([temp_sensor_id, aux_sensor_id]) FROM sensor_pairs)
-"""
+DATABASE_ROUND_TRIP = SELECT_SENSORS

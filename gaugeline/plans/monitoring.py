@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import dashboard
-from gaugeline.operators import monitoring, series
+from gaugeline.operators import monitoring, readings, series
 from gaugeline.runtime import scratch_folder
 from gaugeline.schemas import METRIC_FILES, READINGS, SENSOR_PAIRS
 from gaugeline.sources.archive import restore_metrics
@@ -14,6 +14,12 @@ from gaugeline.sources.metrics import read_metrics
 from gaugeline.sources.store import working_copy
 
 
+def select_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of every sensor that serves a pair."""
+    members = series.pair_members(_pairs(spark, data_dir))
+    return readings.select_sensors(read_table(spark, data_dir, READINGS), members)
+
+
 def minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's history, resampled to one mean per minute."""
     return series.minute_means(read_table(spark, data_dir, READINGS))
@@ -55,6 +61,11 @@ def monitor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.labelled_series(_window(spark, data_dir), _pairs(spark, data_dir))
 
 
+def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's chart lines one by one, each under its caption and in time order."""
+    return monitoring.ordered_series(_window(spark, data_dir), _pairs(spark, data_dir))
+
+
 def window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's headline figures and alert count, without publishing anything."""
     return monitoring.window_kpis(_window(spark, data_dir), _pairs(spark, data_dir))

@@ -58,12 +58,13 @@ FROM (
 )
 """
 
-TRAILING_WINDOW = """
+SELECT_SENSORS = """
 SELECT * FROM readings
-WHERE ts >= '2025-07-06 15:00:00'
-  AND sensor_id IN (SELECT unnest([temp_sensor_id, aux_sensor_id]) FROM sensor_pairs)
+WHERE sensor_id IN (SELECT unnest([temp_sensor_id, aux_sensor_id]) FROM sensor_pairs)
 """
 
+TRAILING_WINDOW = f"{SELECT_SENSORS} AND ts >= '2025-07-06 15:00:00'"
+
 _WINDOW = f"(SELECT * FROM ({ALIGN_EXACT}) WHERE minute >= '2025-07-06 15:00:00')"
 
 MONITOR_SERIES = f"""
@@ -71,6 +72,13 @@ SELECT pair_id, minute, temp, aux, coalesce(aux_label, 'VIBRACAO') AS aux_label
 FROM {_WINDOW} JOIN sensor_pairs USING (pair_id) ORDER BY pair_id, minute
 """
 
+ORDERED_SERIES = f"""
+WITH point AS ({MONITOR_SERIES})
+SELECT pair_id, 'temp' AS role, 'TEMPERATURA' AS label, minute, temp AS value FROM point
+UNION ALL SELECT pair_id, 'aux', aux_label, minute, aux FROM point
+ORDER BY pair_id, role, minute
+"""
+
 WINDOW_KPIS = f"""
 SELECT pair_id, coalesce(aux_label, 'VIBRACAO') AS aux_label,
        if(count(minute) = 0, 'no_data', 'ok') AS status, count(minute) AS n_minutes,
@@ -89,8 +97,8 @@ TEMPERATURE_HISTOGRAM = f"""
 SELECT pair_id, bin, low + (bin - 1) * width AS lower_edge, low + bin * width AS upper_edge,
        count(*) AS n_minutes
 FROM (
-    SELECT *, 1 + len([k FOR k IN range(1, 20) IF width > 0 AND temp >= low + k * width - 1e-9])::INT
-                  AS bin
+    SELECT *, [k FOR k IN range(1, 20) IF width > 0 AND temp >= low + k * width - 1e-9] AS passed,
+           1 + len(passed)::INT AS bin
     FROM {_WINDOW} JOIN (
         SELECT pair_id, min(temp) AS low,
                if(max(temp) - min(temp) < 1e-9, 0, (max(temp) - min(temp)) / 20) AS width

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.forecasting.examples import FEATURES, LABEL, training_rows
 from gaugeline.functions.clock import instant
-from gaugeline.jobs.training import save_fleet_model
+from gaugeline.jobs.training import load_fleet_model, save_fleet_model
 from gaugeline.operators.readings import readings_since
 from gaugeline.rules import STORED
-from gaugeline.runtime import materialize, scratch_folder
+from gaugeline.runtime import MANY_SMALL_FILES, materialize, scratch_folder, session_settings
 from gaugeline.schemas import (
     READINGS,
     REJECTED_READINGS,
@@ -26,7 +26,7 @@ from gaugeline.schemas import (
     TRACED_READINGS,
 )
 from gaugeline.sources.archive import restore_serial_logs
-from gaugeline.sources.dataset import read_table, read_tables
+from gaugeline.sources.dataset import Dataset, read_table, read_tables
 from gaugeline.sources.store import Store, working_copy
 from gaugeline.streaming import forecasts, intake, sensors
 from gaugeline.streaming import pairs as views
@@ -38,11 +38,13 @@ GO_LIVE = datetime(2025, 7, 3)
 
 def stream_ingest_serial_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log files as they arrive, without noise, and return the stored readings."""
-    logs, lines = read_tables(spark, data_dir, SERIAL_LOGS, SERIAL_LINES)
+    data = Dataset(spark, data_dir)
+    log_list, lines = data.location(SERIAL_LOGS), data.read(SERIAL_LINES)
     store, log_dir = working_copy(spark, data_dir, SENSORS), scratch_folder(spark, "logs")
     for delivery in in_deliveries(lines, "log_id"):
         restore_serial_logs(delivery, log_dir)
-        intake.start_log_ingest(store, logs, log_dir, noise_seed=None).awaitTermination()
+        with session_settings(spark, MANY_SMALL_FILES):
+            intake.start_log_ingest(store, log_list, log_dir, noise_seed=None).awaitTermination()
     stored = store.read(TRACED_READINGS)
     return stored.select("log_id", "ordinal", "role", "sensor_id", "ts", "value")
 
@@ -68,7 +70,7 @@ def stream_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings flagged on arrival as outside their sensor's limits."""
     readings, limits = read_tables(spark, data_dir, READINGS, SENSORS)
-    store = _backfilled(readings, lambda stream, into: sensors.start_anomalies(stream, limits, into))
+    store = _backfilled(readings, lambda stream, to: sensors.start_anomalies(stream, limits, to))
     return store.read(sensors.LIVE_ANOMALIES)
 
 
@@ -101,7 +103,8 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, pairs = read_tables(spark, data_dir, READINGS, SENSOR_PAIRS)
     history = training_rows(readings.where(F.col("ts") < instant(GO_LIVE)), pairs)
     history = materialize(history.select(*FEATURES, LABEL), "examples")
-    scoring = forecasts.ForecastScoring(save_fleet_model(history, scratch_folder(spark, "model")))
+    location = save_fleet_model(history, scratch_folder(spark, "forecast"))
+    scoring = forecasts.ForecastScoring(load_fleet_model(spark, location))
     store = _backfilled_view(readings_since(readings, GO_LIVE), pairs, scoring)
     return store.read(forecasts.LIVE_PREDICTIONS).drop("model_version")
 

@@ -14,16 +14,25 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sources.files import NO_SUCCESS_FILE, Folder
+from gaugeline.sources.folder import NO_SUCCESS_FILE, Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Device logs are mostly a few kilobytes each. By default Spark packs only 32 files into a task, and
+# a stream launches one more task per arrived file just to look up its size.
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 # No table here has a fixed size, so no join carries a broadcast hint. Spark broadcasts a side only
 # when it measures below its threshold; beyond that, skew handling splits a hot key's partition.
 SESSION_DEFAULTS = {
+    **MANY_SMALL_FILES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -75,6 +84,12 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_small_files(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, for a scan of many small files, which are then opened only once."""
+    with session_settings(rows.sparkSession, MANY_SMALL_FILES):
+        return materialize(rows, label)
+
+
 def materialize_with_days(rows: DataFrame, time_column: str) -> tuple[DataFrame, set[date]]:
     """Like :func:`materialize`, and also return the calendar days that the rows touch."""
     stored = materialize(rows)

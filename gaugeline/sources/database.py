@@ -19,9 +19,6 @@ from gaugeline.schemas import READINGS, Table
 
 SETTINGS = "spark.gaugeline.jdbc"
 
-# Up to this many sensors are named in the query; more are picked out after the fetch.
-_MAX_LISTED_SENSORS = 1000
-
 
 @dataclass(frozen=True)
 class Database:
@@ -87,12 +84,7 @@ class Database:
 
     def sensor_histories(self, sensors: DataFrame, table: Table = READINGS) -> DataFrame:
         """All readings of the sensors in ``sensors.sensor_id``, each reading once."""
-        wanted = sensors.select("sensor_id").distinct()
-        listed = [row.sensor_id for row in wanted.take(_MAX_LISTED_SENSORS + 1)]
-        readings = self.read(table)
-        if len(listed) <= _MAX_LISTED_SENSORS:
-            return select_sensors(readings, listed)
-        return readings.join(wanted, "sensor_id", "left_semi").select(*table.columns)
+        return select_sensors(self.read(table), sensors)
 
     def _options(self, name: str) -> dict[str, Any]:
         options = {"url": self.url, "dbtable": name, "user": self.user, "password": self.password}

@@ -1,76 +1,24 @@
-"""Plain files on shared storage: small metadata files, and one named file per log or pair."""
+"""Files that others pick up: one named file per log or pair, and the results of jobs."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.runtime import task_count
+from gaugeline.sources.folder import Folder
+
 # A longer text continues in further files, so that no task has to write more than this.
 LINES_PER_FILE = 1_000_000
 
-# Writer options for folders that nobody polls for completion.
-NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
-
-class Folder:
-    """A folder on any file system that the session's Hadoop configuration can reach."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        path = self._jvm.org.apache.hadoop.fs.Path(location)
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self.location = self._path.toString()
-
-    @property
-    def uri(self) -> str:
-        return self._path.toUri().toASCIIString()
-
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
-
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
-
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self.create()
-        self._fs.deleteOnExit(self._path)
-
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
-
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. Its name must still be free."""
-        draft, target = self._child(f".{name}.{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name}")
-
-    def _child(self, name: str):
-        return self._path.suffix(f"/{name}")
-
 
 def file_owner() -> Column:
     """The id that the scanned file is named after: 17 for ``17.log`` and for ``17.2.log``."""
@@ -107,24 +55,27 @@ def write_named_files(
     folder.create()
     uri = re.sub(r"^s3[an]:", "s3:", folder.uri)
 
-    def write_file(key, rows):
-        owner, part = (value.as_py() for value in key)
-        name = f"{owner}.{part}.{extension}" if part else f"{owner}.{extension}"
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        draft = f"{root}/.{name}.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(draft) as stream:
-            stream.write(header.encode())
-            stream.write(b"".join(rows.sort_by("position")["content"].to_pylist()))
-        filesystem.move(draft, f"{root}/{name}")
-        return pa.table({"name": [name]})
-
-    files = pieces.select(
-        "owner",
-        F.expr(f"position div {lines_per_file:d}").alias("part"),
-        "position",
-        F.col("content").cast("binary"),
-    ).groupBy("owner", "part")
-    files.applyInArrow(write_file, "name string").write.format("noop").mode("append").save()
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, contents in groupby(rows, key=itemgetter(0)):
+            draft = f"{root}/.{name}.{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(draft, compression=None) as stream:
+                stream.write(header.encode() + b"".join(content for _, content in contents))
+            filesystem.move(draft, f"{root}/{name}")
+        return iter(())
+
+    part = F.expr(f"nullif(position div {lines_per_file:d}, 0)")
+    (
+        pieces.withColumn("name", F.concat_ws(".", "owner", part, F.lit(extension)))
+        .repartition(task_count(pieces.sparkSession), "name")
+        .sortWithinPartitions("name", "position")
+        .select("name", F.col("content").cast("binary"))
+        .mapInArrow(write_files, "name string")
+        .write.format("noop")
+        .mode("append")
+        .save()
+    )
 
 
 def publish_result(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from gaugeline.runtime import scratch_folder
 from gaugeline.schemas import Table
 from gaugeline.sources.dataset import Dataset
-from gaugeline.sources.files import NO_SUCCESS_FILE, Folder
+from gaugeline.sources.folder import NO_SUCCESS_FILE, Folder
 
 _DAY = "on_day"
 _REVISION_TYPES = {"revision": "bigint", "withdrawn": "boolean"}
@@ -67,9 +68,7 @@ class Snapshot:
             rows = rows.where(F.to_date(table.time_column).isin(list(days)))
         if since is not None:
             rows = rows.where(F.to_date(table.time_column) >= since)
-        if table.upsert_key:
-            rows = _newest_revisions(rows, table)
-        return rows.select(*table.columns)
+        return _current_rows(rows, table).select(*table.columns)
 
     def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
         types = _file_types(table)
@@ -116,20 +115,17 @@ class Transaction(Snapshot):
         self._set_folders(table, [{"path": Folder(self.spark, location).location, "day": None}])
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite the days that lie in over ``max_folders`` folders, dropping old revisions."""
+        """Rewrite the days that lie in over ``max_folders`` folders, dropping old revisions.
+
+        Only the columns of ``table`` are kept, so pass the widest declaration of the table.
+        """
         folders = self.folders.get(table.name, [])
-        by_day: dict[str | None, list[dict]] = {}
-        for folder in folders:
-            by_day.setdefault(folder["day"], []).append(folder)
-        scattered = {day for day, group in by_day.items() if len(group) > max_folders}
-        if not scattered:
-            return
-        if None in by_day:
-            self.replace(table, self.read(table))
-            return
-        rows = self.read(table, days=[date.fromisoformat(day) for day in scattered])
-        untouched = [folder for folder in folders if folder["day"] not in scattered]
-        self._set_folders(table, untouched + self._write(table, rows))
+        per_day = Counter(folder["day"] for folder in folders)
+        scattered = [folder for folder in folders if per_day[folder["day"]] > max_folders]
+        if scattered:
+            untouched = [folder for folder in folders if per_day[folder["day"]] <= max_folders]
+            rows = _current_rows(self._scan(table, scattered), table)
+            self.folders[table.name] = untouched + self._write(table, rows)
 
     def commit(self) -> None:
         if self._state(self.version) == self._began_with:
@@ -230,7 +226,9 @@ def _conform(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     )
 
 
-def _newest_revisions(rows: DataFrame, table: Table) -> DataFrame:
+def _current_rows(rows: DataFrame, table: Table) -> DataFrame:
+    if not table.upsert_key:
+        return rows
     values = [name for name in [*table.columns, "withdrawn"] if name not in table.upsert_key]
     newest = rows.groupBy(*table.upsert_key).agg(
         *(F.max_by(name, "revision").alias(name) for name in values)

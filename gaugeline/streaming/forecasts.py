@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.forecasting.evaluation import mean_absolute_error
 from gaugeline.forecasting.examples import temporal_split, with_next_value
 from gaugeline.forecasting.fleet import fit_fleet_forest, predict
+from gaugeline.forecasting.fleet_model import FleetModel
 from gaugeline.forecasting.settings import DEFAULT_FOREST, ForestSettings
 from gaugeline.jobs.training import load_fleet_model
 from gaugeline.operators.series import complete_pairs
@@ -34,14 +33,13 @@ FORECAST_REVIEWS = Table(
 _BEFORE_FIRST_REVIEW = Row(review_no=0, serving_version=0, expected_mae=None, model_location=None)
 
 
+@dataclass(frozen=True)
 class ForecastScoring:
-    """Predict from every paired minute with a saved model, and again if late readings change it."""
+    """Predict from every paired minute with a fixed model, and again if late readings change it."""
 
+    model: FleetModel | None
     tables = (LIVE_PREDICTIONS,)
 
-    def __init__(self, model_location: str | None):
-        self.model = load_fleet_model(model_location)
-
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         transaction.upsert(LIVE_PREDICTIONS, predict(self.model, complete_pairs(changed)))
 
@@ -61,7 +59,7 @@ class ForecastRetraining:
     history_days: int = 7
     forest: ForestSettings = DEFAULT_FOREST
     tables = (LIVE_PREDICTIONS, FORECAST_REVIEWS)
-    _loaded: dict[str | None, PipelineModel | None] = field(default_factory=dict, repr=False)
+    _loaded: dict[str | None, FleetModel | None] = field(default_factory=dict, repr=False)
 
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         if not days:
@@ -69,7 +67,7 @@ class ForecastRetraining:
         paired = complete_pairs(changed)
         reviews = transaction.read(FORECAST_REVIEWS)
         last = reviews.orderBy(F.desc("review_no")).first() or _BEFORE_FIRST_REVIEW
-        model = self._model_at(last.model_location)
+        model = self._model_at(transaction.spark, last.model_location)
         scored = predict(model, paired).withColumn("model_version", F.lit(last.serving_version))
         transaction.upsert(LIVE_PREDICTIONS, scored)
 
@@ -89,7 +87,7 @@ class ForecastRetraining:
         transaction.append(FORECAST_REVIEWS, transaction.spark.range(0, 1, 1, 1).select(*values))
 
     def _challenge(
-        self, transaction: Transaction, minutes: DataFrame, serving: PipelineModel | None, last: Row
+        self, transaction: Transaction, minutes: DataFrame, serving: FleetModel | None, last: Row
     ) -> dict:
         split = materialize(temporal_split(with_next_value(minutes)), "examples")
         challenger = fit_fleet_forest(split.where("is_train"), forest=self.forest)
@@ -98,8 +96,7 @@ class ForecastRetraining:
         challenger_mae, serving_mae = (_holdout_error(m, split) for m in (challenger, serving))
         if serving is not None and serving_mae <= challenger_mae:
             return {"action": "defended", "expected_mae": serving_mae}
-        location = f"{transaction.store.location}/_models/{uuid.uuid4().hex}"
-        challenger.save(location)
+        location = challenger.save(transaction.spark, f"{transaction.store.location}/models")
         self._loaded = {location: challenger}
         return {
             "action": "trained" if serving is None else "swapped",
@@ -108,9 +105,9 @@ class ForecastRetraining:
             "model_location": location,
         }
 
-    def _model_at(self, location: str | None) -> PipelineModel | None:
+    def _model_at(self, spark: SparkSession, location: str | None) -> FleetModel | None:
         if location not in self._loaded:
-            self._loaded = {location: load_fleet_model(location)}
+            self._loaded = {location: load_fleet_model(spark, location)}
         return self._loaded[location]
 
 
@@ -130,6 +127,6 @@ def _live_errors(predictions: DataFrame, arrived: DataFrame, version: int) -> Ro
     )
 
 
-def _holdout_error(model: PipelineModel | None, split: DataFrame) -> float | None:
+def _holdout_error(model: FleetModel | None, split: DataFrame) -> float | None:
     scored = predict(model, split.where("is_test"))
     return scored.agg(mean_absolute_error(F.col("predicted"))).first()[0]

@@ -8,32 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.jobs.ingest import NOISE_SEED, stage_logs
 from gaugeline.jobs.loading import store_readings
 from gaugeline.operators.admission import judge_staged_readings
-from gaugeline.runtime import materialize_with_days, session_settings
-from gaugeline.schemas import LOG_LEDGER, REJECTED_READINGS, SENSORS, TRACED_READINGS
-from gaugeline.sources.serial_logs import in_file_order, stream_serial_lines
+from gaugeline.runtime import materialize_with_days
+from gaugeline.schemas import LOG_LEDGER, REJECTED_READINGS, SENSORS, SERIAL_LOGS, TRACED_READINGS
+from gaugeline.sources.serial_logs import stream_serial_lines
 from gaugeline.sources.store import Store, Transaction
 from gaugeline.streaming.runner import start_stream
 
 
 def start_log_ingest(
     store: Store,
-    logs: DataFrame,
+    log_list: str,
     log_dir: str,
     noise_seed: int | None = NOISE_SEED,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load listed logs as their files arrive. It shares its ledger with the batch ingest."""
+    """Load logs as their files arrive. The Parquet table ``log_list`` is read for every batch.
+
+    List a log before moving its file in. One that is listed too late is not lost: the batch ingest
+    shares this stream's ledger and will pick it up.
+    """
 
     def write_batch(transaction: Transaction, lines: DataFrame) -> None:
-        stage_logs(transaction, logs, in_file_order(lines), noise_seed=noise_seed)
+        logs = store.spark.read.schema(SERIAL_LOGS.schema).parquet(log_list)
+        stage_logs(transaction, logs, lines, noise_seed=noise_seed)
 
-    # Spark would otherwise launch one task per arrived file just to look up its size.
-    listing_tasks = store.spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    lines = stream_serial_lines(store.spark, log_dir)
     tables = [TRACED_READINGS, REJECTED_READINGS, LOG_LEDGER]
-    with session_settings(store.spark, settings):
-        lines = stream_serial_lines(store.spark, log_dir)
-        return start_stream("log_ingest", lines, store, write_batch, tables, every)
+    return start_stream("log_ingest", lines, store, write_batch, tables, every)
 
 
 def start_validation(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -108,7 +108,7 @@ class TemperatureAlerts:
 
 @dataclass(frozen=True)
 class SlidingKpis:
-    """The dashboard's figures for a window starting at each whole hour, unfinished ones included."""
+    """The dashboard's figures for a window starting at each whole hour, finished or not."""
 
     window_minutes: int = WINDOW_MINUTES
     threshold: float = ALERT_THRESHOLD

@@ -38,7 +38,9 @@ def minute_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy("sensor_id", minute).agg(*value_totals())
 
 
-def start_minute_means(readings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_minute_means(
+    readings: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Add each batch's counts and sums to the stored minutes; see :func:`stored_minute_means`."""
 
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
@@ -65,7 +67,9 @@ def start_anomalies(
     return start_stream("anomalies", readings, store, write_batch, [LIVE_ANOMALIES], every)
 
 
-def start_sensor_state(readings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_sensor_state(
+    readings: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep each sensor's newest reading and count. Spark holds one state row per sensor."""
     newest = F.max(F.struct("ts", "reading_id", "value")).alias("newest")
     state = readings.groupBy("sensor_id").agg(newest, F.count("*").alias("n_readings"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
@@ -11,10 +12,9 @@ from tests.awkward import write_awkward_dataset
 from tests.support import at, write_dataset
 
 # The tests run thousands of tiny jobs, for which start-up costs matter more than peak speed.
-_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-)
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    _JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -39,7 +39,7 @@ def write_dataset(folder: Path, tables: dict[Table, list]) -> str:
     """A dataset with the given rows; all its other tables are empty."""
     for table in DATASET_TABLES:
         rows = arrow_table(table, tables.get(table, []))
-        pq.write_table(rows, folder / f"{table.name}.parquet")
+        pq.write_table(rows, folder / f"{table.name}.parquet", row_group_size=1000)
     return str(folder)
 
 

@@ -54,7 +54,8 @@ def test_a_grid_tree_equals_a_brute_force_tree_on_the_same_bootstrap_sample(seed
     counts = draw.integers(0, 4, draw.integers(1, 9, 2))
     counts[0, 0] += 1
     means, depth = draw.normal(30, 5, counts.shape), 1 + seed % 5
-    sample = np.random.default_rng(seed).multinomial(counts.sum(), counts[counts > 0] / counts.sum())
+    n = counts.sum()
+    sample = np.random.default_rng(seed).multinomial(n, counts[counts > 0] / n)
     points = np.argwhere(counts)[sample > 0]
     expected = brute_force_tree(points, means[tuple(points.T)], sample[sample > 0], depth)
     assert grow_forest(counts, means, 1, depth, seed)[tuple(points.T)] == pytest.approx(expected)
@@ -64,14 +65,14 @@ def test_each_pair_learns_its_own_rule_whatever_the_partitioning(spark):
     grid = [(float(temp), float(aux)) for temp in range(40) for aux in range(10)]
     rows = [(1, *point, 100.0 * (point[0] >= 20)) for point in grid]
     rows += [(2, *point, -point[1]) for point in grid] + [(3, 5.0, 5.0, 0.1)] * 3
-    probes = frame(spark, EXAMPLE, [(1, 500.0, 3.0), (1, -5.0, 3.0), (2, 7.0, 3.2), (3, 9.0, 1.0), (4, 1.0, 1.0)])
-    predictions = [
-        sorted_values(pair_models.predict_by_pair(models, probes), "pair_id", "predicted")
-        for n in (1, 5)
-        for models in [pair_models.fit_pair_forests(frame(spark, EXAMPLE, rows).repartition(n))]
-    ]
-    assert predictions[0] == predictions[1]
-    assert [value for _, value in predictions[0]] == pytest.approx([0, 100, -3, 0.1, None], abs=1e-6)
+    probes = [(1, -5.0, 3.0), (1, 500.0, 3.0), (2, 7.0, 3.2), (3, 9.0, 1.0), (4, 1.0, 1.0)]
+
+    def predictions(partitions):
+        models = pair_models.fit_pair_forests(frame(spark, EXAMPLE, rows).repartition(partitions))
+        scored = pair_models.predict_by_pair(models, frame(spark, EXAMPLE, probes))
+        return [row[-1] for row in sorted_values(scored)]
+
+    assert predictions(1) == predictions(5) == pytest.approx([0, 100, -3, 0.1, None], abs=1e-6)
 
 
 def test_pair_forests_beat_the_mean_label(spark, medium_dir):
@@ -82,7 +83,9 @@ def test_pair_forests_beat_the_mean_label(spark, medium_dir):
     assert rows.mae @ rows.n_test < 0.6 * (rows.mean_label_mae @ rows.n_test)
 
 
-def test_training_reports_every_pair_and_publishes_the_trained_ones(spark, awkward_dir, tmp_path, caplog):
+def test_training_reports_every_pair_and_publishes_the_trained_ones(
+    spark, awkward_dir, tmp_path, caplog
+):
     data = Dataset(spark, awkward_dir)
     for _ in range(2):
         report = training.train_pair_forecasts(data, data.read(SENSOR_PAIRS), str(tmp_path))
@@ -134,8 +137,8 @@ def test_fleet_forests_at_least_halve_the_error_of_the_mean(spark, medium_dir, t
 
 def test_fleet_metrics_are_published_per_pair_and_overall(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
-    scored = training.train_fleet_forecast(data, data.read(SENSOR_PAIRS), str(tmp_path), SMALL_FOREST)
-    rows = scored.toPandas()
+    pairs = data.read(SENSOR_PAIRS)
+    rows = training.train_fleet_forecast(data, pairs, str(tmp_path), SMALL_FOREST).toPandas()
     errors = (rows.temp_next - rows.predicted).abs()
     published = dict(values(spark.read.json(str(tmp_path / "fleet_metrics")), "pair_id", "value"))
     assert published == pytest.approx({None: errors.mean(), **errors.groupby(rows.pair_id).mean()})
@@ -163,14 +166,16 @@ def test_the_newest_minute_of_each_pair_is_scored(spark, awkward_dir):
 def test_a_reloaded_model_predicts_what_the_fitted_one_did(spark, tmp_path):
     examples = frame(spark, EXAMPLE, [(1, float(n), float(n % 7), n * 1.5) for n in range(60)])
     fitted = fleet.fit_fleet_forest(examples, forest=SMALL_FOREST)
-    reloaded = training.load_fleet_model(training.save_fleet_model(examples, str(tmp_path), SMALL_FOREST))
+    location = training.save_fleet_model(examples, str(tmp_path), SMALL_FOREST)
+    reloaded = training.load_fleet_model(spark, location)
+    assert len(reloaded.forest.trees) == SMALL_FOREST.trees
     assert values(fleet.predict(reloaded, examples)) == values(fleet.predict(fitted, examples))
 
 
 def test_one_example_is_enough_for_a_full_fleet_forest(spark):
     example = frame(spark, EXAMPLE, [(1, 20.0, 3.0, 21.5)])
     model = fleet.fit_fleet_forest(example)
-    assert (model.stages[-1].getNumTrees, model.stages[-1].getSeed()) == (200, 42)
+    assert (model.forest.getNumTrees, model.forest.getSeed()) == (200, 42)
     assert values(fleet.predict(model, example), "predicted") == [(21.5,)]
 
 
@@ -178,7 +183,8 @@ def test_failure_risk_ranks_held_out_days(spark, medium_dir):
     scored = forecasts.classify_failures(spark, medium_dir).toArrow()
     assert_matches_sql(scored, medium_dir, forecasts_sql.FAILURE_LABELS)
     rows = scored.to_pandas()
-    failing, healthy = (rows.risk[rows.failed_next_day == flag].to_numpy() for flag in (True, False))
+    risk = rows.risk.to_numpy()
+    failing, healthy = risk[rows.failed_next_day], risk[~rows.failed_next_day]
     assert rows.risk.between(0, 1).all()
     assert np.mean(failing[:, None] > healthy) > 0.7
 

@@ -41,8 +41,8 @@ def test_times_are_read_strictly(spark):
 
 def test_invalid_bytes_are_dropped_as_python_drops_them(spark):
     # Deliberately corrupted text, made up for this test.
-    pieces = [b"?", b"0", b"1", b"\xef", b"\xbf", b"\xbd", b"\xef\xbf\xbd", b"\xc3", b"\xa9", b"\xff"]
-    pieces += [b"\xf0\x9f", b"\xed\xa0\x80", b"\xc0\x80", b"\x00"]
+    pieces = [b"?", b"0", b"1", b"\xef", b"\xbf", b"\xbd", b"\xef\xbf\xbd", b"\xc3"]
+    pieces += [b"\xa9", b"\xff", b"\xf0\x9f", b"\xed\xa0\x80", b"\xc0\x80", b"\x00"]
     draw = random.Random(1)
     inputs = [b"".join(draw.choices(pieces, k=draw.randint(0, 8))) for _ in range(2000)]
     expected = [raw.decode("utf-8", "ignore") for raw in inputs]

@@ -10,7 +10,7 @@ from gaugeline.operators import serial
 from gaugeline.plans import logs, logs_sql
 from gaugeline.runtime import session_settings
 from gaugeline.schemas import READINGS, REJECTED_READINGS, SERIAL_LOGS, TRACED_READINGS
-from gaugeline.sources.serial_logs import read_serial_lines
+from gaugeline.sources.serial_logs import lines_of_logs, read_serial_lines
 from gaugeline.sources.wide_csv import read_wide_csv, write_wide_csv
 from tests.support import assert_matches_sql, at, frame, sorted_values, values, write_files
 
@@ -29,7 +29,7 @@ def test_a_log_becomes_a_csv_file_and_a_rerun_overwrites_it(spark, tmp_path):
     log_dir = write_files(tmp_path / "logs", {"1.log": LOG, "2.txt": b"boot\n", "notes.txt": LOG})
     csv_dir = tmp_path / "as csv é"
     report = ingest.convert_logs(listed(spark, 1, 2, 3), log_dir, str(csv_dir), noise_seed=None)
-    assert sorted_values(report, "log_id", "status") == [(1, "ok"), (2, "no_samples"), (3, "missing")]
+    assert dict(values(report, "log_id", "status")) == {1: "ok", 2: "no_samples", 3: "missing"}
     assert [path.name for path in csv_dir.iterdir()] == ["1.csv"]
     assert (csv_dir / "1.csv").read_text().splitlines() == [
         "ts,temperature,humidity",
@@ -52,7 +52,7 @@ def test_a_long_log_keeps_its_order_across_splits_and_files(spark, tmp_path):
     }
     log_dir, csv_dir = write_files(tmp_path / "logs", parts), tmp_path / "csv"
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
-        lines = read_serial_lines(spark, log_dir)
+        lines = lines_of_logs(read_serial_lines(spark, log_dir), listed(spark, 1))
         assert lines.select("block").distinct().count() > len(parts)
         samples = serial.number_samples(serial.parse_lines(lines))
         write_wide_csv(serial.wide_samples(samples, listed(spark, 1)), str(csv_dir), 280)

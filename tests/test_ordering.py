@@ -25,7 +25,8 @@ KEYED_VALUES = st.dictionaries(
 def test_numbering_and_carrying_cross_block_borders(spark, cells, block_size):
     rows = [(key, place // block_size, place, value) for (key, place), value in cells.items()]
     blocked = frame(spark, "key int, block int, place int, value int", rows)
-    actual = with_previous(number_rows(blocked, "key", "place"), "key", ["place"], "value", "before")
+    numbered = number_rows(blocked, "key", "place")
+    actual = with_previous(numbered, "key", ["place"], "value", "before")
 
     expected = []
     for key, group in groupby(sorted(cells), key=lambda cell: cell[0]):

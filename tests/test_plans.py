@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,6 +23,7 @@ ORDERED = {
     "latest_readings",
     "monitor_series",
     "moving_average",
+    "ordered_series",
     "readings_between",
     "readings_near_end",
     "sensor_catalog",
@@ -34,14 +36,27 @@ def plans_with_sql():
         plans = importlib.import_module(f"gaugeline.plans.{name}")
         statements = importlib.import_module(f"gaugeline.plans.{name}_sql")
         for plan_name, plan in inspect.getmembers(plans, inspect.isfunction):
-            if plan.__module__ == plans.__name__ and hasattr(statements, plan_name.upper()):
+            is_plan = plan.__module__ == plans.__name__ and not plan_name.startswith("_")
+            if is_plan and hasattr(statements, plan_name.upper()):
                 yield pytest.param(plan, getattr(statements, plan_name.upper()), id=plan_name)
 
 
-@pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
-def test_plan_matches_its_sql(spark, request, plan, sql, dataset):
+@pytest.fixture(scope="module")
+def results(spark, request, dataset):
+    """The selected plans' results on a dataset. Their jobs are tiny, so they run side by side."""
     data_dir = request.getfixturevalue(dataset)
-    actual, expected = plan(spark, data_dir).toArrow(), run_sql(connect(data_dir), sql)
-    assert_same_rows(actual, expected, ordered=plan.__name__ in ORDERED)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            case["plan"]: pool.submit(lambda plan: plan(spark, data_dir).toArrow(), case["plan"])
+            for case in reversed(cases)
+            if case["dataset"] == dataset
+        }
+
+
+@pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
+@pytest.mark.parametrize("dataset", ["small_dir", "awkward_dir"], scope="module")
+def test_plan_matches_its_sql(request, results, plan, sql, dataset):
+    expected = run_sql(connect(request.getfixturevalue(dataset)), sql)
+    assert_same_rows(results[plan].result(), expected, ordered=plan.__name__ in ORDERED)
     assert expected.num_rows or dataset == "small_dir", "the awkward rows should reach every plan"

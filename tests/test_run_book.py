@@ -41,7 +41,8 @@ def test_later_stages_see_the_ingested_readings(spark, awkward_dir):
         SELECT pair_id,
                (SELECT count(*) FROM added WHERE sensor_id IN (p.temp_sensor_id, p.aux_sensor_id))
                    AS n_ingested,
-               t.status AS forecast_status, n_train, n_test, n_minutes, mean_temp, mean_aux, n_alerts
+               t.status AS forecast_status, n_train, n_test,
+               n_minutes, mean_temp, mean_aux, n_alerts
         FROM sensor_pairs AS p JOIN ({forecasts_sql.PAIR_TRAINING_STATUS}) AS t USING (pair_id)
         JOIN ({monitoring_sql.WINDOW_KPIS}) USING (pair_id)
         """,
@@ -81,8 +82,8 @@ def test_the_run_book_can_be_run_again(spark, equipment_dir, tmp_path):
 
 def test_the_dashboard_publishes_every_panel_without_any_metrics(spark, awkward_dir, tmp_path):
     store = working_copy(spark, awkward_dir, READINGS).location
-    pairs, absent = f"{awkward_dir}/sensor_pairs.parquet", tmp_path / "absent"
-    assert run("dashboard", store=store, pairs=pairs, metrics_dir=absent, output=tmp_path, now=NOW) == 0
+    inputs = {"pairs": f"{awkward_dir}/sensor_pairs.parquet", "metrics_dir": tmp_path / "absent"}
+    assert run("dashboard", store=store, output=tmp_path, now=NOW, **inputs) == 0
     for name in ("monitor_series", "alert_feed", "temperature_histogram"):
         expected = run_sql(connect(awkward_dir), getattr(monitoring_sql, name.upper()))
         assert_same_rows(pq.read_table(tmp_path / name), expected)

@@ -124,10 +124,8 @@ def test_merging_again_or_a_stale_redelivery_changes_nothing(spark, store):
     stale = (1, 1, None, 1, "2025-07-01 08:00:00", "50")
     staged = [stale, (2, 1, None, 1, "2025-07-01 08:00:00", "60"), (3, 1, None, 1, "never", "1")]
     upkeep.create_keyed_readings(store)
-    outcomes = [
-        values(upkeep.upsert_readings(store, frame(spark, STAGED_READINGS, rows)), "value", "outcome")
-        for rows in (staged, staged, [stale])
-    ]
+    batches = [frame(spark, STAGED_READINGS, rows) for rows in (staged, staged, [stale])]
+    outcomes = [values(upkeep.upsert_readings(store, rows), "value", "outcome") for rows in batches]
     assert outcomes == [[(60, "updated")], [(60, "kept")], [(60, "kept")]]
     assert values(store.read(REJECTED_READINGS), "row_id", "ts_text", "reason") == [
         (3, "never", "required")

@@ -20,7 +20,7 @@ SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land ``(sensor_id, minute, value)`` rows in an inbox, and run a job until it has caught up."""
+    """Land ``(sensor_id, minute, value)`` rows in an inbox, and run a job over them."""
     inbox, ids = str(tmp_path / "inbox"), iter(range(10**6))
 
     def deliver(start, *points):
@@ -56,7 +56,9 @@ def test_late_readings_correct_withdraw_and_complete_minutes(spark, store, deliv
     ],
     ids=["minute_means", "sensor_state"],
 )
-def test_a_crash_neither_loses_nor_doubles_a_batch(store, deliver, monkeypatch, start, table, committed):
+def test_a_crash_neither_loses_nor_doubles_a_batch(
+    store, deliver, monkeypatch, start, table, committed
+):
     commit = Transaction.commit
 
     def crash(transaction):
@@ -72,16 +74,16 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(store, deliver, monkeypatch,
     assert values(store.read(table), "n_readings") == [(3,)]
 
 
-def test_live_predictions_equal_the_saved_models_on_the_final_means(spark, store, deliver, tmp_path):
+def test_live_predictions_follow_the_corrected_means(spark, store, deliver, tmp_path):
     rows = [(float(n), 1.0, float(n)) for n in range(100)]
     examples = frame(spark, "temp double, aux double, temp_next double", rows)
-    location = save_fleet_model(examples, str(tmp_path), SMALL_FOREST)
-    job = pair_job(spark, store, forecasts.ForecastScoring(location))
+    model = load_fleet_model(spark, save_fleet_model(examples, str(tmp_path), SMALL_FOREST))
+    job = pair_job(spark, store, forecasts.ForecastScoring(model))
     deliver(job, (1, 0, 10), (2, 0, 1), (1, 1, 50))
     deliver(job, (1, 0, 90))
     final = frame(spark, "temp double, aux double", [(50.0, 1.0)])
     live = values(store.read(forecasts.LIVE_PREDICTIONS), "temp", "aux", "predicted")
-    assert live == values(predict(load_fleet_model(location), final))
+    assert live == values(predict(model, final))
 
 
 def test_every_paired_minute_after_going_live_is_scored(spark, small_dir):
