@@ -17,10 +17,12 @@ from gaugeline.jobs import catalog, ingest, loading, run_book, training
 from gaugeline.jobs.dashboard import refresh_dashboard
 from gaugeline.jobs.report import DEFAULT_PERIOD, run_report
 from gaugeline.operators.monitoring import WINDOW_MINUTES
+from gaugeline.plans.index import all_plans
 from gaugeline.rules import SENSOR_TYPES, TEMPERATURE
 from gaugeline.runtime import build_session
 from gaugeline.sources.database import Database
 from gaugeline.sources.dataset import Dataset
+from gaugeline.sources.files import publish_result
 from gaugeline.sources.store import ConcurrentCommitError, Store
 from gaugeline.streaming.intake import start_log_ingest
 from gaugeline.streaming.pairs import (
@@ -177,6 +179,12 @@ def compact(spark: SparkSession, store: str) -> None:
         transaction.compact(schemas.TRACED_READINGS)
 
 
+def run_plan(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> DataFrame:
+    """Run one of the ready-made queries on an exported dataset."""
+    result = all_plans()[name](spark, data_dir)
+    return publish_result(result, save_to, name) if save_to else result
+
+
 COMMANDS = (
     create_store,
     convert_logs,
@@ -194,6 +202,7 @@ COMMANDS = (
     stream_logs,
     stream_pairs,
     compact,
+    run_plan,
 )
 
 
@@ -227,6 +236,9 @@ def build_parser() -> argparse.ArgumentParser:
         "metrics_dir": required("the folder of <pair_id>.json files"),
         "inbox": required("the folder in which Parquet files of readings arrive"),
         "output": required("the folder for the results"),
+        "name": required("one of: %(choices)s", choices=sorted(all_plans()), metavar="NAME"),
+        "data_dir": required("a folder of <table>.parquet files"),
+        "save_to": {"help": "save the result as a Parquet table in this folder"},
         "query": required("a Spark SQL query"),
         "max_value": required("the new limit, or 'none'", type=number_or_none),
         "sensor_type": optional("the sensors to change", TEMPERATURE, choices=SENSOR_TYPES),

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.forecasting.settings import ForestSettings
+from gaugeline.forecasting.settings import RISK_FOREST, ForestSettings
 from gaugeline.rules import FAILURE, SENSOR_TYPES
 from gaugeline.runtime import materialize
 
@@ -25,8 +25,6 @@ FEATURES = {
     f"{kind.lower()}_{measure}": (kind, measure) for kind in SENSOR_TYPES for measure in _MEASURES
 }
 
-RISK_FOREST = ForestSettings(trees=100, max_depth=5)
-
 
 def asset_days(
     readings: DataFrame, sensors: DataFrame, events: DataFrame, history_days: int = 14

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gaugeline.forecasting.evaluation import mean_absolute_error
 from gaugeline.forecasting.examples import FEATURES, LABEL, stored_split
 from gaugeline.forecasting.fleet_model import FleetModel
-from gaugeline.forecasting.settings import DEFAULT_FOREST, ForestSettings
+from gaugeline.forecasting.settings import FLEET_FOREST, ForestSettings
 from gaugeline.operators.ordering import union_all
 from gaugeline.runtime import concurrently, materialize
 
@@ -28,7 +28,7 @@ _MIN_BOOTSTRAP_CELLS = 32
 
 
 def fit_fleet_forest(
-    train: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = DEFAULT_FOREST
+    train: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = FLEET_FOREST
 ) -> FleetModel | None:
     """A model on the unscaled ``features``; None without examples.
 
@@ -59,7 +59,7 @@ def predict(model: FleetModel | None, rows: DataFrame) -> DataFrame:
 
 
 def score_test_rows(
-    split: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = DEFAULT_FOREST
+    split: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = FLEET_FOREST
 ) -> DataFrame:
     """Fit on all pairs' training rows and predict their test rows."""
     split = stored_split(split, features)
@@ -68,7 +68,7 @@ def score_test_rows(
 
 
 def backtest(
-    examples: DataFrame, days: int = 3, forest: ForestSettings = DEFAULT_FOREST
+    examples: DataFrame, days: int = 3, forest: ForestSettings = FLEET_FOREST
 ) -> DataFrame:
     """Replay the last ``days`` with examples, each with a model fitted at the midnight before it.
 

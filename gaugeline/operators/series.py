@@ -37,6 +37,13 @@ def minute_means(readings: DataFrame) -> DataFrame:
     )
 
 
+def temperature_series(minutes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(pair_id, minute, temp)``, for uses that do not need the auxiliary series."""
+    watchers = pairs.select("pair_id", F.col("temp_sensor_id").alias("sensor_id"))
+    temperatures = minutes.withColumnRenamed("mean_value", "temp")
+    return temperatures.join(watchers, "sensor_id").select("pair_id", "minute", "temp")
+
+
 def align_exact(minutes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``temp`` and ``aux`` side by side for each minute in which either sensor reported."""
     return (

@@ -73,17 +73,17 @@ def window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of the trailing window whose mean temperature is above 28 degrees."""
-    return monitoring.alert_feed(_window(spark, data_dir))
+    return monitoring.alert_feed(_temperatures(spark, data_dir))
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each pair's minute temperatures in the trailing window."""
-    return monitoring.temperature_histogram(_window(spark, data_dir))
+    return monitoring.temperature_histogram(_temperatures(spark, data_dir))
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pair's alert count changes with the threshold, to help choose one."""
-    return monitoring.threshold_sweep(_window(spark, data_dir))
+    return monitoring.threshold_sweep(_temperatures(spark, data_dir))
 
 
 def model_metrics_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,13 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SENSOR_PAIRS)
 
 
+def _window_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.window_minutes(read_table(spark, data_dir, READINGS), EXPORTED_AT)
+
+
 def _window(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = read_tables(spark, data_dir, READINGS, SENSOR_PAIRS)
-    return monitoring.window_series(*tables, EXPORTED_AT)
+    return series.align_exact(_window_minutes(spark, data_dir), _pairs(spark, data_dir))
+
+
+def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.temperature_series(_window_minutes(spark, data_dir), _pairs(spark, data_dir))

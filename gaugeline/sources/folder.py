@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -58,7 +61,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.contains(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name}")
 
     def _child(self, name: str):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -42,9 +43,10 @@ class Snapshot:
     def __init__(self, store: Store):
         self.store = store
         self.spark = store.spark
-        names = [name for name in store.commits.names() if name.endswith(".json")]
-        state = json.loads(store.commits.read_text(names[-1])) if names else {}
-        self.version: int = state.get("version", 0)
+        self.version = _newest_version(store.commits)
+        state = {}
+        if self.version:
+            state = json.loads(store.commits.read_text(_commit_name(self.version)))
         self.folders: dict[str, list[dict]] = state.get("folders", {})
         self.revisions: dict[str, int] = state.get("revisions", {})
         self.highest_keys: dict[str, int] = state.get("highest_keys", {})
@@ -56,7 +58,7 @@ class Snapshot:
         """A table's rows; none if it was never written.
 
         With ``days`` or ``since``, only those calendar days are returned and no other day's files
-        are opened.
+        are opened. A filter alone would not do that: Spark skips no row groups on zone-less times.
         """
         wanted = [
             folder
@@ -75,7 +77,9 @@ class Snapshot:
         if not folders:
             return _conform(self.spark.range(1).limit(0), types)
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        return self.spark.read.schema(schema).parquet(*(folder["path"] for folder in folders))
+        root = self.store.location
+        paths = (folder.get("adopted") or f"{root}/{folder['path']}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -83,7 +87,7 @@ class Transaction(Snapshot):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self._began_with = self._state(self.version)
+        self._began_with = self._state()
 
     def append(self, table: Table, rows: DataFrame, highest_key: int | None = None) -> None:
         """Add rows. Declared columns that ``rows`` lacks are null; other columns are left out.
@@ -112,7 +116,7 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet files the table's content, without copying or changing them."""
-        self._set_folders(table, [{"path": Folder(self.spark, location).location, "day": None}])
+        self._set_folders(table, [{"adopted": Folder(self.spark, location).location, "day": None}])
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
         """Rewrite the days that lie in over ``max_folders`` folders, dropping old revisions.
@@ -128,20 +132,18 @@ class Transaction(Snapshot):
             self.folders[table.name] = untouched + self._write(table, rows)
 
     def commit(self) -> None:
-        if self._state(self.version) == self._began_with:
+        if self._state() == self._began_with:
             return
-        version = self.version + 1
         try:
-            self.store.commits.publish_text(f"{version:010d}.json", self._state(version))
+            self.store.commits.publish_text(_commit_name(self.version + 1), self._state())
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.store.location} changed meanwhile") from error
         if self.store.after_commit:
             self.store.after_commit()
 
-    def _state(self, version: int) -> str:
+    def _state(self) -> str:
         return json.dumps(
             {
-                "version": version,
                 "folders": self.folders,
                 "revisions": self.revisions,
                 "highest_keys": self.highest_keys,
@@ -154,11 +156,12 @@ class Transaction(Snapshot):
         self.highest_keys.pop(table.name, None)
 
     def _write(self, table: Table, rows: DataFrame) -> list[dict]:
-        path = f"{self.store.location}/{table.name}/{uuid.uuid4().hex}"
+        path = f"{table.name}/{uuid.uuid4().hex}"
+        location = f"{self.store.location}/{path}"
         revision = self.revisions[table.name] = self.revisions.get(table.name, 0) + 1
         rows = _conform(rows.withColumn("revision", F.lit(revision)), _file_types(table))
         if not table.time_column:
-            rows.write.options(**NO_SUCCESS_FILE).parquet(path)
+            rows.write.options(**NO_SUCCESS_FILE).parquet(location)
             return [{"path": path, "day": None}]
         rows = rows.withColumn(_DAY, F.to_date(table.time_column))
         # Both layouts spread a busy day or sensor over as many tasks as it needs.
@@ -167,10 +170,10 @@ class Transaction(Snapshot):
         else:
             rows = rows.hint("rebalance", _DAY)
         rows = rows.sortWithinPartitions(_DAY, *(table.cluster_by or table.upsert_key))
-        rows.write.options(**NO_SUCCESS_FILE).partitionBy(_DAY).parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(_DAY).parquet(location)
         return [
             {"path": f"{path}/{name}", "day": _day_of(name)}
-            for name in Folder(self.spark, path).names()
+            for name in Folder(self.spark, location).names()
             if name.startswith(_DAY)
         ]
 
@@ -212,6 +215,19 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _newest_version(commits: Folder) -> int:
+    """Versions are consecutive, so a few probes replace listing the commits of a long stream."""
+    beyond = 1
+    while commits.contains(_commit_name(beyond)):
+        beyond *= 2
+    versions = range(1, beyond)
+    return bisect_left(versions, True, key=lambda n: not commits.contains(_commit_name(n)))
+
+
 def _file_types(table: Table) -> dict[str, str]:
     return {**table.types, **_REVISION_TYPES} if table.upsert_key else table.types
 

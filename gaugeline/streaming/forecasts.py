@@ -12,7 +12,7 @@ from gaugeline.forecasting.evaluation import mean_absolute_error
 from gaugeline.forecasting.examples import temporal_split, with_next_value
 from gaugeline.forecasting.fleet import fit_fleet_forest, predict
 from gaugeline.forecasting.fleet_model import FleetModel
-from gaugeline.forecasting.settings import DEFAULT_FOREST, ForestSettings
+from gaugeline.forecasting.settings import FLEET_FOREST, ForestSettings
 from gaugeline.jobs.training import load_fleet_model
 from gaugeline.operators.series import complete_pairs
 from gaugeline.runtime import materialize
@@ -57,7 +57,7 @@ class ForecastRetraining:
 
     tolerance: float = 0.1
     history_days: int = 7
-    forest: ForestSettings = DEFAULT_FOREST
+    forest: ForestSettings = FLEET_FOREST
     tables = (LIVE_PREDICTIONS, FORECAST_REVIEWS)
     _loaded: dict[str | None, FleetModel | None] = field(default_factory=dict, repr=False)
 

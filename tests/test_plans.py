@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from gaugeline.plans.index import all_plans
 from tests.support import assert_same_rows, connect, run_sql
 
-MODULES = ("reports", "logs", "checks", "loads", "monitoring", "health", "forecasts", "streams")
-
 ORDERED = {
     "alert_feed",
     "asset_hourly_means",
@@ -32,13 +30,10 @@ ORDERED = {
 
 
 def plans_with_sql():
-    for name in MODULES:
-        plans = importlib.import_module(f"gaugeline.plans.{name}")
-        statements = importlib.import_module(f"gaugeline.plans.{name}_sql")
-        for plan_name, plan in inspect.getmembers(plans, inspect.isfunction):
-            is_plan = plan.__module__ == plans.__name__ and not plan_name.startswith("_")
-            if is_plan and hasattr(statements, plan_name.upper()):
-                yield pytest.param(plan, getattr(statements, plan_name.upper()), id=plan_name)
+    for name, plan in all_plans().items():
+        sql = getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None)
+        if sql:
+            yield pytest.param(plan, sql, id=name)
 
 
 @pytest.fixture(scope="module")

@@ -80,7 +80,8 @@ def test_the_holdout_is_the_last_quarter_rounded_half_to_even(spark):
 
 def test_kpis_weigh_minutes_equally_and_tolerate_absent_series(spark):
     readings, pairs = tables(spark, ({0: 20, 0.5: 36, 1: 40}, {}), ({}, {0: 5}), ({-181: 99}, {}))
-    kpis = monitoring.window_kpis(monitoring.window_series(readings, pairs, at(0)), pairs)
+    window = series.align_exact(monitoring.window_minutes(readings, at(0)), pairs)
+    kpis = monitoring.window_kpis(window, pairs)
     assert sorted_values(kpis, "pair_id", "status", "n_minutes", "mean_temp", "n_alerts") == [
         (0, "ok", 2, 34, 1),
         (1, "ok", 1, None, 0),

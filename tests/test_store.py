@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +81,18 @@ def test_creating_twice_doubles_nothing_and_a_day_is_read_alone(spark, small_dir
     one_day = store.read(READINGS, days=[day])
     assert one_day.count() == data.read(READINGS).where(F.to_date("ts") == day).count() > 0
     assert all(day.isoformat() in name for name in one_day.inputFiles())
+    files = [pq.read_table(path) for path in tmp_path.glob("*/readings/*/*/*.parquet")]
+    assert files and all(rows == rows.sort_by("sensor_id") for rows in files)
+
+
+def test_a_copied_store_reads_its_own_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "first"))
+    for level in range(5):
+        upsert(spark, store, (1, at(), level))
+        assert store.snapshot().version == level + 1
+    rows = Store(spark, str(shutil.copytree(tmp_path / "first", tmp_path / "second"))).read(LEVELS)
+    assert values(rows, "level") == [(4,)]
+    assert all("/second/" in name for name in rows.inputFiles())
 
 
 def test_tables_that_break_the_rules_are_refused(spark, tmp_path):
