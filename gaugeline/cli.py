@@ -89,7 +89,7 @@ def set_limit(spark: SparkSession, store: str, sensor_type: str, max_value: floa
 
 
 def sql(spark: SparkSession, store: str, query: str, now: datetime) -> DataFrame:
-    """Query the store's tables and views."""
+    """Query the store: core tables, views, quarantine and live tables."""
     catalog.expose_to_sql(_open(spark, store), now)
     return spark.sql(query)
 
@@ -174,9 +174,9 @@ def stream_pairs(
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Merge the folders that many small loads have left in the readings table."""
+    """Merge the folders that many small loads have left in the store."""
     with _open(spark, store).transaction() as transaction:
-        transaction.compact(schemas.TRACED_READINGS)
+        transaction.compact()
 
 
 def run_plan(spark: SparkSession, name: str, data_dir: str, save_to: str | None) -> DataFrame:
@@ -284,7 +284,12 @@ def _open(spark: SparkSession, location: str) -> Store:
 
 
 def _read(spark: SparkSession, table: schemas.Table, location: str) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(location)
+    """An input table. Its columns are checked, as Spark would read absent ones as nulls."""
+    rows = spark.read.parquet(location)
+    absent = [name for name in table.columns if name not in rows.columns]
+    if absent:
+        raise ValueError(f"{location} is no {table.name} table: it lacks {', '.join(absent)}")
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.types.items()))
 
 
 def _by_status(rows: DataFrame) -> DataFrame:

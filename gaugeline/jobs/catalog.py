@@ -18,7 +18,7 @@ from gaugeline.operators.readings import (
     with_upper_limit,
 )
 from gaugeline.operators.reports import asset_summary
-from gaugeline.rules import SENSOR_TYPES, TEMPERATURE
+from gaugeline.rules import RULES, SENSOR_TYPES, TEMPERATURE
 from gaugeline.runtime import concurrently
 from gaugeline.schemas import ASSETS, CORE_TABLES, READINGS, SENSORS
 from gaugeline.sources.dataset import TableSource
@@ -51,7 +51,7 @@ def create_store(store: Store, source: TableSource, strict: bool = True) -> None
 
 
 def expose_to_sql(store: Store, now: datetime) -> None:
-    """Register the five tables and three views by name; commits through ``store`` refresh them."""
+    """Register all tables and the three views by name; commits through ``store`` refresh them."""
 
     def register() -> None:
         snapshot = store.snapshot()
@@ -62,6 +62,9 @@ def expose_to_sql(store: Store, now: datetime) -> None:
             asset_summary(tables[READINGS], tables[SENSORS], tables[ASSETS]),
             anomalies(tables[READINGS], tables[SENSORS]),
         )
+        for name, entry in snapshot.entries.items():
+            if name not in RULES:
+                tables[entry.table] = snapshot.read(entry.table)
         for table, rows in tables.items():
             rows.createOrReplaceTempView(table.name)
         for name, rows in zip(VIEWS, views):
@@ -72,7 +75,7 @@ def expose_to_sql(store: Store, now: datetime) -> None:
 
 
 def catalog_counts(spark: SparkSession) -> DataFrame:
-    """The row count of each exposed table and view, as SQL sees it."""
+    """The row count of each core table and view, as SQL sees it."""
     kinds = {table.name: "table" for table in CORE_TABLES} | dict.fromkeys(VIEWS, "view")
     return union_all(
         spark.sql(f"SELECT count(*) AS row_count FROM {name}").select(

@@ -27,14 +27,18 @@ MANY_SMALL_FILES = {
 
 # No table here has a fixed size, so no join carries a broadcast hint. Spark broadcasts a side only
 # when it measures below its threshold; beyond that, skew handling splits a hot key's partition.
-SESSION_DEFAULTS = {
-    **MANY_SMALL_FILES,
+SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    **MANY_SMALL_FILES,
+}
+
+# Settings that are fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,11 +46,16 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, Any] | None = None
 ) -> SparkSession:
-    """A session with the library's defaults. Without ``master``, spark-submit decides."""
+    """A session in which ``SQL_DEFAULTS`` apply unless ``settings`` or spark-submit set them."""
     builder = SparkSession.builder.appName("gaugeline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.conf.getAll
+    for name, value in SQL_DEFAULTS.items():
+        if name not in given:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

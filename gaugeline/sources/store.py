@@ -19,6 +19,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,25 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""
 
 
+@dataclass
+class Entry:
+    """What a commit records about one table.
+
+    ``folders`` maps each folder, relative to the store or as a URI, to the day that it holds, or to
+    None if it is not cut by day. ``highest_key`` is known only if the last write stated it.
+    """
+
+    table: Table
+    folders: dict[str, str | None] = field(default_factory=dict)
+    revision: int = 0
+    highest_key: int | None = None
+
+    @classmethod
+    def from_json(cls, fields: dict) -> Entry:
+        declared = {k: tuple(v) if isinstance(v, list) else v for k, v in fields["table"].items()}
+        return cls(**{**fields, "table": Table(**declared)})
+
+
 class Snapshot:
     """The tables of a store as of its newest commit."""
 
@@ -44,13 +64,14 @@ class Snapshot:
         self.store = store
         self.spark = store.spark
         self.version = _newest_version(store.commits)
-        state = {}
+        state = {"entries": {}, "stream_batches": {}}
         if self.version:
             state = json.loads(store.commits.read_text(_commit_name(self.version)))
-        self.folders: dict[str, list[dict]] = state.get("folders", {})
-        self.revisions: dict[str, int] = state.get("revisions", {})
-        self.highest_keys: dict[str, int] = state.get("highest_keys", {})
-        self.stream_batches: dict[str, int] = state.get("stream_batches", {})
+        self.entries = {name: Entry.from_json(entry) for name, entry in state["entries"].items()}
+        self.stream_batches: dict[str, int] = state["stream_batches"]
+
+    def entry(self, table: Table) -> Entry:
+        return self.entries.get(table.name) or Entry(table)
 
     def read(
         self, table: Table, days: Collection[date] | None = None, since: date | None = None
@@ -60,43 +81,43 @@ class Snapshot:
         With ``days`` or ``since``, only those calendar days are returned and no other day's files
         are opened. A filter alone would not do that: Spark skips no row groups on zone-less times.
         """
-        wanted = [
-            folder
-            for folder in self.folders.get(table.name, [])
-            if folder["day"] is None or _is_wanted(date.fromisoformat(folder["day"]), days, since)
-        ]
-        rows = self._scan(table, wanted)
-        if days is not None:
-            rows = rows.where(F.to_date(table.time_column).isin(list(days)))
-        if since is not None:
-            rows = rows.where(F.to_date(table.time_column) >= since)
+
+        def is_wanted(text: str) -> bool:
+            day = date.fromisoformat(text)
+            return (days is None or day in days) and (since is None or day >= since)
+
+        folders = self.entry(table).folders
+        paths = [path for path, day in folders.items() if not day or is_wanted(day)]
+        rows = self._scan(table, paths)
+        if None in folders.values():
+            if days is not None:
+                rows = rows.where(F.to_date(table.time_column).isin(list(days)))
+            if since is not None:
+                rows = rows.where(F.to_date(table.time_column) >= since)
         return _current_rows(rows, table).select(*table.columns)
 
-    def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
         types = _file_types(table)
-        if not folders:
+        if not paths:
             return _conform(self.spark.range(1).limit(0), types)
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        root = self.store.location
-        paths = (folder.get("adopted") or f"{root}/{folder['path']}" for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        locations = (path if ":/" in path else f"{self.store.location}/{path}" for path in paths)
+        return self.spark.read.schema(schema).parquet(*locations)
 
 
 class Transaction(Snapshot):
-    """Writes that become visible together at :meth:`commit`. Its reads include its own writes."""
+    """Writes that become visible together at :meth:`commit`. Its reads include its own writes.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, store: Store):
         super().__init__(store)
         self._began_with = self._state()
 
     def append(self, table: Table, rows: DataFrame, highest_key: int | None = None) -> None:
-        """Add rows. Declared columns that ``rows`` lacks are null; other columns are left out.
-
-        ``highest_key`` is remembered until the table's next write.
-        """
-        self._set_folders(table, self.folders.get(table.name, []) + self._write(table, rows))
-        if highest_key is not None:
-            self.highest_keys[table.name] = highest_key
+        """Add rows. Declared columns that ``rows`` lacks are null; other columns are left out."""
+        self._add(self.entry(table), table, rows, highest_key)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or update one row per ``table.upsert_key``, or remove it if ``withdrawn`` is true.
@@ -106,30 +127,25 @@ class Transaction(Snapshot):
         """
         if not table.upsert_key:
             raise ValueError(f"{table.name} has no upsert key")
-        written = self._write(table, rows)
-        self._set_folders(table, self.folders.get(table.name, []) + written)
-        return self._scan(table, written).select(*table.columns)
+        return self._scan(table, self._add(self.entry(table), table, rows)).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self._set_folders(table, self._write(table, rows))
+        self._add(Entry(table), table, rows)
 
     def adopt(self, table: Table, location: str) -> None:
         """Make existing Parquet files the table's content, without copying or changing them."""
-        self._set_folders(table, [{"adopted": Folder(self.spark, location).location, "day": None}])
-
-    def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite the days that lie in over ``max_folders`` folders, dropping old revisions.
-
-        Only the columns of ``table`` are kept, so pass the widest declaration of the table.
-        """
-        folders = self.folders.get(table.name, [])
-        per_day = Counter(folder["day"] for folder in folders)
-        scattered = [folder for folder in folders if per_day[folder["day"]] > max_folders]
-        if scattered:
-            untouched = [folder for folder in folders if per_day[folder["day"]] <= max_folders]
-            rows = _current_rows(self._scan(table, scattered), table)
-            self.folders[table.name] = untouched + self._write(table, rows)
+        self.entries[table.name] = Entry(table, {Folder(self.spark, location).location: None})
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the days that lie in over ``max_folders`` folders, dropping old revisions."""
+        for entry in self.entries.values():
+            per_day = Counter(entry.folders.values())
+            scattered = {path for path, day in entry.folders.items() if per_day[day] > max_folders}
+            if scattered:
+                rows = _current_rows(self._scan(entry.table, scattered), entry.table)
+                self._add(entry, entry.table, rows, entry.highest_key)
+                entry.folders = {p: day for p, day in entry.folders.items() if p not in scattered}
 
     def commit(self) -> None:
         if self._state() == self._began_with:
@@ -142,27 +158,28 @@ class Transaction(Snapshot):
             self.store.after_commit()
 
     def _state(self) -> str:
-        return json.dumps(
-            {
-                "folders": self.folders,
-                "revisions": self.revisions,
-                "highest_keys": self.highest_keys,
-                "stream_batches": self.stream_batches,
-            }
-        )
-
-    def _set_folders(self, table: Table, folders: list[dict]) -> None:
-        self.folders[table.name] = folders
-        self.highest_keys.pop(table.name, None)
+        entries = {name: asdict(entry) for name, entry in self.entries.items()}
+        return json.dumps({"entries": entries, "stream_batches": self.stream_batches})
+
+    def _add(
+        self, entry: Entry, table: Table, rows: DataFrame, highest_key: int | None = None
+    ) -> Collection[str]:
+        """Write ``rows`` to new folders, record them in ``entry`` and return them."""
+        entry.revision += 1
+        rows = _conform(rows.withColumn("revision", F.lit(entry.revision)), _file_types(table))
+        written = self._write(table, rows)
+        entry.folders |= written
+        entry.highest_key = highest_key
+        entry.table = max(entry.table, table, key=lambda declared: len(declared.columns))
+        self.entries[table.name] = entry
+        return written
 
-    def _write(self, table: Table, rows: DataFrame) -> list[dict]:
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str | None]:
         path = f"{table.name}/{uuid.uuid4().hex}"
         location = f"{self.store.location}/{path}"
-        revision = self.revisions[table.name] = self.revisions.get(table.name, 0) + 1
-        rows = _conform(rows.withColumn("revision", F.lit(revision)), _file_types(table))
         if not table.time_column:
             rows.write.options(**NO_SUCCESS_FILE).parquet(location)
-            return [{"path": path, "day": None}]
+            return {path: None}
         rows = rows.withColumn(_DAY, F.to_date(table.time_column))
         # Both layouts spread a busy day or sensor over as many tasks as it needs.
         if table.cluster_by:
@@ -171,11 +188,8 @@ class Transaction(Snapshot):
             rows = rows.hint("rebalance", _DAY)
         rows = rows.sortWithinPartitions(_DAY, *(table.cluster_by or table.upsert_key))
         rows.write.options(**NO_SUCCESS_FILE).partitionBy(_DAY).parquet(location)
-        return [
-            {"path": f"{path}/{name}", "day": _day_of(name)}
-            for name in Folder(self.spark, location).names()
-            if name.startswith(_DAY)
-        ]
+        names = Folder(self.spark, location).names()
+        return {f"{path}/{name}": _day_of(name) for name in names if name.startswith(_DAY)}
 
 
 class Store:
@@ -224,8 +238,7 @@ def _newest_version(commits: Folder) -> int:
     beyond = 1
     while commits.contains(_commit_name(beyond)):
         beyond *= 2
-    versions = range(1, beyond)
-    return bisect_left(versions, True, key=lambda n: not commits.contains(_commit_name(n)))
+    return bisect_left(range(1, beyond), True, key=lambda n: not commits.contains(_commit_name(n)))
 
 
 def _file_types(table: Table) -> dict[str, str]:
@@ -258,7 +271,3 @@ def _day_of(folder_name: str) -> str | None:
         return date.fromisoformat(folder_name.partition("=")[2]).isoformat()
     except ValueError:
         return None
-
-
-def _is_wanted(day: date, days: Collection[date] | None, since: date | None) -> bool:
-    return (days is None or day in days) and (since is None or day >= since)

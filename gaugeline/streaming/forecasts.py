@@ -38,7 +38,6 @@ class ForecastScoring:
     """Predict from every paired minute with a fixed model, and again if late readings change it."""
 
     model: FleetModel | None
-    tables = (LIVE_PREDICTIONS,)
 
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         transaction.upsert(LIVE_PREDICTIONS, predict(self.model, complete_pairs(changed)))
@@ -58,7 +57,6 @@ class ForecastRetraining:
     tolerance: float = 0.1
     history_days: int = 7
     forest: ForestSettings = FLEET_FOREST
-    tables = (LIVE_PREDICTIONS, FORECAST_REVIEWS)
     _loaded: dict[str | None, FleetModel | None] = field(default_factory=dict, repr=False)
 
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:

@@ -9,7 +9,7 @@ from gaugeline.jobs.ingest import NOISE_SEED, stage_logs
 from gaugeline.jobs.loading import store_readings
 from gaugeline.operators.admission import judge_staged_readings
 from gaugeline.runtime import materialize_with_days
-from gaugeline.schemas import LOG_LEDGER, REJECTED_READINGS, SENSORS, SERIAL_LOGS, TRACED_READINGS
+from gaugeline.schemas import REJECTED_READINGS, SENSORS, SERIAL_LOGS, TRACED_READINGS
 from gaugeline.sources.serial_logs import stream_serial_lines
 from gaugeline.sources.store import Store, Transaction
 from gaugeline.streaming.runner import start_stream
@@ -33,8 +33,7 @@ def start_log_ingest(
         stage_logs(transaction, logs, lines, noise_seed=noise_seed)
 
     lines = stream_serial_lines(store.spark, log_dir)
-    tables = [TRACED_READINGS, REJECTED_READINGS, LOG_LEDGER]
-    return start_stream("log_ingest", lines, store, write_batch, tables, every)
+    return start_stream("log_ingest", lines, store, write_batch, every)
 
 
 def start_validation(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -51,5 +50,4 @@ def start_validation(staged: DataFrame, store: Store, every: str | None = None)
         seen = accepted.unionByName(transaction.read(REJECTED_READINGS).select("row_id"))
         store_readings(transaction, judged.join(seen.dropna(), "row_id", "left_anti"))
 
-    tables = [TRACED_READINGS, REJECTED_READINGS]
-    return start_stream("validation", staged, store, write_batch, tables, every)
+    return start_stream("validation", staged, store, write_batch, every)

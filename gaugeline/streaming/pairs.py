@@ -49,10 +49,8 @@ SLIDING_KPIS = Table(
 
 
 class PairView(Protocol):
-    tables: Sequence[Table]
-
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
-        """Bring ``tables`` up to date with ``changed(pair_id, minute, temp, aux)``, on ``days``."""
+        """Bring the view up to date with ``changed(pair_id, minute, temp, aux)``, on ``days``."""
 
 
 def start_pair_views(
@@ -74,8 +72,7 @@ def start_pair_views(
         updates = (partial(view.update, transaction, pair_means(changed), days) for view in views)
         concurrently(store.spark, *updates)
 
-    tables = [PAIR_TOTALS, *(table for view in views for table in view.tables)]
-    return start_stream("pair_views", readings, store, write_batch, tables, every)
+    return start_stream("pair_views", readings, store, write_batch, every)
 
 
 def pair_means(totals: DataFrame) -> DataFrame:
@@ -86,8 +83,6 @@ def pair_means(totals: DataFrame) -> DataFrame:
 class PairedMinutes:
     """The minutes in which both sensors have reported, however far apart their readings arrived."""
 
-    tables = (PAIRED_MINUTES,)
-
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         transaction.upsert(PAIRED_MINUTES, complete_pairs(changed))
 
@@ -97,7 +92,6 @@ class TemperatureAlerts:
     """Alerts are raised on a partial minute, and corrected or withdrawn as it fills up."""
 
     threshold: float = ALERT_THRESHOLD
-    tables = (LIVE_ALERTS,)
 
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         raised = transaction.read(LIVE_ALERTS, days=days)
@@ -112,7 +106,6 @@ class SlidingKpis:
 
     window_minutes: int = WINDOW_MINUTES
     threshold: float = ALERT_THRESHOLD
-    tables = (SLIDING_KPIS,)
 
     def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
         key = list(SLIDING_KPIS.upsert_key)

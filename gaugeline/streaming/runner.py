@@ -7,7 +7,7 @@ touches, rather than in a state store that could never be trimmed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,10 +36,9 @@ def start_stream(
     source: DataFrame,
     store: Store,
     write_batch: BatchWriter,
-    tables: Sequence[Table],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``, whose ``write_batch`` writes to ``tables``.
+    """Start or resume the stream ``name``, handing each of its batches to ``write_batch``.
 
     With ``every``, such as ``"1 minute"``, it keeps running; otherwise it takes what has arrived
     and ends. A batch's number is committed together with its rows. If the job dies after that
@@ -54,8 +53,7 @@ def start_stream(
                 return
             transaction.stream_batches[name] = batch_id
             write_batch(transaction, batch)
-            for table in tables:
-                transaction.compact(table, MAX_FOLDERS_PER_DAY)
+            transaction.compact(MAX_FOLDERS_PER_DAY)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -46,7 +46,7 @@ def start_minute_means(
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
         accumulate(transaction, MINUTE_TOTALS, minute_totals(batch))
 
-    return start_stream("minute_means", readings, store, write_batch, [MINUTE_TOTALS], every)
+    return start_stream("minute_means", readings, store, write_batch, every)
 
 
 def stored_minute_means(store: Store) -> DataFrame:
@@ -64,7 +64,7 @@ def start_anomalies(
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
         transaction.append(LIVE_ANOMALIES, limit_breaches(batch, sensors))
 
-    return start_stream("anomalies", readings, store, write_batch, [LIVE_ANOMALIES], every)
+    return start_stream("anomalies", readings, store, write_batch, every)
 
 
 def start_sensor_state(
@@ -77,4 +77,4 @@ def start_sensor_state(
     def write_batch(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(SENSOR_STATE, changed.select("sensor_id", "newest.*", "n_readings"))
 
-    return start_stream("sensor_state", state, store, write_batch, [SENSOR_STATE], every)
+    return start_stream("sensor_state", state, store, write_batch, every)

@@ -67,6 +67,7 @@ def test_the_run_book_can_be_run_again(spark, equipment_dir, tmp_path):
     }
     assert run("run-all", **options) == 2, "there is no store yet"
     assert run("create-store", store=store, source=equipment_dir) == 0
+    assert run("run-all", **{**options, "pairs": options["logs"]}) == 2, "that table has no pairs"
     assert run("run-all", **options) == 0
     assert run("run-all", **options, threshold=40) == 0
     assert run("compact", store=store) == 0

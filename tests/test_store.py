@@ -58,7 +58,7 @@ def test_upserts_revise_and_withdraw_and_survive_compaction(spark, store):
     assert sorted_values(before) == expected
 
     with store.transaction() as transaction:
-        transaction.compact(LEVELS)
+        transaction.compact()
     after = store.read(LEVELS)
     assert sorted_values(after) == sorted_values(before) == expected
     assert len(after.inputFiles()) == 2
@@ -128,9 +128,11 @@ def test_sql_views_follow_limit_updates_and_loads(spark, store):
     assert counts() == [1, 1, 1, 0]
     catalog.set_sensor_limit(store, "TEMPERATURA", 72)
     assert counts() == [1, 1, 1, 1]
-    staged = [(1, 1, None, 1, "2025-07-01 07:59:59", "73")]
+    staged = [(1, 1, None, 1, "2025-07-01 07:59:59", "73"), (2, 1, None, 404, "", "")]
     append_staged_readings(store, frame(spark, STAGED_READINGS, staged))
     assert counts() == [2, 1, 2, 2]
+    assert spark.table("readings").columns == READINGS.columns
+    assert values(spark.sql("SELECT row_id, reason FROM rejected_readings")) == [(2, "required")]
     catalog.set_sensor_limit(store, "TEMPERATURA", None)
     assert counts() == [2, 1, 2, 0]
 

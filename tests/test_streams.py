@@ -11,7 +11,7 @@ from gaugeline.jobs.training import load_fleet_model, save_fleet_model
 from gaugeline.plans import streams, streams_sql
 from gaugeline.schemas import READINGS, SENSOR_PAIRS
 from gaugeline.sources.store import Transaction
-from gaugeline.streaming import forecasts, pairs, sensors
+from gaugeline.streaming import forecasts, pairs, runner, sensors
 from gaugeline.streaming.runner import stream_table
 from tests.support import assert_matches_sql, at, frame, sorted_values, values
 
@@ -36,7 +36,8 @@ def pair_job(spark, store, *views):
     return lambda stream: pairs.start_pair_views(stream, one_pair, store, views)
 
 
-def test_late_readings_correct_withdraw_and_complete_minutes(spark, store, deliver):
+def test_late_readings_correct_withdraw_and_complete_minutes(spark, store, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS_PER_DAY", 1)
     job = pair_job(spark, store, pairs.TemperatureAlerts(), pairs.PairedMinutes())
     deliver(job, (1, 0, 36), (1, 1, 30), (1, 2, 20))
     assert sorted_values(store.read(pairs.LIVE_ALERTS)) == [(1, at(0), 36), (1, at(1), 30)]
@@ -45,6 +46,7 @@ def test_late_readings_correct_withdraw_and_complete_minutes(spark, store, deliv
     deliver(job, (1, 0.5, 20), (1, 1.5, 40), (1, 2.5, 60), (2, 1, 7), (2, 9, 7))
     assert sorted_values(store.read(pairs.LIVE_ALERTS)) == [(1, at(1), 35), (1, at(2), 40)]
     assert values(store.read(pairs.PAIRED_MINUTES)) == [(1, at(1), 35, 7)]
+    assert len(store.read(pairs.PAIR_TOTALS).inputFiles()) == 1, "the stream compacts its tables"
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
