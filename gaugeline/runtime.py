@@ -18,10 +18,10 @@ from gaugeline.sources.folder import NO_SUCCESS_FILE, Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Device logs are mostly a few kilobytes each. By default Spark packs only 32 files into a task, and
-# a stream launches one more task per arrived file just to look up its size.
+# Raw files are mostly a few kilobytes each. By default Spark packs only 32 files into a task, and a
+# stream launches one more task per arrived file just to look up its size.
 MANY_SMALL_FILES = {
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 

@@ -28,9 +28,10 @@ def file_owner() -> Column:
 def file_block() -> Column:
     """Where the scanned row's split lies among all the files of its owner; blocks sort in order."""
     name = F.col("_metadata.file_name")
-    part = F.substring_index(F.substring_index(name, ".", 2), ".", -1).try_cast("bigint")
+    stem = F.substring_index(name, ".", 2)
+    part = F.substring_index(stem, ".", -1).try_cast("bigint")
     return F.struct(
-        F.when(name.like("%.%.%"), part).otherwise(0).alias("part"),
+        F.when(stem != name, part).otherwise(0).alias("part"),
         name.alias("name"),
         F.col("_metadata.file_block_start").alias("start"),
     )
