@@ -109,8 +109,8 @@ def _audit(rules: Rules, tables: TableSource) -> DataFrame:
     own["required"] += F.count_if(F.col(rules.key).isNull())
     tallies = [tally(rows, own)]
     if rules.parent:
-        references = rows.where(F.col(rules.parent_key).isNotNull()).groupBy(rules.parent_key)
-        dangling = references.count().join(tables.read(rules.parent), rules.parent_key, "left_anti")
+        children = rows.where(F.col(rules.parent_key).isNotNull()).groupBy(rules.parent_key)
+        dangling = children.count().join(tables.read(rules.parent), rules.parent_key, "left_anti")
         tallies.append(tally(dangling, {"foreign_key": F.sum("count")}))
     for rule, key in rules.unique_keys.items():
         holders = rows.dropna(subset=list(key)).groupBy(*key).count()

@@ -1,7 +1,7 @@
 """The operational reports.
 
-Readings are reduced per sensor before they meet the sensor and asset tables, so the joins stay
-small and even when those tables have outgrown a broadcast and one sensor dominates.
+Where they can be, readings are reduced per sensor before they meet the sensor and asset tables.
+The joins then stay small and balanced, even if those tables are too large to broadcast.
 """
 
 from __future__ import annotations
@@ -46,9 +46,14 @@ def time_span(readings: DataFrame) -> DataFrame:
 
 
 def latest_per_sensor(readings: DataFrame, n: int = 5) -> DataFrame:
-    """Each sensor's ``n`` newest readings, numbered from 1 in ``recency``."""
+    """Each sensor's ``n`` newest readings, numbered from 1 in ``recency``.
+
+    Spark applies the rank limit before the shuffle too, so a task sends ``n`` rows per sensor.
+    """
+    recency = F.row_number().over(Window.partitionBy("sensor_id").orderBy(*newest_first()))
     return (
-        _newest_of_each_sensor(readings, n)
+        readings.withColumn("recency", recency)
+        .where(F.col("recency") <= n)
         .select("sensor_id", "recency", "reading_id", "ts", "value")
         .orderBy("sensor_id", "recency")
     )
@@ -57,9 +62,16 @@ def latest_per_sensor(readings: DataFrame, n: int = 5) -> DataFrame:
 def latest_readings(
     readings: DataFrame, sensors: DataFrame, assets: DataFrame, n: int = 10
 ) -> DataFrame:
-    """The ``n`` newest readings of known equipment, with asset name and sensor type."""
+    """The ``n`` newest readings of known equipment, with asset name and sensor type.
+
+    None of them is older than the last reading of the ``n``-th most recently heard sensor, so only
+    the readings from then on are joined.
+    """
+    heard = readings.groupBy("sensor_id").agg(F.max("ts").alias("ts"))
+    freshest = with_asset_id(heard, sensors, assets).orderBy(F.desc("ts")).limit(n)
+    cutoff = F.when(F.count("*") == n, F.min("ts")).otherwise(instant(datetime.min))
     return (
-        _newest_of_each_sensor(readings, n)
+        readings.where(F.col("ts") >= freshest.agg(cutoff).scalar())
         .join(sensors, "sensor_id")
         .join(assets.withColumnRenamed("name", "asset_name"), "asset_id")
         .orderBy(*newest_first())
@@ -209,9 +221,3 @@ def anomaly_rollup(
             "n_anomalies",
         )
     )
-
-
-def _newest_of_each_sensor(readings: DataFrame, n: int) -> DataFrame:
-    """Spark applies a rank limit before the shuffle too, so a task sends ``n`` rows per sensor."""
-    recency = F.row_number().over(Window.partitionBy("sensor_id").orderBy(*newest_first()))
-    return readings.withColumn("recency", recency).where(F.col("recency") <= n)

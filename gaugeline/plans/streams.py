@@ -113,7 +113,7 @@ def stream_forecast_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the self-retraining forecast, and return each batch's live error and decision."""
     tables = read_tables(spark, data_dir, READINGS, SENSOR_PAIRS)
     store = _backfilled_view(*tables, forecasts.ForecastRetraining())
-    return store.read(forecasts.FORECAST_REVIEWS).drop("model_location").orderBy("review_no")
+    return store.read(forecasts.FORECAST_LOG).drop("model_location").orderBy("batch_no")
 
 
 def _backfilled(readings: DataFrame, start: Callable[[DataFrame, Store], StreamingQuery]) -> Store:

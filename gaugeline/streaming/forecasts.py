@@ -24,13 +24,13 @@ LIVE_PREDICTIONS = pair_minute_table(
     "live_predictions", "temp double, aux double, predicted double, model_version int"
 )
 # One row per batch: how the serving model did, what was done about it, and what serves next.
-FORECAST_REVIEWS = Table(
-    "forecast_reviews",
-    "review_no int, model_version int, n_checked bigint, live_mae double, persistence_mae double, "
+FORECAST_LOG = Table(
+    "forecast_log",
+    "batch_no int, model_version int, n_checked bigint, live_mae double, persistence_mae double, "
     "action string, serving_version int, expected_mae double, model_location string",
 )
 
-_BEFORE_FIRST_REVIEW = Row(review_no=0, serving_version=0, expected_mae=None, model_location=None)
+_BEFORE_FIRST_BATCH = Row(batch_no=0, serving_version=0, expected_mae=None, model_location=None)
 
 
 @dataclass(frozen=True)
@@ -63,26 +63,26 @@ class ForecastRetraining:
         if not days:
             return
         paired = complete_pairs(changed)
-        reviews = transaction.read(FORECAST_REVIEWS)
-        last = reviews.orderBy(F.desc("review_no")).first() or _BEFORE_FIRST_REVIEW
+        log = transaction.read(FORECAST_LOG)
+        last = log.orderBy(F.desc("batch_no")).first() or _BEFORE_FIRST_BATCH
         model = self._model_at(transaction.spark, last.model_location)
         scored = predict(model, paired).withColumn("model_version", F.lit(last.serving_version))
         transaction.upsert(LIVE_PREDICTIONS, scored)
 
         history = timedelta(days=self.history_days)
         recent = transaction.read(LIVE_PREDICTIONS, since=min(days) - history)
-        review = {
+        entry = {
             **last.asDict(),
             **_live_errors(recent, paired, last.serving_version).asDict(),
-            "review_no": last.review_no + 1,
+            "batch_no": last.batch_no + 1,
             "model_version": last.serving_version,
             "action": "kept",
         }
-        if model is None or (review["live_mae"] or 0) > last.expected_mae * (1 + self.tolerance):
+        if model is None or (entry["live_mae"] or 0) > last.expected_mae * (1 + self.tolerance):
             minutes = transaction.read(LIVE_PREDICTIONS, since=max(days) - history)
-            review |= self._challenge(transaction, minutes.drop("predicted"), model, last)
-        values = (F.lit(value).alias(name) for name, value in review.items())
-        transaction.append(FORECAST_REVIEWS, transaction.spark.range(0, 1, 1, 1).select(*values))
+            entry |= self._challenge(transaction, minutes.drop("predicted"), model, last)
+        values = (F.lit(value).alias(name) for name, value in entry.items())
+        transaction.append(FORECAST_LOG, transaction.spark.range(0, 1, 1, 1).select(*values))
 
     def _challenge(
         self, transaction: Transaction, minutes: DataFrame, serving: FleetModel | None, last: Row

@@ -56,7 +56,7 @@ def test_a_long_log_keeps_its_order_across_splits_and_files(spark, tmp_path):
         assert lines.select("block").distinct().count() > len(parts)
         samples = serial.number_samples(serial.parse_lines(lines))
         write_wide_csv(serial.wide_samples(samples, listed(spark, 1)), str(csv_dir), 280)
-        records = read_wide_csv(spark, str(csv_dir), multiline=False)
+        records = read_wide_csv(spark, str(csv_dir))
         assert len(list(csv_dir.iterdir())) == 11
         assert sorted_values(records, "row_no", "humidity") == [
             (n + 1, f"{n}.00") for n in range(3000)

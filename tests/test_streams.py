@@ -13,7 +13,7 @@ from gaugeline.schemas import READINGS, SENSOR_PAIRS
 from gaugeline.sources.store import Transaction
 from gaugeline.streaming import forecasts, pairs, runner, sensors
 from gaugeline.streaming.runner import stream_table
-from tests.support import assert_matches_sql, at, frame, sorted_values, values
+from tests.support import assert_matches_sql, at, connect, frame, sorted_values, values
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
 
@@ -102,10 +102,18 @@ def test_the_model_is_kept_while_it_holds_and_swapped_after_a_drift(spark, store
         job = pair_job(spark, store, forecasts.ForecastRetraining(0.5, forest=SMALL_FOREST))
         deliver(job, *points, *((2, m, 1) for m in minutes))
 
-    reviews = store.read(forecasts.FORECAST_REVIEWS).orderBy("review_no").collect()
-    assert [(r.action, r.n_checked, r.model_version, r.serving_version) for r in reviews] == [
+    log = store.read(forecasts.FORECAST_LOG).orderBy("batch_no").collect()
+    assert [(r.action, r.n_checked, r.model_version, r.serving_version) for r in log] == [
         ("trained", 0, 0, 1),
         ("kept", 59, 1, 1),
         ("swapped", 60, 1, 2),
     ]
-    assert reviews[2].live_mae > 30 > 5 > reviews[2].expected_mae
+    assert log[2].live_mae > 30 > 5 > log[2].expected_mae
+
+
+def test_a_backfill_trains_on_its_first_batch_and_tracks_the_later_ones(spark, small_dir):
+    first, *later = streams.stream_forecast_retraining(spark, small_dir).collect()
+    assert (first.action, first.n_checked, first.serving_version) == ("trained", 0, 1)
+    spread = f"SELECT stddev(temp) FROM ({streams_sql.STREAM_PAIR_MINUTES})"
+    [(deviation,)] = connect(small_dir).execute(spread).fetchall()
+    assert later and all(batch.n_checked and batch.live_mae < deviation / 2 for batch in later)
