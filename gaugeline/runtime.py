@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import date
 from typing import Any
 
@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sources.folder import NO_SUCCESS_FILE, Folder
+from gaugeline.sources.folder import NO_SUCCESS_FILE, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -42,6 +42,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, Any] | None = None
@@ -80,11 +82,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.gettempdir()
-    folder = Folder(spark, f"{root.rstrip('/')}/gaugeline-{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder = TemporaryFolder(spark, root, label)
+    _made_in_scope.get([]).append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a ``with`` block at its end, as long-lived jobs must."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
     spark = rows.sparkSession
@@ -109,7 +124,10 @@ def materialize_with_days(rows: DataFrame, time_column: str) -> tuple[DataFrame,
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 

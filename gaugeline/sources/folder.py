@@ -33,13 +33,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.location)
-        self.create()
-        self._fs.deleteOnExit(self._path)
-
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self.exists():
@@ -66,3 +59,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder under ``root``. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, root: str, label: str):
+        super().__init__(spark, f"{root.rstrip('/')}/gaugeline-{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline.runtime import scratch_scope
 from gaugeline.schemas import Table
 from gaugeline.sources.store import Store, Transaction
 
@@ -46,7 +47,7 @@ def start_stream(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as transaction:
+        with scratch_scope(), store.transaction() as transaction:
             if batch_id <= transaction.stream_batches.get(name, -1):
                 # A stateful stream must still run the batch, to bring its state up to date.
                 batch.write.format("noop").mode("append").save()

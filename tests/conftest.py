@@ -19,7 +19,7 @@ if sys.platform == "linux":
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries tasks, in a zone with daylight saving; no result may show either."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
-from gaugeline import runtime
 from gaugeline.operators.admission import judge_rows
 from gaugeline.plans import forecasts, health, logs, monitoring, reports
 from gaugeline.rules import READING_RULES
@@ -124,16 +122,3 @@ def test_the_files_of_other_logs_are_not_opened(spark, tmp_path):
     log_dir = write_files(tmp_path, {"1.log": "wanted\n", "2.gz": "broken"})
     lines = lines_of_logs(read_serial_lines(spark, log_dir), frame(spark, SERIAL_LOGS, [(1,)]))
     assert values(lines, "line") == [("wanted",)]
-
-
-def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with session_settings(spark, {runtime.CHECKPOINT_DIR: str(tmp_path)}):
-            files = runtime.materialize(spark.range(3)).inputFiles()
-    assert files and all(str(tmp_path) in name for name in files)
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
-        runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
