@@ -23,6 +23,7 @@ from gaugeline.functions.measures import ALERT_THRESHOLD, exceeds, mean_of_total
 from gaugeline.operators.ordering import with_previous
 from gaugeline.operators.readings import readings_of_type
 from gaugeline.rules import FAILURE, INSPECTION, REPAIR, TEMPERATURE
+from gaugeline.runtime import materialize
 
 # The figures of a stretch of readings, and how those of several stretches combine.
 _FIGURES = {"n_readings": F.sum, "total": F.sum, "peak_value": F.max, "n_anomalies": F.sum}
@@ -40,8 +41,9 @@ def maintenance_summary(assets: DataFrame, events: DataFrame) -> DataFrame:
         events.groupBy("asset_id", "ts", "event_type")
         .agg(F.max("severity").alias("severity"))
         .withColumn("repair_ts", F.when(is_repair, ts))
-        .withColumn("block", -F.floor(minute_number(ts) / 60))
+        .withColumn("block", -minute_number(ts))
     )
+    # Going back in time, with repairs first on a tie, the last repair passed is the next one due.
     backwards = [instant(datetime.min) - ts, ~is_repair, "event_type"]
     repaired = with_previous(distinct, "asset_id", backwards, "repair_ts", "repaired_at")
 
@@ -76,7 +78,7 @@ def pre_failure_conditions(
     start = F.struct(
         (F.col("ts") - timedelta(hours=hours)).alias("ts"), F.lit(-1).alias("direction")
     )
-    edges = cases.select("event_id", "sensor_id", F.inline(F.array(start, end)))
+    edges = materialize(cases.select("event_id", "sensor_id", F.inline(F.array(start, end))))
     limits = sensors.join(events.where(_is(FAILURE)), "asset_id", "left_semi")
     measured = readings.join(limits, "sensor_id").select(
         "sensor_id",

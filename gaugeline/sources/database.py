@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.readings import select_sensors
@@ -48,19 +48,18 @@ class Database:
         return replace(table, name=f"{table.name}_{uuid.uuid4().hex[:8]}")
 
     def read(self, table: Table) -> DataFrame:
-        """A table in its declared schema, fetched in ranges of its key, which cannot be skewed."""
+        """A table in its declared schema, fetched in parallel by ranges of its key."""
         name, key = _identifier(table.name), table.columns[0]
         [quoted_key] = [
             self._dialect().quoteIdentifier(column)
-            for column in self._reader(name).load().columns
+            for column in self._fetch(name).columns
             if column.lower() == key
         ]
         with self._statement() as statement:
-            low, high = _numbers(statement, f"MIN({quoted_key}), MAX({quoted_key})", name)
-        rows = self._reader(name).load(
-            partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
-        return rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in table.types.items()))
+            ranges = _key_ranges(statement, name, quoted_key, self.connections)
+        rows = self._fetch(name, [f"{quoted_key} BETWEEN {low} AND {high}" for low, high in ranges])
+        typed = (F.col(column).cast(kind).alias(column) for column, kind in table.types.items())
+        return rows.coalesce(self.connections).select(*typed)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows with distinct keys, all or none, creating the table if need be.
@@ -75,7 +74,7 @@ class Database:
         expected = rows.count()
         with self._statement() as statement:
             if not _exists(statement, name):
-                if _numbers(statement, "COUNT(*)", staging) == [expected]:
+                if _integers(statement, f"SELECT COUNT(*) FROM {staging}") == [[expected]]:
                     self._rename(statement, staging, name)
                     return
                 self._write(rows.limit(0), name)
@@ -86,16 +85,16 @@ class Database:
         """All readings of the sensors in ``sensors.sensor_id``, each reading once."""
         return select_sensors(self.read(table), sensors)
 
-    def _options(self, name: str) -> dict[str, Any]:
-        options = {"url": self.url, "dbtable": name, "user": self.user, "password": self.password}
-        return {option: value for option, value in options.items() if value is not None}
+    def _properties(self, **options: str) -> dict[str, str]:
+        credentials = {"user": self.user, "password": self.password}
+        return {name: value for name, value in credentials.items() if value is not None} | options
 
-    def _reader(self, name: str) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").options(**self._options(name))
-        return reader.options(preferTimestampNTZ=True, fetchsize=10_000)
+    def _fetch(self, name: str, predicates: list[str] | None = None) -> DataFrame:
+        properties = self._properties(preferTimestampNTZ="true", fetchsize="10000")
+        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.format("jdbc").options(**self._options(name), batchsize=10_000).save()
+        rows.write.jdbc(self.url, name, properties=self._properties(batchsize="10000"))
 
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -140,10 +139,33 @@ def _identifier(name: str) -> str:
     return name
 
 
-def _numbers(statement: Any, aggregates: str, name: str) -> list[int]:
-    with closing(statement.executeQuery(f"SELECT {aggregates} FROM {name}")) as result:
-        result.next()
-        return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
+def _key_ranges(statement: Any, name: str, key: str, parts: int) -> list[tuple[int, int]]:
+    """Ranges that cover all keys, none with more than twice its share of the rows.
+
+    Ranges of equal width would not do: one key far beyond the rest puts all others in the first.
+    """
+    pending = _integers(statement, f"SELECT MIN({key}), MAX({key}), COUNT(*) FROM {name}")
+    most = 2 * pending[0][2] / parts
+    ranges = []
+    while pending:
+        low, high, count = pending.pop()
+        if count <= most or low == high:
+            ranges.append((low, high))
+            continue
+        cuts = (low + (high - low) * part // parts for part in range(1, parts + 1))
+        cases = " ".join(f"WHEN {key} <= {cut} THEN {part}" for part, cut in enumerate(cuts))
+        pending += _integers(
+            statement,
+            f"SELECT MIN(k), MAX(k), COUNT(*) FROM (SELECT {key} AS k, CASE {cases} END AS piece "
+            f"FROM {name} WHERE {key} BETWEEN {low} AND {high}) pieces GROUP BY piece",
+        )
+    return sorted(ranges)
+
+
+def _integers(statement: Any, query: str) -> list[list[int]]:
+    with closing(statement.executeQuery(query)) as result:
+        columns = range(1, result.getMetaData().getColumnCount() + 1)
+        return [[result.getLong(column) for column in columns] for _ in iter(result.next, False)]
 
 
 def _exists(statement: Any, name: str) -> bool:

@@ -19,6 +19,9 @@ from gaugeline.sources.folder import Folder
 # A longer text continues in further files, so that no task has to write more than this.
 LINES_PER_FILE = 1_000_000
 
+# By default a file stream silently skips files last changed a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def file_owner() -> Column:
     """The id that the scanned file is named after: 17 for ``17.log`` and for ``17.2.log``."""

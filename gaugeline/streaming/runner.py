@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.runtime import scratch_scope
 from gaugeline.schemas import Table
+from gaugeline.sources.files import FILES_OF_ANY_AGE
 from gaugeline.sources.store import Store, Transaction
 
 BatchWriter = Callable[[Transaction, DataFrame], object]
@@ -26,7 +27,7 @@ def stream_table(
     spark: SparkSession, table: Table, inbox: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files arriving in ``inbox``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).options(**FILES_OF_ANY_AGE)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(inbox)

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeline.forecasting.fleet import predict
 from gaugeline.forecasting.settings import ForestSettings
+from gaugeline.jobs.ingest import ingest_summary
 from gaugeline.jobs.training import load_fleet_model, save_fleet_model
 from gaugeline.plans import streams, streams_sql
-from gaugeline.schemas import READINGS, SENSOR_PAIRS
+from gaugeline.schemas import READINGS, SENSOR_PAIRS, SERIAL_LOGS
 from gaugeline.sources.store import Transaction
-from gaugeline.streaming import forecasts, pairs, runner, sensors
+from gaugeline.streaming import forecasts, intake, pairs, runner, sensors
 from gaugeline.streaming.runner import stream_table
-from tests.support import assert_matches_sql, at, connect, frame, sorted_values, values
+from tests.support import (
+    assert_matches_sql,
+    at,
+    connect,
+    frame,
+    sorted_values,
+    values,
+    write_dataset,
+    write_files,
+)
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
 
@@ -76,6 +88,19 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     assert values(store.read(table), "n_readings") == [(3,)]
 
 
+def test_a_log_listed_later_and_delivered_years_late_is_still_loaded(spark, store, tmp_path):
+    listing = []
+    for log_id in (1, 2):
+        listing.append((log_id, "a.log", 1, 2, None, True, at()))
+        write_dataset(tmp_path, {SERIAL_LOGS: listing})
+        log_dir = write_files(tmp_path / "logs", {f"{log_id}.log": "1,0,1,7,50,1\n"})
+        if log_id == 2:
+            os.utime(f"{log_dir}/2.log", (10**9, 10**9))
+        log_list = str(tmp_path / "serial_logs.parquet")
+        intake.start_log_ingest(store, log_list, log_dir).awaitTermination()
+    assert sorted_values(ingest_summary(store), "log_id", "n_stored") == [(1, 2), (2, 2)]
+
+
 def test_live_predictions_follow_the_corrected_means(spark, store, deliver, tmp_path):
     rows = [(float(n), 1.0, float(n)) for n in range(100)]
     examples = frame(spark, "temp double, aux double, temp_next double", rows)
