@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.functions.measures import ALERT_THRESHOLD
-from gaugeline.jobs import catalog, ingest, loading, run_book, training
+from gaugeline.jobs import catalog, ingest, loading, precheck, run_book, training
 from gaugeline.jobs.dashboard import refresh_dashboard
 from gaugeline.jobs.report import DEFAULT_PERIOD, run_report
 from gaugeline.operators.monitoring import WINDOW_MINUTES
@@ -24,6 +24,7 @@ from gaugeline.sources.database import Database
 from gaugeline.sources.dataset import Dataset
 from gaugeline.sources.files import publish_result
 from gaugeline.sources.store import ConcurrentCommitError, Store
+from gaugeline.streaming.forecasts import ForecastRetraining
 from gaugeline.streaming.intake import start_log_ingest
 from gaugeline.streaming.pairs import (
     PairedMinutes,
@@ -71,15 +72,24 @@ def load_csv(spark: SparkSession, store: str, files: str, csv_dir: str) -> DataF
     return _by_status(loading.load_wide_csv(_open(spark, store), listed, csv_dir).readings)
 
 
-def append_readings(spark: SparkSession, store: str, staged: str) -> DataFrame:
+def check_staged(
+    spark: SparkSession, store: str, staged_records: str, staged_readings: str, output: str
+) -> DataFrame:
+    """List what is wrong with staged rows, without loading them."""
+    records = _read(spark, schemas.STAGED_RECORDS, staged_records)
+    readings = _read(spark, schemas.STAGED_READINGS, staged_readings)
+    return precheck.check_staged(_open(spark, store), records, readings, output)
+
+
+def append_readings(spark: SparkSession, store: str, staged_readings: str) -> DataFrame:
     """Load staged readings."""
-    rows = _read(spark, schemas.STAGED_READINGS, staged)
+    rows = _read(spark, schemas.STAGED_READINGS, staged_readings)
     return _by_status(loading.append_staged_readings(_open(spark, store), rows))
 
 
-def load_records(spark: SparkSession, store: str, staged: str) -> DataFrame:
+def load_records(spark: SparkSession, store: str, staged_records: str) -> DataFrame:
     """Load staged plants, assets, sensors and maintenance events."""
-    rows = _read(spark, schemas.STAGED_RECORDS, staged)
+    rows = _read(spark, schemas.STAGED_RECORDS, staged_records)
     return _by_status(loading.load_staged_records(Store(spark, store), rows))
 
 
@@ -164,10 +174,18 @@ def stream_logs(
 
 
 def stream_pairs(
-    spark: SparkSession, store: str, pairs: str, inbox: str, threshold: float, every: str | None
+    spark: SparkSession,
+    store: str,
+    pairs: str,
+    inbox: str,
+    threshold: float,
+    forecast: bool,
+    every: str | None,
 ) -> None:
     """Keep paired minutes, alerts and sliding KPIs current as readings arrive."""
     views = [PairedMinutes(), TemperatureAlerts(threshold), SlidingKpis(threshold=threshold)]
+    if forecast:
+        views.append(ForecastRetraining())
     readings = stream_table(spark, schemas.READINGS, inbox)
     listed = _read(spark, schemas.SENSOR_PAIRS, pairs)
     start_pair_views(readings, listed, Store(spark, store), views, every).awaitTermination()
@@ -190,6 +208,7 @@ COMMANDS = (
     convert_logs,
     ingest_logs,
     load_csv,
+    check_staged,
     append_readings,
     load_records,
     set_limit,
@@ -231,7 +250,8 @@ def build_parser() -> argparse.ArgumentParser:
         "log_dir": required("the folder of <log_id>.log files"),
         "files": required("the Parquet table that lists the CSV files and their sensors"),
         "csv_dir": required("the folder of <id>.csv files"),
-        "staged": required("the Parquet table of attempted inserts"),
+        "staged_readings": required("the Parquet table of attempted inserts of readings"),
+        "staged_records": required("the Parquet table of attempted inserts into the other tables"),
         "pairs": required("the Parquet table of sensor pairs"),
         "metrics_dir": required("the folder of <pair_id>.json files"),
         "inbox": required("the folder in which Parquet files of readings arrive"),
@@ -248,6 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
         "threshold": optional("the alert temperature", ALERT_THRESHOLD, type=float),
         "noise_seed": optional("a seed, or 'none'", ingest.NOISE_SEED, type=integer_or_none),
         "every": {"help": "keep running, with a batch this often, such as '1 minute'"},
+        "forecast": {"action": "store_true", "help": "also predict live, retraining at need"},
         "strict": {"action": "store_true", "help": "load nothing if any listed log is unusable"},
     }
     parser = argparse.ArgumentParser(prog="gaugeline")

@@ -2,7 +2,7 @@
 
 from gaugeline.plans.monitoring_sql import PAIR_INPUT_STATUS, PAIR_SERIES
 
-_EXAMPLES = f"""
+NEXT_VALUE_LABEL = f"""
 SELECT *, lead(temp) OVER by_time AS temp_next, lead(minute) OVER by_time AS label_minute
 FROM ({PAIR_SERIES}) WINDOW by_time AS (PARTITION BY pair_id ORDER BY minute)
 QUALIFY temp_next IS NOT NULL
@@ -15,7 +15,7 @@ SELECT pair_id, minute, temp, aux, temp_next, alignment,
 FROM (
     SELECT *, count(*) OVER (PARTITION BY pair_id) AS n,
            row_number() OVER (PARTITION BY pair_id ORDER BY minute DESC) AS from_end
-    FROM ({_EXAMPLES})
+    FROM ({NEXT_VALUE_LABEL})
 )
 """
 
@@ -38,7 +38,7 @@ SELECT pair_id, count(*) AS n_examples,
        CASE WHEN count(*) >= 10
                  AND least(max(aux) - min(aux), max(temp_next) - min(temp_next)) >= 1e-9
             THEN corr(aux, temp_next) END AS corr_next
-FROM ({_EXAMPLES}) GROUP BY pair_id
+FROM ({NEXT_VALUE_LABEL}) GROUP BY pair_id
 """
 
 PAIR_TRAINING_STATUS = f"""
@@ -78,7 +78,7 @@ WINDOW recent AS (PARTITION BY pair_id ORDER BY minute ROWS 4 PRECEDING) QUALIFY
 """
 
 BACKTEST_BASELINES = f"""
-WITH example AS ({_EXAMPLES}), fold AS (
+WITH example AS ({NEXT_VALUE_LABEL}), fold AS (
     SELECT day, count(temp_next) AS n_train, avg(temp_next) AS mean_label
     FROM (SELECT DISTINCT minute::DATE AS day FROM example ORDER BY day DESC LIMIT 3)
     LEFT JOIN example ON label_minute < day GROUP BY day

@@ -92,8 +92,7 @@ SELECT log_id, ordinal, ts::VARCHAR AS ts, temperature::VARCHAR AS temperature,
 FROM ({_EXACT_WIDE_SAMPLES})
 """
 
-# What an ingest attempts, before any noise is drawn.
-NOISE_FREE_LOG_READINGS = f"""
+WIDE_TO_READINGS = f"""
 WITH wide AS ({WIDE_SAMPLES})
 SELECT *,
        CASE WHEN base_value <= -200 OR base_value >= 1000 THEN 'range'
@@ -113,5 +112,5 @@ SELECT log_id, if(count(role) > 0, 'loaded', 'failed') AS status,
        count(*) FILTER (attempt.status <> 'stored') AS n_rejected,
        min(ts) FILTER (attempt.status = 'stored') AS first_ts,
        max(ts) FILTER (attempt.status = 'stored') AS last_ts
-FROM serial_logs LEFT JOIN ({NOISE_FREE_LOG_READINGS}) AS attempt USING (log_id) GROUP BY log_id
+FROM serial_logs LEFT JOIN ({WIDE_TO_READINGS}) AS attempt USING (log_id) GROUP BY log_id
 """

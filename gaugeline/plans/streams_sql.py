@@ -1,12 +1,12 @@
 """DuckDB SQL for the results of :mod:`gaugeline.plans.streams`: what one batch would give."""
 
 from gaugeline.plans.loads_sql import JUDGED_STAGED_READINGS
-from gaugeline.plans.logs_sql import NOISE_FREE_LOG_READINGS
+from gaugeline.plans.logs_sql import WIDE_TO_READINGS
 from gaugeline.plans.monitoring_sql import ALIGN_EXACT, MINUTE_MEANS, TEMP_SERIES
 
 STREAM_INGEST_SERIAL_LOGS = f"""
 SELECT log_id, ordinal, role, sensor_id, ts, base_value AS value
-FROM ({NOISE_FREE_LOG_READINGS}) WHERE status = 'stored'
+FROM ({WIDE_TO_READINGS}) WHERE status = 'stored'
 """
 
 STREAM_VALIDATE_READINGS = f"""

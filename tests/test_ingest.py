@@ -91,7 +91,7 @@ def test_each_log_loads_once_and_a_missing_one_loads_when_it_arrives(spark, stor
 
 def test_ingest_adds_bounded_uniform_noise_to_temperatures_only(spark, small_dir):
     outcome = logs.ingest_serial_logs(spark, small_dir).toArrow()
-    assert_matches_sql(outcome, small_dir, logs_sql.NOISE_FREE_LOG_READINGS)
+    assert_matches_sql(outcome, small_dir, logs_sql.WIDE_TO_READINGS)
 
     rows = outcome.to_pandas()
     temp, aux = rows[rows.role == "temp"], rows[rows.role == "aux"]

@@ -5,8 +5,22 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from gaugeline.cli import main
-from gaugeline.plans import forecasts, forecasts_sql, logs_sql, monitoring_sql, reports_sql
-from gaugeline.schemas import READINGS, SENSOR_PAIRS, SENSORS, SERIAL_LOGS, TRACED_READINGS
+from gaugeline.plans import (
+    checks_sql,
+    forecasts,
+    forecasts_sql,
+    logs_sql,
+    monitoring_sql,
+    reports_sql,
+)
+from gaugeline.schemas import (
+    CORE_TABLES,
+    READINGS,
+    SENSOR_PAIRS,
+    SENSORS,
+    SERIAL_LOGS,
+    TRACED_READINGS,
+)
 from gaugeline.sources.store import Store, working_copy
 from tests.support import (
     assert_same_rows,
@@ -31,7 +45,7 @@ def test_later_stages_see_the_ingested_readings(spark, awkward_dir):
     connection.execute(f"""
         CREATE TABLE added AS
         SELECT sensor_id, ts, base_value AS value
-        FROM ({logs_sql.NOISE_FREE_LOG_READINGS}) WHERE status = 'stored';
+        FROM ({logs_sql.WIDE_TO_READINGS}) WHERE status = 'stored';
         CREATE TABLE enlarged AS SELECT * FROM readings UNION ALL BY NAME SELECT * FROM added;
         CREATE OR REPLACE VIEW readings AS SELECT * FROM enlarged;
     """)
@@ -103,3 +117,13 @@ def test_the_report_saves_results_in_order_and_commits_the_limit(spark, small_di
         assert_same_rows(pq.read_table(folder), expected, ordered=True)
     thermometers = Store(spark, str(store)).read(SENSORS).where("sensor_type = 'TEMPERATURA'")
     assert set(sorted_values(thermometers, "max_value")) == {(72,)}
+
+
+def test_checking_staged_rows_publishes_offences_and_loads_nothing(spark, awkward_dir, tmp_path):
+    store = working_copy(spark, awkward_dir, *CORE_TABLES)
+    names = "staged_records", "staged_readings"
+    staged = {name: f"{awkward_dir}/{name}.parquet" for name in names}
+    assert run("check-staged", store=store.location, output=tmp_path, **staged) == 0
+    assert (len(list(tmp_path.iterdir())), store.snapshot().version) == (7, 1)
+    expected = run_sql(connect(awkward_dir), checks_sql.CHECK_FOREIGN_KEYS)
+    assert_same_rows(pq.read_table(tmp_path / "foreign_key"), expected)
