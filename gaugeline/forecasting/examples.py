@@ -1,16 +1,14 @@
-"""Labelled examples for the next-temperature forecast, from a pair's aligned minutes.
-
-Every window here runs over one pair's minutes and reuses the partitioning of the alignment.
-"""
+"""Labelled examples for the next-temperature forecast, from a pair's aligned minutes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.series import align_exact, minute_means, pair_series
+from gaugeline.operators.ordering import overlapping_blocks
+from gaugeline.operators.series import minute_means, pair_series
 from gaugeline.runtime import materialize
 
 LABEL = "temp_next"
@@ -23,7 +21,7 @@ MIN_HOLDOUT_EXAMPLES = 10
 
 def labelled_minutes(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """All paired minutes with their labels, including each pair's newest, which has none."""
-    return with_next_value(pair_series(align_exact(minute_means(readings), pairs)))
+    return with_next_value(pair_series(minute_means(readings), pairs))
 
 
 def training_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -32,9 +30,42 @@ def training_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def with_next_value(paired: DataFrame) -> DataFrame:
-    """Add ``temp_next`` and ``label_minute`` from the next paired row, however distant."""
-    return paired.withColumns(
-        {LABEL: F.lead("temp").over(_by_time()), "label_minute": F.lead("minute").over(_by_time())}
+    """Add ``temp_next`` and ``label_minute`` from the next paired row, however distant.
+
+    Also adds the row's ``ordinal`` in its pair, from 0, and the pair's ``n_examples``. Rows are
+    sorted day by day; only a count and the first row of each day are compared across days.
+    """
+    dated = paired.withColumn("day", F.to_date("minute"))
+    pair, n = Window.partitionBy("pair_id"), F.col("n")
+    point = F.struct("minute", "temp")
+    days = (
+        dated.groupBy("pair_id", "day")
+        .agg(
+            F.count("*").alias("n"),
+            F.min_by("temp", "minute").alias("temp"),
+            F.min("minute").alias("minute"),
+        )
+        .select(
+            "pair_id",
+            "day",
+            F.lead(point).over(pair.orderBy("day")).alias("next_day"),
+            (F.sum(n).over(pair.orderBy("day")) - n).alias("n_before"),
+            (F.sum(n).over(pair) - 1).alias("n_examples"),
+        )
+    )
+    in_day = Window.partitionBy("pair_id", "day").orderBy("minute")
+    following = F.coalesce("next_row", "next_day")
+    return (
+        dated.withColumn("next_row", F.lead(point).over(in_day))
+        .withColumn("in_day", F.row_number().over(in_day))
+        .join(days, ["pair_id", "day"])
+        .select(
+            *paired.columns,
+            following["temp"].alias(LABEL),
+            following["minute"].alias("label_minute"),
+            (F.col("n_before") + F.col("in_day") - 1).alias("ordinal"),
+            "n_examples",
+        )
     )
 
 
@@ -52,31 +83,25 @@ def temporal_split(
     """
     n = F.col("n_examples")
     n_test = F.greatest(F.bround(n * test_fraction), F.lit(1))
-    held_out = F.row_number().over(_by_time()) > n - n_test
-    return (
-        only_examples(labelled)
-        .withColumn("n_examples", F.count("*").over(Window.partitionBy("pair_id")))
-        .withColumns({"in_sample": n < min_examples, "held_out": held_out})
-        .withColumn("is_train", F.col("in_sample") | ~F.col("held_out"))
-        .withColumn("is_test", F.col("in_sample") | F.col("held_out"))
-        .drop("held_out")
+    in_sample, held_out = n < min_examples, F.col("ordinal") >= n - n_test
+    return only_examples(labelled).withColumns(
+        {"in_sample": in_sample, "is_train": in_sample | ~held_out, "is_test": in_sample | held_out}
     )
 
 
 def stored_split(split: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """What a model needs of :func:`temporal_split`, computed once for training and testing."""
-    needed = split.select("pair_id", "minute", *features, LABEL, "is_train", "is_test")
+    needed = split.select("pair_id", "minute", *features, LABEL, "in_sample", "is_train", "is_test")
     return materialize(needed, "examples")
 
 
-def with_window_features(examples: DataFrame, size: int = 5) -> DataFrame:
+def with_window_features(examples: DataFrame, size: int = 5, block_rows: int = 1024) -> DataFrame:
     """Add summaries of each example and the ``size - 1`` before it. They never look ahead."""
-    recent = _by_time().rowsBetween(1 - size, 0)
-    summaries = (F.avg("temp"), F.min("temp"), F.max("temp"), F.avg("aux"))
-    return examples.withColumns(
-        {name: summary.over(recent) for name, summary in zip(WINDOW_FEATURES, summaries)}
+    recent = Window.partitionBy("pair_id", "block").orderBy("ordinal").rowsBetween(1 - size, 0)
+    summaries = zip(WINDOW_FEATURES, (F.avg("temp"), F.min("temp"), F.max("temp"), F.avg("aux")))
+    return (
+        overlapping_blocks(examples, "ordinal", block_rows, behind=size - 1)
+        .withColumns({name: summary.over(recent) for name, summary in summaries})
+        .where("own")
+        .drop("block", "own")
     )
-
-
-def _by_time() -> WindowSpec:
-    return Window.partitionBy("pair_id").orderBy("minute")

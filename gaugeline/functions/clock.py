@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
+MINUTES_PER_DAY = 1440
 
 
 def instant(moment: datetime) -> Column:

@@ -7,8 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import bucket_start, instant, minute_number, seconds_between
+from gaugeline.functions.clock import (
+    MINUTES_PER_DAY,
+    bucket_start,
+    instant,
+    minute_number,
+    seconds_between,
+)
 from gaugeline.functions.measures import ALERT_THRESHOLD, BAND_TOLERANCE, exceeds
+from gaugeline.operators.ordering import overlapping_blocks, with_previous
+from gaugeline.runtime import materialize
 
 # A block of a sensor's history spans this many baselines, so an eighth of the rows is sent twice.
 _BASELINES_PER_BLOCK = 8
@@ -22,25 +30,32 @@ def alert_episodes(
 ) -> DataFrame:
     """Runs of alert minutes, ended by a normal minute or by a silence longer than ``max_pause``.
 
-    Episodes are found once per sensor and only then handed to the pairs that watch it.
+    Runs are found once per sensor, within blocks of a day. Only those that touch an end of their
+    block are then compared across blocks, and the result is handed to the pairs last.
     """
     watchers = pairs.select("pair_id", F.col("temp_sensor_id").alias("sensor_id"))
-    by_time = Window.partitionBy("sensor_id").orderBy("minute")
-    pause = F.col("minute") - F.lag("minute").over(by_time)
-    continues = F.lag("alert", default=False).over(by_time) & (pause <= max_pause)
-    return (
+    block = F.floor(minute_number(F.col("minute")) / (MINUTES_PER_DAY * (max_pause.days + 1)))
+    in_block = Window.partitionBy("sensor_id", "block").orderBy("minute")
+    alert = exceeds(F.col("mean_value"), threshold)
+    single_minutes = (
         minutes.join(watchers, "sensor_id", "left_semi")
-        .withColumn("alert", exceeds(F.col("mean_value"), threshold))
-        .withColumn("starts", ~continues)
-        .where("alert")
-        .withColumn("episode", F.count_if("starts").over(by_time))
-        .groupBy("sensor_id", "episode")
-        .agg(
-            F.min("minute").alias("first_minute"),
-            F.max("minute").alias("last_minute"),
-            F.count("*").alias("n_alerts"),
-            F.max("mean_value").alias("peak_temp"),
+        .withColumn("block", block)
+        .select(
+            "sensor_id",
+            "block",
+            F.col("minute").alias("first_minute"),
+            F.col("minute").alias("last_minute"),
+            F.lit(1).alias("n_alerts"),
+            F.col("mean_value").alias("peak_temp"),
+            F.lag(alert).over(in_block).alias("alert_before"),
+            F.lead(alert).over(in_block).alias("alert_after"),
         )
+        .where(exceeds(F.col("peak_temp"), threshold))
+    )
+    enclosed = F.col("alert_before").isNotNull() & F.col("alert_after").isNotNull()
+    runs = _merge_runs(single_minutes, max_pause)
+    return (
+        _merge_runs(runs.withColumn("block", F.when(enclosed, F.col("block"))), max_pause)
         .join(watchers, "sensor_id")
         .select("pair_id", "first_minute", "last_minute", "n_alerts", "peak_temp")
     )
@@ -49,14 +64,9 @@ def alert_episodes(
 def adaptive_alerts(
     minutes: DataFrame, baseline_minutes: int = 180, min_baseline: int = 10, deviations: float = 3.0
 ) -> DataFrame:
-    """Minutes that lie over ``deviations`` standard deviations from the sensor's recent mean.
-
-    A sliding frame costs its length for every row, so a history is cut into blocks that run in
-    parallel. The end of a block is also sent to the next one, as the baseline of its first rows.
-    """
+    """Minutes that lie over ``deviations`` standard deviations from the sensor's recent mean."""
+    numbered = minutes.withColumn("minute_no", minute_number(F.col("minute")))
     block_minutes = _BASELINES_PER_BLOCK * baseline_minutes
-    own = F.expr(f"minute_no div {block_minutes:d}")
-    reach = F.expr(f"(minute_no + {baseline_minutes:d}) div {block_minutes:d}")
     baseline = (
         Window.partitionBy("sensor_id", "block")
         .orderBy("minute_no")
@@ -64,8 +74,7 @@ def adaptive_alerts(
     )
     excess = F.col("mean_value") - F.col("baseline_mean")
     return (
-        minutes.withColumn("minute_no", minute_number(F.col("minute")))
-        .withColumn("block", F.explode(F.sequence(own, reach)))
+        overlapping_blocks(numbered, "minute_no", block_minutes, behind=baseline_minutes)
         .withColumns(
             {
                 "n_baseline": F.count("mean_value").over(baseline),
@@ -73,7 +82,7 @@ def adaptive_alerts(
                 "deviation": F.stddev_samp("mean_value").over(baseline),
             }
         )
-        .where((F.col("block") == own) & (F.col("n_baseline") >= min_baseline))
+        .where(F.col("own") & (F.col("n_baseline") >= min_baseline))
         .where(F.abs(excess) > deviations * F.col("deviation") + BAND_TOLERANCE)
         .withColumn("direction", F.when(excess > 0, "high").otherwise("low"))
         .select("sensor_id", "minute", "mean_value", "n_baseline", "baseline_mean", "direction")
@@ -90,13 +99,39 @@ def reporting_gaps(readings: DataFrame, now: datetime, max_silence_sec: int = 60
         readings.where(F.col("ts") <= instant(now))
         .groupBy("sensor_id", bucket_start("ts", f"{max_silence_sec:d} seconds"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("gap_start"))
+        .select("sensor_id", "first_ts", "gap_start")
     )
-    resumed = F.lead("first_ts").over(Window.partitionBy("sensor_id").orderBy("first_ts"))
+    by_day = materialize(buckets).withColumn("block", -F.unix_date(F.to_date("first_ts")))
+    backwards = [instant(now) - F.col("first_ts")]
     return (
-        buckets.withColumn("resumed", resumed)
+        with_previous(by_day, "sensor_id", backwards, "first_ts", "resumed")
         .withColumn("gap_end", F.coalesce("resumed", instant(now)))
         .withColumn("gap_seconds", seconds_between(F.col("gap_start"), F.col("gap_end")))
         .where(F.col("gap_seconds") > max_silence_sec)
         .withColumn("ongoing", F.col("resumed").isNull())
         .select("sensor_id", "gap_start", "gap_end", "gap_seconds", "ongoing")
     )
+
+
+def _merge_runs(runs: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Join a block's successive runs where neither a normal minute nor a long pause parts them.
+
+    ``alert_before`` and ``alert_after`` describe the reported minutes next to a run, and are null
+    at the ends of the block in which it was found.
+    """
+    by_time = Window.partitionBy("sensor_id", "block").orderBy("first_minute")
+    pause = F.col("first_minute") - F.lag("last_minute").over(by_time)
+    starts = ~F.col("alert_before") | ~F.lag("alert_after").over(by_time) | (pause > max_pause)
+    return (
+        runs.withColumn("starts", starts)
+        .withColumn("episode", F.count_if("starts").over(by_time))
+        .groupBy("sensor_id", "block", "episode")
+        .agg(
+            F.min_by("alert_before", "first_minute").alias("alert_before"),
+            F.max_by("alert_after", "last_minute").alias("alert_after"),
+            F.min("first_minute").alias("first_minute"),
+            F.max("last_minute").alias("last_minute"),
+            F.sum("n_alerts").alias("n_alerts"),
+            F.max("peak_temp").alias("peak_temp"),
+        )
+    )

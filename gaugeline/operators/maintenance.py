@@ -20,7 +20,7 @@ from gaugeline.functions.clock import (
     seconds_between,
 )
 from gaugeline.functions.measures import ALERT_THRESHOLD, exceeds, mean_of_totals, outside_limits
-from gaugeline.operators.ordering import with_previous
+from gaugeline.operators.ordering import overlapping_blocks, with_previous
 from gaugeline.operators.readings import readings_of_type
 from gaugeline.rules import FAILURE, INSPECTION, REPAIR, TEMPERATURE
 from gaugeline.runtime import materialize
@@ -28,6 +28,9 @@ from gaugeline.runtime import materialize
 # The figures of a stretch of readings, and how those of several stretches combine.
 _FIGURES = {"n_readings": F.sum, "total": F.sum, "peak_value": F.max, "n_anomalies": F.sum}
 
+# A block of an asset's time line spans this many warning horizons, and overlaps by one each way.
+_HORIZONS_PER_BLOCK = 8
+
 
 def maintenance_summary(assets: DataFrame, events: DataFrame) -> DataFrame:
     """Per asset: event counts, failure severity, and mean hours between failures and to repair.
@@ -146,13 +149,15 @@ def alerts_before_failures(
         .select("asset_id", "ts", "n")
     )
     ts, is_alert, horizon = F.col("ts"), F.col("n") == 0, timedelta(hours=hours)
-    asset = Window.partitionBy("asset_id")
-    timeline = alerts.unionByName(failures).withColumns(
+    asset = Window.partitionBy("asset_id", "block")
+    points, reach = alerts.unionByName(failures).withColumn("place", minute_number(ts)), 60 * hours
+    timeline = overlapping_blocks(points, "place", _HORIZONS_PER_BLOCK * reach, reach, reach)
+    timeline = timeline.withColumns(
         {
             "since_alert": ts - F.max(F.when(is_alert, ts)).over(asset.orderBy(ts)),
             "to_failure": F.min(F.when(~is_alert, ts)).over(asset.orderBy(ts.desc())) - ts,
         }
-    )
+    ).where("own")
     counts = timeline.groupBy("asset_id").agg(
         F.count_if(is_alert).alias("n_alerts"),
         F.count_if(is_alert & (F.col("to_failure") <= horizon)).alias("n_useful_alerts"),

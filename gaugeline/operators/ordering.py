@@ -1,8 +1,8 @@
 """Order-dependent calculations that stay parallel when one key holds much of the data.
 
 A window partitioned by log or sensor sorts each key in a single task. These helpers cut a key's
-rows into consecutive blocks, run the window inside each block, and pass what crosses the borders
-through one summary row per block.
+rows into consecutive blocks and run the window inside each block. What crosses the borders travels
+in one summary row per block or, for a frame of limited reach, in an overlap between the blocks.
 """
 
 from __future__ import annotations
@@ -24,6 +24,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def overlapping_blocks(
+    rows: DataFrame, position: str, size: int, behind: int, ahead: int = 0
+) -> DataFrame:
+    """Add ``block``, cutting the non-negative ``position`` into stretches of ``size``.
+
+    A block also gets copies of the rows up to ``behind`` before it and ``ahead`` after it, so that
+    window frames of that reach are complete for its ``own`` rows. Drop the others afterwards.
+    """
+    first = F.expr(f"({position} - {ahead:d}) div {size:d}")
+    last = F.expr(f"({position} + {behind:d}) div {size:d}")
+    copies = rows.withColumn("block", F.explode(F.sequence(first, last)))
+    return copies.withColumn("own", F.expr(f"block = {position} div {size:d}"))
+
+
 def number_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Add ``ordinal``, counting each key's rows from 0, and ``n_rows``, their number.
 

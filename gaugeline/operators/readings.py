@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import instant
 from gaugeline.functions.measures import outside_limits
 from gaugeline.functions.text import number_from_text, time_from_text
-from gaugeline.operators.ordering import with_position
+from gaugeline.operators.ordering import overlapping_blocks, with_position
 from gaugeline.operators.selection import id_filter
 from gaugeline.rules import TEMPERATURE
 from gaugeline.runtime import materialize
@@ -105,20 +105,15 @@ def with_upper_limit(
 def moving_average(readings: DataFrame, size: int = 5, block_rows: int = 16_384) -> DataFrame:
     """Add the mean of each reading and the ``size - 1`` before it, ordered by sensor and time.
 
-    The sorted table is cut into blocks of equal length, whatever the sensors' shares of it. The
-    last rows of a block are also sent to the next one, where they only fill the first windows.
+    The sorted table is cut into blocks of equal length, whatever the sensors' shares of it.
     """
-    if not 1 <= size <= block_rows:
-        raise ValueError("size must lie between 1 and block_rows")
     ordered, _ = with_position(readings.orderBy("sensor_id", "ts", "reading_id"))
-    own = F.expr(f"position div {block_rows:d}")
-    reach = F.expr(f"(position + {size - 1:d}) div {block_rows:d}")
     window = Window.partitionBy("block", "sensor_id").orderBy("position").rowsBetween(1 - size, 0)
     return (
-        ordered.withColumn("block", F.explode(F.sequence(own, reach)))
+        overlapping_blocks(ordered, "position", block_rows, behind=size - 1)
         .repartitionByRange("block")
         .withColumn("moving_mean", F.avg("value").over(window))
-        .where(F.col("block") == own)
+        .where("own")
         .orderBy("block", "sensor_id", "position")
         .select(*READINGS.columns, "moving_mean")
     )

@@ -1,8 +1,7 @@
 """Minute series, and the alignment of a pair's temperature and auxiliary sensors.
 
-Resampling is what tames a hot sensor: partial aggregation leaves at most one row per sensor and
-minute, however fast it reports. Windows over a pair's minutes are therefore bounded by the
-calendar, at 525,600 narrow rows for a year of history, and all of them share one shuffle.
+Partial aggregation leaves one row per sensor and minute, however fast the sensor reports. Nearest
+minutes are then found day by day, so a long history is spread over many tasks as well.
 """
 
 from __future__ import annotations
@@ -10,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import bucket_start, minute_number
+from gaugeline.functions.clock import MINUTES_PER_DAY, bucket_start, minute_number
+from gaugeline.operators.ordering import overlapping_blocks
 from gaugeline.rules import VIBRATION
+from gaugeline.runtime import materialize
 
 ROLES = ("temp", "aux")
 
@@ -46,12 +47,7 @@ def temperature_series(minutes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def align_exact(minutes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``temp`` and ``aux`` side by side for each minute in which either sensor reported."""
-    return (
-        minutes.join(pair_members(pairs), "sensor_id")
-        .repartition("pair_id")
-        .groupBy("pair_id", "minute")
-        .agg(*(F.max(of_role(role, "mean_value")).alias(role) for role in ROLES))
-    )
+    return _side_by_side(minutes.join(pair_members(pairs), "sensor_id"))
 
 
 def of_role(role: str, column: str) -> Column:
@@ -63,33 +59,35 @@ def complete_pairs(aligned: DataFrame) -> DataFrame:
     return aligned.where(F.col("temp").isNotNull() & F.col("aux").isNotNull())
 
 
-def align_nearest(aligned: DataFrame, tolerance: int = NEAREST_MINUTES) -> DataFrame:
-    """Each temperature minute of :func:`align_exact` with the nearest auxiliary minute.
+def align_nearest(
+    minutes: DataFrame, pairs: DataFrame, tolerance: int = NEAREST_MINUTES
+) -> DataFrame:
+    """Each pair's temperature minutes, with the nearest auxiliary minute.
 
     ``aux_minute`` lies at most ``tolerance`` minutes away, on either side, and is the earlier one
     on a tie. It and ``aux`` are null without such a minute.
     """
-    return _with_nearest_aux(aligned, tolerance).where(F.col("temp").isNotNull())
+    return _with_nearest_aux(minutes, pairs, tolerance).where(F.col("temp").isNotNull())
 
 
-def pair_series(aligned: DataFrame, tolerance: int = NEAREST_MINUTES) -> DataFrame:
-    """The minutes of :func:`align_exact` that a forecast can learn from, with both values.
+def pair_series(
+    minutes: DataFrame, pairs: DataFrame, tolerance: int = NEAREST_MINUTES
+) -> DataFrame:
+    """The minutes that a forecast can learn from, with both values.
 
     These are the minutes that the sensors share (``alignment`` is ``exact``). Only a pair whose
     sensors never share one falls back on the nearest auxiliary minute (``nearest``).
     """
-    same_minute = F.col("aux_minute") == F.col("minute")
-    return (
-        complete_pairs(align_nearest(aligned, tolerance))
-        .withColumn("any_exact", F.bool_or(same_minute).over(Window.partitionBy("pair_id")))
-        .where(same_minute | ~F.col("any_exact"))
-        .withColumn("alignment", F.when(F.col("any_exact"), "exact").otherwise("nearest"))
-        .select("pair_id", "minute", "temp", "aux", "alignment")
-    )
+    alignment = F.when(F.col("aux_minute") == F.col("minute"), "exact").otherwise("nearest")
+    matched = complete_pairs(align_nearest(minutes, pairs, tolerance))
+    matched = materialize(matched.withColumn("alignment", alignment).drop("aux_minute"), "matches")
+    exact, nearest = (matched.where(F.col("alignment") == kind) for kind in ("exact", "nearest"))
+    exact_pairs = materialize(exact.select("pair_id").distinct(), "exact-pairs")
+    return exact.unionByName(nearest.join(exact_pairs, "pair_id", "left_anti"))
 
 
 def pair_input_status(
-    aligned: DataFrame, pairs: DataFrame, tolerance: int = NEAREST_MINUTES
+    minutes: DataFrame, pairs: DataFrame, tolerance: int = NEAREST_MINUTES
 ) -> DataFrame:
     """Per pair, how many minutes each sensor has, how many of them match, and what follows."""
     has_temp = F.col("temp").isNotNull()
@@ -101,7 +99,7 @@ def pair_input_status(
         "n_near": has_temp & F.col("aux_minute").isNotNull(),
     }
     counts = (
-        _with_nearest_aux(aligned, tolerance)
+        _with_nearest_aux(minutes, pairs, tolerance)
         .groupBy("pair_id")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
@@ -130,21 +128,34 @@ def hourly_chart_points(minutes: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest_aux(aligned: DataFrame, tolerance: int) -> DataFrame:
-    """An as-of join in both directions, done as two short window frames instead of a range join."""
-    by_time = Window.partitionBy("pair_id").orderBy("minute_no")
-    before, after = by_time.rangeBetween(-tolerance, 0), by_time.rangeBetween(0, tolerance)
+def _side_by_side(members: DataFrame, *carried: str) -> DataFrame:
+    values = (F.max(of_role(role, "mean_value")).alias(role) for role in ROLES)
+    return members.groupBy("pair_id", "minute", *carried).agg(*values)
+
+
+def _with_nearest_aux(minutes: DataFrame, pairs: DataFrame, tolerance: int) -> DataFrame:
+    """An as-of join in both directions, done by looking along one time line."""
+    numbered = minutes.withColumn("minute_no", minute_number(F.col("minute")))
+    days = overlapping_blocks(numbered, "minute_no", MINUTES_PER_DAY, tolerance, tolerance)
+    # One shuffle serves both the pivot and the window.
+    members = days.join(pair_members(pairs), "sensor_id").repartition("pair_id", "block")
+    by_time = Window.partitionBy("pair_id", "block").orderBy("minute_no")
     point = F.when(F.col("aux").isNotNull(), F.struct("minute_no", "minute", "aux"))
-    neighbours = aligned.withColumn("minute_no", minute_number(F.col("minute"))).withColumns(
-        {
-            "earlier": F.last(point, ignorenulls=True).over(before),
-            "later": F.first(point, ignorenulls=True).over(after),
-        }
+    neighbours = (
+        _side_by_side(members, "minute_no", "block", "own")
+        .withColumn("point", point)
+        .withColumns(
+            {
+                "earlier": F.coalesce("point", F.expr("lag(point) IGNORE NULLS").over(by_time)),
+                "later": F.expr("lead(point) IGNORE NULLS").over(by_time),
+            }
+        )
     )
-    here = F.col("minute_no")
-    later_is_nearer = F.col("later.minute_no") - here < here - F.col("earlier.minute_no")
-    nearest = F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later"))
-    return neighbours.select(
+    behind = F.col("minute_no") - F.col("earlier.minute_no")
+    ahead = F.col("later.minute_no") - F.col("minute_no")
+    nearest = F.when(behind <= F.least(ahead, F.lit(tolerance)), F.col("earlier"))
+    nearest = nearest.when(ahead <= tolerance, F.col("later"))
+    return neighbours.where("own").select(
         "pair_id",
         "minute",
         "temp",

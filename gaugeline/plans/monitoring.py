@@ -37,17 +37,17 @@ def align_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature minute with the nearest auxiliary minute within two minutes."""
-    return series.align_nearest(align_exact(spark, data_dir))
+    return series.align_nearest(minute_means(spark, data_dir), _pairs(spark, data_dir))
 
 
 def pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's complete minutes: the exact matches or, if it has none, the nearest ones."""
-    return series.pair_series(align_exact(spark, data_dir))
+    return series.pair_series(minute_means(spark, data_dir), _pairs(spark, data_dir))
 
 
 def pair_input_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each pair yields many, few or no paired minutes."""
-    return series.pair_input_status(align_exact(spark, data_dir), _pairs(spark, data_dir))
+    return series.pair_input_status(minute_means(spark, data_dir), _pairs(spark, data_dir))
 
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:

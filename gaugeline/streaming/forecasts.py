@@ -70,7 +70,7 @@ class ForecastRetraining:
         transaction.upsert(LIVE_PREDICTIONS, scored)
 
         history = timedelta(days=self.history_days)
-        recent = transaction.read(LIVE_PREDICTIONS, since=min(days) - history)
+        recent = materialize(transaction.read(LIVE_PREDICTIONS, since=min(days) - history))
         entry = {
             **last.asDict(),
             **_live_errors(recent, paired, last.serving_version).asDict(),
@@ -79,7 +79,7 @@ class ForecastRetraining:
             "action": "kept",
         }
         if model is None or (entry["live_mae"] or 0) > last.expected_mae * (1 + self.tolerance):
-            minutes = transaction.read(LIVE_PREDICTIONS, since=max(days) - history)
+            minutes = recent.where(F.to_date("minute") >= max(days) - history)
             entry |= self._challenge(transaction, minutes.drop("predicted"), model, last)
         values = (F.lit(value).alias(name) for name, value in entry.items())
         transaction.append(FORECAST_LOG, transaction.spark.range(0, 1, 1, 1).select(*values))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.forecasting import failures, fleet, pair_models
-from gaugeline.forecasting.examples import training_rows
+from gaugeline.forecasting.examples import training_rows, with_window_features
 from gaugeline.forecasting.grid_forest import grow_forest
 from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.jobs import training
@@ -135,6 +135,13 @@ def test_fleet_forests_at_least_halve_the_error_of_the_mean(spark, medium_dir, t
     assert mae(rows.actual, rows.predicted) < mae(rows.actual, train.temp_next.mean()) / 2
 
 
+def test_window_features_reach_across_blocks(spark, awkward_dir):
+    split = training_rows(*read_tables(spark, awkward_dir, READINGS, SENSOR_PAIRS))
+    tested = with_window_features(split, block_rows=3).where("is_test")
+    tested = tested.withColumnRenamed("temp_next", "actual")
+    assert_matches_sql(tested, awkward_dir, forecasts_sql.TEST_WINDOW_FEATURES)
+
+
 def test_fleet_metrics_are_published_per_pair_and_overall(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     pairs = data.read(SENSOR_PAIRS)

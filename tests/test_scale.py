@@ -89,8 +89,9 @@ def test_a_hot_sensor_is_split_when_its_lookup_cannot_be_broadcast(
         (monitoring.temperature_histogram, 2),
         (monitoring.alert_threshold_sweep, 2),
         (forecasts.forecast_baseline_errors, 2),
-        (health.alert_episodes, 2),
-        (health.reporting_gaps, 2),
+        # The third shuffle of these two carries only what lies on the borders between days.
+        (health.alert_episodes, 3),
+        (health.reporting_gaps, 3),
     ],
 )
 def test_readings_are_scanned_once_and_shuffled_no_more_than_needed(
@@ -111,6 +112,23 @@ def test_windows_over_raw_rows_are_split_into_blocks(spark, awkward_dir, capsys,
     assert over_rows and all("block" in partition for partition in over_rows)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        monitoring.align_nearest,
+        monitoring.pair_input_status,
+        forecasts.forecast_training_rows,
+        health.alert_episodes,
+        health.adaptive_alerts,
+        health.alerts_before_failures,
+    ],
+)
+def test_no_window_sorts_the_minutes_of_a_whole_history(spark, awkward_dir, capsys, plan):
+    text = final_plan(plan(spark, awkward_dir), capsys)
+    over_minutes = re.findall(r"windowspecdefinition\(([^()]*) (?:minute|minute_no|ts)#", text)
+    assert over_minutes and all(re.search("block|day", partition) for partition in over_minutes)
+
+
 def test_time_filters_and_projections_reach_the_scan(spark, awkward_dir, capsys):
     text = final_plan(monitoring.alert_feed(spark, awkward_dir), capsys)
     assert "GreaterThanOrEqual(ts,2025-07-06T15:00)" in text

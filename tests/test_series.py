@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from gaugeline.forecasting.examples import training_rows
-from gaugeline.operators import monitoring, reports, series
+from gaugeline.operators import alerts, monitoring, reports, series
 from gaugeline.schemas import ASSETS, READINGS, SENSOR_PAIRS, SENSORS
 from tests.support import at, frame, sorted_values, values
 
@@ -26,9 +26,13 @@ def tables(spark, *cases):
     return frame(spark, READINGS, readings), frame(spark, SENSOR_PAIRS, pairs)
 
 
-def aligned(spark, *cases):
+def resampled(spark, *cases):
     readings, pairs = tables(spark, *cases)
-    return series.align_exact(series.minute_means(readings), pairs)
+    return series.minute_means(readings), pairs
+
+
+def aligned(spark, *cases):
+    return series.align_exact(*resampled(spark, *cases))
 
 
 def marked(*minutes):
@@ -47,7 +51,7 @@ def test_nearest_alignment_equals_an_as_of_merge(spark, tolerance):
         direction="nearest",
         tolerance=tolerance,
     )
-    actual = series.align_nearest(aligned(spark, (marked(*temp), marked(*aux))), tolerance)
+    actual = series.align_nearest(*resampled(spark, (marked(*temp), marked(*aux))), tolerance)
     assert sorted_values(actual.fillna(-1), "temp", "aux") == list(
         expected.fillna(-1).itertuples(index=False, name=None)
     )
@@ -55,7 +59,7 @@ def test_nearest_alignment_equals_an_as_of_merge(spark, tolerance):
 
 def test_one_exact_match_turns_the_nearest_fallback_off(spark):
     cases = (marked(0, 10), marked(0, 11)), (marked(0, 10), marked(1, 11))
-    paired = series.pair_series(aligned(spark, *cases))
+    paired = series.pair_series(*resampled(spark, *cases))
     assert sorted_values(paired, "pair_id", "temp", "aux", "alignment") == [
         (0, 0, 0, "exact"),
         (1, 0, 1, "nearest"),
@@ -89,6 +93,16 @@ def test_kpis_weigh_minutes_equally_and_tolerate_absent_series(spark):
     ]
 
 
+def test_episodes_run_through_whole_days_but_not_past_a_normal_minute_at_midnight(spark):
+    midnight = 16 * 60
+    three_days = dict.fromkeys(range(0, 3 * 1440 + 1, 10), 30)
+    interrupted = [{midnight - 3: 30, midnight + shift: 20, midnight + 3: 30} for shift in (-1, 0)]
+    cases = [(temperatures, {}) for temperatures in (three_days, *interrupted)]
+    episodes = alerts.alert_episodes(*resampled(spark, *cases))
+    sizes = sorted_values(episodes, "pair_id", "n_alerts")
+    assert sizes == [(0, 433), (1, 1), (1, 1), (2, 1), (2, 1)]
+
+
 def test_histogram_edges(spark):
     window = aligned(spark, ({0: 0, 1: 0.5, 2: 10}, {}), ({0: 7, 1: 7}, {}))
     assert sorted_values(monitoring.temperature_histogram(window)) == [
