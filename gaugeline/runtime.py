@@ -71,7 +71,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends.
 
     On a cluster the setting must name shared storage. Only a single-process session may leave it
@@ -82,9 +82,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.gettempdir()
-    folder = TemporaryFolder(spark, root, label)
+    return TemporaryFolder(spark, root, label)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The location of a :func:`temporary_folder` that ends with the current scratch scope."""
+    return _scoped(temporary_folder(spark, label)).location
+
+
+def _scoped(folder: TemporaryFolder) -> TemporaryFolder:
     _made_in_scope.get([]).append(folder)
-    return folder.location
+    return folder
 
 
 @contextmanager
@@ -100,12 +108,27 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class ScratchTable:
+    """Rows computed once into a scratch folder, which outlives any executor.
+
+    If they are given as a function, the scratch tables that it makes are freed once they are written.
+    """
+
+    def __init__(self, spark: SparkSession, rows: DataFrame | Callable[[], DataFrame], label: str):
+        self._folder = _scoped(temporary_folder(spark, label))
+        location = f"{self._folder.location}/rows"
+        with scratch_scope():
+            rows = rows if isinstance(rows, DataFrame) else rows()
+            rows.write.options(**NO_SUCCESS_FILE).parquet(location)
+        self.rows = spark.read.schema(rows.schema).parquet(location)
+
+    def remove(self) -> None:
+        self._folder.remove()
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives any executor, and read that."""
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, label)}/rows"
-    rows.write.options(**NO_SUCCESS_FILE).parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    """``rows`` as read back from a :class:`ScratchTable`."""
+    return ScratchTable(rows.sparkSession, rows, label).rows
 
 
 def materialize_small_files(rows: DataFrame, label: str) -> DataFrame:

@@ -46,15 +46,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. Its name must still be free."""
-        draft, target = self._child(f".{name}.{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a file. Its name must still be free."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.contains(name) or not self._fs.rename(draft, target):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a file that appears whole or not at all. Its name must still be free."""
+        draft = f".{name}.{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
+        if self.contains(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
     def _child(self, name: str):
