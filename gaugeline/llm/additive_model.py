@@ -15,7 +15,7 @@ _BINS = 64
 _PAIR_COARSENING = 4
 _LEAVES = 3
 _LEARNING_RATE = 0.05
-_RIDGE = 2.0
+_RIDGE = 0.5
 
 
 @dataclass(frozen=True)
