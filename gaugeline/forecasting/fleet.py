@@ -1,10 +1,4 @@
-"""One MLlib random forest for all sensor pairs together.
-
-MLlib bins every feature anyway, yet it keeps one bootstrap count per tree for each row, and visits
-each row once per tree and level. So the examples are first merged into the cells of a quantile
-grid, and the forest is fitted on the cells, weighted by their counts. Every example takes part,
-and the cost that grows with the data is two scans; the bootstrap draws cells instead of rows.
-"""
+"""One MLlib random forest for all sensor pairs together, fitted on every training row."""
 
 from __future__ import annotations
 
@@ -23,9 +17,6 @@ from gaugeline.forecasting.settings import FLEET_FOREST, ForestSettings
 from gaugeline.operators.ordering import union_all
 from gaugeline.runtime import concurrently, materialize
 
-# From fewer cells than this, a tree might draw an empty sample, and would then predict 0.
-_MIN_BOOTSTRAP_CELLS = 32
-
 
 def fit_fleet_forest(
     train: DataFrame, features: Sequence[str] = FEATURES, forest: ForestSettings = FLEET_FOREST
@@ -34,21 +25,7 @@ def fit_fleet_forest(
 
     ``train`` is read more than once, so it should be stored rather than a long plan.
     """
-    if train.isEmpty():
-        return None
-    cells = _grid_cells(train, features, forest.bins)
-    return FleetModel.fit(
-        cells,
-        features,
-        labelCol=LABEL,
-        weightCol="n_examples",
-        numTrees=forest.trees,
-        seed=forest.seed,
-        maxDepth=forest.max_depth,
-        maxBins=forest.bins,
-        featureSubsetStrategy="all",
-        bootstrap=cells.count() >= _MIN_BOOTSTRAP_CELLS,
-    )
+    return None if train.isEmpty() else FleetModel.fit(train, features, LABEL, forest)
 
 
 def predict(model: FleetModel | None, rows: DataFrame) -> DataFrame:
@@ -100,13 +77,3 @@ def backtest(
     latest = [row.day for row in dated.select("day").distinct().orderBy(F.desc("day")).take(days)]
     replays = (partial(replay, day) for day in latest or [date.max])
     return union_all(concurrently(dated.sparkSession, *replays))
-
-
-def _grid_cells(train: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """The mean features, mean label and ``n_examples`` of each occupied cell."""
-    cell = [f"{feature}_bin" for feature in features]
-    grid = QuantileDiscretizer(inputCols=list(features), outputCols=cell, numBuckets=bins)
-    means = (F.avg(name).alias(name) for name in (*features, LABEL))
-    binned = grid.fit(train).transform(train)
-    cells = binned.groupBy(*cell).agg(*means, F.count("*").alias("n_examples"))
-    return materialize(cells.sortWithinPartitions(*cell).drop(*cell), "cells")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,9 +11,15 @@ from datetime import datetime
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.sources.folder import Folder
 
+# The deepest tree that MLlib can grow, and the memory for split statistics in each of its tasks.
+_DEEPEST = 30
+_STATISTICS_MB = 96
+
 
 class _Forest(RandomForestRegressionModel):
     """PySpark 4.1 wraps all trees whenever it makes a model, in over 10,000 calls to the JVM.
@@ -37,27 +44,50 @@ def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class FleetModel:
+    """The forest learns each label's distance from the mean label.
+
+    So a tree whose bootstrap sample came out empty, as happens with a handful of examples, predicts
+    that mean, and predictions lie within the labels' range at every size.
+    """
+
     features: Sequence[str]
+    lowest: float
+    mean: float
+    highest: float
     forest: RandomForestRegressionModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], **parameters) -> FleetModel:
-        """``parameters`` are those of MLlib's ``RandomForestRegressor``."""
-        regressor = _Regressor(predictionCol="predicted", **parameters)
-        return cls(features, regressor.fit(assemble_features(rows, features)))
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
+    ) -> FleetModel:
+        lowest, mean, highest = rows.agg(F.min(label), F.avg(label), F.max(label)).first()
+        regressor = _Regressor(
+            numTrees=settings.trees,
+            seed=settings.seed,
+            maxDepth=_DEEPEST if settings.max_depth is None else settings.max_depth,
+            maxBins=settings.bins,
+            maxMemoryInMB=_STATISTICS_MB,
+            featureSubsetStrategy="all",
+            predictionCol="predicted",
+        )
+        centred = assemble_features(rows, features).withColumn("label", F.col(label) - mean)
+        return cls(features, lowest, mean, highest, regressor.fit(centred))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FleetModel:
         loader = spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel
-        features = Folder(spark, location).read_text("features.txt").split()
-        return cls(features, _Forest(loader.load(f"{location}/forest")))
+        fields = json.loads(Folder(spark, location).read_text("model.json"))
+        return cls(**fields, forest=_Forest(loader.load(f"{location}/forest")))
 
     def save(self, spark: SparkSession, models_dir: str) -> str:
         """Save to a new subfolder and return it. Its ``forest`` is an ordinary MLlib model."""
         folder = Folder(spark, f"{models_dir}/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
-        self.forest.save(f"{folder.location}/forest")
-        folder.publish_text("features.txt", "\n".join(self.features))
+        fields = dict(vars(self))
+        fields.pop("forest").save(f"{folder.location}/forest")
+        folder.publish_text("model.json", json.dumps(fields))
         return folder.location
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.forest.transform(assemble_features(rows, self.features)).drop("features")
+        scored = self.forest.transform(assemble_features(rows, self.features)).drop("features")
+        predicted = F.least(F.col("predicted") + self.mean, F.lit(self.highest))
+        return scored.withColumn("predicted", F.greatest(predicted, F.lit(self.lowest)))
