@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
 from gaugeline.functions.measures import ALERT_THRESHOLD
-from gaugeline.jobs import catalog, ingest, loading, precheck, run_book, training
+from gaugeline.jobs import catalog, ingest, loading, precheck, relational, run_book, training
 from gaugeline.jobs.dashboard import refresh_dashboard
 from gaugeline.jobs.report import DEFAULT_PERIOD, run_report
 from gaugeline.operators.monitoring import WINDOW_MINUTES
 from gaugeline.plans.index import all_plans
 from gaugeline.rules import SENSOR_TYPES, TEMPERATURE
 from gaugeline.runtime import build_session
-from gaugeline.sources.database import Database
+from gaugeline.sources.database import SETTINGS, Database
 from gaugeline.sources.dataset import Dataset
 from gaugeline.sources.files import publish_result
 from gaugeline.sources.store import ConcurrentCommitError, Store
@@ -36,13 +36,26 @@ from gaugeline.streaming.runner import stream_table
 
 logger = logging.getLogger(__name__)
 
+# Given in place of a folder, this stands for the database in the session's settings.
+DATABASE = "database"
+
 
 def create_store(spark: SparkSession, store: str, source: str) -> None:
     """Write the five core tables to the store, checking its rules."""
-    tables = Database.from_settings(spark) if source == "database" else Dataset(spark, source)
+    tables = _database(spark) if source == DATABASE else Dataset(spark, source)
     catalog.create_store(Store(spark, store), tables)
 
 
+def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill the database's sensors and readings; list the readings that are refused."""
+    return relational.create_readings_database(_database(spark), Dataset(spark, data_dir))
+
+
+def sync_store(spark: SparkSession, store: str) -> None:
+    """Bring a copy of the database up to date, fetching only the new readings."""
+    relational.sync_store(_database(spark), Store(spark, store))
+
+
 def convert_logs(
     spark: SparkSession, logs: str, log_dir: str, csv_dir: str, noise_seed: int | None
 ) -> DataFrame:
@@ -60,9 +73,10 @@ def ingest_logs(
     noise_seed: int | None,
     strict: bool,
 ) -> DataFrame:
-    """Load the device logs that the store does not have yet."""
+    """Load the device logs that the store, or the database, does not have yet."""
+    job = relational.ingest_logs_to_database if store == DATABASE else ingest.ingest_logs
     listed = _read(spark, schemas.SERIAL_LOGS, logs)
-    result = ingest.ingest_logs(_open(spark, store), listed, log_dir, csv_dir, noise_seed, strict)
+    result = job(_source(spark, store), listed, log_dir, csv_dir, noise_seed, strict)
     return _by_status(result.readings)
 
 
@@ -93,6 +107,11 @@ def load_records(spark: SparkSession, store: str, staged_records: str) -> DataFr
     return _by_status(loading.load_staged_records(Store(spark, store), rows))
 
 
+def retry_quarantined(spark: SparkSession, store: str) -> DataFrame:
+    """Load the quarantined readings that the rules now admit."""
+    return _by_status(loading.retry_quarantined(_open(spark, store)))
+
+
 def set_limit(spark: SparkSession, store: str, sensor_type: str, max_value: float | None) -> None:
     """Set or clear the upper calibration limit of a sensor type."""
     catalog.set_sensor_limit(_open(spark, store), sensor_type, max_value)
@@ -114,7 +133,7 @@ def report(
 def train(spark: SparkSession, store: str, pairs: str, output: str) -> DataFrame:
     """Train a forecast for each sensor pair and publish its metrics."""
     listed = _read(spark, schemas.SENSOR_PAIRS, pairs)
-    return training.train_pair_forecasts(_open(spark, store), listed, output)
+    return training.train_pair_forecasts(_source(spark, store), listed, output)
 
 
 def predict(
@@ -138,7 +157,7 @@ def dashboard(
     """Publish the tables behind every pair's dashboard."""
     listed = _read(spark, schemas.SENSOR_PAIRS, pairs)
     return refresh_dashboard(
-        _open(spark, store), listed, metrics_dir, output, now, window_minutes, threshold
+        _source(spark, store), listed, metrics_dir, output, now, window_minutes, threshold
     ).kpis
 
 
@@ -205,12 +224,15 @@ def run_plan(spark: SparkSession, name: str, data_dir: str, save_to: str | None)
 
 COMMANDS = (
     create_store,
+    create_database,
+    sync_store,
     convert_logs,
     ingest_logs,
     load_csv,
     check_staged,
     append_readings,
     load_records,
+    retry_quarantined,
     set_limit,
     sql,
     report,
@@ -244,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     time = datetime.fromisoformat
     options = {
-        "store": required("the store's folder"),
+        "store": required("the store's folder; ingest-logs, train and dashboard take 'database'"),
         "source": required("a folder of <table>.parquet files, or 'database' to use JDBC"),
         "logs": required("the Parquet table that lists the logs and their settings"),
         "log_dir": required("the folder of <log_id>.log files"),
@@ -296,6 +318,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _database(spark: SparkSession) -> Database:
+    if not spark.conf.get(f"{SETTINGS}.url", None):
+        raise ValueError(f"Set {SETTINGS}.url to the database's address")
+    return Database.from_settings(spark)
+
+
+def _source(spark: SparkSession, location: str) -> Store | Database:
+    return _database(spark) if location == DATABASE else _open(spark, location)
+
+
 def _open(spark: SparkSession, location: str) -> Store:
     """An existing store; a mistyped location must not pass for an empty one."""
     store = Store(spark, location)

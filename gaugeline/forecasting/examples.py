@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.ordering import overlapping_blocks
-from gaugeline.operators.series import minute_means, pair_series
+from gaugeline.operators.readings import narrow_readings
+from gaugeline.operators.series import minute_means, pair_members, pair_series
 from gaugeline.runtime import materialize
 
 LABEL = "temp_next"
@@ -21,7 +22,8 @@ MIN_HOLDOUT_EXAMPLES = 10
 
 def labelled_minutes(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """All paired minutes with their labels, including each pair's newest, which has none."""
-    return with_next_value(pair_series(minute_means(readings), pairs))
+    minutes = minute_means(narrow_readings(readings, pair_members(pairs)))
+    return with_next_value(pair_series(minutes, pairs))
 
 
 def training_rows(readings: DataFrame, pairs: DataFrame) -> DataFrame:

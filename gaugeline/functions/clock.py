@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 MINUTES_PER_DAY = 1440
+HOURS_PER_DAY = 24
 
 
 def instant(moment: datetime) -> Column:
@@ -34,6 +35,11 @@ def minute_number(ts: Column) -> Column:
     return (ts - instant(datetime.min)).cast("interval minute").cast("bigint")
 
 
+def hour_number(ts: Column) -> Column:
+    """The clock hour of ``ts`` as a consecutive integer, from 0 on the first day of the year 1."""
+    return (ts - instant(datetime.min)).cast("interval hour").cast("bigint")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction."""
     return (end - start).cast("interval second").cast("decimal(18,6)").cast("double")

@@ -51,7 +51,12 @@ def create_store(store: Store, source: TableSource, strict: bool = True) -> None
 
 
 def expose_to_sql(store: Store, now: datetime) -> None:
-    """Register all tables and the three views by name; commits through ``store`` refresh them."""
+    """Register all tables and the three views by name, and keep them current.
+
+    Every commit that this process makes to the store refreshes them; to see another process's
+    commits, call this again. ``daily_readings`` is the readings with a ``day`` column: a filter on it
+    opens only the files of those days, which a filter on ``ts`` alone cannot do.
+    """
 
     def register() -> None:
         snapshot = store.snapshot()
@@ -69,9 +74,10 @@ def expose_to_sql(store: Store, now: datetime) -> None:
             rows.createOrReplaceTempView(table.name)
         for name, rows in zip(VIEWS, views):
             rows.createOrReplaceTempView(name)
+        snapshot.read_by_day(READINGS).createOrReplaceTempView("daily_readings")
 
     register()
-    store.after_commit = register
+    store.follow(register)
 
 
 def catalog_counts(spark: SparkSession) -> DataFrame:

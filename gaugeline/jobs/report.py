@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,28 +12,31 @@ from gaugeline.jobs.catalog import set_sensor_limit
 from gaugeline.operators import reports
 from gaugeline.operators.ordering import union_all
 from gaugeline.operators.readings import moving_average
-from gaugeline.runtime import concurrently
+from gaugeline.runtime import concurrently, frees_scratch
 from gaugeline.schemas import ASSETS, CORE_TABLES, READINGS, SENSORS
 from gaugeline.sources.files import publish_result
-from gaugeline.sources.store import Store
+from gaugeline.sources.store import Snapshot, Store
 
 # The period that the report extracts unless it is given another.
 DEFAULT_PERIOD = (datetime(2025, 7, 2, 8), datetime(2025, 7, 2, 12))
 
 
+@frees_scratch
 def run_report(
     store: Store, now: datetime, output_dir: str, period: tuple[datetime, datetime] = DEFAULT_PERIOD
 ) -> DataFrame:
     """Save each result as ``output_dir/<number>_<name>``, and return the saved row counts.
 
     The queries run side by side on one snapshot. Only the anomaly query depends on the temperature
-    limit; it commits that update first and reads the sensors afresh.
+    limit; it commits that update first and reads the sensors afresh. Queries about the newest
+    readings or a period open only the days that they need.
     """
     snapshot = store.snapshot()
     tables = {table.name: snapshot.read(table) for table in CORE_TABLES}
     readings, sensors, assets = (tables[table.name] for table in (READINGS, SENSORS, ASSETS))
     last_day = snapshot.read(READINGS, since=(now - timedelta(hours=24)).date())
-    from_period = snapshot.read(READINGS, since=period[0].date())
+    first, last = (moment.toordinal() for moment in period)
+    of_period = snapshot.read(READINGS, days=set(map(date.fromordinal, range(first, last + 1))))
 
     def latest_anomalies() -> DataFrame:
         set_sensor_limit(store)
@@ -41,20 +44,22 @@ def run_report(
 
     queries = {
         "table_counts": lambda: reports.table_counts(tables),
-        "latest_readings": lambda: reports.latest_readings(readings, sensors, assets),
+        "latest_readings": lambda: latest_readings(snapshot),
         "reading_time_span": lambda: reports.time_span(readings),
-        "readings_near_end": lambda: reports.readings_near_end(readings),
+        "readings_near_end": lambda: reports.readings_near_end(newest_days(snapshot, 2)),
         "asset_hourly_means": lambda: reports.asset_hourly_means(readings, sensors, assets),
         "asset_summary_head": lambda: reports.asset_summary_head(
             reports.asset_summary(readings, sensors, assets)
         ),
-        "top_vibration_assets": lambda: reports.top_vibration_assets(readings, sensors, assets),
+        "top_vibration_assets": lambda: reports.top_vibration_assets(
+            newest_days(snapshot, 1), sensors, assets
+        ),
         "sensor_catalog": lambda: reports.sensor_catalog(sensors, assets),
         "latest_per_sensor": lambda: reports.latest_per_sensor(readings),
         "moving_average": lambda: moving_average(readings),
         "latest_anomalies": latest_anomalies,
         "counts_by_sensor_type": lambda: reports.counts_by_sensor_type(readings, sensors),
-        "readings_between": lambda: reports.readings_between(from_period, sensors, assets, *period),
+        "readings_between": lambda: reports.readings_between(of_period, sensors, assets, *period),
         "latest_in_24h": lambda: reports.latest_in_24h(last_day, now),
     }
 
@@ -68,3 +73,19 @@ def run_report(
 
     saves = (partial(save, number, name) for number, name in enumerate(queries))
     return union_all(concurrently(store.spark, *saves))
+
+
+def newest_days(snapshot: Snapshot, count: int) -> DataFrame:
+    """The readings from the ``count``-th newest day that has any. No older day is opened."""
+    days = snapshot.days(READINGS)
+    return snapshot.read(READINGS, since=days[count - 1] if count <= len(days) else None)
+
+
+def latest_readings(snapshot: Snapshot, n: int = 10) -> DataFrame:
+    """The ``n`` newest readings, from twice as many days each time that they hold too few."""
+    equipment, count = (snapshot.read(SENSORS), snapshot.read(ASSETS)), 1
+    while True:
+        latest = reports.latest_readings(newest_days(snapshot, count), *equipment, n)
+        if count > len(snapshot.days(READINGS)) or latest.count() == n:
+            return latest
+        count *= 2

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,9 @@ from gaugeline.jobs.loading import rejected
 from gaugeline.operators.admission import is_stored, judge_staged_readings
 from gaugeline.operators.merging import MEASUREMENT, corrections, deduplicate_readings, last_values
 from gaugeline.operators.reports import asset_totals
-from gaugeline.runtime import concurrently, materialize, materialize_with_days
+from gaugeline.runtime import concurrently, frees_scratch, materialize
 from gaugeline.schemas import ASSETS, READINGS, REJECTED_READINGS, SENSORS, Table
+from gaugeline.sources.footprint import Footprint
 from gaugeline.sources.store import Store, Transaction
 
 CLEAN_READINGS = Table(
@@ -51,16 +50,17 @@ def create_keyed_readings(store: Store) -> None:
         transaction.replace(KEYED_READINGS, last_values(transaction.read(READINGS), "reading_id"))
 
 
+@frees_scratch
 def upsert_readings(store: Store, staged: DataFrame) -> DataFrame:
     """Merge staged readings into the keyed table and quarantine the invalid ones, in one commit.
 
     Returns the whole merged table with each key's ``outcome``. Merging again changes nothing.
     """
     with store.transaction() as transaction:
-        judged = judge_staged_readings(staged, transaction.read(SENSORS))
-        judged, days = materialize_with_days(judged, "ts")
-        incoming = last_values(judged.where(is_stored()), "row_id")
-        changes = materialize(corrections(transaction.read(KEYED_READINGS, days=days), incoming))
+        judged = materialize(judge_staged_readings(staged, transaction.read(SENSORS)), "judged")
+        valid = judged.where(is_stored())
+        current = transaction.read_around(KEYED_READINGS, Footprint.of(valid, "ts", "sensor_id"))
+        changes = materialize(corrections(current, last_values(valid, "row_id")))
         invalid = rejected(judged).join(transaction.read(REJECTED_READINGS), "row_id", "left_anti")
         concurrently(
             store.spark,
@@ -78,6 +78,7 @@ def create_hourly_summary(store: Store) -> None:
         transaction.replace(HOURLY_TOTALS, totals.withColumn("n_added", F.lit(0)))
 
 
+@frees_scratch
 def refresh_hourly_summary(store: Store, staged: DataFrame) -> None:
     """Fold valid staged readings into the hours they belong to, however late they are.
 
@@ -85,9 +86,9 @@ def refresh_hourly_summary(store: Store, staged: DataFrame) -> None:
     """
     with store.transaction() as transaction:
         judged = judge_staged_readings(staged, transaction.read(SENSORS))
-        valid = judged.where(is_stored()).select("row_id", *MEASUREMENT, "value")
-        valid, days = materialize_with_days(valid, "ts")
-        fresh = valid.join(transaction.read(SUMMARISED_ROWS, days=days), "row_id", "left_anti")
+        valid = materialize(judged.where(is_stored()).select("row_id", *MEASUREMENT, "value"))
+        seen = transaction.read_around(SUMMARISED_ROWS, Footprint.of(valid, "ts", "row_id"))
+        fresh = valid.join(seen, "row_id", "left_anti")
         increments = _hourly_totals(transaction, fresh).withColumn("n_added", F.col("n_readings"))
         concurrently(
             store.spark,
@@ -110,16 +111,18 @@ def hourly_summary(store: Store) -> DataFrame:
 
 def accumulate(
     transaction: Transaction, table: Table, increments: DataFrame
-) -> tuple[DataFrame, set[date]]:
-    """Add ``increments`` to a table of counts and sums; return the changed rows and their days.
+) -> tuple[DataFrame, Footprint]:
+    """Add ``increments`` to a table of counts and sums; return the changed rows and their footprint.
 
-    Only the days that the increments touch are read, and only the changed keys are written.
+    Only the hours and keys that the increments touch are read, and only changed rows are written.
     """
     key = list(table.upsert_key)
-    increments, days = materialize_with_days(increments.select(*table.columns), table.time_column)
-    stored = transaction.read(table, days=days).join(increments, key, "left_semi")
+    increments = materialize(increments.select(*table.columns), "increments")
+    touched = Footprint.of(increments, table.time_column, key[0])
+    stored = transaction.read_around(table, touched).join(increments, key, "left_semi")
     sums = [F.sum(name).alias(name) for name in table.columns if name not in key]
-    return transaction.upsert(table, stored.unionByName(increments).groupBy(*key).agg(*sums)), days
+    totals = stored.unionByName(increments).groupBy(*key).agg(*sums)
+    return transaction.upsert(table, totals), touched
 
 
 def _hourly_totals(transaction: Transaction, readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Notices drawn from whole histories: overheating episodes, unusual minutes and silences."""
+"""Notices drawn from whole histories: overheating, unusual minutes, silences, frozen values."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import (
     MINUTES_PER_DAY,
     bucket_start,
+    hour_number,
     instant,
     minute_number,
     seconds_between,
@@ -113,6 +114,56 @@ def reporting_gaps(readings: DataFrame, now: datetime, max_silence_sec: int = 60
     )
 
 
+def stuck_periods(readings: DataFrame, min_times: int = 10) -> DataFrame:
+    """Runs of one value over at least ``min_times`` distinct times; the last may be ``ongoing``.
+
+    Runs are found within each hour of a sensor. Only the first and last of an hour can be part of
+    a longer one, so just two rows per hour are compared along the sensor's whole history.
+    """
+    in_hour = Window.partitionBy("sensor_id", "block").orderBy("ts", "reading_id")
+    changes = F.lag("value").over(in_hour) != F.col("value")
+    runs = (
+        readings.withColumn("block", hour_number(F.col("ts")))
+        .withColumns(
+            {
+                "changes": changes,
+                "repeats": ~changes & (F.lag("ts").over(in_hour) == F.col("ts")),
+                "is_last": F.lead("ts").over(in_hour).isNull(),
+            }
+        )
+        .withColumn("run", F.count_if("changes").over(in_hour))
+        .groupBy("sensor_id", "block", "run")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max("value").alias("value"),
+            F.count("*").alias("n_readings"),
+            (F.count("*") - F.count_if("repeats")).alias("n_times"),
+            (F.bool_or("is_last") | (F.col("run") == 0)).alias("on_edge"),
+        )
+        .where(F.col("on_edge") | (F.col("n_times") >= min_times))
+        .withColumn("inside", F.when(~F.col("on_edge"), F.col("block")))
+    )
+    in_time = Window.partitionBy("sensor_id", "inside").orderBy("block", "run")
+    starts = (F.col("run") > 0) | (F.lag("value").over(in_time) != F.col("value"))
+    is_newest = F.col("on_edge") & F.lead("run").over(in_time).isNull()
+    return (
+        runs.withColumns({"starts": starts, "is_newest": is_newest})
+        .withColumn("period", F.count_if("starts").over(in_time))
+        .groupBy("sensor_id", "inside", "period")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max("value").alias("value"),
+            F.sum("n_readings").alias("n_readings"),
+            F.bool_or("is_newest").alias("ongoing"),
+            F.sum("n_times").alias("n_times"),
+        )
+        .where(F.col("n_times") >= min_times)
+        .drop("inside", "period", "n_times")
+    )
+
+
 def _merge_runs(runs: DataFrame, max_pause: timedelta) -> DataFrame:
     """Join a block's successive runs where neither a normal minute nor a long pause parts them.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import (
     SECONDS_PER_HOUR,
     bucket_start,
+    hour_number,
     instant,
     minute_number,
     seconds_between,
@@ -82,8 +83,12 @@ def pre_failure_conditions(
         (F.col("ts") - timedelta(hours=hours)).alias("ts"), F.lit(-1).alias("direction")
     )
     edges = materialize(cases.select("event_id", "sensor_id", F.inline(F.array(start, end))))
-    limits = sensors.join(events.where(_is(FAILURE)), "asset_id", "left_semi")
-    measured = readings.join(limits, "sensor_id").select(
+    # Joining by the hour leaves out all other readings, and spreads a busy sensor over many tasks.
+    hour = hour_number(F.col("ts"))
+    covered = F.explode(F.sequence(hour - hours, hour)).alias("hour_no")
+    limits = materialize(cases.select("sensor_id", "min_value", "max_value", covered).distinct())
+    measured = readings.withColumn("hour_no", hour).join(limits, ["sensor_id", "hour_no"])
+    measured = measured.select(
         "sensor_id",
         "ts",
         F.lit(1).alias("n_readings"),

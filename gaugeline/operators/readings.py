@@ -7,11 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import instant
+from gaugeline.functions.clock import instant, minute_number
 from gaugeline.functions.measures import outside_limits
 from gaugeline.functions.text import number_from_text, time_from_text
-from gaugeline.operators.ordering import overlapping_blocks, with_position
-from gaugeline.operators.selection import id_filter
+from gaugeline.operators.selection import id_ranges, within
 from gaugeline.rules import TEMPERATURE
 from gaugeline.runtime import materialize
 from gaugeline.schemas import READINGS
@@ -32,9 +31,17 @@ def newest_first() -> list[Column]:
     return [F.desc("ts"), F.desc("reading_id")]
 
 
+def narrow_readings(
+    readings: DataFrame, sensors: DataFrame, since: datetime | None = None
+) -> DataFrame:
+    """Filter at the scan, by ranges that cover ``sensors.sensor_id`` and by time."""
+    narrowed = readings.where(within("sensor_id", id_ranges(sensors, "sensor_id")))
+    return narrowed if since is None else readings_since(narrowed, since)
+
+
 def select_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The readings of the sensors that ``sensors.sensor_id`` names, each once."""
-    narrowed = readings.where(id_filter("sensor_id", sensors))
+    narrowed = narrow_readings(readings, sensors)
     return narrowed.join(sensors, "sensor_id", "left_semi").select(*readings.columns)
 
 
@@ -102,18 +109,45 @@ def with_upper_limit(
     return sensors.withColumn("max_value", limit.otherwise(F.col("max_value")))
 
 
-def moving_average(readings: DataFrame, size: int = 5, block_rows: int = 16_384) -> DataFrame:
+def moving_average(
+    readings: DataFrame,
+    size: int = 5,
+    block_minutes: int = 60,
+    sensor_id: int | None = None,
+    limit: int | None = None,
+) -> DataFrame:
     """Add the mean of each reading and the ``size - 1`` before it, ordered by sensor and time.
 
-    The sorted table is cut into blocks of equal length, whatever the sensors' shares of it.
+    The table is shuffled once, into blocks of a sensor's time, so a busy sensor is spread over many
+    tasks. Only the last few values before each block are carried into it. ``sensor_id`` chooses one
+    sensor, and ``limit`` the first rows.
     """
-    ordered, _ = with_position(readings.orderBy("sensor_id", "ts", "reading_id"))
-    window = Window.partitionBy("block", "sensor_id").orderBy("position").rowsBetween(1 - size, 0)
-    return (
-        overlapping_blocks(ordered, "position", block_rows, behind=size - 1)
-        .repartitionByRange("block")
-        .withColumn("moving_mean", F.avg("value").over(window))
+    if sensor_id is not None:
+        readings = readings.where(F.col("sensor_id") == sensor_id)
+    block = F.floor(minute_number(F.col("ts")) / block_minutes)
+    blocked = readings.select(*READINGS.columns, block.alias("block"))
+    in_block = Window.partitionBy("sensor_id", "block").orderBy("ts", "reading_id")
+    smoothed = (
+        blocked.withColumn("own", F.lit(True))
+        .unionByName(_carried(blocked, size - 1).withColumn("own", F.lit(False)))
+        .repartitionByRange("sensor_id", "block")
+        .withColumn("moving_mean", F.avg("value").over(in_block.rowsBetween(1 - size, 0)))
         .where("own")
-        .orderBy("block", "sensor_id", "position")
+        .orderBy("sensor_id", "block", "ts", "reading_id")
         .select(*READINGS.columns, "moving_mean")
     )
+    return smoothed if limit is None else smoothed.limit(limit)
+
+
+def _carried(blocked: DataFrame, count: int) -> DataFrame:
+    """For each block, copies of the sensor's ``count`` readings before it."""
+    from_end = F.row_number().over(Window.partitionBy("sensor_id", "block").orderBy(*newest_first()))
+    tails = blocked.withColumn("from_end", from_end).where(F.col("from_end") <= count)
+    in_time = Window.partitionBy("sensor_id").orderBy("block", F.desc("from_end"))
+    before = F.collect_list(F.struct("reading_id", "ts", "value"))
+    return (
+        tails.withColumn("before", before.over(in_time.rowsBetween(-max(count, 1), -1)))
+        .withColumn("opens_block", F.lag("block").over(in_time) != F.col("block"))
+        .where("opens_block")
+        .select("sensor_id", "block", F.inline("before"))
+    )

@@ -64,26 +64,28 @@ def latest_readings(
 ) -> DataFrame:
     """The ``n`` newest readings of known equipment, with asset name and sensor type.
 
-    None of them is older than the last reading of the ``n``-th most recently heard sensor, so only
-    the readings from then on are joined.
+    Under the store rules these are simply the newest rows, which one scan finds without a shuffle.
+    Only if some of those are orphans are all readings joined.
     """
-    heard = readings.groupBy("sensor_id").agg(F.max("ts").alias("ts"))
-    freshest = with_asset_id(heard, sensors, assets).orderBy(F.desc("ts")).limit(n)
-    cutoff = F.when(F.count("*") == n, F.min("ts")).otherwise(instant(datetime.min))
-    return (
-        readings.where(F.col("ts") >= freshest.agg(cutoff).scalar())
-        .join(sensors, "sensor_id")
-        .join(assets.withColumnRenamed("name", "asset_name"), "asset_id")
-        .orderBy(*newest_first())
-        .limit(n)
-        .select(*_READING_WITH_ASSET)
-    )
+
+    def newest_known(rows: DataFrame) -> DataFrame:
+        named = assets.withColumnRenamed("name", "asset_name")
+        known = rows.join(sensors, "sensor_id").join(named, "asset_id")
+        return known.orderBy(*newest_first()).limit(n).select(*_READING_WITH_ASSET)
+
+    spark = readings.sparkSession
+    latest = newest_known(readings.orderBy(*newest_first()).limit(n))
+    found = latest.toArrow()
+    return spark.createDataFrame(found, latest.schema) if len(found) == n else newest_known(readings)
 
 
 def readings_near_end(readings: DataFrame, hours: int = 24, n: int = 50) -> DataFrame:
     """The ``n`` newest readings within ``hours`` of the last one, whatever the clock says."""
-    start = readings.agg(F.max("ts") - timedelta(hours=hours)).scalar()
-    return readings.where(F.col("ts") >= start).orderBy(*newest_first()).limit(n)
+    newest = readings.orderBy(*newest_first()).limit(n)
+    start = (F.max("ts") - timedelta(hours=hours)).alias("start")
+    rows = newest.agg(start, F.collect_list(F.struct(*readings.columns)).alias("rows"))
+    recent = rows.select("start", F.inline("rows")).where(F.col("ts") >= F.col("start"))
+    return recent.drop("start").orderBy(*newest_first())
 
 
 def latest_in_24h(readings: DataFrame, now: datetime, n: int = 50) -> DataFrame:
@@ -145,8 +147,10 @@ def asset_summary(
     )
 
 
-def asset_summary_head(summary: DataFrame, n: int = 24) -> DataFrame:
-    """Each asset's ``n`` earliest rows of :func:`asset_summary`."""
+def asset_summary_head(summary: DataFrame, n: int = 24, asset_id: int | None = None) -> DataFrame:
+    """The ``n`` earliest rows of :func:`asset_summary` for one asset, or else for each."""
+    if asset_id is not None:
+        summary = summary.where(F.col("asset_id") == asset_id)
     place = F.row_number().over(Window.partitionBy("asset_id").orderBy("second_ts"))
     head = summary.withColumn("place", place).where(F.col("place") <= n)
     return head.drop("place").orderBy("asset_id", "second_ts")
@@ -182,6 +186,21 @@ def sensor_catalog(sensors: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def sensor_overview(
+    sensors: DataFrame, readings: DataFrame, added_after: int | None = None
+) -> DataFrame:
+    """Each sensor's upper limit and readings; ``n_added`` counts the ids above ``added_after``."""
+    is_added = F.lit(True) if added_after is None else F.col("reading_id") > added_after
+    figures = readings.groupBy("sensor_id").agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(is_added).alias("n_added"),
+        F.avg("value").alias("mean_value"),
+        F.max("ts").alias("last_ts"),
+    )
+    overview = sensors.select("sensor_id", "max_value").join(figures, "sensor_id", "left")
+    return overview.fillna(0, ["n_readings", "n_added"])
+
+
 def counts_by_sensor_type(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     return (
         readings.groupBy("sensor_id")

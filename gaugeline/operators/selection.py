@@ -1,22 +1,45 @@
-"""Pick rows by a table of ids, reading no more than is needed."""
+"""Turn a table of ids into a filter that reaches the scan."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# No more ids than this are ever collected. It is also the longest list that all databases accept.
-MAX_LISTED_IDS = 1000
+Ranges = tuple[tuple[int, int], ...]
+
+_RANGES = 16
+# Ids that agree in this many leading bits are summarised together, which bounds what is collected.
+_LEADING_BITS = 12
 
 
-def id_filter(key: str, wanted: DataFrame) -> Column:
-    """A filter to put in front of a semi-join with ``wanted`` on the integer ``key``.
+def id_ranges(wanted: DataFrame, key: str) -> Ranges:
+    """A few closed ranges that cover the integers in ``wanted[key]``, however many there are.
 
-    Unlike a join, a list of ids reaches the file listing or the database, so that nothing else is
-    read. With too many ids for a list, the filter passes every row and leaves it to the join.
+    Unlike a join, a filter on them lets Parquet skip the files and pages of other ids.
     """
-    ids = wanted.select(key).dropna().distinct().take(MAX_LISTED_IDS + 1)
-    if not 0 < len(ids) <= MAX_LISTED_IDS:
-        return F.lit(bool(ids))
-    listed = ", ".join(f"{row[key]:d}" for row in ids)
-    return F.expr(f"{key} IN ({listed})")
+    magnitude = F.floor(F.log2(F.abs(F.col(key).cast("double")) + 1))
+    dropped = F.greatest(magnitude - _LEADING_BITS, F.lit(0)).cast("int")
+    groups = wanted.dropna(subset=key).groupBy(
+        dropped.alias("dropped"), F.call_function("shiftright", F.col(key), dropped).alias("leading")
+    )
+    return covering_ranges(tuple(row[2:]) for row in groups.agg(F.min(key), F.max(key)).collect())
+
+
+def covering_ranges(spans: Iterable[tuple[int, int]]) -> Ranges:
+    """Join disjoint closed ranges across all but the widest gaps between them."""
+    spans = sorted(spans)
+    gaps = {n: spans[n][0] - spans[n - 1][1] for n in range(1, len(spans))}
+    cuts = sorted(n for n in sorted(gaps, key=gaps.get)[1 - _RANGES :] if gaps[n] > 1)
+    bounds = zip([0, *cuts], [*cuts, len(spans)]) if spans else ()
+    return tuple((spans[start][0], spans[end - 1][1]) for start, end in bounds)
+
+
+def within(key: str, ranges: Ranges) -> Column:
+    """Whether ``key`` lies in any of the ranges."""
+    tests = (
+        f"{key} = {low:d}" if low == high else f"({key} >= {low:d} AND {key} <= {high:d})"
+        for low, high in ranges
+    )
+    return F.expr(" OR ".join(tests) or "false")

@@ -78,12 +78,36 @@ def pair_series(
     These are the minutes that the sensors share (``alignment`` is ``exact``). Only a pair whose
     sensors never share one falls back on the nearest auxiliary minute (``nearest``).
     """
-    alignment = F.when(F.col("aux_minute") == F.col("minute"), "exact").otherwise("nearest")
-    matched = complete_pairs(align_nearest(minutes, pairs, tolerance))
-    matched = materialize(matched.withColumn("alignment", alignment).drop("aux_minute"), "matches")
-    exact, nearest = (matched.where(F.col("alignment") == kind) for kind in ("exact", "nearest"))
-    exact_pairs = materialize(exact.select("pair_id").distinct(), "exact-pairs")
-    return exact.unionByName(nearest.join(exact_pairs, "pair_id", "left_anti"))
+    return PairedHistory(minutes, pairs).matches(tolerance)
+
+
+class PairedHistory:
+    """Each pair's two series side by side, and in ``coverage`` how many minutes they have."""
+
+    def __init__(self, minutes: DataFrame, pairs: DataFrame):
+        self._aligned = materialize(align_exact(minutes, pairs), "aligned")
+        counts = (F.count(role).alias(f"n_{role}_minutes") for role in ROLES)
+        n_exact = F.count(F.col("temp") + F.col("aux")).alias("n_exact")
+        self.coverage = materialize(self._aligned.groupBy("pair_id").agg(*counts, n_exact), "pairs")
+
+    def matches(self, tolerance: int = NEAREST_MINUTES) -> DataFrame:
+        """See :func:`pair_series`. Only pairs without a shared minute are searched for near ones."""
+        apart = self.coverage.where("n_exact = 0 AND n_temp_minutes > 0 AND n_aux_minutes > 0")
+        days = _in_days(self._aligned.join(apart, "pair_id", "left_semi"), tolerance)
+        nearest = complete_pairs(_look_both_ways(days, tolerance)).drop("aux_minute")
+        nearest = materialize(nearest, "matches").withColumn("alignment", F.lit("nearest"))
+        return complete_pairs(self._aligned).withColumn("alignment", F.lit("exact")).union(nearest)
+
+
+def readings_per_pair(readings: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """For every pair, as ``name``, the number of readings of either of its sensors."""
+    return (
+        pair_members(pairs)
+        .dropDuplicates(["pair_id", "sensor_id"])
+        .join(readings.groupBy("sensor_id").count(), "sensor_id", "left")
+        .groupBy("pair_id")
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias(name))
+    )
 
 
 def pair_input_status(
@@ -133,23 +157,27 @@ def _side_by_side(members: DataFrame, *carried: str) -> DataFrame:
     return members.groupBy("pair_id", "minute", *carried).agg(*values)
 
 
-def _with_nearest_aux(minutes: DataFrame, pairs: DataFrame, tolerance: int) -> DataFrame:
-    """An as-of join in both directions, done by looking along one time line."""
+def _in_days(minutes: DataFrame, tolerance: int) -> DataFrame:
     numbered = minutes.withColumn("minute_no", minute_number(F.col("minute")))
-    days = overlapping_blocks(numbered, "minute_no", MINUTES_PER_DAY, tolerance, tolerance)
+    return overlapping_blocks(numbered, "minute_no", MINUTES_PER_DAY, tolerance, tolerance)
+
+
+def _with_nearest_aux(minutes: DataFrame, pairs: DataFrame, tolerance: int) -> DataFrame:
+    members = _in_days(minutes, tolerance).join(pair_members(pairs), "sensor_id")
     # One shuffle serves both the pivot and the window.
-    members = days.join(pair_members(pairs), "sensor_id").repartition("pair_id", "block")
+    days = _side_by_side(members.repartition("pair_id", "block"), "minute_no", "block", "own")
+    return _look_both_ways(days, tolerance)
+
+
+def _look_both_ways(days: DataFrame, tolerance: int) -> DataFrame:
+    """An as-of join in both directions, done by looking along one time line."""
     by_time = Window.partitionBy("pair_id", "block").orderBy("minute_no")
     point = F.when(F.col("aux").isNotNull(), F.struct("minute_no", "minute", "aux"))
-    neighbours = (
-        _side_by_side(members, "minute_no", "block", "own")
-        .withColumn("point", point)
-        .withColumns(
-            {
-                "earlier": F.coalesce("point", F.expr("lag(point) IGNORE NULLS").over(by_time)),
-                "later": F.expr("lead(point) IGNORE NULLS").over(by_time),
-            }
-        )
+    neighbours = days.withColumn("point", point).withColumns(
+        {
+            "earlier": F.coalesce("point", F.expr("lag(point) IGNORE NULLS").over(by_time)),
+            "later": F.expr("lead(point) IGNORE NULLS").over(by_time),
+        }
     )
     behind = F.col("minute_no") - F.col("earlier.minute_no")
     ahead = F.col("later.minute_no") - F.col("minute_no")

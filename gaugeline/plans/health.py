@@ -26,6 +26,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.reporting_gaps(read_table(spark, data_dir, READINGS), EXPORTED_AT)
 
 
+def stuck_sensor_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a sensor repeated one value at ten or more different times."""
+    return alerts.stuck_periods(read_table(spark, data_dir, READINGS))
+
+
 def asset_maintenance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's inspections, repairs, failures, time between failures and time to repair."""
     tables = read_tables(spark, data_dir, ASSETS, MAINTENANCE_EVENTS)

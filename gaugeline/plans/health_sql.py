@@ -113,3 +113,13 @@ SELECT sensor_id, max(n) AS n_readings, min(n) AS n_kept, count(DISTINCT n)::INT
        max(low) AS suggested_min, min(high) AS suggested_max
 FROM ({_SIZES_AFTER_EACH_PASS}) GROUP BY sensor_id
 """
+
+STUCK_SENSOR_PERIODS = """
+SELECT sensor_id, min(ts) AS first_ts, max(ts) AS last_ts, value, count(*) AS n_readings,
+       max(place) = any_value(n) AS ongoing
+FROM (SELECT *, count(*) OVER (PARTITION BY sensor_id) AS n,
+             row_number() OVER (PARTITION BY sensor_id ORDER BY ts, reading_id) AS place,
+             row_number() OVER (PARTITION BY sensor_id, value ORDER BY ts, reading_id) AS among_equal
+      FROM readings)
+GROUP BY sensor_id, value, place - among_equal HAVING count(DISTINCT ts) >= 10
+"""

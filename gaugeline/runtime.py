@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from datetime import date
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
 
@@ -96,22 +99,48 @@ def _scoped(folder: TemporaryFolder) -> TemporaryFolder:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[TemporaryFolder]]:
     """Remove the scratch folders made in a ``with`` block at its end, as long-lived jobs must."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
 
 
+def frees_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a job remove its scratch tables when it ends, but for those that its result reads.
+
+    The result is None, a DataFrame, or an object whose fields are DataFrames.
+    """
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **named: Arguments.kwargs) -> Result:
+        with scratch_scope() as made:
+            result = job(*arguments, **named)
+            read = {part for path in _input_files(result) for part in path.split("/")}
+            needed = [folder for folder in made if folder.name in read]
+            made[:] = [folder for folder in made if folder.name not in read]
+        _made_in_scope.get([]).extend(needed)
+        return result
+
+    return run
+
+
+def _input_files(result: object) -> list[str]:
+    if isinstance(result, DataFrame):
+        return result.inputFiles()
+    fields = vars(result).values() if result is not None else ()
+    return [path for rows in fields for path in rows.inputFiles()]
+
+
 class ScratchTable:
     """Rows computed once into a scratch folder, which outlives any executor.
 
-    If they are given as a function, the scratch tables that it makes are freed once they are written.
+    If a function makes them, its own scratch tables are freed once they are written.
     """
 
     def __init__(self, spark: SparkSession, rows: DataFrame | Callable[[], DataFrame], label: str):
@@ -137,13 +166,6 @@ def materialize_small_files(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def materialize_with_days(rows: DataFrame, time_column: str) -> tuple[DataFrame, set[date]]:
-    """Like :func:`materialize`, and also return the calendar days that the rows touch."""
-    stored = materialize(rows)
-    days = stored.select(F.to_date(time_column)).distinct().collect()
-    return stored, {day for (day,) in days if day is not None}
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:

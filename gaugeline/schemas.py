@@ -82,6 +82,11 @@ STAGED_RECORDS = Table(
     "severity double, description string",
 )
 METRIC_FILES = Table("metric_files", "pair_id bigint, json_text string")
+QUARANTINED_READINGS = Table(
+    "quarantined_readings",
+    "row_id bigint, reading_id bigint, sensor_id bigint, ts_text string, value_text string, "
+    "reason string, quarantined_at timestamp_ntz",
+)
 
 DATASET_TABLES = (
     *CORE_TABLES,
@@ -92,6 +97,7 @@ DATASET_TABLES = (
     STAGED_READINGS,
     STAGED_RECORDS,
     METRIC_FILES,
+    QUARANTINED_READINGS,
 )
 
 # Where a loaded reading came from: a log's sample, a CSV file's record or a staged row.
@@ -106,9 +112,13 @@ TRACED_READINGS = replace(READINGS, schema=f"{READINGS.schema}, {_ORIGIN}")
 # Quarantine and bookkeeping of the loaders.
 REJECTED_READINGS = Table(
     "rejected_readings",
-    f"{TRACED_READINGS.schema}, ts_text string, value_text string, reason string",
+    f"{TRACED_READINGS.schema}, ts_text string, value_text string, reason string, "
+    "quarantined_at timestamp_ntz",
+    time_column="ts",
 )
 REJECTED_RECORDS = Table("rejected_records", f"{STAGED_RECORDS.schema}, reason string")
 LOG_LEDGER = Table(
-    "log_ledger", "log_id bigint, n_samples bigint, status string", upsert_key=("log_id",)
+    "log_ledger",
+    "log_id bigint, n_files bigint, n_samples bigint, status string",
+    upsert_key=("log_id",),
 )

@@ -1,34 +1,44 @@
-"""Readings in a relational database, through JDBC."""
+"""The telemetry tables in a relational database, through JDBC."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.readings import select_sensors
-from gaugeline.runtime import is_single_process
-from gaugeline.schemas import READINGS, Table
+from gaugeline.rules import Rules
+from gaugeline.runtime import is_single_process, materialize
+from gaugeline.schemas import READINGS, SENSORS, Table
+from gaugeline.sources.dialect import Dialect
 
 SETTINGS = "spark.gaugeline.jdbc"
 
+_WANTED = Table("wanted", "sensor_id bigint")
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database, read and written over up to ``connections`` connections at a time."""
+    """A database, read and written over up to ``connections`` connections at a time.
+
+    Tables go by their usual names after ``prefix``. Loads and sensor filters pass through work
+    tables, so the user must be allowed to create tables.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    prefix: str = ""
+    _created: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
@@ -42,72 +52,137 @@ class Database:
         )
         return cls(spark, url or _private_url(spark), user, password, int(connections or 8))
 
-    @staticmethod
-    def scratch_table(table: Table) -> Table:
-        """``table`` under a new name of its own, for work that must not touch the real one."""
-        return replace(table, name=f"{table.name}_{uuid.uuid4().hex[:8]}")
-
-    def read(self, table: Table) -> DataFrame:
-        """A table in its declared schema, fetched in parallel by ranges of its key."""
-        name, key = _identifier(table.name), table.columns[0]
-        [quoted_key] = [
-            self._dialect().quoteIdentifier(column)
-            for column in self._fetch(name).columns
-            if column.lower() == key
-        ]
+    @contextmanager
+    def scratch(self) -> Iterator[Database]:
+        """The same database under a new prefix. The tables made through it go at the block's end."""
+        scratch = replace(self, prefix=f"w{uuid.uuid4().hex[:8]}_")
+        try:
+            yield scratch
+        finally:
+            self._commit(*(f"DROP TABLE {name}" for name in reversed(scratch._created)))
+
+    def create(self, table: Table, rules: Rules | None = None) -> None:
+        """Create a table with its primary key and index, unless it exists.
+
+        The database itself then enforces ``rules``; their parent table must be there already.
+        """
+        name = self._name(table)
         with self._statement() as statement:
-            ranges = _key_ranges(statement, name, quoted_key, self.connections)
-        rows = self._fetch(name, [f"{quoted_key} BETWEEN {low} AND {high}" for low, high in ranges])
-        typed = (F.col(column).cast(kind).alias(column) for column, kind in table.types.items())
-        return rows.coalesce(self.connections).select(*typed)
+            if _exists(statement, name):
+                return
+        self._commit(*self._dialect.create_statements(table, rules, self._name))
+        self._created.append(name)
+
+    def read(self, table: Table, after_key: int | None = None) -> DataFrame:
+        """A table in its declared schema; with ``after_key``, only the rows with a higher key."""
+        is_new = "1 = 1" if after_key is None else f"{self._key(table)} > {after_key:d}"
+        return self._read(table, is_new)
+
+    def histories(self, sensors: DataFrame, since: datetime | None = None) -> DataFrame:
+        """The readings of the sensors in ``sensors.sensor_id`` from ``since`` on, fetched once.
+
+        The ids go into a work table, so the database applies both filters for any number of them.
+        """
+        columns = self._columns(READINGS)
+        with self.scratch() as scratch:
+            scratch.append(_WANTED, sensors.select("sensor_id").dropna().distinct())
+            wanted = f"SELECT {scratch._key(_WANTED)} FROM {scratch._name(_WANTED)}"
+            condition = f"{columns['sensor_id']} IN ({wanted})"
+            if since is not None:
+                condition += f" AND {columns['ts']} >= {self._dialect.literal(since)}"
+            return materialize(self._read(READINGS, condition), "fetched")
+
+    def highest_key(self, table: Table) -> int | None:
+        """None if the table is empty."""
+        query = f"SELECT MAX({self._key(table)}) FROM {self._name(table)}"
+        with self._statement() as statement, closing(statement.executeQuery(query)) as result:
+            result.next()
+            highest = result.getLong(1)
+            return None if result.wasNull() else highest
+
+    def keys(self, table: Table) -> DataFrame:
+        """A table's keys. Nothing is fetched or counted until they are used."""
+        return self._fetch(table).select(table.columns[0])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with distinct keys, all or none, creating the table if need be.
+        """Add rows with distinct keys, all or none, creating the table if need be."""
+        self.append_together({table: rows})
 
-        Tasks commit one by one and may be retried after committing, so they fill a staging table.
-        One statement then publishes it, without any rows that a retry has doubled.
+    def append_together(self, loads: Mapping[Table, DataFrame]) -> None:
+        """Add rows to several tables, in the given order and in one transaction.
+
+        Tasks commit one by one and may be retried after committing, so they fill staging tables.
+        The database then publishes these, without any rows that a retry has doubled.
         """
-        name = _identifier(table.name)
-        staging = self.scratch_table(table).name
-        rows = rows.select(*table.columns)
-        self._write(rows.repartitionByRange(self.connections, table.columns[0]), staging)
-        expected = rows.count()
-        with self._statement() as statement:
-            if not _exists(statement, name):
-                if _integers(statement, f"SELECT COUNT(*) FROM {staging}") == [[expected]]:
-                    self._rename(statement, staging, name)
-                    return
-                self._write(rows.limit(0), name)
-            statement.executeUpdate(f"INSERT INTO {name} SELECT DISTINCT * FROM {staging}")
-            statement.executeUpdate(f"DROP TABLE {staging}")
-
-    def sensor_histories(self, sensors: DataFrame, table: Table = READINGS) -> DataFrame:
-        """All readings of the sensors in ``sensors.sensor_id``, each reading once."""
-        return select_sensors(self.read(table), sensors)
+        with self.scratch() as staging:
+            inserts = []
+            for table, rows in loads.items():
+                self.create(table)
+                rows, source = rows.select(*table.columns), staging._name(table)
+                self._write(rows.limit(0), source)
+                staging._created.append(source)
+                self._write(rows.repartitionByRange(self.connections, table.columns[0]), source)
+                target = f"{self._name(table)} ({', '.join(self._columns(table).values())})"
+                inserts.append(f"INSERT INTO {target} {self._dialect.distinct_rows(table, source)}")
+            self._commit(*inserts)
+
+    def set_sensor_limit(self, sensor_type: str, max_value: float | None) -> None:
+        """Commit a new upper limit for all sensors of a type; None clears it."""
+        columns, literal = self._columns(SENSORS), self._dialect.literal
+        self._commit(
+            f"UPDATE {self._name(SENSORS)} SET {columns['max_value']} = {literal(max_value)} "
+            f"WHERE {columns['sensor_type']} = {literal(sensor_type)}"
+        )
 
-    def _properties(self, **options: str) -> dict[str, str]:
-        credentials = {"user": self.user, "password": self.password}
-        return {name: value for name, value in credentials.items() if value is not None} | options
+    @property
+    def _dialect(self) -> Dialect:
+        return Dialect(self.spark, self.url)
+
+    def _name(self, table: Table) -> str:
+        name = self.prefix + table.name
+        if not re.fullmatch(r"[A-Za-z]\w*", name):
+            raise ValueError(f"Not a plain table name: {name!r}")
+        return name
+
+    def _columns(self, table: Table) -> dict[str, str]:
+        """The declared columns, quoted in whichever case the database has them."""
+        found = self.spark.read.jdbc(self.url, self._name(table), properties=self._properties())
+        spelt, quote = {column.lower(): column for column in found.columns}, self._dialect.quote
+        return {column: quote(spelt.get(column, column)) for column in table.columns}
+
+    def _key(self, table: Table) -> str:
+        return self._columns(table)[table.columns[0]]
+
+    def _read(self, table: Table, condition: str) -> DataFrame:
+        """The rows that meet a condition in the database, in parallel by ranges of their key."""
+        key = self._key(table)
+        chosen = f"(SELECT {key} AS k FROM {self._name(table)} WHERE {condition}) chosen"
+        with self._statement() as statement:
+            ranges = _key_ranges(statement, chosen, self.connections)
+        parts = [f"{key} BETWEEN {low} AND {high} AND {condition}" for low, high in ranges]
+        return self._fetch(table, parts or ["1 = 0"]).coalesce(self.connections)
 
-    def _fetch(self, name: str, predicates: list[str] | None = None) -> DataFrame:
+    def _fetch(self, table: Table, predicates: list[str] | None = None) -> DataFrame:
         properties = self._properties(preferTimestampNTZ="true", fetchsize="10000")
-        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
+        name = self._name(table)
+        rows = self.spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
+        return rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in table.types.items()))
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.jdbc(self.url, name, properties=self._properties(batchsize="10000"))
+        rows.write.jdbc(self.url, name, "append", self._properties(batchsize="10000"))
 
-    def _dialect(self):
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+    def _properties(self, **options: str) -> dict[str, str]:
+        credentials = {"user": self.user, "password": self.password}
+        return {name: value for name, value in credentials.items() if value is not None} | options
 
-    def _rename(self, statement: Any, old: str, new: str) -> None:
-        """The dialect quotes both names, so they are spelt the way the database stores them."""
-        if statement.getConnection().getMetaData().storesUpperCaseIdentifiers():
-            old, new = old.upper(), new.upper()
-        jvm = self.spark._jvm
-        no_schema = self.spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
-        identifier = jvm.org.apache.spark.sql.connector.catalog.Identifier
-        names = (identifier.of(no_schema, name) for name in (old, new))
-        statement.executeUpdate(self._dialect().renameTable(*names))
+    def _commit(self, *updates: str) -> None:
+        with self._statement() as statement, ExitStack() as on_exit:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            on_exit.callback(connection.rollback)
+            for update in updates:
+                statement.executeUpdate(update)
+            connection.commit()
 
     @contextmanager
     def _statement(self) -> Iterator[Any]:
@@ -126,6 +201,7 @@ def _private_url(spark: SparkSession) -> str:
         "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
         "derby.storage.rowLocking": "false",
         "derby.storage.pageSize": "32768",
+        "derby.storage.indexStats.auto": "false",
         "derby.locks.waitTimeout": "-1",
     }
     for name, value in properties.items():
@@ -133,31 +209,25 @@ def _private_url(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:gaugeline_{uuid.uuid4().hex};create=true"
 
 
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z]\w*", name):
-        raise ValueError(f"Not a plain table name: {name!r}")
-    return name
-
-
-def _key_ranges(statement: Any, name: str, key: str, parts: int) -> list[tuple[int, int]]:
-    """Ranges that cover all keys, none with more than twice its share of the rows.
+def _key_ranges(statement: Any, keys: str, parts: int) -> list[tuple[int, int]]:
+    """Ranges that cover the column k of ``keys``, none with more than twice its share of the rows.
 
     Ranges of equal width would not do: one key far beyond the rest puts all others in the first.
     """
-    pending = _integers(statement, f"SELECT MIN({key}), MAX({key}), COUNT(*) FROM {name}")
+    pending = _integers(statement, f"SELECT MIN(k), MAX(k), COUNT(*) FROM {keys}")
     most = 2 * pending[0][2] / parts
     ranges = []
-    while pending:
+    while pending and most:
         low, high, count = pending.pop()
         if count <= most or low == high:
             ranges.append((low, high))
             continue
         cuts = (low + (high - low) * part // parts for part in range(1, parts + 1))
-        cases = " ".join(f"WHEN {key} <= {cut} THEN {part}" for part, cut in enumerate(cuts))
+        cases = " ".join(f"WHEN k <= {cut} THEN {part}" for part, cut in enumerate(cuts))
         pending += _integers(
             statement,
-            f"SELECT MIN(k), MAX(k), COUNT(*) FROM (SELECT {key} AS k, CASE {cases} END AS piece "
-            f"FROM {name} WHERE {key} BETWEEN {low} AND {high}) pieces GROUP BY piece",
+            f"SELECT MIN(k), MAX(k), COUNT(*) FROM (SELECT k, CASE {cases} END AS piece "
+            f"FROM {keys} WHERE k BETWEEN {low} AND {high}) pieces GROUP BY piece",
         )
     return sorted(ranges)
 

@@ -8,7 +8,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.schemas import Table
+from gaugeline.operators.readings import narrow_readings
+from gaugeline.schemas import READINGS, Table
 
 # When the export was taken. Queries over it use this as "now", so their results are repeatable.
 EXPORTED_AT = datetime(2025, 7, 6, 18)
@@ -20,6 +21,13 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+class HistorySource(Protocol):
+    """Anything that can read some sensors' readings alone: a dataset, a store or a database."""
+
+    def histories(self, sensors: DataFrame, since: datetime | None = None) -> DataFrame:
+        """The readings of ``sensors.sensor_id`` from ``since`` on, and perhaps of nearby ids."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     spark: SparkSession
@@ -31,6 +39,9 @@ class Dataset:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
+    def histories(self, sensors: DataFrame, since: datetime | None = None) -> DataFrame:
+        return narrow_readings(self.read(READINGS), sensors, since)
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return Dataset(spark, folder).read(table)

@@ -1,31 +1,40 @@
-"""Files that others pick up: one named file per log or pair, and the results of jobs."""
+"""Files that others drop or pick up: one named file per log or pair, and the results of jobs."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.runtime import task_count
+from gaugeline.runtime import MANY_SMALL_FILES, session_settings, task_count
 from gaugeline.sources.folder import Folder
 
-# A longer text continues in further files, so that no task has to write more than this.
-LINES_PER_FILE = 1_000_000
-
 # By default a file stream silently skips files last changed a week before the newest one.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+_BLOCK_PIECES = 4096
+
+# Arrow's options for S3, by the Hadoop setting that holds each.
+_S3_OPTIONS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
 
-def file_owner() -> Column:
+
+def file_owner(name: str = "_metadata.file_name") -> Column:
     """The id that the scanned file is named after: 17 for ``17.log`` and for ``17.2.log``."""
-    return F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    return F.substring_index(name, ".", 1).try_cast("bigint")
 
 
 def file_block() -> Column:
@@ -40,48 +49,87 @@ def file_block() -> Column:
     )
 
 
-def write_named_files(
-    pieces: DataFrame,
-    location: str,
-    extension: str,
-    header: str = "",
-    lines_per_file: int = LINES_PER_FILE,
-) -> None:
+def list_files(spark: SparkSession, location: str, owner: str) -> DataFrame:
+    """The ``name`` of each file that is named after an id, with that id in the column ``owner``.
+
+    Unlike Spark's own listing, this one shows files of zero bytes. No file is opened.
+    """
+    names = pa.table({"name": pa.array(Folder(spark, location).names(), pa.string())})
+    return spark.createDataFrame(names).select(file_owner("name").alias(owner), "name").dropna()
+
+
+def read_text_files(
+    spark: SparkSession, location: str, names: Iterable[str], wholetext: bool = False
+) -> DataFrame:
+    """The text of just these files of a folder."""
+    paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{location}/{name}") for name in names]
+    with session_settings(spark, MANY_SMALL_FILES):
+        return spark.read.text(paths, wholetext=wholetext)
+
+
+def arrow_access(folder: Folder) -> Callable[[], tuple[fs.FileSystem, str]]:
+    """A function that opens the folder's storage in a task, with the session's Hadoop settings."""
+    uri = folder.uri
+    address = urlsplit(uri)
+    path = unquote(address.path)
+    if address.scheme in ("s3", "s3a", "s3n"):
+        given = folder.settings("fs.s3a.")
+        options = {option: given[name] for name, option in _S3_OPTIONS.items() if given.get(name)}
+        return lambda: (fs.S3FileSystem(**options), address.netloc + path)
+    if address.scheme in ("hdfs", "viewfs"):
+        host, port = f"{address.scheme}://{address.hostname}", address.port or 0
+        settings = folder.settings("dfs.") | folder.settings("fs.viewfs.")
+        return lambda: (fs.HadoopFileSystem(host, port, extra_conf=settings), path)
+    return lambda: fs.FileSystem.from_uri(uri)
+
+
+def write_named_files(pieces: DataFrame, location: str, extension: str, header: str = "") -> None:
     """Write ``pieces(owner, position, content)`` as one file per owner, such as ``17.csv``.
 
-    A file holds ``header`` and the owner's contents by position. Positions from ``lines_per_file``
-    on continue in ``17.1.csv``, ``17.2.csv`` and so on, each written by a task of its own.
+    A file holds ``header`` and the owner's contents by position, at any length. Pieces are sorted
+    and joined into blocks by many tasks, and the task that writes a file only streams its blocks.
 
     Spark's writers cannot name their files and need a folder per owner, so the tasks write through
     Arrow. A file is moved into place once complete: retries and reruns simply replace it.
     """
     folder = Folder(pieces.sparkSession, location)
     folder.create()
-    uri = re.sub(r"^s3[an]:", "s3:", folder.uri)
+    connect = arrow_access(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, contents in groupby(rows, key=itemgetter(0)):
-            draft = f"{root}/.{name}.{uuid.uuid4().hex}"
+        filesystem, root = connect()
+        blocks = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
+        for owner, contents in groupby(blocks, key=itemgetter(0)):
+            draft = f"{root}/.{owner}.{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft, compression=None) as stream:
-                stream.write(header.encode() + b"".join(content for _, content in contents))
-            filesystem.move(draft, f"{root}/{name}")
+                stream.write(header.encode())
+                for _, content in contents:
+                    stream.write(content.as_buffer())
+            filesystem.move(draft, f"{root}/{owner}.{extension}")
         return iter(())
 
-    part = F.expr(f"nullif(position div {lines_per_file:d}, 0)")
+    piece = F.struct("position", F.col("content").cast("string").alias("content"))
+    joined = F.array_join(F.sort_array(F.collect_list(piece))["content"], "")
     (
-        pieces.withColumn("name", F.concat_ws(".", "owner", part, F.lit(extension)))
-        .repartition(task_count(pieces.sparkSession), "name")
-        .sortWithinPartitions("name", "position")
-        .select("name", F.col("content").cast("binary"))
-        .mapInArrow(write_files, "name string")
+        pieces.groupBy("owner", F.expr(f"position div {_BLOCK_PIECES:d}").alias("block"))
+        .agg(joined.cast("binary").alias("content"))
+        .repartition(task_count(pieces.sparkSession), "owner")
+        .sortWithinPartitions("owner", "block")
+        .drop("block")
+        .mapInArrow(write_files, "owner bigint")
         .write.format("noop")
         .mode("append")
         .save()
     )
 
 
+def whole_files(rows: DataFrame, owner: str, content: Column) -> DataFrame:
+    """Pieces for :func:`write_named_files` of files that have a single piece."""
+    return rows.select(
+        F.col(owner).alias("owner"), F.lit(0).alias("position"), content.alias("content")
+    )
+
+
 def publish_result(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Save a job's result as the Parquet table ``output_dir/name`` and read it back.
 

@@ -16,7 +16,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         path = self._jvm.org.apache.hadoop.fs.Path(location)
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._fs = path.getFileSystem(self._configuration)
         self._path = self._fs.makeQualified(path)
         self.location = self._path.toString()
 
@@ -24,6 +25,15 @@ class Folder:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The Hadoop settings whose names start with ``prefix``."""
+        found = self._configuration.getPropsWithPrefix(prefix)
+        return {prefix + name: value for name, value in found.items()}
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -37,7 +47,10 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The paths are joined in the JVM, as fetching them one by one takes three calls each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -7,8 +7,8 @@ lists the folders of each table. Readers follow the newest list and never see un
     <store>/_commits/0000000007.json
     <store>/readings/<write id>/on_day=2025-07-01/part-*.parquet
 
-Files are never changed or removed. A store has one writer at a time: a transaction fails to commit
-if another was committed after it began.
+Files are never changed or removed. A store must have one writer at a time. A transaction notices a
+commit made since it began, but that is no lock: two commits in the same instant can both succeed.
 """
 
 from __future__ import annotations
@@ -20,19 +20,28 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import hour_number
+from gaugeline.operators.readings import narrow_readings
+from gaugeline.operators.selection import covering_ranges, within
 from gaugeline.runtime import scratch_folder
-from gaugeline.schemas import Table
+from gaugeline.schemas import READINGS, Table
 from gaugeline.sources.dataset import Dataset
 from gaugeline.sources.folder import NO_SUCCESS_FILE, Folder
+from gaugeline.sources.footprint import Footprint
 
 _DAY = "on_day"
+# Parquet statistics skip pages by this integer, which they do not by a zone-less time.
+_HOUR = "in_hour"
 _REVISION_TYPES = {"revision": "bigint", "withdrawn": "boolean"}
 
+# For each session that follows a store, the store's location and what to do after its commits.
+_followers: dict[SparkSession, tuple[str, Callable[[], None]]] = {}
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""
@@ -96,6 +105,37 @@ class Snapshot:
                 rows = rows.where(F.to_date(table.time_column) >= since)
         return _current_rows(rows, table).select(*table.columns)
 
+    def read_around(self, table: Table, touched: Footprint) -> DataFrame:
+        """The rows that a batch can concern, and perhaps a few more.
+
+        Only the files of its days are opened, and of those only the pages of its hours and keys.
+        """
+        days = {day.isoformat() for day in touched.days}
+        paths = [
+            path
+            for path, day in self.entry(table).folders.items()
+            if (day in days if day else touched.has_untimed or f"/{_DAY}=" not in path)
+        ]
+        hours = covering_ranges((hour, hour) for hour in touched.hours)
+        rows = self._scan(table, paths).where(within(_HOUR, hours) | F.col(_HOUR).isNull())
+        rows = rows.where(within(touched.key, touched.ranges))
+        return _current_rows(rows, table).select(*table.columns)
+
+    def read_by_day(self, table: Table) -> DataFrame:
+        """A table without an upsert key, with its ``day``. A filter on that opens no other day."""
+        folders = self.entry(table).folders
+        in_path = F.regexp_extract("_metadata.file_path", rf"/{_DAY}=([^/]*)/[^/]*$", 1)
+        dated = self._scan(table, [path for path, day in folders.items() if day])
+        others = self._scan(table, [path for path, day in folders.items() if not day])
+        return dated.select(*table.columns, in_path.try_cast("date").alias("day")).union(
+            others.select(*table.columns, F.to_date(table.time_column))
+        )
+
+    def days(self, table: Table) -> list[date]:
+        """The days for which a table has folders, newest first."""
+        days = filter(None, set(self.entry(table).folders.values()))
+        return sorted(map(date.fromisoformat, days), reverse=True)
+
     def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
         types = _file_types(table)
         if not paths:
@@ -154,8 +194,9 @@ class Transaction(Snapshot):
             self.store.commits.publish_text(_commit_name(self.version + 1), self._state())
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.store.location} changed meanwhile") from error
-        if self.store.after_commit:
-            self.store.after_commit()
+        for session, (location, refresh) in list(_followers.items()):
+            if location == self.store.location and session.sparkContext is self.spark.sparkContext:
+                refresh()
 
     def _state(self) -> str:
         entries = {name: asdict(entry) for name, entry in self.entries.items()}
@@ -180,13 +221,14 @@ class Transaction(Snapshot):
         if not table.time_column:
             rows.write.options(**NO_SUCCESS_FILE).parquet(location)
             return {path: None}
-        rows = rows.withColumn(_DAY, F.to_date(table.time_column))
+        time = F.col(table.time_column)
+        rows = rows.withColumns({_DAY: F.to_date(time), _HOUR: hour_number(time)})
         # Both layouts spread a busy day or sensor over as many tasks as it needs.
         if table.cluster_by:
             rows = rows.repartitionByRange(_DAY, *table.cluster_by)
         else:
             rows = rows.hint("rebalance", _DAY)
-        rows = rows.sortWithinPartitions(_DAY, *(table.cluster_by or table.upsert_key))
+        rows = rows.sortWithinPartitions(_DAY, *(table.cluster_by or (_HOUR, *table.upsert_key)))
         rows.write.options(**NO_SUCCESS_FILE).partitionBy(_DAY).parquet(location)
         names = Folder(self.spark, location).names()
         return {f"{path}/{name}": _day_of(name) for name in names if name.startswith(_DAY)}
@@ -199,7 +241,13 @@ class Store:
         self.spark = spark
         self.location = Folder(spark, location).location
         self.commits = Folder(spark, f"{self.location}/_commits")
-        self.after_commit: Callable[[], None] | None = None
+
+    def follow(self, refresh: Callable[[], None]) -> None:
+        """Call ``refresh`` after every commit that this process makes at the store's location.
+
+        A session follows one store at a time.
+        """
+        _followers[self.spark] = self.location, refresh
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self)
@@ -209,6 +257,9 @@ class Store:
     ) -> DataFrame:
         return self.snapshot().read(table, days, since)
 
+    def histories(self, sensors: DataFrame, since: datetime | None = None) -> DataFrame:
+        return narrow_readings(self.read(READINGS, since=since and since.date()), sensors, since)
+
     def begin(self) -> Transaction:
         return Transaction(self)
 
@@ -242,7 +293,8 @@ def _newest_version(commits: Folder) -> int:
 
 
 def _file_types(table: Table) -> dict[str, str]:
-    return {**table.types, **_REVISION_TYPES} if table.upsert_key else table.types
+    hour = {_HOUR: "bigint"} if table.time_column else {}
+    return table.types | hour | (_REVISION_TYPES if table.upsert_key else {})
 
 
 def _conform(rows: DataFrame, types: dict[str, str]) -> DataFrame:

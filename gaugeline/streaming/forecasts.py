@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +13,21 @@ from gaugeline.forecasting.fleet import fit_fleet_forest, predict
 from gaugeline.forecasting.fleet_model import FleetModel
 from gaugeline.forecasting.settings import FLEET_FOREST, ForestSettings
 from gaugeline.jobs.training import load_fleet_model
+from gaugeline.operators.selection import within
 from gaugeline.operators.series import complete_pairs
 from gaugeline.runtime import materialize
 from gaugeline.schemas import Table
+from gaugeline.sources.footprint import Footprint
 from gaugeline.sources.store import Transaction
 from gaugeline.streaming.pairs import pair_minute_table
 
 LIVE_PREDICTIONS = pair_minute_table(
     "live_predictions", "temp double, aux double, predicted double, model_version int"
 )
+# Each pair's last prediction of each day. Its actual value may come after a silence of any length.
+DAY_ENDS = Table(
+    "prediction_day_ends", f"day date, {LIVE_PREDICTIONS.schema}", upsert_key=("pair_id", "day")
+)
 # One row per batch: how the serving model did, what was done about it, and what serves next.
 FORECAST_LOG = Table(
     "forecast_log",
@@ -39,7 +44,7 @@ class ForecastScoring:
 
     model: FleetModel | None
 
-    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
+    def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
         transaction.upsert(LIVE_PREDICTIONS, predict(self.model, complete_pairs(changed)))
 
 
@@ -49,18 +54,17 @@ class ForecastRetraining:
 
     The first model is fitted as soon as there are examples (``trained``). A model is ``kept`` while
     its live error stays within ``tolerance`` of its holdout error. Beyond that, a challenger is
-    fitted on the last ``history_days``; it takes over if it beats the serving model on their latest
-    minutes (``swapped``), and is dropped if not (``defended``). The decision commits with the
-    batch, so a restart resumes with the right model.
+    fitted on all history; it takes over if it beats the serving model on each pair's latest minutes
+    (``swapped``), and is dropped if not (``defended``). The decision commits with the batch, so a
+    restart resumes with the right model.
     """
 
     tolerance: float = 0.1
-    history_days: int = 7
     forest: ForestSettings = FLEET_FOREST
     _loaded: dict[str | None, FleetModel | None] = field(default_factory=dict, repr=False)
 
-    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
-        if not days:
+    def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
+        if not touched.hours:
             return
         paired = complete_pairs(changed)
         log = transaction.read(FORECAST_LOG)
@@ -69,18 +73,20 @@ class ForecastRetraining:
         scored = predict(model, paired).withColumn("model_version", F.lit(last.serving_version))
         transaction.upsert(LIVE_PREDICTIONS, scored)
 
-        history = timedelta(days=self.history_days)
-        recent = materialize(transaction.read(LIVE_PREDICTIONS, since=min(days) - history))
+        nearby = transaction.read_around(LIVE_PREDICTIONS, touched.whole_days())
+        transaction.upsert(DAY_ENDS, _day_ends(nearby))
+        other_ends = transaction.read(DAY_ENDS).where(within(touched.key, touched.ranges))
+        other_ends = other_ends.where(~F.col("day").isin(list(touched.days))).drop("day")
         entry = {
             **last.asDict(),
-            **_live_errors(recent, paired, last.serving_version).asDict(),
+            **_live_errors(nearby.unionByName(other_ends), paired, last.serving_version).asDict(),
             "batch_no": last.batch_no + 1,
             "model_version": last.serving_version,
             "action": "kept",
         }
         if model is None or (entry["live_mae"] or 0) > last.expected_mae * (1 + self.tolerance):
-            minutes = recent.where(F.to_date("minute") >= max(days) - history)
-            entry |= self._challenge(transaction, minutes.drop("predicted"), model, last)
+            minutes = transaction.read(LIVE_PREDICTIONS).drop("predicted")
+            entry |= self._challenge(transaction, minutes, model, last)
         values = (F.lit(value).alias(name) for name, value in entry.items())
         transaction.append(FORECAST_LOG, transaction.spark.range(0, 1, 1, 1).select(*values))
 
@@ -109,6 +115,12 @@ class ForecastRetraining:
         return self._loaded[location]
 
 
+def _day_ends(predictions: DataFrame) -> DataFrame:
+    values = (name for name in predictions.columns if name != "pair_id")
+    days = predictions.groupBy("pair_id", F.to_date("minute").alias("day"))
+    return days.agg(*(F.max_by(name, "minute").alias(name) for name in values))
+
+
 def _live_errors(predictions: DataFrame, arrived: DataFrame, version: int) -> Row:
     """The errors of one model's predictions whose actual value is among the ``arrived`` minutes."""
     actuals = arrived.select("pair_id", F.col("minute").alias("label_minute"))

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.jobs.ingest import NOISE_SEED, stage_logs
 from gaugeline.jobs.loading import store_readings
 from gaugeline.operators.admission import judge_staged_readings
-from gaugeline.runtime import materialize_with_days
+from gaugeline.operators.ordering import union_all
+from gaugeline.runtime import materialize
 from gaugeline.schemas import REJECTED_READINGS, SENSORS, SERIAL_LOGS, TRACED_READINGS
-from gaugeline.sources.serial_logs import stream_serial_lines
+from gaugeline.sources.footprint import Footprint
+from gaugeline.sources.serial_logs import stream_log_files
 from gaugeline.sources.store import Store, Transaction
 from gaugeline.streaming.runner import start_stream
 
@@ -25,29 +27,32 @@ def start_log_ingest(
     """Load logs as their files arrive. The Parquet table ``log_list`` is read for every batch.
 
     List a log before moving its file in. One that is listed too late is not lost: the batch ingest
-    shares this stream's ledger and will pick it up.
+    shares this stream's ledger and will pick it up. A further part of a loaded log is reported.
     """
 
-    def write_batch(transaction: Transaction, lines: DataFrame) -> None:
+    def write_batch(transaction: Transaction, arrived: DataFrame) -> None:
         logs = store.spark.read.schema(SERIAL_LOGS.schema).parquet(log_list)
-        stage_logs(transaction, logs, lines, noise_seed=noise_seed)
+        logs = logs.join(arrived, "log_id", "left_semi")
+        stage_logs(transaction, logs, log_dir, noise_seed=noise_seed)
 
-    lines = stream_serial_lines(store.spark, log_dir)
-    return start_stream("log_ingest", lines, store, write_batch, every)
+    files = stream_log_files(store.spark, log_dir)
+    return start_stream("log_ingest", files, store, write_batch, every)
 
 
 def start_validation(staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Store valid staged readings under new ids and quarantine the rest, each ``row_id`` once.
 
     Redeliveries are found by looking the batch up in both tables, so they may come after any
-    delay. A redelivered row repeats its time, so only the batch's own days need to be searched.
+    delay. A redelivered row repeats its time, so only the batch's own hours and ids are searched.
     """
 
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
-        judged = judge_staged_readings(batch, transaction.read(SENSORS))
-        judged, days = materialize_with_days(judged, "ts")
-        accepted = transaction.read(TRACED_READINGS, days=days).select("row_id")
-        seen = accepted.unionByName(transaction.read(REJECTED_READINGS).select("row_id"))
-        store_readings(transaction, judged.join(seen.dropna(), "row_id", "left_anti"))
+        judged = materialize(judge_staged_readings(batch, transaction.read(SENSORS)), "judged")
+        touched = Footprint.of(judged, "ts", "row_id")
+        seen = union_all(
+            transaction.read_around(table, touched).select("row_id")
+            for table in (TRACED_READINGS, REJECTED_READINGS)
+        )
+        store_readings(transaction, judged.join(seen, "row_id", "left_anti"))
 
     return start_stream("validation", staged, store, write_batch, every)

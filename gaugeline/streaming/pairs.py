@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import partial
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ from gaugeline.operators.monitoring import WINDOW_MINUTES, kpi_aggregates
 from gaugeline.operators.series import ROLES, complete_pairs, of_role, pair_members
 from gaugeline.runtime import concurrently
 from gaugeline.schemas import Table
+from gaugeline.sources.footprint import Footprint
 from gaugeline.sources.store import Store, Transaction
 from gaugeline.streaming.runner import start_stream
 from gaugeline.streaming.sensors import minute_totals
@@ -49,8 +50,8 @@ SLIDING_KPIS = Table(
 
 
 class PairView(Protocol):
-    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
-        """Bring the view up to date with ``changed(pair_id, minute, temp, aux)``, on ``days``."""
+    def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
+        """Bring the view up to date with ``changed(pair_id, minute, temp, aux)``."""
 
 
 def start_pair_views(
@@ -68,8 +69,8 @@ def start_pair_views(
         ]
         by_role = minute_totals(batch).join(pair_members(pairs), "sensor_id")
         increments = by_role.groupBy(*PAIR_MINUTE).agg(*sums)
-        changed, days = accumulate(transaction, PAIR_TOTALS, increments)
-        updates = (partial(view.update, transaction, pair_means(changed), days) for view in views)
+        totals, touched = accumulate(transaction, PAIR_TOTALS, increments)
+        updates = (partial(view.update, transaction, pair_means(totals), touched) for view in views)
         concurrently(store.spark, *updates)
 
     return start_stream("pair_views", readings, store, write_batch, every)
@@ -83,7 +84,7 @@ def pair_means(totals: DataFrame) -> DataFrame:
 class PairedMinutes:
     """The minutes in which both sensors have reported, however far apart their readings arrived."""
 
-    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
+    def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
         transaction.upsert(PAIRED_MINUTES, complete_pairs(changed))
 
 
@@ -93,8 +94,8 @@ class TemperatureAlerts:
 
     threshold: float = ALERT_THRESHOLD
 
-    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
-        raised = transaction.read(LIVE_ALERTS, days=days)
+    def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
+        raised = transaction.read_around(LIVE_ALERTS, touched)
         judged = changed.withColumn("withdrawn", ~exceeds(F.col("temp"), self.threshold))
         lapsed = judged.where("withdrawn").join(raised, list(PAIR_MINUTE), "left_semi")
         transaction.upsert(LIVE_ALERTS, judged.where("NOT withdrawn").unionByName(lapsed))
@@ -107,15 +108,14 @@ class SlidingKpis:
     window_minutes: int = WINDOW_MINUTES
     threshold: float = ALERT_THRESHOLD
 
-    def update(self, transaction: Transaction, changed: DataFrame, days: set[date]) -> None:
+    def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
         key = list(SLIDING_KPIS.upsert_key)
-        reach = timedelta(minutes=self.window_minutes).days + 1
-        nearby = {day + timedelta(days=shift) for day in days for shift in range(-reach, reach + 1)}
-        touched = changed.select("pair_id", self._window_start()).distinct()
+        nearby = touched.widened(ceil(self.window_minutes / 60) - 1)
+        windows = changed.select("pair_id", self._window_start()).distinct()
         figures = (
-            pair_means(transaction.read(PAIR_TOTALS, days=nearby))
+            pair_means(transaction.read_around(PAIR_TOTALS, nearby))
             .select("*", self._window_start())
-            .join(touched, key, "left_semi")
+            .join(windows, key, "left_semi")
             .groupBy(*key)
             .agg(*kpi_aggregates(self.threshold))
         )

@@ -1,8 +1,8 @@
 """Run a stream into the store, one commit per micro-batch.
 
 Readings can be days late and none may be dropped, so no stream here has a watermark. What a job
-must remember about old minutes lives in store tables, of which a batch reads only the days it
-touches, rather than in a state store that could never be trimmed.
+must remember about old minutes lives in store tables, of which a batch reads only the hours and
+keys that it touches, rather than in a state store that could never be trimmed.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugeline.runtime import session_settings
 from gaugeline.schemas import DATASET_TABLES, Table
 
 START = datetime(2025, 7, 1, 8)
@@ -59,6 +60,15 @@ def sorted_values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values(rows, *columns), key=lambda row: [(v is not None, v) for v in row])
 
 
+def scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a query hand on, after skipping files and pages."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB, with each table of the dataset as a view."""
     connection = duckdb.connect()

@@ -9,14 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.forecasting import failures, fleet, pair_models
+from gaugeline.forecasting import failures, fleet, fleet_model, pair_models
 from gaugeline.forecasting.examples import training_rows, with_window_features
-from gaugeline.forecasting.grid_forest import grow_forest
 from gaugeline.forecasting.settings import ForestSettings
+from gaugeline.forecasting.trees import forest_predictions
 from gaugeline.jobs import training
 from gaugeline.plans import forecasts, forecasts_sql
 from gaugeline.schemas import MAINTENANCE_EVENTS, READINGS, SENSOR_PAIRS, SENSORS
 from gaugeline.sources.dataset import Dataset, read_tables
+from gaugeline.sources.metrics import read_metrics
 from tests.support import assert_matches_sql, connect, frame, run_sql, sorted_values, values
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3)
@@ -49,16 +50,24 @@ def brute_force_tree(points, labels, weights, depth):
 
 
 @pytest.mark.parametrize("seed", range(12))
-def test_a_grid_tree_equals_a_brute_force_tree_on_the_same_bootstrap_sample(seed):
+def test_a_tree_equals_a_brute_force_tree_on_the_same_bootstrap_sample(seed):
     draw = np.random.default_rng(seed + 100)
-    counts = draw.integers(0, 4, draw.integers(1, 9, 2))
-    counts[0, 0] += 1
-    means, depth = draw.normal(30, 5, counts.shape), 1 + seed % 5
-    n = counts.sum()
-    sample = np.random.default_rng(seed).multinomial(n, counts[counts > 0] / n)
-    points = np.argwhere(counts)[sample > 0]
-    expected = brute_force_tree(points, means[tuple(points.T)], sample[sample > 0], depth)
-    assert grow_forest(counts, means, 1, depth, seed)[tuple(points.T)] == pytest.approx(expected)
+    grid = draw.integers(0, 4, draw.integers(1, 9, 2))
+    grid[0, 0] += 1
+    points, counts = np.argwhere(grid).astype(float), grid[grid > 0]
+    means, depth = draw.normal(30, 5, len(counts)), seed % 6 or None
+    sample = np.random.default_rng(seed).multinomial(counts.sum(), counts / counts.sum())
+    drawn = sample > 0
+    expected = brute_force_tree(points[drawn], means[drawn], sample[drawn], depth or len(counts))
+    actual = forest_predictions(points, counts, means, points[drawn], 1, depth, seed)
+    assert actual == pytest.approx(expected)
+
+
+def predictions(spark, rows, probes, partitions=1, **settings):
+    flagged = [(*row, True, False) for row in rows] + [(*row, None, False, True) for row in probes]
+    split = frame(spark, f"{EXAMPLE}, is_train boolean, is_test boolean", flagged)
+    scored = pair_models.score_test_rows(split.repartition(partitions), **settings)
+    return [row[-1] for row in sorted_values(scored)]
 
 
 def test_each_pair_learns_its_own_rule_whatever_the_partitioning(spark):
@@ -66,13 +75,16 @@ def test_each_pair_learns_its_own_rule_whatever_the_partitioning(spark):
     rows = [(1, *point, 100.0 * (point[0] >= 20)) for point in grid]
     rows += [(2, *point, -point[1]) for point in grid] + [(3, 5.0, 5.0, 0.1)] * 3
     probes = [(1, -5.0, 3.0), (1, 500.0, 3.0), (2, 7.0, 3.2), (3, 9.0, 1.0), (4, 1.0, 1.0)]
+    one, five = (predictions(spark, rows, probes, partitions) for partitions in (1, 5))
+    assert one == five == pytest.approx([0, 100, -3, 0.1, None], abs=1e-6)
 
-    def predictions(partitions):
-        models = pair_models.fit_pair_forests(frame(spark, EXAMPLE, rows).repartition(partitions))
-        scored = pair_models.predict_by_pair(models, frame(spark, EXAMPLE, probes))
-        return [row[-1] for row in sorted_values(scored)]
 
-    assert predictions(1) == predictions(5) == pytest.approx([0, 100, -3, 0.1, None], abs=1e-6)
+def test_a_rule_of_300_steps_is_learned_exactly_even_beside_one_very_common_value(spark):
+    steps = [(1, float(n), 0.0, 10.0 * (n % 2)) for n in range(300)]
+    rows, probes = steps * 20 + steps[:1] * 50_000, [row[:3] for row in steps]
+    exact = predictions(spark, rows, probes, forest=ForestSettings(trees=5, bins=300))
+    assert exact == pytest.approx([row[3] for row in steps], abs=1e-6)
+    assert len(set(predictions(spark, rows, probes, forest=ForestSettings(trees=5, bins=7)))) <= 7
 
 
 def test_pair_forests_beat_the_mean_label(spark, medium_dir):
@@ -110,6 +122,17 @@ def test_training_reports_every_pair_and_publishes_the_trained_ones(
     }
 
 
+def test_a_rerun_withdraws_the_metrics_of_a_pair_that_can_no_longer_be_trained(
+    spark, awkward_dir, tmp_path
+):
+    before, after = ([(1, 4, 5), (2, 4, 5)], [(1, 4, 404)])
+    for pairs in (before, after):
+        pairs = frame(spark, SENSOR_PAIRS, pairs)
+        training.train_pair_forecasts(Dataset(spark, awkward_dir), pairs, str(tmp_path))
+    panel = read_metrics(spark, str(tmp_path / "metrics"), frame(spark, SENSOR_PAIRS, before))
+    assert sorted_values(panel, "pair_id", "status") == [(1, "untrained"), (2, "ok")]
+
+
 def test_the_prediction_tail_stays_within_each_pairs_labels(spark, medium_dir, train):
     tail = forecasts.forecast_prediction_tail(spark, medium_dir).toArrow()
     assert_matches_sql(tail, medium_dir, forecasts_sql.TAIL_ACTUALS)
@@ -133,6 +156,20 @@ def test_fleet_forests_at_least_halve_the_error_of_the_mean(spark, medium_dir, t
     rows = scored.to_pandas()
     assert rows.predicted.between(train.temp_next.min(), train.temp_next.max()).all()
     assert mae(rows.actual, rows.predicted) < mae(rows.actual, train.temp_next.mean()) / 2
+    assert mae(rows.actual, rows.predicted) < 1.5 * mae(train.temp_next, train.temp)
+
+
+def test_the_fleet_forest_is_fitted_on_every_training_row(spark, monkeypatch):
+    fit, seen = fleet_model._Regressor._fit, []
+
+    def counting_fit(regressor, rows):
+        seen.append((rows.count(), regressor.getMaxDepth(), regressor.getBootstrap()))
+        return fit(regressor.setNumTrees(2), rows)
+
+    monkeypatch.setattr(fleet_model._Regressor, "_fit", counting_fit)
+    rows = spark.range(9000).selectExpr("id / 7 AS temp", "id % 3 / 2 AS aux", "id / 5 AS temp_next")
+    fleet.fit_fleet_forest(rows)
+    assert seen == [(9000, 8, True)]
 
 
 def test_window_features_reach_across_blocks(spark, awkward_dir):
@@ -186,6 +223,12 @@ def test_one_example_is_enough_for_a_full_fleet_forest(spark):
     assert values(fleet.predict(model, example), "predicted") == [(21.5,)]
 
 
+def test_empty_bootstrap_samples_do_not_pull_predictions_towards_zero(spark):
+    examples = frame(spark, EXAMPLE, [(1, 20.0, 3.0, 500.0), (1, 30.0, 3.0, 510.0)])
+    [low], [high] = values(fleet.predict(fleet.fit_fleet_forest(examples), examples), "predicted")
+    assert 500 < low < 505 < high < 510
+
+
 def test_failure_risk_ranks_held_out_days(spark, medium_dir):
     scored = forecasts.classify_failures(spark, medium_dir).toArrow()
     assert_matches_sql(scored, medium_dir, forecasts_sql.FAILURE_LABELS)

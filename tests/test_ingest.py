@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from gaugeline.jobs import ingest
-from gaugeline.operators import serial
 from gaugeline.plans import logs, logs_sql
 from gaugeline.runtime import session_settings
-from gaugeline.schemas import READINGS, REJECTED_READINGS, SERIAL_LOGS, TRACED_READINGS
-from gaugeline.sources.serial_logs import lines_of_logs, read_serial_lines
-from gaugeline.sources.wide_csv import read_wide_csv, write_wide_csv
+from gaugeline.schemas import (
+    READINGS,
+    REJECTED_READINGS,
+    SERIAL_LINES,
+    SERIAL_LOGS,
+    TRACED_READINGS,
+)
+from gaugeline.sources.archive import restore_serial_logs
+from gaugeline.sources.files import write_named_files
+from gaugeline.sources.serial_logs import list_log_files, read_serial_lines
+from gaugeline.sources.wide_csv import read_wide_csv
 from tests.support import assert_matches_sql, at, frame, sorted_values, values, write_files
 
 LOG = (
@@ -52,17 +62,49 @@ def test_a_long_log_keeps_its_order_across_splits_and_files(spark, tmp_path):
     }
     log_dir, csv_dir = write_files(tmp_path / "logs", parts), tmp_path / "csv"
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
-        lines = lines_of_logs(read_serial_lines(spark, log_dir), listed(spark, 1))
+        lines = read_serial_lines(list_log_files(spark, log_dir), log_dir)
         assert lines.select("block").distinct().count() > len(parts)
-        samples = serial.number_samples(serial.parse_lines(lines))
-        write_wide_csv(serial.wide_samples(samples, listed(spark, 1)), str(csv_dir), 280)
+        ingest.convert_logs(listed(spark, 1), log_dir, str(csv_dir))
         records = read_wide_csv(spark, str(csv_dir))
-        assert len(list(csv_dir.iterdir())) == 11
+        assert [path.name for path in csv_dir.iterdir()] == ["1.csv"]
         assert sorted_values(records, "row_no", "humidity") == [
             (n + 1, f"{n}.00") for n in range(3000)
         ]
 
 
+def test_over_a_million_lines_make_one_file(spark, tmp_path):
+    lines = spark.range(1_000_005).selectExpr("7L AS owner", "id AS position", "id || ' ' AS content")
+    write_named_files(lines, str(tmp_path), "csv", "header ")
+    [file] = tmp_path.iterdir()
+    assert (file.name, file.read_text().split()) == ("7.csv", ["header", *map(str, range(1_000_005))])
+
+
+def test_a_rerun_leaves_no_record_of_a_log_that_has_shrunk_or_lost_its_samples(spark, tmp_path):
+    csv_dir = str(tmp_path / "csv")
+    for contents in ({"1.log": LOG, "2.log": LOG}, {"1.log": "1,0,0,7,50,1", "2.log": "boot"}):
+        ingest.convert_logs(listed(spark, 1, 2), write_files(tmp_path / "logs", contents), csv_dir)
+    assert values(read_wide_csv(spark, csv_dir), "file_id", "humidity") == [(1, "50.00")]
+
+
+def test_a_byte_order_mark_spoils_the_first_line_of_a_real_file(spark, tmp_path):
+    sample = b"1,0,0,7,50,1"
+    rows = [(1, 0, BOM_UTF8 + sample), (1, 1, sample), (2, 0, sample), (2, 1, sample)]
+    log_dir = restore_serial_logs(frame(spark, SERIAL_LINES, rows), str(tmp_path / "logs [a]"))
+    assert Path(log_dir, "1.log").read_bytes() == BOM_UTF8 + sample + b"\n" + sample + b"\n"
+    report = ingest.convert_logs(listed(spark, 1, 2), log_dir, str(tmp_path / "csv"))
+    assert sorted_values(report, "log_id", "n_samples", "n_malformed") == [(1, 1, 1), (2, 2, 0)]
+
+
+def test_a_part_that_comes_after_its_log_was_loaded_is_reported(spark, store, tmp_path, caplog):
+    for name in ("1.log", "1.1.log"):
+        log_dir = write_files(tmp_path / "logs", {name: LOG})
+        result = ingest.ingest_logs(store, listed(spark, 1), log_dir)
+    assert values(result.files, "status") == [("late_part",)] and "late_part" in caplog.text
+    assert values(ingest.ingest_summary(store), "status", "n_stored") == [("incomplete", 5)]
+    with pytest.raises(ingest.UnusableLogsError):
+        ingest.ingest_logs(store, listed(spark, 1), log_dir, strict=True)
+
+
 def test_each_log_loads_once_and_a_missing_one_loads_when_it_arrives(spark, store, tmp_path):
     log_dir = write_files(tmp_path / "logs", {"1.log": LOG})
     both = listed(spark, 1, 2)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugeline.operators.components import connected_components
 from gaugeline.operators.ordering import number_rows, with_position, with_previous
 from gaugeline.operators.readings import moving_average
 from gaugeline.schemas import READINGS
@@ -44,11 +45,11 @@ def test_positions_are_dense_across_uneven_and_empty_partitions(spark):
     assert sorted_values(rows, "position", "id") == list(enumerate(ids))
 
 
-@pytest.mark.parametrize(("size", "block_rows"), [(5, 5), (5, 7), (1, 3)])
-def test_moving_average_of_a_hot_sensor_with_tied_times(spark, size, block_rows):
+@pytest.mark.parametrize(("size", "block_minutes"), [(5, 1), (5, 7), (1, 3), (40, 2)])
+def test_moving_average_of_a_hot_sensor_with_tied_times(spark, size, block_minutes):
     draw = random.Random(3)
     rows = [
-        (reading_id, draw.choice([1] * 8 + [2, 3]), at(draw.randint(0, 3)), draw.random())
+        (reading_id, draw.choice([1] * 8 + [2, 3]), at(draw.randint(0, 20)), draw.random())
         for reading_id in draw.sample(range(1000), 120)
     ]
     ordered = sorted(rows, key=lambda row: (row[1], row[2], row[0]))
@@ -56,6 +57,19 @@ def test_moving_average_of_a_hot_sensor_with_tied_times(spark, size, block_rows)
         fmean(other[3] for other in ordered[max(0, i + 1 - size) : i + 1] if other[1] == row[1])
         for i, row in enumerate(ordered)
     ]
-    actual = values(moving_average(frame(spark, READINGS, rows), size, block_rows))
+    actual = values(moving_average(frame(spark, READINGS, rows), size, block_minutes))
     assert [row[:4] for row in actual] == ordered
     assert [row[4] for row in actual] == pytest.approx(expected)
+
+
+def test_moving_average_of_one_sensors_first_rows(spark):
+    rows = frame(spark, READINGS, [(n, n % 2, at(n), float(n)) for n in range(9)])
+    assert values(moving_average(rows, sensor_id=1, limit=3), "moving_mean") == [(1,), (2,), (3,)]
+
+
+def test_components_of_a_shuffled_chain_and_of_a_star_with_a_large_centre(spark):
+    chain = random.Random(0).sample(range(-20, 20), 40)
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400))]
+    links += [(77, 77), (999, 100), (None, 3)]
+    roots = dict(values(connected_components(frame(spark, "one int, other int", links))))
+    assert roots == dict.fromkeys(range(-19, 20), -20) | dict.fromkeys([*range(101, 400), 999], 100)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from gaugeline.cli import main
+from gaugeline.jobs.ingest import ingest_logs
+from gaugeline.jobs.run_book import run_all
 from gaugeline.plans import (
     checks_sql,
     forecasts,
@@ -26,6 +28,7 @@ from tests.support import (
     assert_same_rows,
     at,
     connect,
+    frame,
     run_sql,
     sorted_values,
     write_dataset,
@@ -95,6 +98,14 @@ def test_the_run_book_can_be_run_again(spark, equipment_dir, tmp_path):
     assert (report["n_train"], report["n_test"], report["mae"]) == (10, 4, panel["value"])
 
 
+def test_a_restart_after_the_ingest_still_counts_its_readings(spark, store, tmp_path):
+    logs = frame(spark, SERIAL_LOGS, [(1, "a.log", 1, 2, None, True, at())])
+    log_dir = write_files(tmp_path / "logs", {"1.log": "1,0,1,7,50,1\n" * 5})
+    ingest_logs(store, logs, log_dir)
+    pairs = frame(spark, SENSOR_PAIRS, [(1, 1, 2)])
+    assert run_all(store, logs, pairs, log_dir, str(tmp_path), at()).first().n_ingested == 10
+
+
 def test_the_dashboard_publishes_every_panel_without_any_metrics(spark, awkward_dir, tmp_path):
     store = working_copy(spark, awkward_dir, READINGS).location
     inputs = {"pairs": f"{awkward_dir}/sensor_pairs.parquet", "metrics_dir": tmp_path / "absent"}

@@ -33,6 +33,16 @@ def test_a_scope_removes_only_its_own_scratch_tables_from_the_shared_folder(spar
     assert earlier.count() == 3
 
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark, shared_folder):
+    @runtime.frees_scratch
+    def job():
+        return runtime.materialize(runtime.materialize(spark.range(3)))
+
+    with runtime.scratch_scope():
+        assert job().count() == 3 and len(list(shared_folder.iterdir())) == 1
+    assert not list(shared_folder.iterdir())
+
+
 def test_a_cluster_without_a_shared_folder_or_a_database_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from gaugeline.operators.admission import judge_rows
+from gaugeline.operators.selection import id_ranges, within
+from gaugeline.operators.series import pair_members
 from gaugeline.plans import forecasts, health, logs, monitoring, reports
 from gaugeline.rules import READING_RULES
 from gaugeline.runtime import session_settings
@@ -17,14 +19,14 @@ from gaugeline.schemas import (
     READINGS,
     SENSOR_PAIRS,
     SENSORS,
-    SERIAL_LOGS,
 )
-from gaugeline.sources.dataset import read_tables
-from gaugeline.sources.serial_logs import lines_of_logs, read_serial_lines
+from gaugeline.sources.dataset import Dataset, read_tables
+from gaugeline.sources.serial_logs import list_log_files, read_serial_lines
 from tests.support import at, frame, values, write_dataset, write_files
 
-# A cluster in miniature: nothing fits in a broadcast, and a few kilobytes count as skew.
+# A plain session on a cluster in miniature: nothing fits a broadcast, and a few kilobytes are skew.
 NO_BROADCAST = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.files.maxPartitionBytes": "16k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -65,7 +67,6 @@ def judged_readings(spark, data_dir):
         reports.asset_summary_view,
         reports.plant_anomaly_rollup,
         monitoring.select_sensors,
-        health.pre_failure_conditions,
         health.approx_value_quantiles,
         judged_readings,
     ],
@@ -78,12 +79,39 @@ def test_a_hot_sensor_is_split_when_its_lookup_cannot_be_broadcast(
     assert "skew=true" in text and "Broadcast" not in text
 
 
+def test_readings_before_failures_are_never_dealt_by_sensor_alone(spark, hot_sensor_dir, capsys):
+    with session_settings(spark, NO_BROADCAST):
+        text = final_plan(health.pre_failure_conditions(spark, hot_sensor_dir), capsys)
+    assert re.search(r"hashpartitioning\(sensor_id#\d+L, hour_no", text) and "Broadcast" not in text
+    assert not re.search(r"hashpartitioning\(sensor_id#\d+L, \d", text)
+
+
+def test_the_moving_average_shuffles_its_readings_once_in_blocks(spark, hot_sensor_dir, capsys):
+    text = final_plan(reports.moving_average(spark, hot_sensor_dir), capsys)
+    assert len(re.findall(r"Exchange rangepartitioning\(sensor_id[^)]*block", text)) == 1
+    assert len(re.findall(r"\bExchange ", text)) == 3 and "row_number(), 4, Partial" in text
+
+
+def test_the_sensors_of_a_pair_reach_the_scan(spark, hot_sensor_dir, capsys):
+    sensors = pair_members(frame(spark, SENSOR_PAIRS, [(1, 7, 40)]))
+    text = final_plan(Dataset(spark, hot_sensor_dir).histories(sensors), capsys)
+    assert "Or(EqualTo(sensor_id,7),EqualTo(sensor_id,40))" in text
+
+
+def test_any_number_of_ids_is_covered_by_a_few_ranges(spark):
+    ids = [*range(0, 15_000, 3), *range(10**6, 10**6 + 50), -(2**63), 2**63 - 1]
+    ranges = id_ranges(frame(spark, "id bigint", [(n,) for n in (*ids, None)]), "id")
+    assert len(ranges) <= 16 and sum(high - low for low, high in ranges) < 15_050
+    assert frame(spark, "id bigint", [(n,) for n in ids]).where(~within("id", ranges)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("plan", "shuffles"),
     [
         (reports.anomalies, 0),
         (reports.enrich_readings, 0),
         (reports.latest_in_24h, 0),
+        (reports.readings_near_end, 0),
         (monitoring.minute_means, 1),
         (monitoring.align_nearest, 2),
         (monitoring.temperature_histogram, 2),
@@ -104,11 +132,17 @@ def test_readings_are_scanned_once_and_shuffled_no_more_than_needed(
 
 
 @pytest.mark.parametrize(
-    "plan", [reports.moving_average, logs.parse_serial_records, logs.device_counter_breaks]
+    "plan",
+    [
+        reports.moving_average,
+        health.stuck_sensor_periods,
+        logs.parse_serial_records,
+        logs.device_counter_breaks,
+    ],
 )
 def test_windows_over_raw_rows_are_split_into_blocks(spark, awkward_dir, capsys, plan):
     text = final_plan(plan(spark, awkward_dir), capsys)
-    over_rows = re.findall(r"windowspecdefinition\(([^()]*)(?:line_no|position)#\d+L ASC", text)
+    over_rows = re.findall(r"windowspecdefinition\(([^()]*)(?:line_no|reading_id)#\d+L ASC", text)
     assert over_rows and all("block" in partition for partition in over_rows)
 
 
@@ -136,7 +170,8 @@ def test_time_filters_and_projections_reach_the_scan(spark, awkward_dir, capsys)
 
 
 def test_the_files_of_other_logs_are_not_opened(spark, tmp_path):
-    # The second file is made up to be unreadable: it is no gzip archive.
-    log_dir = write_files(tmp_path, {"1.log": "wanted\n", "2.gz": "broken"})
-    lines = lines_of_logs(read_serial_lines(spark, log_dir), frame(spark, SERIAL_LOGS, [(1,)]))
-    assert values(lines, "line") == [("wanted",)]
+    # The last file is made up to be unreadable: it is no gzip archive.
+    contents = {f"{n}.log": "wanted\n" for n in range(1200)} | {"-1.gz": "broken"}
+    log_dir = write_files(tmp_path, contents)
+    lines = read_serial_lines(list_log_files(spark, log_dir).where("log_id >= 0"), log_dir)
+    assert values(lines, "line") == [("wanted",)] * 1200

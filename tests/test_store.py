@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import catalog, upkeep
+from gaugeline.jobs import catalog, report, upkeep
 from gaugeline.jobs.loading import append_staged_readings
 from gaugeline.plans import checks
 from gaugeline.schemas import (
@@ -19,7 +19,7 @@ from gaugeline.schemas import (
 )
 from gaugeline.sources.dataset import Dataset
 from gaugeline.sources.store import ConcurrentCommitError, Store
-from tests.support import at, frame, sorted_values, values, write_dataset
+from tests.support import at, frame, scanned, sorted_values, values, write_dataset
 
 LEVELS = Table("levels", "id int, ts timestamp_ntz, level int", "ts", upsert_key=("id", "ts"))
 
@@ -126,7 +126,7 @@ def test_sql_views_follow_limit_updates_and_loads(spark, store):
 
     catalog.expose_to_sql(store, now=at(hours=24))
     assert counts() == [1, 1, 1, 0]
-    catalog.set_sensor_limit(store, "TEMPERATURA", 72)
+    catalog.set_sensor_limit(Store(spark, store.location), "TEMPERATURA", 72)
     assert counts() == [1, 1, 1, 1]
     staged = [(1, 1, None, 1, "2025-07-01 07:59:59", "73"), (2, 1, None, 404, "", "")]
     append_staged_readings(store, frame(spark, STAGED_READINGS, staged))
@@ -137,6 +137,21 @@ def test_sql_views_follow_limit_updates_and_loads(spark, store):
     assert counts() == [2, 1, 2, 0]
 
 
+def test_reports_and_sql_open_only_the_days_that_they_need(spark, store):
+    rows = [(10 * day + n, 1, at(n, days=day), 1.0) for day in range(9) for n in range(3)]
+    with store.transaction() as transaction:
+        transaction.replace(READINGS, frame(spark, READINGS, rows))
+    snapshot = store.snapshot()
+    assert scanned(report.newest_days(snapshot, 2)) == 6
+    for n in (2, 10, 50):
+        latest = values(report.latest_readings(snapshot, n), "reading_id")
+        assert latest == [row[:1] for row in reversed(rows[-n:])]
+
+    catalog.expose_to_sql(store, now=at())
+    query = "SELECT * FROM daily_readings WHERE day BETWEEN '2025-07-03' AND '2025-07-04'"
+    assert spark.sql(query).count() == scanned(spark.sql(query)) == 6
+
+
 def test_merging_again_or_a_stale_redelivery_changes_nothing(spark, store):
     stale = (1, 1, None, 1, "2025-07-01 08:00:00", "50")
     staged = [stale, (2, 1, None, 1, "2025-07-01 08:00:00", "60"), (3, 1, None, 1, "never", "1")]

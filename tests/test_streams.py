@@ -12,15 +12,17 @@ from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.jobs.ingest import ingest_summary
 from gaugeline.jobs.training import load_fleet_model, save_fleet_model
 from gaugeline.plans import streams, streams_sql
-from gaugeline.schemas import READINGS, SENSOR_PAIRS, SERIAL_LOGS
+from gaugeline.schemas import READINGS, SENSOR_PAIRS, SERIAL_LOGS, STAGED_READINGS
 from gaugeline.sources.store import Transaction
 from gaugeline.streaming import forecasts, intake, pairs, runner, sensors
+from gaugeline.streaming.backfill import backfill
 from gaugeline.streaming.runner import stream_table
 from tests.support import (
     assert_matches_sql,
     at,
     connect,
     frame,
+    scanned,
     sorted_values,
     values,
     write_dataset,
@@ -88,6 +90,40 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     assert values(store.read(table), "n_readings") == [(3,)]
 
 
+@pytest.fixture
+def lookups(monkeypatch):
+    """Every read that a batch makes of the stored tables."""
+    reads = []
+
+    def recorded(read):
+        return lambda *arguments: reads.append(read(*arguments)) or reads[-1]
+
+    for name in ("read", "read_around"):
+        monkeypatch.setattr(Transaction, name, recorded(getattr(Transaction, name)))
+    return reads
+
+
+def test_one_late_reading_rereads_a_small_part_of_its_day(spark, store, lookups):
+    day = spark.range(300 * 1440).selectExpr(
+        "id AS reading_id",
+        "id % 300 AS sensor_id",
+        "TIMESTAMP_NTZ '2025-07-01 00:00:00' + make_dt_interval(0, 0, id div 300) AS ts",
+        "1.0D AS value",
+    )
+    late = frame(spark, READINGS, [(-1, 7, at(), 3.0)])
+    backfill(READINGS, [day, late], lambda stream: sensors.start_minute_means(stream, store))
+    assert 0 < sum(map(scanned, lookups)) < day.count() / 10
+    assert values(sensors.stored_minute_means(store).where("n_readings > 1")) == [(7, at(), 2, 2)]
+
+
+def test_one_redelivery_rereads_a_small_part_of_the_quarantine(spark, store, lookups):
+    refused = [(n, 1, None, 404, f"2025-07-0{n % 10} 08:00:00", "1") for n in range(1000)]
+    deliveries = (frame(spark, STAGED_READINGS, rows) for rows in (refused, refused[1:2]))
+    backfill(STAGED_READINGS, deliveries, lambda stream: intake.start_validation(stream, store))
+    assert 0 < sum(map(scanned, lookups)) < 120
+    assert store.read(intake.REJECTED_READINGS).count() == 1000
+
+
 def test_a_log_listed_later_and_delivered_years_late_is_still_loaded(spark, store, tmp_path):
     listing = []
     for log_id in (1, 2):
@@ -136,6 +172,20 @@ def test_the_model_is_kept_while_it_holds_and_swapped_after_a_drift(spark, store
     assert log[2].live_mae > 30 > 5 > log[2].expected_mae
 
 
+def test_a_far_future_reading_costs_no_history_and_a_long_silence_no_check(spark, store, deliver):
+    job = pair_job(spark, store, forecasts.ForecastRetraining(100, forest=SMALL_FOREST))
+
+    def minutes(*numbers):
+        deliver(job, *((1, m, 20 + 4 * (m % 2)) for m in numbers), *((2, m, 1) for m in numbers))
+
+    minutes(*range(60), 10**7)
+    minutes(60)
+    minutes(100_001)
+    log = store.read(forecasts.FORECAST_LOG).orderBy("batch_no").collect()
+    assert (log[0].action, [row.n_checked for row in log]) == ("trained", [0, 0, 1])
+    assert log[2].live_mae == pytest.approx(0, abs=1e-6)
+
+
 def test_a_backfill_trains_on_its_first_batch_and_tracks_the_later_ones(spark, small_dir):
     first, *later = streams.stream_forecast_retraining(spark, small_dir).collect()
     assert (first.action, first.n_checked, first.serving_version) == ("trained", 0, 1)
