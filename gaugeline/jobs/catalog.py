@@ -54,8 +54,8 @@ def expose_to_sql(store: Store, now: datetime) -> None:
     """Register all tables and the three views by name, and keep them current.
 
     Every commit that this process makes to the store refreshes them; to see another process's
-    commits, call this again. ``daily_readings`` is the readings with a ``day`` column: a filter on it
-    opens only the files of those days, which a filter on ``ts`` alone cannot do.
+    commits, call this again. ``daily_readings`` is the readings with a ``day`` column: a filter on
+    it opens only the files of those days, which a filter on ``ts`` alone cannot do.
     """
 
     def register() -> None:

@@ -112,7 +112,7 @@ def hourly_summary(store: Store) -> DataFrame:
 def accumulate(
     transaction: Transaction, table: Table, increments: DataFrame
 ) -> tuple[DataFrame, Footprint]:
-    """Add ``increments`` to a table of counts and sums; return the changed rows and their footprint.
+    """Add ``increments`` to a table of totals; return the changed rows and their footprint.
 
     Only the hours and keys that the increments touch are read, and only changed rows are written.
     """

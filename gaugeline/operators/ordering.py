@@ -38,15 +38,21 @@ def overlapping_blocks(
     return copies.withColumn("own", F.expr(f"block = {position} div {size:d}"))
 
 
-def number_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Add ``ordinal``, counting each key's rows from 0, and ``n_rows``, their number.
+def number_rows(rows: DataFrame, key: str, order: str, counted: Column | None = None) -> DataFrame:
+    """Add ``ordinal``, the number of the key's earlier rows, and ``n_rows``, that of all of them.
 
-    ``rows`` has a ``block`` column, and is numbered by block and then by ``order``.
+    ``rows`` has a ``block`` column, and is ordered by block and then by ``order``. With
+    ``counted``, only the rows that meet this condition count.
     """
-    whole_key = Window.partitionBy(key)
+    whole_key, in_block = Window.partitionBy(key), Window.partitionBy(key, "block").orderBy(order)
+    if counted is None:
+        count, earlier = F.count("*"), F.row_number().over(in_block) - 1
+    else:
+        count = F.count_if(counted)
+        earlier = count.over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     blocks = (
         rows.groupBy(key, "block")
-        .count()
+        .agg(count.alias("count"))
         .select(
             key,
             "block",
@@ -54,11 +60,10 @@ def number_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
             F.sum("count").over(whole_key).alias("n_rows"),
         )
     )
-    in_block = Window.partitionBy(key, "block").orderBy(order)
     return (
-        rows.withColumn("_in_block", F.row_number().over(in_block))
+        rows.withColumn("_in_block", earlier)
         .join(blocks, [key, "block"])
-        .withColumn("ordinal", F.col("_before") + F.col("_in_block") - 1)
+        .withColumn("ordinal", F.col("_before") + F.col("_in_block"))
         .drop("_before", "_in_block")
     )
 

@@ -141,7 +141,8 @@ def moving_average(
 
 def _carried(blocked: DataFrame, count: int) -> DataFrame:
     """For each block, copies of the sensor's ``count`` readings before it."""
-    from_end = F.row_number().over(Window.partitionBy("sensor_id", "block").orderBy(*newest_first()))
+    in_block = Window.partitionBy("sensor_id", "block")
+    from_end = F.row_number().over(in_block.orderBy(*newest_first()))
     tails = blocked.withColumn("from_end", from_end).where(F.col("from_end") <= count)
     in_time = Window.partitionBy("sensor_id").orderBy("block", F.desc("from_end"))
     before = F.collect_list(F.struct("reading_id", "ts", "value"))

@@ -73,10 +73,11 @@ def latest_readings(
         known = rows.join(sensors, "sensor_id").join(named, "asset_id")
         return known.orderBy(*newest_first()).limit(n).select(*_READING_WITH_ASSET)
 
-    spark = readings.sparkSession
     latest = newest_known(readings.orderBy(*newest_first()).limit(n))
     found = latest.toArrow()
-    return spark.createDataFrame(found, latest.schema) if len(found) == n else newest_known(readings)
+    if len(found) < n:
+        return newest_known(readings)
+    return readings.sparkSession.createDataFrame(found, latest.schema)
 
 
 def readings_near_end(readings: DataFrame, hours: int = 24, n: int = 50) -> DataFrame:

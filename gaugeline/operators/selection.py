@@ -21,9 +21,8 @@ def id_ranges(wanted: DataFrame, key: str) -> Ranges:
     """
     magnitude = F.floor(F.log2(F.abs(F.col(key).cast("double")) + 1))
     dropped = F.greatest(magnitude - _LEADING_BITS, F.lit(0)).cast("int")
-    groups = wanted.dropna(subset=key).groupBy(
-        dropped.alias("dropped"), F.call_function("shiftright", F.col(key), dropped).alias("leading")
-    )
+    leading = F.call_function("shiftright", F.col(key), dropped)
+    groups = wanted.dropna(subset=key).groupBy(dropped.alias("dropped"), leading.alias("leading"))
     return covering_ranges(tuple(row[2:]) for row in groups.agg(F.min(key), F.max(key)).collect())
 
 

@@ -91,7 +91,7 @@ class PairedHistory:
         self.coverage = materialize(self._aligned.groupBy("pair_id").agg(*counts, n_exact), "pairs")
 
     def matches(self, tolerance: int = NEAREST_MINUTES) -> DataFrame:
-        """See :func:`pair_series`. Only pairs without a shared minute are searched for near ones."""
+        """See :func:`pair_series`. Only pairs without a shared minute look for near ones."""
         apart = self.coverage.where("n_exact = 0 AND n_temp_minutes > 0 AND n_aux_minutes > 0")
         days = _in_days(self._aligned.join(apart, "pair_id", "left_semi"), tolerance)
         nearest = complete_pairs(_look_both_ways(days, tolerance)).drop("aux_minute")

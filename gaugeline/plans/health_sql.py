@@ -119,7 +119,7 @@ SELECT sensor_id, min(ts) AS first_ts, max(ts) AS last_ts, value, count(*) AS n_
        max(place) = any_value(n) AS ongoing
 FROM (SELECT *, count(*) OVER (PARTITION BY sensor_id) AS n,
              row_number() OVER (PARTITION BY sensor_id ORDER BY ts, reading_id) AS place,
-             row_number() OVER (PARTITION BY sensor_id, value ORDER BY ts, reading_id) AS among_equal
+             row_number() OVER (PARTITION BY sensor_id, value ORDER BY ts, reading_id) AS of_value
       FROM readings)
-GROUP BY sensor_id, value, place - among_equal HAVING count(DISTINCT ts) >= 10
+GROUP BY sensor_id, value, place - of_value HAVING count(DISTINCT ts) >= 10
 """

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sources.folder import NO_SUCCESS_FILE, TemporaryFolder
+from gaugeline.sources.folder import NO_SUCCESS_FILE, TemporaryFolder, paths_from_jvm
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -132,9 +132,9 @@ def frees_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Resul
 
 def _input_files(result: object) -> list[str]:
     if isinstance(result, DataFrame):
-        return result.inputFiles()
+        return paths_from_jvm(result.sparkSession._jvm, result._jdf.inputFiles())
     fields = vars(result).values() if result is not None else ()
-    return [path for rows in fields for path in rows.inputFiles()]
+    return [path for rows in fields for path in _input_files(rows)]
 
 
 class ScratchTable:

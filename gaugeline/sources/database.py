@@ -54,7 +54,7 @@ class Database:
 
     @contextmanager
     def scratch(self) -> Iterator[Database]:
-        """The same database under a new prefix. The tables made through it go at the block's end."""
+        """The same database under a new prefix. The tables made through it go at the end."""
         scratch = replace(self, prefix=f"w{uuid.uuid4().hex[:8]}_")
         try:
             yield scratch
@@ -102,7 +102,7 @@ class Database:
 
     def keys(self, table: Table) -> DataFrame:
         """A table's keys. Nothing is fetched or counted until they are used."""
-        return self._fetch(table).select(table.columns[0])
+        return self._fetch(table).select(F.col(table.columns[0]).alias("key"))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows with distinct keys, all or none, creating the table if need be."""

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 # Writer options for folders that nobody polls for completion.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+def paths_from_jvm(jvm: JVMView, paths: JavaArray) -> list[str]:
+    """A Java array of paths, fetched at once and not with several calls for each."""
+    joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
@@ -47,10 +55,8 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         if not self.exists():
             return []
-        # The paths are joined in the JVM, as fetching them one by one takes three calls each.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return sorted(path.rpartition("/")[2] for path in paths_from_jvm(self._jvm, paths))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

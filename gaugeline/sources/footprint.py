@@ -44,4 +44,5 @@ class Footprint:
 
     def whole_days(self) -> Footprint:
         midnights = {hour - hour % HOURS_PER_DAY for hour in self.hours}
-        return replace(self, hours=frozenset(m + n for m in midnights for n in range(HOURS_PER_DAY)))
+        hours = (midnight + n for midnight in midnights for n in range(HOURS_PER_DAY))
+        return replace(self, hours=frozenset(hours))

@@ -124,12 +124,13 @@ class Snapshot:
     def read_by_day(self, table: Table) -> DataFrame:
         """A table without an upsert key, with its ``day``. A filter on that opens no other day."""
         folders = self.entry(table).folders
-        in_path = F.regexp_extract("_metadata.file_path", rf"/{_DAY}=([^/]*)/[^/]*$", 1)
-        dated = self._scan(table, [path for path, day in folders.items() if day])
-        others = self._scan(table, [path for path, day in folders.items() if not day])
-        return dated.select(*table.columns, in_path.try_cast("date").alias("day")).union(
-            others.select(*table.columns, F.to_date(table.time_column))
-        )
+        dated = [path for path, day in folders.items() if day]
+        others = self._scan(table, folders.keys() - dated)
+        others = others.select(*table.columns, F.to_date(table.time_column).alias("day"))
+        if not dated:
+            return others
+        day = F.regexp_extract("_metadata.file_path", rf"/{_DAY}=([^/]*)/[^/]*$", 1)
+        return others.union(self._scan(table, dated).select(*table.columns, day.try_cast("date")))
 
     def days(self, table: Table) -> list[date]:
         """The days for which a table has folders, newest first."""

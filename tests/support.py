@@ -66,7 +66,8 @@ def scanned(rows: DataFrame) -> int:
         query = rows.select("*")
         query.collect()
     leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -16,7 +16,7 @@ TICK = 1 / 60_000_000
 
 def readings(spark, *points):
     """Readings from ``(sensor_id, minute, value)``, with ids in the order given."""
-    rows = [(n, sensor, at(minute), float(value)) for n, (sensor, minute, value) in enumerate(points)]
+    rows = [(n, sensor, at(when), float(value)) for n, (sensor, when, value) in enumerate(points)]
     return frame(spark, READINGS, rows)
 
 
@@ -28,7 +28,8 @@ def events(spark, *entries):
 
 @pytest.fixture
 def sensors(spark):
-    return frame(spark, SENSORS, [(1, 1, "TEMPERATURA", "C", 10.0, 30.0), (2, 2, "TEMPERATURA", "C")])
+    rows = [(1, 1, "TEMPERATURA", "C", 10.0, 30.0), (2, 2, "TEMPERATURA", "C")]
+    return frame(spark, SENSORS, rows)
 
 
 @pytest.fixture
@@ -114,7 +115,7 @@ def test_coverage_counts_a_sensors_minute_once_and_turns_at_midnight(spark, sens
 def test_a_minute_on_the_hour_enters_one_sliding_window_and_leaves_another(spark, store):
     pair, views = frame(spark, SENSOR_PAIRS, [(1, 1, 2)]), [pairs.SlidingKpis()]
     deliveries = [readings(spark, (1, 179, 30), (2, 180, 5)), readings(spark, (1, 0, 28))]
-    backfill(READINGS, deliveries, lambda stream: pairs.start_pair_views(stream, pair, store, views))
+    backfill(READINGS, deliveries, lambda rows: pairs.start_pair_views(rows, pair, store, views))
     assert sorted_values(store.read(pairs.SLIDING_KPIS).drop("pair_id")) == [
         (at(-120), 1, 28, None, 0),
         (at(-60), 1, 28, None, 0),
@@ -126,5 +127,6 @@ def test_a_minute_on_the_hour_enters_one_sliding_window_and_leaves_another(spark
 
 
 def test_the_summary_head_of_one_asset(spark, sensors, assets):
-    summary = reports.asset_summary(readings(spark, (1, 0, 1), (2, 1, 3), (2, 0, 2)), sensors, assets)
+    rows = readings(spark, (1, 0, 1), (2, 1, 3), (2, 0, 2))
+    summary = reports.asset_summary(rows, sensors, assets)
     assert values(reports.asset_summary_head(summary, 1, asset_id=2), "mean_value") == [(2,)]

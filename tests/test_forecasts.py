@@ -167,8 +167,8 @@ def test_the_fleet_forest_is_fitted_on_every_training_row(spark, monkeypatch):
         return fit(regressor.setNumTrees(2), rows)
 
     monkeypatch.setattr(fleet_model._Regressor, "_fit", counting_fit)
-    rows = spark.range(9000).selectExpr("id / 7 AS temp", "id % 3 / 2 AS aux", "id / 5 AS temp_next")
-    fleet.fit_fleet_forest(rows)
+    rows = spark.range(9000).selectExpr("id / 7", "id % 3 / 2", "id / 5")
+    fleet.fit_fleet_forest(rows.toDF("temp", "aux", "temp_next"))
     assert seen == [(9000, 8, True)]
 
 

@@ -73,10 +73,11 @@ def test_a_long_log_keeps_its_order_across_splits_and_files(spark, tmp_path):
 
 
 def test_over_a_million_lines_make_one_file(spark, tmp_path):
-    lines = spark.range(1_000_005).selectExpr("7L AS owner", "id AS position", "id || ' ' AS content")
+    n = 1_000_005
+    lines = spark.range(n).selectExpr("7L AS owner", "id AS position", "id || ' ' AS content")
     write_named_files(lines, str(tmp_path), "csv", "header ")
     [file] = tmp_path.iterdir()
-    assert (file.name, file.read_text().split()) == ("7.csv", ["header", *map(str, range(1_000_005))])
+    assert (file.name, file.read_text().split()) == ("7.csv", ["header", *map(str, range(n))])
 
 
 def test_a_rerun_leaves_no_record_of_a_log_that_has_shrunk_or_lost_its_samples(spark, tmp_path):
