@@ -20,7 +20,7 @@ _RIDGE = 0.5
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """``edges`` cut each feature into bins; ``tables`` are keyed by the features that index them."""
+    """``edges`` cut each feature into bins; ``tables`` are keyed by their features."""
 
     edges: dict[str, np.ndarray]
     intercept: float

@@ -138,8 +138,8 @@ def intersection_sizes(left: Ragged, right: Ragged) -> np.ndarray:
         columns = common[start : start + _MATRIX_COLUMNS]
         incidence = [np.zeros((height, len(columns)), np.float32) for height in sizes.shape]
         for matrix, (values, rows) in zip(incidence, sides):
-            inside = slice(values.searchsorted(columns[0]), values.searchsorted(columns[-1], "right"))
-            matrix[rows[inside], columns.searchsorted(values[inside])] = 1
+            low, high = values.searchsorted(columns[0]), values.searchsorted(columns[-1], "right")
+            matrix[rows[low:high], columns.searchsorted(values[low:high])] = 1
         sizes += (incidence[0] @ incidence[1].T).astype(np.int64)
     return sizes
 

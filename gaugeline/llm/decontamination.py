@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
 A short item has next to no Jaccard similarity with a long document that contains it. As in LSH
-Ensemble (Zhu et al., 2016), items are therefore partitioned by size. Each partition is searched with
-overlapping windows of the documents that are twice its upper size, which turns the containment
+Ensemble (Zhu et al., 2016), items are therefore partitioned by size. Each partition is searched
+with overlapping windows of the documents that are twice its upper size, which turns the containment
 threshold into a floor on the Jaccard similarity, and gets as many MinHash values as that floor
 needs. Candidates are verified by exact containment in the whole document.
 """
@@ -31,9 +31,9 @@ _ITEM_OVERHEAD = 256
 class ContainmentSearch:
     """An item is contained if ``threshold`` or more of its distinct shingles occur in a document.
 
-    Words are compared without ASCII case and punctuation. ``miss_rate`` bounds the chance of missing
-    a passage that only just reaches the threshold. The benchmark is broadcast in blocks of about
-    ``block_bytes``, and each block takes one pass over the documents.
+    Words are compared without ASCII case and punctuation. ``miss_rate`` bounds the chance of
+    missing a passage that only just reaches the threshold. The benchmark is broadcast in blocks of
+    about ``block_bytes``, and each block takes one pass over the documents.
     """
 
     shingle_words: int = 5
@@ -191,5 +191,6 @@ def _block_minima(shingles: Ragged, counts: np.ndarray, stride: int, n_hashes: i
     """The MinHash values of each block of ``stride`` shingles; a short block repeats its last."""
     starts = np.repeat(shingles.offsets[:-1], counts) + stride * ranges(0, counts)
     lasts = np.repeat(shingles.offsets[1:], counts) - 1
-    blocks = shingles.values.astype(np.uint32)[np.minimum(starts + np.arange(stride)[:, None], lasts)]
+    places = np.minimum(starts + np.arange(stride)[:, None], lasts)
+    blocks = shingles.values.astype(np.uint32)[places]
     return np.stack([(blocks * p).min(axis=0) for p in permutations(n_hashes)], axis=1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,7 +46,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, between blank lines. Of equal containers the first wins."""
+    """The article's blocks in page order, between blank lines. A tie goes to the first."""
     page = Page(html)
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
@@ -90,7 +91,7 @@ class _Scores:
         return self.link_chars[element] / max(self.chars[element], 1)
 
     def of(self, element: Element) -> float:
-        """Markup counts in full only for an element that holds a real paragraph or a marked article."""
+        """Markup counts in full only for a marked article, or where there is a real paragraph."""
         points = self.points[element]
         hints = _TAG_POINTS.get(element.tag, 0) + _CONTENT_POINTS * element.is_content
         trust = 1 if element.tag == "article" else min(points / 2, 1)
@@ -108,7 +109,7 @@ class _Scores:
         return best
 
     def continues(self, sibling: Element, best: Element) -> bool:
-        """Whether a sibling container holds more of the text. A marked article ends at its end tag."""
+        """Whether a sibling holds more of the text. A marked article ends at its end tag."""
         if sibling not in self.points or self.link_density(sibling) > _FEW_LINKS:
             return False
         if best.tag == "article":
@@ -143,14 +144,21 @@ def _furniture(page: Page) -> set[Element]:
         is_marked = element.is_furniture and element not in layout
         if element.parent in beyond_forms or (is_marked and element.tag != "form"):
             beyond_forms.add(element)
-        article = article_of[element]
-        if article and article not in beyond_forms and element.tag in ("article", "h1"):
+        if element.tag == "article" and element not in beyond_forms:
             continue
-        if is_marked or element.parent in furniture:
+        if is_marked or (element.parent in furniture and not _heads_content(element, furniture)):
             furniture.add(element)
     return furniture
 
 
+def _heads_content(element: Element, furniture: set[Element]) -> bool:
+    if element.tag != "h1":
+        return False
+    *_, outermost = takewhile(furniture.__contains__, _lineage(element.parent))
+    is_header = outermost.tag == "header" or "header" in outermost.classes.lower()
+    return is_header and (outermost.parent.tag == "article" or outermost.is_content)
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

@@ -87,7 +87,7 @@ class Page:
         self._pieces: list[str] = []
         self._link_chars = 0
 
-        html, position = html.removeprefix("﻿"), 0
+        html, position = html.removeprefix("\N{BYTE ORDER MARK}"), 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
             position = markup.end()

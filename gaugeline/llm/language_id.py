@@ -190,7 +190,8 @@ def _learn_bit(languages: tuple[str, ...], code: np.ndarray, rows: pa.Table) ->
         weights[seen] += _LEARNING_RATE * gradient[seen] / np.sqrt(squares[seen])
 
     accuracy = (np.bincount(language, agreement > 0, len(languages)) + 1) / (sizes + 2)
-    return pa.table({"bit": [bit], "weights": [weights.tobytes()], "accuracy": [accuracy.tobytes()]})
+    learned = {"bit": bit, "weights": weights.tobytes(), "accuracy": accuracy.tobytes()}
+    return pa.Table.from_pylist([learned])
 
 
 def _margins(ngrams: Ragged, weights: np.ndarray) -> np.ndarray:
@@ -206,7 +207,7 @@ def _scale(ngrams: Ragged) -> np.ndarray:
 
 
 def _ngrams(texts: pa.Array) -> Ragged:
-    """The feature numbers of the 1- to 4-grams in each word, which has a boundary on either side."""
+    """The feature numbers of the 1- to 4-grams in each word and the boundaries around it."""
     spaced = [f" {text or ''}" for text in texts.to_pylist()]
     symbols = _letters().take(np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32))
     in_word = symbols != 0

@@ -105,7 +105,7 @@ def build_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) ->
 
 
 def plan_patterns(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
-    """Use up ``stock``, pieces by length: yield each sequence's lengths and how often it repeats."""
+    """Use up ``stock``, pieces by length: yield a sequence's lengths and its repeats."""
     left = dict(sorted(stock.items(), reverse=True))
     while left := {length: count for length, count in left.items() if count}:
         longest = next(iter(left))

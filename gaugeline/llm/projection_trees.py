@@ -74,7 +74,8 @@ class Tree:
             if is_leaf.all():
                 return tuple(map(np.concatenate, zip(*reached)))
             row, path, node, size = (column[~is_leaf] for column in state)
-            height = np.einsum("ij,ij->i", vectors[row] - self._centres[node], self._direction(path))
+            centred = vectors[row] - self._centres[node]
+            height = np.einsum("ij,ij->i", centred, self._direction(path))
             halves = []
             for child, (side, at) in zip(self._children[node].T, self._sides(height, path)):
                 child_size = np.where(child == node, size * _CHILD_SHARE, self._sizes[child])

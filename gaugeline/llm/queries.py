@@ -37,9 +37,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is held out from training."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
     identified = fit_language_model(docs.where(~held_out)).identify(docs)
-    return identified.select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "margin", "ambiguous"
-    )
+    verdict = ("lang_pred", "score", "runner_up", "margin", "ambiguous")
+    return identified.select("doc_id", held_out.alias("held_out"), *verdict)
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language-model score. A seventh of the documents is held out from training."""
+    """Each document's language-model score. A seventh of them is held out from training."""
     held_out = _in_fold(2, of=7)
     scores = score_documents(read_corpus_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -3,7 +3,8 @@
 _WORDS = r"""
     words AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     )"""
@@ -45,6 +46,6 @@ UNIGRAM_BASELINE = f"""
     counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
     SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
            (SELECT coalesce(sum(c), 0)::BIGINT FROM counts) AS train_tokens,
-           sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c), 0) + count(*) + 1 FROM counts)))
-               AS base_score
+           sum(log10((coalesce(c, 0) + 1)
+                     / (SELECT coalesce(sum(c), 0) + count(*) + 1 FROM counts))) AS base_score
     FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""

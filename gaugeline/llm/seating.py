@@ -40,7 +40,7 @@ def draw_tables(
     dishes = np.flatnonzero(customers > _EXACT_SIZES[-1])
     others = customers[dishes] - 1
     mean, variance = _table_moments(others, weight(dishes, tables[dishes]), discount)
-    drawn[dishes] += np.clip(rng.normal(mean, np.sqrt(variance)).round(), 0, others).astype(np.int64)
+    drawn[dishes] += rng.normal(mean, np.sqrt(variance)).round().clip(0, others).astype(np.int64)
     return drawn
 
 

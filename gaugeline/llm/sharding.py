@@ -49,7 +49,7 @@ class ShardTable:
         return spark.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
 
     def _preferences(self, shard: int) -> Iterator[int]:
-        """All slots from a start of the shard's own, in steps that a prime size never cuts short."""
+        """All slots, from a start and in steps of the shard's own; a prime size misses none."""
         draw = int.from_bytes(hashlib.sha256(str(shard).encode()).digest(), "big")
         rest, start = divmod(draw, self.slots)
         return (slot % self.slots for slot in count(start, 1 + rest % (self.slots - 1)))
@@ -68,7 +68,7 @@ def assign_shards(rows: DataFrame, table: ShardTable, key: str = "doc_id") -> Da
 
 
 def write_shards(rows: DataFrame, table: ShardTable, location: str, key: str = "doc_id") -> None:
-    """Write a new Parquet folder per shard. A large shard is split over as many files as it needs."""
+    """Write a new Parquet folder per shard. A large shard is split over several files."""
     placed = assign_shards(rows, table, key).drop("slot")
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(location)
 

@@ -59,7 +59,7 @@ class Tile:
         self.left, self.right = batch.filter(block == low), batch.filter(block == high)
 
     def once(self, linked: np.ndarray) -> np.ndarray:
-        """A left-by-right matrix without the entries that repeat a pair or pair a row with itself."""
+        """A left-by-right matrix with each pair once, and no row paired with itself."""
         return np.triu(linked, 1) if self.is_diagonal else linked
 
     def ends(self, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from gaugeline.llm.words import shingle_hashes, text_slices, word_hashes
 from tests.llm.corpus import roots_of, shingles_of, words_of
 
 quickly = settings(max_examples=60, deadline=None, database=None)
+odd_text = st.none() | st.text("aAbÉé\0\xa0 \n\t", max_size=40)
 sets = st.lists(st.sets(st.integers(0, 30)), max_size=6)
 
 
@@ -24,7 +25,7 @@ def ragged(rows) -> Ragged:
 
 
 @quickly
-@given(st.lists(st.none() | st.text("aAbÉé\0\xa0 \n\t", max_size=40), max_size=6), st.integers(1, 5))
+@given(st.lists(odd_text, max_size=6), st.integers(1, 5))
 def test_hashes_are_equal_exactly_where_shingles_are(texts, width):
     sliced = pa.array(["before", *texts], pa.string())[1:]
     hashed = [set(row) for row in shingle_hashes(word_hashes(sliced), width).distinct()]

@@ -28,7 +28,7 @@ def test_links_match_brute_force_with_a_hot_group_and_pairs_around_the_threshold
     assert 50 < linked[1200:1500].any(axis=1).sum() < 250
     assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
     roots = roots_of(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
-    assert [(row.component_id, row.kept) for row in found] == [(r, r == n) for n, r in roots.items()]
+    assert [row[2:] for row in found] == [(root, root == n) for n, root in roots.items()]
 
 
 def test_trees_deeper_than_the_sample_keep_leaves_small_and_neighbours_together():

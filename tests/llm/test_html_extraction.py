@@ -29,7 +29,7 @@ PAGES = {
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{BOTH}</div><div>Imprint</div>",
     "table layout": f"<table><tr><td><ul>{LINKS}</ul><td>{BOTH}<tr><td>Imprint</table>",
     "siblings": f"<div class=a><p>{ONE}</div><div class=ad>{NOISE}</div><div class=a>{TWO}</div>",
-    "sections": f"<article><section><p>{ONE}</section><section><div>{TWO}</div></section></article>",
+    "sections": f"<article><section><p>{ONE}</section><section><div>{TWO}</section></article>",
     "wrappers": f"<form><div class=sidebar-layout><main>{BOTH}</main></div></form>",
     "links inside": f"<article><p>{ONE}<ul>{LINKS}</ul><p>{TWO}</article>",
     "unseen": (
@@ -56,6 +56,14 @@ def test_blocks_references_and_white_space():
     assert main_text(page).split("\n\n") == blocks
 
 
+def test_only_the_headline_of_the_content_is_taken_from_a_header():
+    page = (
+        "<div id=main><header><h1>Site</h1></header><div class=post>"
+        f"<div class=post-header><h1>Title</h1>Today</div>{BOTH}<aside><h1>More</h1></aside>"
+    )
+    assert main_text(page).split("\n\n") == ["Title", ONE, TWO]
+
+
 def test_of_two_equal_containers_the_first_wins():
     page = "<div><article>one</article>.</div><div><article>two</article>.</div>"
     assert main_text(page) == "one"
@@ -73,7 +81,8 @@ def test_any_tag_soup_gives_tidy_text(page):
 
 
 def test_odd_rows(spark):
-    pages = [None, "", "<nav>Menu</nav>", "plain", "plain", "<div>" * 20_000 + "deep", BOTH * 10_000]
+    pages = [None, "", "<nav>Menu</nav>", "plain", "plain"]
+    pages += ["<div>" * 20_000 + "deep", BOTH * 10_000]
     rows = with_clashes(spark.createDataFrame([[page] for page in pages], "html string"), "text")
     expected = ["", "", "", "plain", "plain", "deep", "\n\n".join([ONE, TWO] * 10_000)]
     found = extract_main_text(rows).select("text", "n_chars").collect()
@@ -87,4 +96,5 @@ def test_the_sample_pages_give_their_articles(spark, small_dir):
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         expected[page.page_id] = "\n\n".join(filter(None, blocks))
-    assert dict(queries.page_texts(spark, small_dir).select("page_id", "text").collect()) == expected
+    found = queries.page_texts(spark, small_dir).select("page_id", "text")
+    assert dict(found.collect()) == expected

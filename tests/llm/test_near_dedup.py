@@ -58,7 +58,8 @@ def test_components_match_brute_force_with_chains_and_hot_groups(spark):
 def test_odd_rows(spark):
     long_text, words = prose(0, 150_000), prose(1, 14).split()
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "One two"), (6, "one\ttwo "), (7, "one")]
-    rows += [(None, "one"), (8, "É"), (9, "é"), (9, "é"), (10, long_text), (11, edited(long_text, 0))]
+    rows += [(None, "one"), (8, "É"), (9, "é"), (9, "é")]
+    rows += [(10, long_text), (11, edited(long_text, 0))]
     rows += [(12, " ".join(words)), (13, " ".join(words[:12])), (14, " ".join(words[3:]))]
     found = near_duplicates(with_clashes(documents(spark, rows), "id group value kept")).collect()
     roots = {6: 5, 11: 10, 13: 12}

@@ -27,7 +27,7 @@ from tests.llm.corpus import documents, prose, with_clashes
 
 quickly = settings(max_examples=150, deadline=None, database=None)
 stocks = st.dictionaries(st.integers(1, 24), st.integers(0, 4), max_size=5)
-FRAGMENTS = [*"aé1.'s \n\t\r\x1c\x85\xa0  　…漢\0", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aé1.'s…漢\0 \n\t\r\x1c\x85\xa0\u2003\u2028\u3000", "  ", "'ll", "<|endoftext|>"]
 
 
 @cache

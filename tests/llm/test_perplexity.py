@@ -41,7 +41,7 @@ def test_drawn_tables_follow_the_restaurant_process(customers, weight):
 
 
 def test_a_corpus_of_single_pairs_has_the_hand_worked_probabilities(spark):
-    """Three dishes of one customer have one seating, a discount of 4/5, and a parent of 3 tables."""
+    """Three lone customers have one seating, a discount of 4/5, and a parent of 3 tables."""
     found = by_id(score_documents(documents(spark, [(1, "A b"), (2, "b z")]), "doc_id = 1", QUICK))
     unknown = (1 + 0.5 * 3) / 4 / 4
     known, backoff = 0.5 / 4 + unknown, (1 + 0.8) / 2

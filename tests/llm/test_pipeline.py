@@ -49,7 +49,7 @@ def test_stages_leave_only_their_last_table_in_the_shared_folder(spark, tmp_path
     def stage(rows):
         return materialize(rows.select((F.col("id") + 1).alias("id")))
 
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+    unlock = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with session_settings(spark, unlock), session_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
         assert run_stages(spark.range(1), [stage] * 3).collect() == [(3,)]
     assert len(list(tmp_path.iterdir())) == 1

@@ -42,7 +42,8 @@ def test_odd_rows_are_placed_by_one_lookup_in_the_jvm(spark):
 
 
 def test_written_shards_hold_every_row_once(spark, tmp_path):
-    rows, table, location = spark.range(500).toDF("doc_id"), ShardTable(range(4), 101), tmp_path / "s"
+    rows, table = spark.range(500).toDF("doc_id"), ShardTable(range(4), 101)
+    location = tmp_path / "shards"
     write_shards(rows, table, str(location))
     expected = assign_shards(rows, table).drop("slot")
     assert sorted(spark.read.parquet(str(location)).collect()) == sorted(expected.collect())
