@@ -1,8 +1,8 @@
 """From raw documents to packed training data, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset's folder. All but the last
-return the columns that they were given, extra ones included, and an empty table stays empty. Rows
-that repeat whole are one document: they stay or go together.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset's folder. All but the
+last return the columns that they were given, extra ones included, and an empty table stays empty.
+Rows that repeat whole are one document: they stay or go together.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from gaugeline.llm.queries import default_tokenizer_file, read_corpus_table
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and keep the clear cases.
 
-    Texts that are null, have no letter or are ambiguous go. So do all if no document has a ``lang``.
+    Texts that are null, have no letter or are ambiguous go. So do all if no document has a
+    ``lang``.
     """
     identified = fit_language_model(docs).identify(_wrapped(docs))
     return _unwrapped(identified.where("NOT ambiguous"), docs)
