@@ -19,6 +19,9 @@ from gaugeline.sources.folder import Folder
 # The deepest tree that MLlib can grow, and the memory for split statistics in each of its tasks.
 _DEEPEST = 30
 _STATISTICS_MB = 96
+# A row takes a count per tree, far more than in its file, while every task sends statistics for all
+# nodes however few rows it has. So tasks are sized by rows.
+_ROWS_PER_TASK, _FEWEST_TASKS = 250_000, 4
 
 
 class _Forest(RandomForestRegressionModel):
@@ -60,7 +63,11 @@ class FleetModel:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
     ) -> FleetModel:
-        lowest, mean, highest = rows.agg(F.min(label), F.avg(label), F.max(label)).first()
+        summary = rows.agg(F.count("*"), F.min(label), F.avg(label), F.max(label))
+        count, lowest, mean, highest = summary.first()
+        rows = rows.select(*features, label).repartition(_FEWEST_TASKS + count // _ROWS_PER_TASK)
+        # In a fixed order, a task that is run again draws the same bootstrap sample.
+        rows = rows.sortWithinPartitions(*features, label)
         regressor = _Regressor(
             numTrees=settings.trees,
             seed=settings.seed,

@@ -12,7 +12,6 @@ from typing import Any, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.sources.folder import NO_SUCCESS_FILE, TemporaryFolder, paths_from_jvm
 
