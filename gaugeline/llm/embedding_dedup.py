@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: compare within the leaves of a projection forest, verify, and unite."""
+"""Near-duplicate embeddings: compare within the leaves of a projection forest, verify, unite."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import Ragged, intersection_sizes
 from gaugeline.llm.cluster import hash_sample, ship_package, stored
-from gaugeline.llm.components import connected_components
 from gaugeline.llm.projection_trees import Forest, ForestSettings, unit
 from gaugeline.llm.tiles import Tile, local_roots, map_tiles, spread_over_tiles
+from gaugeline.operators.components import connected_components
 
 _BLOCK_ROWS = 768
 _LINKS = "id long, root long, n_links long"
@@ -26,7 +26,8 @@ def embedding_duplicates(
 
     Vectors that share a leaf are linked if their cosine, in double precision, is ``threshold`` or
     more. ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that links
-    reach, and that vector is the one kept. Links are counted where they are found, and never listed.
+    reach, and that vector is the one kept. Links are counted where they are found, and never
+    listed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     So does a row without an id, which has no component and is kept. A vector whose length is not
@@ -60,7 +61,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _links_in_leaves(originals: DataFrame, threshold: float, settings: ForestSettings) -> DataFrame:
-    """A row for each tile in which a vector has links: their number, and a vector that they reach."""
+    """A row for each tile in which a vector has links: their number, and a vector they reach."""
     spark, length = originals.sparkSession, F.size("embedding")
     lengths = originals.groupBy(length.alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()

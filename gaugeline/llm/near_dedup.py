@@ -2,9 +2,9 @@
 
 Two signatures differ in about the share of positions that is the Jaccard distance of their shingle
 sets (Li and König, 2010). Signatures are split into m chunks. If two differ in fewer than m(e + 1)
-positions, some chunk has at most e errors (Norouzi, Punjani and Fleet, 2012), so indexing every chunk
-once for each way to leave out e positions finds all pairs within that radius. Those pairs form
-neighbourhoods, within which links are confirmed on the full shingle sets.
+positions, some chunk has at most e errors (Norouzi, Punjani and Fleet, 2012), so indexing every
+chunk once for each way to leave out e positions finds all pairs within that radius. Those pairs
+form neighbourhoods, within which links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import Ragged, intersection_sizes, matrix_to_binary, mix, permutations
 from gaugeline.llm.cluster import map_texts, stored
-from gaugeline.llm.components import connected_components
 from gaugeline.llm.tiles import Tile, local_roots, map_tiles, spread_over_tiles
 from gaugeline.llm.words import shingle_hashes, text_slices, word_hashes
+from gaugeline.operators.components import connected_components
 
 # A position of a signature holds the lowest 16 bits of a MinHash value.
 _POSITION = np.dtype("<u2")
@@ -184,7 +184,7 @@ def _neighbourhoods(signed: DataFrame, index: HammingIndex) -> DataFrame:
     signatures = signed.toDF("id", "value")
     members, leaders = (rows.drop("size").join(signatures, "id") for rows in (entries, buckets))
     roots = connected_components(_links(members, leaders, index))
-    groups = roots.select(F.explode(F.array("id", "root")).alias("id"), F.col("root").alias("group"))
+    groups = roots.selectExpr("explode(array(id, root)) AS id", "root AS group")
     return entries.groupBy("id").agg(F.sum("size").alias("mates")).join(groups.distinct(), "id")
 
 
