@@ -19,6 +19,9 @@ from gaugeline.runtime import ScratchTable, session_settings, temporary_folder
 _TABLE_SETTINGS = {
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins skip their sorts where Spark has measured that every partition of one side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "parquet.enable.dictionary": "false",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
@@ -53,12 +56,17 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return scratch_table(rows, label).rows
 
 
+def stored_step(step: Callable[[DataFrame], DataFrame], rows: DataFrame, label: str) -> ScratchTable:
+    """Write the result of ``step(rows)``, and free the scratch tables that it made on the way."""
+    with session_settings(rows.sparkSession, _TABLE_SETTINGS):
+        return ScratchTable(rows.sparkSession, partial(step, rows), label)
+
+
 def run_stages(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Give each stage the written result of the one before. Only the last table is left behind."""
     previous = None
     for stage in stages:
-        with session_settings(docs.sparkSession, _TABLE_SETTINGS):
-            table = ScratchTable(docs.sparkSession, partial(stage, docs), "stage")
+        table = stored_step(stage, docs, "stage")
         if previous:
             previous.remove()
         docs, previous = table.rows, table

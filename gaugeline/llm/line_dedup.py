@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.cluster import scratch_table, stored
+from gaugeline.llm.cluster import scratch_table, stored, stored_step
 from gaugeline.llm.tiles import TILE, spread_over_tiles
 from gaugeline.operators.components import connected_components
 
@@ -23,7 +24,7 @@ _PLACE = ("doc_id", "version", "line_no")
 _PADDING = " \t\r\v\f"
 # In UTF-32 every character has the same width, so a shingle is found without scanning its line.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 24
 _BLOCK_ROWS = 256
 
 
@@ -47,20 +48,20 @@ class LineSimilarity:
     def shingle(self, chars: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * self.shingle_chars))
 
-    def shingle_set(self, line: Column) -> Column:
+    def shingles(self, line: Column | str) -> Column:
+        """All shingles of a line, with repeats."""
+
         def shingles(chars: Column) -> Column:
             starts = F.sequence(F.lit(1), self.last_start(chars), F.lit(_CHAR_BYTES))
             return F.transform(starts, lambda start: self.shingle(chars, start))
 
         # As a lambda's argument, the line is encoded once and not for every shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), shingles)[0])
+        return F.transform(F.array(F.encode(line, _ENCODING)), shingles)[0]
 
-    def links(self, one: Column, other: Column) -> Column:
-        """Whether two shingle sets are similar enough. Their sizes alone may rule that out."""
-        sizes = F.size(one).cast("long"), F.size(other).cast("long")
-        shared = F.size(F.array_intersect(one, other)).cast("long")
-        may_be = 100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)
-        return may_be & ((100 + self.percent) * shared >= self.percent * (sizes[0] + sizes[1]))
+    def links(self, sizes: Column, unshared: Column) -> Column:
+        """Whether two sets are linked, from the sum of their sizes and what only one of them has."""
+        sizes = sizes.cast("long")
+        return 100 * (sizes - unshared) >= self.percent * (sizes + unshared)
 
 
 def deduplicate_lines(
@@ -74,12 +75,17 @@ def deduplicate_lines(
     returned blank, or not at all with ``drop_emptied``. Repeated rows are one document, and each
     gets its result.
     """
+    kept = stored_step(partial(_kept_lines, similarity=similarity), docs, "kept-lines")
+    return _rewritten(docs, kept.rows, drop_emptied)
+
+
+def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``(doc_id, version, kept)``: the numbers of the lines that come first in their component."""
     lines = _lines(docs)
     signed = stored(_signed(lines, similarity), "lines")
     copies = _near_copies(_candidates(signed, lines), similarity).select("id.*")
     kept = signed.join(copies, [signed[name].eqNullSafe(copies[name]) for name in _PLACE], "anti")
-    kept = kept.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept"))
-    return _rewritten(docs, kept, drop_emptied)
+    return kept.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -166,49 +172,62 @@ def _near_copies(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame
     """The ``id`` of each distinct line that links, directly or not, to an earlier one.
 
     First every line is verified against the leaders of its buckets, which settles groups of close
-    copies in linear time. Then the lines outside a leader's component meet all others in the bucket.
+    copies in linear time. Then the followers outside a leader's component meet all its others.
     """
-    members = candidates.withColumn("group", F.explode("buckets"))
-    leader = F.max(F.struct("mates", "id"))["id"].alias("leader")
-    leaders = stored(members.groupBy("group").agg(leader), "leaders")
-    followers = members.join(leaders, "group").where("id != leader")
-
-    pairs = followers.select("id", "leader", "line").distinct()
-    pairs = pairs.join(candidates.selectExpr("id AS leader", "line AS leader_line"), "leader")
-    # Behind a generator the sets are built once; a plain filter would rebuild them at each mention.
-    sets = (similarity.shingle_set(F.col(name)).alias(name) for name in ("line", "leader_line"))
-    pairs = pairs.select("id", "leader", F.inline(F.array(F.struct(*sets))))
-    direct = pairs.where(similarity.links(F.col("line"), F.col("leader_line")))
-    roots = connected_components(direct.select("id", "leader"))
-
-    followers = (
+    followers = stored(_followers(candidates, similarity), "followers")
+    is_close = similarity.links(F.col("size") + F.col("leader_size"), F.size("changes"))
+    roots = connected_components(followers.where(is_close).select("id", "leader"))
+
+    members = (
         followers.join(roots, "id", "left")
         .join(roots.toDF("leader", "leader_root"), "leader", "left")
         .withColumn("root", F.coalesce("root", "id"))
         .withColumn("settled", F.col("root") == F.coalesce("leader_root", "leader"))
-        .select("group", "id", "root", "settled")
+        .selectExpr("leader AS group", "id", "root", "settled", "buckets", "size", "changes")
     )
-    tiles = spread_over_tiles(stored(followers, "followers"), F.lit(1 / _BLOCK_ROWS))
-    merged = connected_components(_links_in_tiles(tiles.join(candidates, "id"), similarity))
-    return roots.union(merged).select("id")
+    tiles = spread_over_tiles(members, F.lit(1 / _BLOCK_ROWS))
+    return roots.union(connected_components(_links_in_tiles(tiles, similarity))).select("id")
 
 
-def _links_in_tiles(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Pairs of roots to unite. Lines are verified inside the join, in their first common bucket."""
+def _followers(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line once for each of its leaders, with the ``changes`` between their shingle sets.
+
+    Two followers differ in exactly the shingles that are among the changes of only one of them. So
+    they can be compared by these short lists, without being cut into shingles again.
+    """
+    members = candidates.withColumn("bucket", F.explode("buckets"))
+    leader = F.max(F.struct("mates", "id"))["id"].alias("leader")
+    leaders = stored(members.groupBy("bucket").agg(leader), "leaders")
+    pairs = members.join(leaders, "bucket").where("id != leader").select("id", "leader").distinct()
+    own, led = F.col("own"), F.col("led")
+    # Behind a generator the shingles are built once, however often they are mentioned.
+    shingles = similarity.shingles("line").alias("own"), similarity.shingles("other").alias("led")
+    return (
+        pairs.join(candidates, "id")
+        .join(candidates.selectExpr("id AS leader", "line AS other"), "leader")
+        .select("id", "leader", "buckets", F.inline(F.array(F.struct(*shingles))))
+        .withColumns({"added": F.array_except(own, led), "lost": F.array_except(led, own)})
+        .withColumn("leader_size", F.size(F.array_distinct(led)))
+        .withColumn("size", F.col("leader_size") + F.size("added") - F.size("lost"))
+        .withColumn("changes", F.concat("added", "lost"))
+        .drop("own", "led", "added", "lost")
+    )
 
-    def side(block: str) -> DataFrame:
-        shingles = similarity.shingle_set(F.col("line")).alias("shingles")
-        return tiles.where(f"block = {block}").select(*TILE, "id", "root", "buckets", shingles)
 
+def _links_in_tiles(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Pairs of roots to unite. Lines are verified inside the join, so only links leave it."""
+    one = tiles.where("block = low_block").alias("one")
+    other = tiles.where("block = high_block").alias("other")
+    same_tile = [F.col(f"one.{name}") == F.col(f"other.{name}") for name in TILE]
     is_due = F.expr(
         """one.root != other.root
         AND (one.low_block < one.high_block OR one.id < other.id)
-        AND array_min(array_intersect(one.buckets, other.buckets)) = one.group"""
+        AND arrays_overlap(one.buckets, other.buckets)"""
     )
-    same_tile = [F.col(f"one.{name}") == F.col(f"other.{name}") for name in TILE]
-    is_linked = similarity.links(F.col("one.shingles"), F.col("other.shingles"))
-    one, other = side("low_block").alias("one"), side("high_block").alias("other")
-    return one.join(other.hint("merge"), [*same_tile, is_due, is_linked]).select(
+    changes = F.col("one.changes"), F.col("other.changes")
+    unshared = sum(map(F.size, changes)) - 2 * F.size(F.array_intersect(*changes))
+    is_linked = similarity.links(F.col("one.size") + F.col("other.size"), unshared)
+    return one.join(other, [*same_tile, is_due, is_linked]).select(
         F.col("one.root").alias("one"), F.col("other.root").alias("other")
     )
 
