@@ -65,7 +65,7 @@ class Grid:
         tokens, contexts, cells = self._bigrams(batch["text"])
         trains = np.repeat(batch["train"].to_numpy(zero_copy_only=False), tokens.counts)
         blocks = {"cell": [], "tokens": [], "block": []}
-        for cell, chosen in _groups(cells):
+        for cell, chosen in groups(cells):
             pairs = _encode(contexts[chosen], tokens.values[chosen])
             pairs, counts = _summed(*pairs, trains[chosen])
             _append(blocks, cell, len(chosen), pairs.pack(counts))
@@ -80,8 +80,8 @@ class Grid:
         doc_ids, rows = batch["doc_id"].to_numpy(), tokens.rows
         draws = mix(doc_ids)
         blocks = {"cell": [], "lane": [], "block": []}
-        for cell, in_cell in _groups(cells):
-            for lane, in_lane in _groups((draws % np.uint64(lanes.get(cell, 1)))[rows[in_cell]]):
+        for cell, in_cell in groups(cells):
+            for lane, in_lane in groups((draws % np.uint64(lanes.get(cell, 1)))[rows[in_cell]]):
                 chosen = in_cell[in_lane]
                 *vocabulary, keys = _encode(contexts[chosen], tokens.values[chosen])
                 order = np.argsort(keys)
@@ -130,17 +130,18 @@ def _summed(
     return Pairs(contexts, words, keys[firsts]), totals
 
 
-def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each label with its positions in ascending order."""
-    labels = labels.astype(np.min_scalar_type(labels.max()))
+    labels = labels.astype(np.min_scalar_type(labels.max(initial=0)))
     order = np.argsort(labels, kind="stable")
     for start, end in runs(labels[order]):
         yield int(labels[order[start]]), order[start:end]
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The start and end of each run of equal values in a non-empty array."""
-    return pairwise([0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)])
+    """The start and end of each run of equal values."""
+    cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
+    return pairwise([0, *cuts, len(values)] if len(values) else [])
 
 
 def _append(columns: dict[str, list], *values: object) -> None:

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import offsets_of, pack, unpack
-from gaugeline.llm.bigram_grid import Grid, Pairs, merge_counts, runs
+from gaugeline.llm.arrays import mix, offsets_of, pack, unpack
+from gaugeline.llm.bigram_grid import Grid, Pairs, groups, merge_counts, runs
 from gaugeline.llm.cluster import map_texts, scratch_table, stored
 from gaugeline.llm.seating import draw_tables
 from gaugeline.runtime import ScratchTable
@@ -31,6 +31,8 @@ from gaugeline.runtime import ScratchTable
 _SLICE_BYTES = 12 << 20
 _SMALLEST_SIDE = 3
 _BYTES_PER_TOKEN = 3
+# Partial sums of logarithms travel as integers, in this many parts of one.
+_LOG_UNITS = 2.0**34
 
 # ``pairs`` holds a cell's dishes with their customers; ``learned`` is what scoring needs.
 _CELLS = "cell long, tokens long, pairs binary, tables binary, learned binary"
@@ -236,27 +238,41 @@ def _score(texts: DataFrame, cells: DataFrame, grid: Grid, model: PitmanYor) ->
     tokens = map_texts(texts, lambda batch: grid.token_blocks(batch, lanes), schema, _SLICE_BYTES)
     lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
     copies = cells.select("cell", lane, "pairs", "learned").groupBy("cell", "lane")
-    parts = copies.cogroup(tokens.groupBy("cell", "lane")).applyInArrow(_score_cell, _SCORES)
-    sums = (F.sum(name).alias(name) for name in parts.columns[1:])
-    return stored(parts.groupBy("doc_id").agg(*sums), "scores")
+    parts = copies.cogroup(tokens.groupBy("cell", "lane")).applyInArrow(
+        lambda cell, blocks: _score_cell(cell, blocks, grid.side**2), "bucket long, block binary"
+    )
+    return stored(parts.groupBy("bucket").applyInArrow(_add_up_documents, _SCORES), "scores")
 
 
-def _score_cell(cells: pa.Table, blocks: pa.Table) -> pa.Table:
+def _score_cell(cells: pa.Table, blocks: pa.Table, buckets: int) -> pa.Table:
+    """The cell's part of each document's sums, in one block for each bucket of documents."""
     [cell] = cells.to_pylist()
     pairs = Pairs.unpack(cell["pairs"])[0]
     word_counts, probabilities = _learned(cell)
     log_counts = np.log10(word_counts + 1)
-    parts = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),) * 2]
+    parts = [np.zeros((5, 0), np.int64)]
     for block in blocks["block"]:
         tokens, (doc_ids, doc) = Pairs.unpack(block.as_py())
         keys = tokens.keys_among(pairs.contexts, pairs.words)
         of_word = log_counts[keys % len(pairs.words)]
         of_pair = np.log10(probabilities[pairs.keys.searchsorted(keys)], dtype=np.float64)
         n_known = np.bincount(doc[of_word > 0], minlength=len(doc_ids))
-        sums = np.bincount(doc, of_word), np.bincount(doc, np.minimum(of_pair, 0))
-        parts.append((doc_ids, np.bincount(doc), n_known, *sums))
-    names = ["doc_id", "n_tokens", "n_known", "log_counts", "score"]
-    return pa.table(list(map(np.concatenate, zip(*parts))), names)
+        logs = np.array([np.bincount(doc, of_word), np.bincount(doc, np.maximum(-of_pair, 0))])
+        logs = np.rint(logs * _LOG_UNITS).astype(np.int64)
+        parts.append(np.array([doc_ids, np.bincount(doc), n_known, *logs]))
+    sums = np.concatenate(parts, axis=1)
+    packed = {n: pack(*sums[:, docs]) for n, docs in groups(mix(sums[0]) % np.uint64(buckets))}
+    columns = pa.array(list(packed), pa.int64()), pa.array(list(packed.values()), pa.binary())
+    return pa.table(list(columns), ["bucket", "block"])
+
+
+def _add_up_documents(blocks: pa.Table) -> pa.Table:
+    parts = np.concatenate([unpack(block.as_py()) for block in blocks["block"]], axis=1)
+    parts = parts[:, np.argsort(parts[0])]
+    doc_ids, firsts = np.unique(parts[0], return_index=True)
+    n_tokens, n_known, log_counts, surprise = np.add.reduceat(parts[1:], firsts, axis=1)
+    sums = {"log_counts": log_counts / _LOG_UNITS, "score": -surprise / _LOG_UNITS}
+    return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, "n_known": n_known, **sums})
 
 
 def _learned(cell: dict) -> tuple[np.ndarray, np.ndarray]:
