@@ -1,8 +1,8 @@
 """The word pairs of a corpus, spread over a square grid of cells.
 
-A pair's row follows from its first word, the context, and its column from its second. The grid grows
-with the corpus so that a cell always fits a task. Even the commonest word is split over a whole row,
-and yet the totals of any word are shared among the cells of just one row or column.
+A pair's row follows from its first word, the context, and its column from its second. The grid
+grows with the corpus so that a cell always fits a task. Even the commonest word is split over a
+whole row, and yet the totals of any word are shared among the cells of just one row or column.
 """
 
 from __future__ import annotations
@@ -62,11 +62,11 @@ class Grid:
 
         Pairs that occur only outside the training texts are listed with a count of 0.
         """
-        tokens, contexts, cells = self._bigrams(batch["text"])
+        tokens, cells = self._tokens(batch["text"])
         trains = np.repeat(batch["train"].to_numpy(zero_copy_only=False), tokens.counts)
         blocks = {"cell": [], "tokens": [], "block": []}
         for cell, chosen in groups(cells):
-            pairs = _encode(contexts[chosen], tokens.values[chosen])
+            pairs = _encode(tokens.values, chosen)
             pairs, counts = _summed(*pairs, trains[chosen])
             _append(blocks, cell, len(chosen), pairs.pack(counts))
         return blocks
@@ -76,27 +76,31 @@ class Grid:
 
         ``lanes`` names the cells whose tokens are spread over several tasks, and over how many.
         """
-        tokens, contexts, cells = self._bigrams(batch["text"])
-        doc_ids, rows = batch["doc_id"].to_numpy(), tokens.rows
-        draws = mix(doc_ids)
+        tokens, cells = self._tokens(batch["text"])
+        doc_ids = batch["doc_id"].to_numpy()
+        draws, rows = mix(doc_ids), np.arange(len(tokens), dtype=np.int32).repeat(tokens.counts)
         blocks = {"cell": [], "lane": [], "block": []}
         for cell, in_cell in groups(cells):
             for lane, in_lane in groups((draws % np.uint64(lanes.get(cell, 1)))[rows[in_cell]]):
                 chosen = in_cell[in_lane]
-                *vocabulary, keys = _encode(contexts[chosen], tokens.values[chosen])
+                *vocabulary, keys = _encode(tokens.values, chosen)
                 order = np.argsort(keys)
                 is_new = np.diff(rows[chosen], prepend=-1) > 0
                 docs = doc_ids[rows[chosen][is_new]], (is_new.cumsum() - 1)[order]
                 _append(blocks, cell, lane, Pairs(*vocabulary, keys[order]).pack(*docs))
         return blocks
 
-    def _bigrams(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        """The tokens of each text, the token before each, and the cell of each."""
-        hashes = Ragged.stack([word_hashes(texts[part]) for part in text_slices(texts)])
-        words = (hashes.values >> np.uint64(1)).view(np.int64)
-        tokens = Ragged(words, hashes.offsets).appended(_BOUNDARY)
-        column = (self.stripe(tokens.values) // self.side).astype(np.int32)
-        return tokens, np.roll(tokens.values, 1), np.roll(column, 1) * self.side + column
+    def _tokens(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The tokens of each text, and the cell of the pair that ends in each."""
+        tokens, columns = [], []
+        for part in text_slices(texts):
+            hashes = word_hashes(texts[part])
+            words = (hashes.values >> np.uint64(1)).view(np.int64)
+            tokens.append(Ragged(words, hashes.offsets).appended(_BOUNDARY))
+            column = self.stripe(tokens[-1].values) // self.side
+            columns.append(column.astype(np.min_scalar_type(self.side**2)))
+        column = np.concatenate(columns)
+        return Ragged.stack(tokens), np.roll(column, 1) * self.side + column
 
 
 def merge_counts(blocks: Sequence[bytes]) -> tuple[Pairs, np.ndarray]:
@@ -115,8 +119,10 @@ def _dictionary(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places[encoded.indices.to_numpy()]
 
 
-def _encode(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    (contexts, context), (words, word) = _dictionary(contexts), _dictionary(words)
+def _encode(tokens: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fields of :class:`Pairs`, unsorted. Before the first token comes the last, a boundary."""
+    contexts, context = _dictionary(tokens[chosen - 1])
+    words, word = _dictionary(tokens[chosen])
     return contexts, words, context * len(words) + word
 
 

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from gaugeline.llm.words import SLICE_BYTES, small_batches, text_slices
 from gaugeline.runtime import ScratchTable, session_settings, temporary_folder
 
+Step = Callable[[DataFrame], DataFrame]
+
+# The most that Spark hands to a Python worker at once. Both sides hold several copies of a batch.
+BATCH_BYTES = 12 << 20
+
 _TABLE_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Joins skip their sorts where Spark has measured that every partition of one side is small.
@@ -56,13 +62,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return scratch_table(rows, label).rows
 
 
-def stored_step(step: Callable[[DataFrame], DataFrame], rows: DataFrame, label: str) -> ScratchTable:
+def stored_step(step: Step, rows: DataFrame, label: str) -> ScratchTable:
     """Write the result of ``step(rows)``, and free the scratch tables that it made on the way."""
     with session_settings(rows.sparkSession, _TABLE_SETTINGS):
         return ScratchTable(rows.sparkSession, partial(step, rows), label)
 
 
-def run_stages(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def run_stages(docs: DataFrame, stages: Iterable[Step]) -> DataFrame:
     """Give each stage the written result of the one before. Only the last table is left behind."""
     previous = None
     for stage in stages:
@@ -74,7 +80,7 @@ def run_stages(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame
 
 
 def hash_sample(rows: DataFrame, key: Column, size: int, total: int) -> DataFrame:
-    """Up to ``size`` of ``total`` rows, the same in every run, in the order of a hash of ``key``."""
+    """Up to ``size`` of ``total`` rows, the same in every run, chosen by a hash of ``key``."""
     draw = F.xxhash64(key)
     return rows.where(F.pmod(draw, F.lit(max(total, 1))) < size).orderBy(draw).limit(size)
 

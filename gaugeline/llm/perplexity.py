@@ -1,14 +1,15 @@
 """Scoring documents with a hierarchical Pitman-Yor language model (Teh, 2006).
 
-Every context, the word before, is a Chinese restaurant whose customers are the words that follow it.
-Each of its tables sends a customer to the parent restaurant that all contexts share, and the parent
-draws from a uniform choice among the known words and one unknown word. The seating is sampled by
-Gibbs sweeps, and a token's probability is the mean of its predictive probabilities over the samples.
-
-Nothing that grows with the corpus is broadcast or collected. The model lives in the cells of a
-:class:`~gaugeline.llm.bigram_grid.Grid`, which reseat their dishes side by side and exchange the
-restaurants' totals after each sweep, as in approximate distributed Gibbs sampling (Newman et al.,
-2009). Tokens travel to the cell of their pair to be scored.
+Every context, the word before, is a Chinese restaurant whose customers are the words that follow
+it. Each of its tables sends a customer to the parent restaurant that all contexts share, and the
+parent draws from a uniform choice among the known words and one unknown word. The seating is
+sampled by Gibbs sweeps, and a token's probability is the mean of its predictive probabilities over
+the samples.
+
+The model is never broadcast or collected. It lives in the cells of a grid of word pairs, which
+reseat their dishes side by side and exchange the restaurants' totals after each sweep, as in
+approximate distributed Gibbs sampling (Newman et al., 2009). Tokens travel to the cell of their
+pair to be scored.
 """
 
 from __future__ import annotations
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import mix, offsets_of, pack, unpack
 from gaugeline.llm.bigram_grid import Grid, Pairs, groups, merge_counts, runs
-from gaugeline.llm.cluster import map_texts, scratch_table, stored
+from gaugeline.llm.cluster import BATCH_BYTES, map_texts, scratch_table, stored
 from gaugeline.llm.seating import draw_tables
 from gaugeline.runtime import ScratchTable
 
-_SLICE_BYTES = 12 << 20
 _SMALLEST_SIDE = 3
 _BYTES_PER_TOKEN = 3
 # Partial sums of logarithms travel as integers, in this many parts of one.
 _LOG_UNITS = 2.0**34
 
+_COUNTS = "cell long, tokens long, block binary"
 # ``pairs`` holds a cell's dishes with their customers; ``learned`` is what scoring needs.
 _CELLS = "cell long, tokens long, pairs binary, tables binary, learned binary"
 _REPORTS = "is_word boolean, stripe long, cell long, block binary"
@@ -55,7 +56,7 @@ class PitmanYor:
     burn_in: int = 2
     samples: int = 3
     seed: int = 0
-    cell_bytes: int = 24 << 20
+    cell_bytes: int = 16 << 20
 
 
 def score_documents(
@@ -79,7 +80,7 @@ def score_documents(
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     grid = Grid(max(_SMALLEST_SIDE, ceil(sqrt(size / model.cell_bytes))))
 
-    blocks = map_texts(texts, grid.count_blocks, "cell long, tokens long, block binary", _SLICE_BYTES)
+    blocks = map_texts(texts, grid.count_blocks, _COUNTS, BATCH_BYTES)
     counted = f"{_CELLS}, customers long, once long, twice long"
     cells = scratch_table(blocks.groupBy("cell").applyInArrow(_open_cell, counted), "cells")
     train_tokens, once, twice = _sums(cells.rows, "customers", "once", "twice")
@@ -124,11 +125,12 @@ class _Sweep:
             [cell] = cell.to_pylist()
             pairs, [customers] = Pairs.unpack(cell["pairs"])
             columns, reports = (customers, *unpack(cell["tables"])), []
-            for is_word, words, places in zip((0, 1), (pairs.contexts, pairs.words), pairs.positions):
+            sides = zip((False, True), (pairs.contexts, pairs.words), pairs.positions)
+            for is_word, words, places in sides:
                 sums, stripes = [np.bincount(places, c) for c in columns], self.grid.stripe(words)
                 reports += (
                     {
-                        "is_word": bool(is_word),
+                        "is_word": is_word,
                         "stripe": stripes[start],
                         "cell": cell["cell"],
                         "block": pack(*(column[start:end] for column in (words, *sums))),
@@ -235,7 +237,7 @@ def _score(texts: DataFrame, cells: DataFrame, grid: Grid, model: PitmanYor) ->
     n_lanes = F.ceil(F.col("tokens") * _BYTES_PER_TOKEN / model.cell_bytes)
     lanes = dict(cells.where(n_lanes > 1).select("cell", n_lanes).collect())
     schema = "cell long, lane long, block binary"
-    tokens = map_texts(texts, lambda batch: grid.token_blocks(batch, lanes), schema, _SLICE_BYTES)
+    tokens = map_texts(texts, lambda batch: grid.token_blocks(batch, lanes), schema, BATCH_BYTES)
     lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
     copies = cells.select("cell", lane, "pairs", "learned").groupBy("cell", "lane")
     parts = copies.cogroup(tokens.groupBy("cell", "lane")).applyInArrow(
