@@ -37,8 +37,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is held out from training."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
     identified = fit_language_model(docs.where(~held_out)).identify(docs)
-    verdict = ("lang_pred", "score", "runner_up", "margin", "ambiguous")
-    return identified.select("doc_id", held_out.alias("held_out"), *verdict)
+    result = ("lang_pred", "score", "runner_up", "margin", "ambiguous")
+    return identified.select("doc_id", held_out.alias("held_out"), *result)
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
