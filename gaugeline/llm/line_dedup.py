@@ -8,6 +8,7 @@ verified pairs. Of each component, only the line that comes first in the corpus
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,9 +33,9 @@ _BLOCK_ROWS = 256
 class LineSimilarity:
     """Lines are linked if the Jaccard similarity of their shingles is ``percent`` or more.
 
-    Shingles are runs of ``shingle_chars`` characters, compared as 64-bit hashes; a shorter line is a
-    single shingle. The default bands find 99.5 % of the pairs at a similarity of 0.8, and 99.998 %
-    of those at 0.9.
+    Shingles are runs of ``shingle_chars`` characters, compared as 64-bit hashes; a shorter line is
+    a single shingle. The default bands find about 99.5 % of the pairs at a similarity of 0.8 (99 %
+    for lines of a few words), and nearly all at 0.9.
     """
 
     shingle_chars: int = 8
@@ -120,8 +121,8 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for n in range(_SHINGLES_PER_ROW)
     }
     minima = {
-        f"min_{n}": f"min(least({', '.join(f'{name} ^ {mask:d}L' for name in shingles)}))"
-        for n, mask in enumerate(_masks(similarity.bands * similarity.band_rows))
+        f"min_{n}": f"min(least({', '.join(map(order.format, shingles))}))"
+        for n, order in enumerate(_orders(similarity))
     }
     bands = (list(minima)[band :: similarity.bands] for band in range(similarity.bands))
     return (
@@ -139,14 +140,17 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _masks(count: int) -> list[int]:
-    """XOR masks, each of which puts the shingle hashes in another order.
+def _orders(similarity: LineSimilarity) -> Iterator[str]:
+    """SQL templates, each of which puts the shingle hashes in another order.
 
-    They are spread evenly over the 64-bit range, so the minima come from different shingles as far
-    as the line has enough of them.
+    A band's XOR masks are spread evenly over the 64-bit range, so its minima come from different
+    shingles. Each band leads with other bits, which keeps the bands of a short line independent.
     """
-    rng, width = random.Random(0), (1 << 64) // count
-    return [n * width + rng.randrange(width) - (1 << 63) for n in range(count)]
+    rng, count = random.Random(0), similarity.bands * similarity.band_rows
+    for n in range(count):
+        mask = ((n << 64) + rng.getrandbits(64)) // count - (1 << 63)
+        shift = 3 * (n % similarity.bands) % 32
+        yield f"shiftleft({{}} ^ {mask >> shift:d}L, {shift})"
 
 
 def _candidates(signed: DataFrame, lines: DataFrame) -> DataFrame:

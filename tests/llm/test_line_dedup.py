@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 
 from gaugeline.llm.line_dedup import deduplicate_lines
@@ -38,6 +39,14 @@ def test_kept_lines_match_brute_force_with_chains_and_a_hot_group(spark):
     assert sum(row.n_removed for row in found.values()) == len(lines) - len(kept)
 
 
+def test_short_lines_right_at_the_threshold_are_nearly_all_found(spark):
+    rng = random.Random(0)
+    # The longer line has ten shingles, and the shorter one eight of them.
+    lines = ["".join(rng.choices(string.ascii_letters, k=17)) for _ in range(1000)]
+    docs = documents(spark, enumerate(f"{line}\n{line[:15]}" for line in lines))
+    assert sum(row.n_removed for row in deduplicate_lines(docs).collect()) >= 975
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(0, 40_000), "\n".join(map(str, range(20_000)))
     rows = [(1, None), (2, ""), (3, "é\n\n \nb\né"), (4, " é\r\nc\n"), (5, "d"), (5, "d")]
