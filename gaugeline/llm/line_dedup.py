@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. DataFrame functions only.
 
-Equal lines are merged first. Every distinct line gets a MinHash signature of its character shingles,
-lines that agree in a band of it are verified by exact Jaccard similarity, and union-find joins the
-verified pairs. Of each component, only the line that comes first in the corpus stays.
+Equal lines are merged first. Every distinct line gets a MinHash signature of its character
+shingles, lines that agree in a band of it are verified by exact Jaccard similarity, and union-find
+joins the verified pairs. Of each component, only the line that comes first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ _PADDING = " \t\r\v\f"
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
 _SHINGLES_PER_ROW = 24
 _BLOCK_ROWS = 256
+# A broadcast Bloom filter has at most four million words, however many keys it holds.
+_FILTER_WORD_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class LineSimilarity:
         return F.transform(F.array(F.encode(line, _ENCODING)), shingles)[0]
 
     def links(self, sizes: Column, unshared: Column) -> Column:
-        """Whether two sets are linked, from the sum of their sizes and what only one of them has."""
+        """Whether two sets are linked, from their added sizes and what only one of them has."""
         sizes = sizes.cast("long")
         return 100 * (sizes - unshared) >= self.percent * (sizes + unshared)
 
@@ -70,9 +72,9 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Rewrite ``text`` without repeated lines, and add or replace ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds and are compared without the white space around them. The line that stays
-    is the first by ``doc_id``, null ids first, and then by position. Blank lines always stay, and
-    a null text stays null. Rows keep their other columns. A text that loses all other lines is
+    Lines end at line feeds and are compared without the white space around them. The line that
+    stays is the first by ``doc_id``, null ids first, and then by position. Blank lines always stay,
+    and a null text stays null. Rows keep their other columns. A text that loses all other lines is
     returned blank, or not at all with ``drop_emptied``. Repeated rows are one document, and each
     gets its result.
     """
@@ -161,7 +163,7 @@ def _candidates(signed: DataFrame, lines: DataFrame) -> DataFrame:
     entries = signed.select("number", F.explode("buckets").alias("bucket"))
     shared = scratch_table(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     sharing = stored(
-        entries.join(shared.rows, "bucket")
+        _sparse_join(entries, shared.rows, "bucket")
         .groupBy("number")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("mates"))
         .join(signed.select("number", F.struct(*_PLACE).alias("id")), "number")
@@ -169,7 +171,19 @@ def _candidates(signed: DataFrame, lines: DataFrame) -> DataFrame:
         "sharing",
     )
     shared.remove()
-    return stored(lines.join(sharing, "id").dropDuplicates(["id"]), "candidates")
+    return stored(_sparse_join(lines, sharing, "id").dropDuplicates(["id"]), "candidates")
+
+
+def _sparse_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles only the ``rows`` which pass a Bloom filter of the other keys.
+
+    The filter is a table of 64-bit words, in each of which a key sets three bits.
+    """
+    word = f"shiftrightunsigned(xxhash64({key}), {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {6 * n}) & 63))" for n in range(3))
+    words = few.groupBy(F.expr(word).alias("word")).agg(F.bit_or(F.expr(bits)).alias("bits"))
+    may_match = F.expr(f"word = {word} AND (({bits}) & ~bits) = 0")
+    return rows.join(F.broadcast(words), may_match, "left_semi").join(few, key)
 
 
 def _near_copies(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
