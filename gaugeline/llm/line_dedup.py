@@ -23,8 +23,8 @@ from gaugeline.operators.components import connected_components
 _PLACE = ("doc_id", "version", "line_no")
 
 _PADDING = " \t\r\v\f"
-# In UTF-32 every character has the same width, so a shingle is found without scanning its line.
-_ENCODING, _CHAR_BYTES = "UTF-32", 4
+# At a fixed width, a shingle is found without scanning its line.
+_ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 _SHINGLES_PER_ROW = 24
 _BLOCK_ROWS = 256
 # A broadcast Bloom filter has at most four million words, however many keys it holds.
@@ -36,8 +36,9 @@ class LineSimilarity:
     """Lines are linked if the Jaccard similarity of their shingles is ``percent`` or more.
 
     Shingles are runs of ``shingle_chars`` characters, compared as 64-bit hashes; a shorter line is
-    a single shingle. The default bands find about 99.5 % of the pairs at a similarity of 0.8 (99 %
-    for lines of a few words), and nearly all at 0.9.
+    a single shingle, and emoji and other characters beyond U+FFFF count as two. The default bands
+    find about 99.5 % of the pairs at a similarity of 0.8 (99 % for lines of a few words), and
+    nearly all at 0.9.
     """
 
     shingle_chars: int = 8
