@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.cluster import run_stages
-from gaugeline.llm.decontamination import drop_contaminated
+from gaugeline.llm.decontamination import ContainmentSearch, drop_contaminated
 from gaugeline.llm.language_id import fit_language_model
 from gaugeline.llm.line_dedup import deduplicate_lines
 from gaugeline.llm.near_dedup import drop_near_duplicates
@@ -47,8 +47,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the dataset's benchmark. Null texts stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the dataset's benchmark, or quote a part of one.
+
+    Line dedup may have taken lines out of a quoted item, so 13 of its words in a row are enough,
+    and so is one of its lines of five words or more. Null texts stay.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, ContainmentSearch(quote_words=13))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,17 +5,20 @@ Ensemble (Zhu et al., 2016), items are therefore partitioned by size. Each parti
 with overlapping windows of the documents that are twice its upper size, which turns the containment
 threshold into a floor on the Jaccard similarity, and gets as many MinHash values as that floor
 needs. Candidates are verified by exact containment in the whole document.
+
+Verbatim parts of an item need no estimate of similarity, and are looked up by their hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +37,21 @@ class ContainmentSearch:
     Words are compared without ASCII case and punctuation. ``miss_rate`` bounds the chance of
     missing a passage that only just reaches the threshold. The benchmark is broadcast in blocks of
     about ``block_bytes``, and each block takes one pass over the documents.
+
+    With ``quote_words``, an item also counts, whatever its containment, if a document quotes that
+    many of its words in a row, or one of its lines that is at least a shingle long. No such quote
+    is missed.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-4
     block_bytes: int = 32 << 20
+    quote_words: int | None = None
 
-    def shingles(self, texts: pa.Array) -> Ragged:
-        return shingle_hashes(word_hashes(texts, AT_SPACES_AND_PUNCTUATION), self.shingle_words)
+    def __post_init__(self) -> None:
+        if self.quote_words is not None and self.quote_words < self.shingle_words:
+            raise ValueError("A quote must be at least a shingle long")
 
     def hashes_needed(self, smallest: int, window: int) -> int:
         """MinHash values of which one agrees between an item and the window that contains it."""
@@ -109,6 +118,67 @@ def _search(texts: DataFrame, items: pa.Table, search: ContainmentSearch) -> Dat
     return matches
 
 
+def _words(texts: pa.Array) -> Ragged:
+    return word_hashes(texts, AT_SPACES_AND_PUNCTUATION)
+
+
+def _united(pairs: Iterable[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]))
+
+
+def _running_sums(hashes: np.ndarray) -> np.ndarray:
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
+
+
+class _Quotes:
+    """Runs of consecutive shingles, each from one item and known by the sum of its hashes."""
+
+    def __init__(
+        self, items: np.ndarray, shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ):
+        sums = _running_sums(shingles)
+        keys = sums[starts + lengths] - sums[starts]
+        self._lengths = np.unique(lengths)
+        self._keys, counts = np.unique(keys, return_counts=True)
+        self._items = Ragged.from_counts(items[np.argsort(keys)].astype(np.int32), counts)
+        # A table of low bits leaves only the few places at which a run may start.
+        self._mask = np.uint32((1 << min(len(keys).bit_length() + 7, 26)) - 1)
+        self._may_start = np.zeros(int(self._mask) + 1, bool)
+        self._may_start[shingles[starts] & self._mask] = True
+
+    def lookup(self, shingles: Ragged) -> Iterator[np.ndarray]:
+        """``document << 32 | item`` for the items of which a document holds a run."""
+        starts = np.flatnonzero(self._may_start[shingles.values & self._mask])
+        docs = shingles.offsets.searchsorted(starts, "right") - 1
+        sums = _running_sums(shingles.values)
+        for length in self._lengths:
+            fits = starts + length <= shingles.offsets[docs + 1]
+            starts, docs = starts[fits], docs[fits]
+            keys = sums[starts + length] - sums[starts]
+            places = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
+            hits = np.unique((docs << 32 | places)[self._keys[places] == keys])
+            items = self._items.take(hits & 0xFFFFFFFF)
+            yield (hits >> 32)[items.rows] << 32 | items.values
+
+
+def _partial_quotes(texts: pa.Array, search: ContainmentSearch) -> _Quotes:
+    """The items' runs of ``quote_words`` words, and their shorter lines of a shingle or more."""
+    words, width = _words(texts), search.shingle_words
+    owners, shingles = words.rows, shingle_hashes(words, width)
+    starts = np.arange(len(owners))
+    ends = starts + search.quote_words
+    is_run = ends <= words.offsets[owners + 1]
+
+    lines = _words(pc.split_pattern(texts, "\n").flatten())
+    is_quote = (lines.counts >= width) & (lines.counts < search.quote_words)
+    starts = np.concatenate((starts[is_run], lines.offsets[:-1][is_quote]))
+    ends = np.concatenate((ends[is_run], lines.offsets[1:][is_quote]))
+
+    items = owners[starts]
+    first_shingles = starts + (shingles.offsets - words.offsets)[items]
+    return _Quotes(items, shingles.values, first_shingles, ends - starts - width + 1)
+
+
 class _Partition:
     """The MinHash values of the items of one size class."""
 
@@ -140,7 +210,9 @@ class _Index:
     def __init__(self, items: pa.Table, search: ContainmentSearch):
         self._search = search
         self._item_ids = items["item_id"].combine_chunks()
-        self._sets = search.shingles(items["text"].combine_chunks()).distinct()
+        texts = items["text"].combine_chunks()
+        self._quotes = _partial_quotes(texts, search) if search.quote_words else None
+        self._sets = shingle_hashes(_words(texts), search.shingle_words).distinct()
         self._partitions: dict[int, _Partition] = {}
         sizes = self._sets.counts
         for upper in (1 << power for power in range(int(sizes.max(initial=0)).bit_length() + 1)):
@@ -150,15 +222,16 @@ class _Index:
                 self._partitions[upper] = _Partition(members, self._sets.take(members), n_hashes)
 
     def matches(self, batch: pa.RecordBatch) -> dict:
-        shingles = self._search.shingles(batch["text"])
-        pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *self._candidates(shingles)]))
+        shingles = shingle_hashes(_words(batch["text"]), self._search.shingle_words)
+        quoted = _united(self._quotes.lookup(shingles) if self._quotes else ())
+        pairs = _united([quoted, *self._candidates(shingles)])
         docs, items = pairs >> 32, pairs & 0xFFFFFFFF
         containment = np.zeros(len(pairs))
         for doc, start, count in zip(*np.unique(docs, return_index=True, return_counts=True)):
             wanted = self._sets.take(items[start : start + count])
             shared = wanted.sums(np.isin(wanted.values, shingles[doc]))
             containment[start : start + count] = shared / wanted.counts
-        found = containment >= self._search.threshold
+        found = (containment >= self._search.threshold) | np.isin(pairs, quoted)
         return {
             "doc_id": batch["doc_id"].take(docs[found]),
             "item_id": self._item_ids.take(items[found]),

@@ -41,6 +41,16 @@ def test_each_stage_removes_what_it_should_and_keeps_all_columns(spark, data_dir
     assert set(by_id(pack(spark, docs, data_dir))) == left
 
 
+def test_quotes_that_line_dedup_has_cut_do_not_reach_packing(spark, tmp_path):
+    shapes = [(20, 20, 3), (7, 25, 2)]
+    items = ["\n".join(prose((shape, n), size) for n, size in enumerate(shape)) for shape in shapes]
+    rows = [(n, prose(n, lang=lang), lang) for n, lang in enumerate(("aa", "bb") * 15)]
+    rows += [(n, f"{prose(n)} {items[n % 2]} {prose(-n)}", "aa") for n in range(30, 34)]
+    documents(spark, enumerate(items), "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(by_id(corpus_pipeline.run(spark, str(tmp_path)))) == set(range(30))
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).collect() == []
 
