@@ -6,7 +6,8 @@ with overlapping windows of the documents that are twice its upper size, which t
 threshold into a floor on the Jaccard similarity, and gets as many MinHash values as that floor
 needs. Candidates are verified by exact containment in the whole document.
 
-Verbatim parts of an item need no estimate of similarity, and are looked up by their hashes.
+Items shorter than a shingle and verbatim parts of an item need no estimate of similarity, and are
+looked up by their hashes.
 """
 
 from __future__ import annotations
@@ -22,13 +23,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import Ragged, permutations, ranges
+from gaugeline.llm.arrays import Ragged, offsets_of, permutations, ranges
 from gaugeline.llm.cluster import map_texts, stored
 from gaugeline.llm.words import AT_SPACES_AND_PUNCTUATION, shingle_hashes, word_hashes
 
 # What an item's MinHash values take in the index, counted like bytes of its text.
 _ITEM_OVERHEAD = 256
 
+_NON_ASCII_SEPARATOR = r"[^\P{P}\x00-\x7F]|[^\P{Z}\x00-\x7F]"
+# A character of a script without spaces. The long-vowel marks of kana belong to no script.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}"
+    r"\p{Myanmar}\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}"
+    r"\p{Balinese}]"
+)
+_CHARS_PER_WORD = 3
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -41,6 +51,9 @@ class ContainmentSearch:
     With ``quote_words``, an item also counts, whatever its containment, if a document quotes that
     many of its words in a row, or one of its lines that is at least a shingle long. No such quote
     is missed.
+
+    In scripts without spaces, such as Chinese, Japanese and Thai, every character is a word. For
+    the length of a quote it counts as a third of one, or everyday phrases would pass for quotes.
     """
 
     shingle_words: int = 5
@@ -64,9 +77,9 @@ def find_contamination(
 ) -> DataFrame:
     """``(doc_id, item_id, containment)`` for each item of ``benchmark(item_id, text)`` in a text.
 
-    Texts that are null or have no words match nothing. An item shorter than a shingle matches only
-    a document of the same few words. Repeated items count once, repeated documents match once per
-    row, and null ids are carried along. The documents are scanned but never shuffled.
+    Texts that are null or have no words match nothing. An item shorter than a shingle matches every
+    document that has its words in a row. Repeated items count once, repeated documents match once
+    per row, and null ids are carried along. The documents are scanned but never shuffled.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
@@ -119,7 +132,16 @@ def _search(texts: DataFrame, items: pa.Table, search: ContainmentSearch) -> Dat
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(texts, AT_SPACES_AND_PUNCTUATION)
+    spaced = pc.replace_substring_regex(texts, f"{_NON_ASCII_SEPARATOR}|({_UNSPACED})", r" \1 ")
+    return word_hashes(spaced, AT_SPACES_AND_PUNCTUATION)
+
+
+def _is_unspaced(texts: pa.Array) -> np.ndarray:
+    """For each of the texts' words, whether it is a character of a script without spaces."""
+    marker = "\N{HIRAGANA LETTER A}"
+    separated = pc.replace_substring_regex(texts, _NON_ASCII_SEPARATOR, " ")
+    marked = pc.replace_substring_regex(separated, _UNSPACED, marker)
+    return _words(marked).values == _words(pa.array([marker])).values
 
 
 def _united(pairs: Iterable[np.ndarray]) -> np.ndarray:
@@ -165,12 +187,14 @@ def _partial_quotes(texts: pa.Array, search: ContainmentSearch) -> _Quotes:
     """The items' runs of ``quote_words`` words, and their shorter lines of a shingle or more."""
     words, width = _words(texts), search.shingle_words
     owners, shingles = words.rows, shingle_hashes(words, width)
+    position = offsets_of(np.where(_is_unspaced(texts), 1, _CHARS_PER_WORD))
     starts = np.arange(len(owners))
-    ends = starts + search.quote_words
+    ends = position.searchsorted(position[:-1] + search.quote_words * _CHARS_PER_WORD)
     is_run = ends <= words.offsets[owners + 1]
 
     lines = _words(pc.split_pattern(texts, "\n").flatten())
-    is_quote = (lines.counts >= width) & (lines.counts < search.quote_words)
+    line_words = np.diff(position[lines.offsets]) // _CHARS_PER_WORD
+    is_quote = (line_words >= width) & (line_words < search.quote_words)
     starts = np.concatenate((starts[is_run], lines.offsets[:-1][is_quote]))
     ends = np.concatenate((ends[is_run], lines.offsets[1:][is_quote]))
 
@@ -179,6 +203,13 @@ def _partial_quotes(texts: pa.Array, search: ContainmentSearch) -> _Quotes:
     return _Quotes(items, shingles.values, first_shingles, ends - starts - width + 1)
 
 
+def _short_items(words: Ragged, width: int) -> _Quotes:
+    """The items of exactly ``width`` words, each as one shingle of that width."""
+    items = np.flatnonzero(words.counts == width)
+    shingles = shingle_hashes(words.take(items), width)
+    return _Quotes(items, shingles.values, shingles.offsets[:-1], shingles.counts)
+
+
 class _Partition:
     """The MinHash values of the items of one size class."""
 
@@ -212,9 +243,12 @@ class _Index:
         self._item_ids = items["item_id"].combine_chunks()
         texts = items["text"].combine_chunks()
         self._quotes = _partial_quotes(texts, search) if search.quote_words else None
-        self._sets = shingle_hashes(_words(texts), search.shingle_words).distinct()
+        words = _words(texts)
+        widths = (width for width in range(1, search.shingle_words) if width in words.counts)
+        self._short_items = {width: _short_items(words, width) for width in widths}
+        self._sets = shingle_hashes(words, search.shingle_words).distinct()
         self._partitions: dict[int, _Partition] = {}
-        sizes = self._sets.counts
+        sizes = np.where(words.counts < search.shingle_words, 0, self._sets.counts)
         for upper in (1 << power for power in range(int(sizes.max(initial=0)).bit_length() + 1)):
             members = np.flatnonzero((sizes > upper // 2) & (sizes <= upper))
             if len(members):
@@ -222,7 +256,22 @@ class _Index:
                 self._partitions[upper] = _Partition(members, self._sets.take(members), n_hashes)
 
     def matches(self, batch: pa.RecordBatch) -> dict:
-        shingles = shingle_hashes(_words(batch["text"]), self._search.shingle_words)
+        words = _words(batch["text"])
+        pairs, containment = self._verified(shingle_hashes(words, self._search.shingle_words))
+        short = _united(self._short_matches(words))
+        pairs = np.concatenate((pairs, short))
+        return {
+            "doc_id": batch["doc_id"].take(pairs >> 32),
+            "item_id": self._item_ids.take(pairs & 0xFFFFFFFF),
+            "containment": np.concatenate((containment, np.ones(len(short)))),
+        }
+
+    def _short_matches(self, words: Ragged) -> Iterator[np.ndarray]:
+        for width, items in self._short_items.items():
+            yield from items.lookup(shingle_hashes(words, width))
+
+    def _verified(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """``document << 32 | item`` and its containment, for the items of a shingle or more."""
         quoted = _united(self._quotes.lookup(shingles) if self._quotes else ())
         pairs = _united([quoted, *self._candidates(shingles)])
         docs, items = pairs >> 32, pairs & 0xFFFFFFFF
@@ -232,11 +281,7 @@ class _Index:
             shared = wanted.sums(np.isin(wanted.values, shingles[doc]))
             containment[start : start + count] = shared / wanted.counts
         found = (containment >= self._search.threshold) | np.isin(pairs, quoted)
-        return {
-            "doc_id": batch["doc_id"].take(docs[found]),
-            "item_id": self._item_ids.take(items[found]),
-            "containment": containment[found],
-        }
+        return pairs[found], containment[found]
 
     def _candidates(self, shingles: Ragged) -> Iterator[np.ndarray]:
         """``document << 32 | item`` for the items that agree with a window of the document.
