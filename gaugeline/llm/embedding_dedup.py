@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ def embedding_duplicates(
     listed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
-    So does a row without an id, which has no component and is kept. A vector whose length is not
-    the commonest links only with its exact copies. A repeated row counts as a further copy.
+    So does a row without an id, which has no component and is kept. A vector of any length is
+    compared with the others of that length. A repeated row counts as a further copy.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
@@ -61,13 +61,31 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _links_in_leaves(originals: DataFrame, threshold: float, settings: ForestSettings) -> DataFrame:
-    """A row for each tile in which a vector has links: their number, and a vector they reach."""
+    """A row for each tile in which a vector has links: their number, and a vector they reach.
+
+    The commonest length gets a forest, and so does each with more vectors than a forest's sample.
+    Every other length is one leaf, in which all pairs are compared.
+    """
     spark, length = originals.sparkSession, F.size("embedding")
     lengths = originals.groupBy(length.alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return spark.createDataFrame([], _LINKS)
-    vectors, total = originals.where(length == commonest["length"]), commonest["count"]
+    totals = dict([commonest, *lengths.where(F.col("count") > settings.sample_size).collect()])
+    parts = [_with_leaves(originals, n, total, threshold, settings) for n, total in totals.items()]
+    rare = originals.where(~length.isin(*totals)).withColumn("leaves", F.array(length.cast("long")))
+
+    indexed = stored(reduce(DataFrame.union, [*parts, rare]), "indexed")
+    members = indexed.withColumn("group", F.explode("leaves")).withColumn("settled", F.lit(False))
+    tiles = spread_over_tiles(members, F.lit(1 / _BLOCK_ROWS))
+    return map_tiles(tiles, partial(_link_tile, threshold=threshold), _LINKS)
+
+
+def _with_leaves(
+    originals: DataFrame, length: int, total: int, threshold: float, settings: ForestSettings
+) -> DataFrame:
+    """The ``total`` vectors of one length, with their ``leaves`` in a forest of their own."""
+    spark, vectors = originals.sparkSession, originals.where(F.size("embedding") == length)
     sample = hash_sample(vectors, F.col("id"), settings.sample_size, total).toArrow()
     forest = Forest(_units(sample["embedding"].combine_chunks()), total, threshold, settings)
     ship_package(spark)
@@ -75,12 +93,11 @@ def _links_in_leaves(originals: DataFrame, threshold: float, settings: ForestSet
 
     @F.arrow_udf("array<long>")
     def leaves(embedding: pa.Array) -> pa.Array:
-        return shared.value.leaves(_units(embedding)).to_lists()
+        reached = shared.value.leaves(_units(embedding))
+        # All forests number their leaves alike, and a tile must hold vectors of one length.
+        return Ragged(reached.values ^ length, reached.offsets).to_lists()
 
-    indexed = stored(vectors.withColumn("leaves", leaves("embedding")), "indexed")
-    members = indexed.withColumn("group", F.explode("leaves")).withColumn("settled", F.lit(False))
-    tiles = spread_over_tiles(members, F.lit(1 / _BLOCK_ROWS))
-    return map_tiles(tiles, partial(_link_tile, threshold=threshold), _LINKS)
+    return vectors.withColumn("leaves", leaves("embedding"))
 
 
 def _link_tile(tile: Tile, threshold: float) -> dict:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from gaugeline.llm.embedding_dedup import embedding_duplicates
 from gaugeline.llm.projection_trees import Forest, ForestSettings, unit
@@ -31,6 +32,23 @@ def test_links_match_brute_force_with_a_hot_group_and_pairs_around_the_threshold
     assert [row[2:] for row in found] == [(root, root == n) for n, root in roots.items()]
 
 
+@pytest.mark.parametrize("settings", [ForestSettings(), ForestSettings(sample_size=500)])
+def test_vectors_of_every_length_link_with_those_of_their_length(spark, settings):
+    rng, vectors, links = np.random.default_rng(2), [], []
+    for length, pairs in ((32, 450), (24, 400), (8, 20), (3, 1), (1, 2)):
+        base = rng.normal(size=(pairs, length))
+        group = np.concatenate([base, 2 * base + 0.1 * rng.normal(size=base.shape)])
+        linked = np.triu(unit(group) @ unit(group).T >= 0.95, 1)
+        links += (np.argwhere(linked) + len(vectors)).tolist()
+        vectors += group.tolist()
+
+    rows = embeddings(spark, enumerate(vectors))
+    found = sorted(embedding_duplicates(rows, settings=settings).collect())
+    assert sum(row.n_links for row in found) // 2 == len(links)
+    assert [row.n_links for row in found] == np.bincount(np.ravel(links)).tolist()
+    assert {row.vec_id: row.component_id for row in found} == roots_of(range(len(vectors)), links)
+
+
 def test_trees_deeper_than_the_sample_keep_leaves_small_and_neighbours_together():
     rng = np.random.default_rng(1)
     vectors = unit(rng.normal(size=(6000, 24)) + 1)
