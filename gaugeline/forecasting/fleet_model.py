@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
@@ -13,15 +13,17 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.forecasting.large_forest import grow_trees, save_trees
 from gaugeline.forecasting.settings import ForestSettings
+from gaugeline.runtime import scratch_folder, scratch_scope
 from gaugeline.sources.folder import Folder
 
 # The deepest tree that MLlib can grow, and the memory for split statistics in each of its tasks.
 _DEEPEST = 30
 _STATISTICS_MB = 96
-# A row takes a count per tree, far more than in its file, while every task sends statistics for all
-# nodes however few rows it has. So tasks are sized by rows.
-_ROWS_PER_TASK, _FEWEST_TASKS = 250_000, 4
+# MLlib caches a count per row and tree, some 900 bytes a row for 200 trees, so it only gets fewer
+# rows than this. It gets few tasks too, as each sends statistics for all nodes.
+_CACHED_ROWS, _TASKS = 250_000, 4
 
 
 class _Forest(RandomForestRegressionModel):
@@ -40,6 +42,22 @@ class _Regressor(RandomForestRegressor):
         return _Forest(java_model)
 
 
+def _fit_without_cache(
+    rows: DataFrame, features: Sequence[str], count: int, settings: ForestSettings
+) -> _Forest:
+    with scratch_scope():
+        location = f"{scratch_folder(rows.sparkSession, 'trees')}/forest"
+        save_trees(grow_trees(rows, features, count, settings), len(features), settings, location)
+        return _load_forest(rows.sparkSession, location).setPredictionCol("predicted")
+
+
+def _load_forest(spark: SparkSession, location: str) -> _Forest:
+    loader = spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel
+    forest = _Forest(loader.load(location))
+    forest._transfer_params_from_java()
+    return forest
+
+
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector column ``features``, unscaled."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
@@ -65,13 +83,19 @@ class FleetModel:
     ) -> FleetModel:
         summary = rows.agg(F.count("*"), F.min(label), F.avg(label), F.max(label))
         count, lowest, mean, highest = summary.first()
-        rows = rows.select(*features, label).repartition(_FEWEST_TASKS + count // _ROWS_PER_TASK)
+        if settings.max_depth is None:
+            settings = replace(settings, max_depth=_DEEPEST)
+        if count >= _CACHED_ROWS:
+            centred = rows.select(*features, (F.col(label) - mean).alias("label"))
+            forest = _fit_without_cache(centred, features, count, settings)
+            return cls(features, lowest, mean, highest, forest)
+        rows = rows.select(*features, label).repartition(_TASKS)
         # In a fixed order, a task that is run again draws the same bootstrap sample.
         rows = rows.sortWithinPartitions(*features, label)
         regressor = _Regressor(
             numTrees=settings.trees,
             seed=settings.seed,
-            maxDepth=_DEEPEST if settings.max_depth is None else settings.max_depth,
+            maxDepth=settings.max_depth,
             maxBins=settings.bins,
             maxMemoryInMB=_STATISTICS_MB,
             featureSubsetStrategy="all",
@@ -82,9 +106,8 @@ class FleetModel:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FleetModel:
-        loader = spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel
         fields = json.loads(Folder(spark, location).read_text("model.json"))
-        return cls(**fields, forest=_Forest(loader.load(f"{location}/forest")))
+        return cls(**fields, forest=_load_forest(spark, f"{location}/forest"))
 
     def save(self, spark: SparkSession, models_dir: str) -> str:
         """Save to a new subfolder and return it. Its ``forest`` is an ordinary MLlib model."""

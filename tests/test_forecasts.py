@@ -6,10 +6,11 @@ import json
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.forecasting import failures, fleet, fleet_model, pair_models
+from gaugeline.forecasting import failures, fleet, fleet_model, histograms, pair_models
 from gaugeline.forecasting.examples import training_rows, with_window_features
 from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.forecasting.trees import forest_predictions
@@ -172,6 +173,44 @@ def test_the_fleet_forest_is_fitted_on_every_training_row(spark, monkeypatch):
     assert seen == [(9000, 8, True)]
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_trees_from_histograms_equal_brute_force_trees_on_the_drawn_rows(seed):
+    draw = np.random.default_rng(seed)
+    points, labels = draw.integers(0, 5, (900, 3)), draw.normal(0, 5, 900)
+    points = points[np.lexsort(points.T)]
+    rows = pa.record_batch([*points.T.copy(), labels], names=["a", "b", "c", "label"])
+    packed = enumerate(histograms.pack_blocks([rows[:450], rows[450:]]))
+    blocks = [block.append_column("block", pa.array([number])) for number, block in packed]
+    tree = histograms.leaves(0, 1)
+    for depth in range(3):
+        parts = pa.Table.from_batches(histograms.partial_histograms(blocks, [tree], depth, 5, seed))
+        tree = histograms.split_leaves(parts, tree, 3, 5)
+
+    sample = np.concatenate([next(histograms.bootstrap_draws(seed, n, 450)) for n in range(2)])
+    points, labels, sample = (part[sample > 0] for part in (points, labels, sample))
+    node = tree[np.zeros(len(points), int)]
+    for _ in range(3):
+        node = tree[node["left"] + (points[np.arange(len(points)), node["feature"]] > node["bin"])]
+    expected = brute_force_tree(points, labels, sample, 3)
+    assert node["total"] / node["weight"] == pytest.approx(expected)
+
+
+def test_a_long_history_is_fitted_without_caching_bootstrap_samples(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(fleet_model._Regressor, "_fit", lambda *_: pytest.fail("Samples cached"))
+    rows = spark.range(300_000).selectExpr("id % 20 / 2 AS temp", "id % 3 / 2 AS aux")
+    rows = rows.withColumn("temp_next", F.expr("20 + temp + IF(aux > 0.7, 30, 0)"))
+    fitted = fleet.fit_fleet_forest(rows, forest=ForestSettings(trees=5, max_depth=8))
+    location = fitted.save(spark, str(tmp_path))
+    for model in (fitted, training.load_fleet_model(spark, location)):
+        assert (model.forest.getNumTrees, model.forest.getSeed()) == (5, 42)
+        scored = fleet.predict(model, rows.distinct()).toPandas()
+        assert list(scored.predicted) == pytest.approx(list(scored.temp_next))
+
+    roots = spark.read.parquet(f"{location}/forest/data").where("nodeData.id = 0")
+    drawn = {row.nodeData.rawCount for row in roots.collect()}
+    assert list(drawn) == pytest.approx([300_000] * 5, rel=0.01)
+
+
 def test_window_features_reach_across_blocks(spark, awkward_dir):
     split = training_rows(*read_tables(spark, awkward_dir, READINGS, SENSOR_PAIRS))
     tested = with_window_features(split, block_rows=3).where("is_test")
