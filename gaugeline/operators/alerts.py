@@ -17,7 +17,7 @@ from gaugeline.functions.clock import (
 )
 from gaugeline.functions.measures import ALERT_THRESHOLD, BAND_TOLERANCE, exceeds
 from gaugeline.operators.ordering import overlapping_blocks, with_previous
-from gaugeline.runtime import materialize
+from gaugeline.runtime import materialize, task_count
 
 # A block of a sensor's history spans this many baselines, so an eighth of the rows is sent twice.
 _BASELINES_PER_BLOCK = 8
@@ -114,24 +114,33 @@ def reporting_gaps(readings: DataFrame, now: datetime, max_silence_sec: int = 60
     )
 
 
-def stuck_periods(readings: DataFrame, min_times: int = 10) -> DataFrame:
+def stuck_periods(
+    readings: DataFrame, min_times: int = 10, rows_per_task: int = 1_000_000
+) -> DataFrame:
     """Runs of one value over at least ``min_times`` distinct times; the last may be ``ongoing``.
 
     Runs are found within each hour of a sensor. Only the first and last of an hour can be part of
     a longer one, so just two rows per hour are compared along the sensor's whole history.
+    The readings are counted first, so that no task has to sort much more than ``rows_per_task``.
     """
+    tasks = max(task_count(readings.sparkSession), -(-readings.count() // rows_per_task))
     in_hour = Window.partitionBy("sensor_id", "block").orderBy("ts", "reading_id")
     changes = F.lag("value").over(in_hour) != F.col("value")
+    # Most readings differ from both neighbours. Each would be a group of its own, and too short.
+    is_lone = changes & (F.lead("value").over(in_hour) != F.col("value")) & F.lit(min_times > 1)
     runs = (
         readings.withColumn("block", hour_number(F.col("ts")))
+        .repartition(tasks, "sensor_id", "block")
         .withColumns(
             {
                 "changes": changes,
+                "is_lone": is_lone,
                 "repeats": ~changes & (F.lag("ts").over(in_hour) == F.col("ts")),
                 "is_last": F.lead("ts").over(in_hour).isNull(),
             }
         )
         .withColumn("run", F.count_if("changes").over(in_hour))
+        .where("is_last OR is_lone IS NOT TRUE")
         .groupBy("sensor_id", "block", "run")
         .agg(
             F.min("ts").alias("first_ts"),
@@ -148,7 +157,8 @@ def stuck_periods(readings: DataFrame, min_times: int = 10) -> DataFrame:
     starts = (F.col("run") > 0) | (F.lag("value").over(in_time) != F.col("value"))
     is_newest = F.col("on_edge") & F.lead("run").over(in_time).isNull()
     return (
-        runs.withColumns({"starts": starts, "is_newest": is_newest})
+        runs.repartition(tasks, "sensor_id", "inside")
+        .withColumns({"starts": starts, "is_newest": is_newest})
         .withColumn("period", F.count_if("starts").over(in_time))
         .groupBy("sensor_id", "inside", "period")
         .agg(

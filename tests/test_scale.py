@@ -7,6 +7,7 @@ import re
 import pytest
 
 from gaugeline.operators.admission import judge_rows
+from gaugeline.operators.alerts import stuck_periods
 from gaugeline.operators.selection import id_ranges, within
 from gaugeline.operators.series import pair_members
 from gaugeline.plans import forecasts, health, logs, monitoring, reports
@@ -175,3 +176,12 @@ def test_the_files_of_other_logs_are_not_opened(spark, tmp_path):
     log_dir = write_files(tmp_path, contents)
     lines = read_serial_lines(list_log_files(spark, log_dir).where("log_id >= 0"), log_dir)
     assert values(lines, "line") == [("wanted",)] * 1200
+
+
+def test_stuck_periods_get_more_tasks_as_the_readings_grow(spark, capsys):
+    readings = [(n, n // 100, at(n), float(max(n % 25, 11))) for n in range(400)]
+    rows = frame(spark, READINGS, readings)
+    spread = stuck_periods(rows, rows_per_task=4)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", final_plan(spread, capsys)) == ["100"] * 2
+    assert values(spread, "value", "n_readings") == [(11.0, 12)] * 16
+    assert stuck_periods(rows, min_times=1).count() == 16 * 14
