@@ -144,7 +144,8 @@ def near_duplicates(
         .agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
         "originals",
     )
-    neighbours = _neighbourhoods(originals.drop("digest"), index)
+    # Stored ids have a known size. If they are few, joining them shuffles no text.
+    neighbours = stored(_neighbourhoods(originals.drop("digest"), index), "neighbour-ids")
     neighbours = stored(neighbours.join(texts.toDF("id", "value"), "id"), "neighbours")
     leaders = neighbours.groupBy("group").agg(F.max(F.struct("mates", "id", "value")).alias("best"))
     leaders = stored(leaders.select("group", "best.id", "best.value"), "leaders")
@@ -167,6 +168,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`near_duplicates` keeps."""
     copies = near_duplicates(docs, similarity, index).where("NOT kept")
+    copies = stored(copies.select("doc_id"), "copies")
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 

@@ -7,14 +7,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from gaugeline.llm.arrays import Ragged
+from gaugeline.llm.words import hash_spans
 
 TOKEN_TYPE = np.dtype("<u4")
 
-# Together these bound a worker's cache at about 150 MB.
+# Together these bound a worker's cache at about 40 MB for ordinary words.
 _CACHED_WORDS, _LONGEST_CACHED = 690_000, 32
 _WORDS_PER_CALL = 4096
 
@@ -22,6 +24,37 @@ _WORDS_PER_CALL = 4096
 _IN_WIDE_SPACE = sorted({chr(c).encode()[-2] for c in range(0x80, 0x3001) if chr(c).isspace()})
 
 
+class _WordCache:
+    """Words and their ids in flat arrays, as Python objects would take several times the memory."""
+
+    def __init__(self):
+        self.ids = Ragged.from_counts(np.empty(0, TOKEN_TYPE), [])
+        self._words = pa.array([], pa.string())
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's row in ``ids``, or -1. A hash leads to the row; its word confirms it."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        order, hashes = _by_hash(words)
+        places = np.empty(len(words), np.intp)
+        places[order] = self._places.take(self._hashes.searchsorted(hashes), mode="clip")
+        is_known = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        return np.where(is_known, places, -1)
+
+    def add(self, words: pa.Array, ids: Ragged) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_CACHED)
+        kept = short[: _CACHED_WORDS - len(self._words)]
+        if len(kept):
+            words = words.take(kept)
+            order, hashes = _by_hash(words)
+            before = self._hashes.searchsorted(hashes)
+            self._hashes = np.insert(self._hashes, before, hashes)
+            self._places = np.insert(self._places, before, len(self._words) + order)
+            self._words = pa.concat_arrays([self._words, words])
+            self.ids = Ragged.stack([self.ids, ids.take(kept)])
+
+
 class WordTokenizer:
     """Gives the ids of the tokenizer itself, but encodes a repeated word only once.
 
@@ -36,7 +69,7 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _ends_tokens_at_words(self._tokenizer)
-        self._cache: dict[str, bytes] = {}
+        self._cache = _WordCache()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without added special tokens. Null has none."""
@@ -47,23 +80,23 @@ class WordTokenizer:
             is_cut[_word_ends(raw.values)] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(raw.values, cuts).to_binary().view(pa.string()).dictionary_encode()
-        ids = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = ids.take(words.indices.to_numpy())
+        places = self._cache.find(words.dictionary)
+        known, new = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        new_words = words.dictionary.take(new)
+        new_ids = self._encode_words(new_words)
+        ids = Ragged.stack([self._cache.ids.take(places[known]), new_ids])
+        self._cache.add(new_words, new_ids)
+        places[np.concatenate((known, new))] = np.arange(len(places))
+        ids = ids.take(places[words.indices.to_numpy()])
         return Ragged(ids.values, ids.offsets[cuts.searchsorted(raw.offsets)])
 
-    def _encode_words(self, words: list[str]) -> Ragged:
-        encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            batch = [words[place] for place in places]
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        parts = [pa.array([], pa.list_(pa.uint32()))]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            batch = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            for place, word, encoding in zip(places, batch, encodings):
-                encoded[place] = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-                if len(self._cache) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
-                    self._cache[word] = encoded[place]
-        joined = Ragged.from_bytes(pa.array(encoded, pa.binary()))
-        return Ragged(joined.values.view(TOKEN_TYPE), joined.offsets // TOKEN_TYPE.itemsize)
+            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+        return Ragged.from_lists(pa.concat_arrays(parts))
 
 
 @lru_cache(maxsize=1)
@@ -72,6 +105,14 @@ def worker_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
+def _by_hash(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts non-empty words by their hashes, and the hashes in that order."""
+    raw = Ragged.from_bytes(words)
+    hashes = hash_spans(raw.values, raw.offsets[:-1], raw.counts)
+    order = hashes.argsort()
+    return order, hashes[order]
+
+
 def _ends_tokens_at_words(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (

@@ -10,7 +10,7 @@ import pytest
 
 from gaugeline.llm import queries, queries_sql
 from gaugeline.llm.arrays import matrix_to_binary
-from gaugeline.llm.near_dedup import HammingIndex, near_duplicates
+from gaugeline.llm.near_dedup import HammingIndex, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
     all_links,
     documents,
@@ -78,3 +78,11 @@ def test_the_sample_corpus_matches_its_sql(spark, small_dir):
         sql.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
         expected = sql.execute(queries_sql.DOCUMENT_NEAR_DUPLICATES).fetchall()
     assert sorted(queries.document_near_duplicates(spark, small_dir).collect()) == sorted(expected)
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, "d")], "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import groupby, product
@@ -114,3 +115,18 @@ def test_the_sample_corpus_is_packed_whole_without_gaps_and_with_little_padding(
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : ends[piece.doc_id]])
     assert ends == {doc_id: len(own) for doc_id, own in ids.items()}
     assert ends.total() > 0.99 * 1024 * (pieces[-1].sequence_id + 1)
+
+
+def test_a_worker_keeps_few_bytes_for_each_word_that_it_has_seen():
+    whole = tokenizers_of()[0]
+    by_word, text = WordTokenizer(whole.to_str()), " ".join(f"w{n}" for n in range(20_000))
+    texts, in_arrow = pa.array([text]), pa.total_allocated_bytes()
+    by_word.encode(pa.array(["w7 w19999 w0"]))
+    tracemalloc.start()
+    try:
+        by_word.encode(texts)
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert kept < 70 * 20_000
+    assert by_word.encode(texts).values.tolist() == whole.encode(text, add_special_tokens=False).ids
