@@ -72,6 +72,20 @@ def test_a_long_log_keeps_its_order_across_splits_and_files(spark, tmp_path):
         ]
 
 
+def test_small_logs_are_not_planned_file_by_file_and_give_the_same_lines(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    mark = b"\xef\xbb\xbf"
+    contents = [LOG, mark + LOG, mark, mark + b"\n", b"", b"\n", b"a\rb\r\r\nc\x0b\x85d\0\r"]
+    files = {f"{n}.log": content for n, content in enumerate(contents)}
+    files |= {f"{n + 100}.raw": content for n, content in enumerate(contents)}
+    log_dir = write_files(tmp_path, files)
+    lines = read_serial_lines(list_log_files(spark, log_dir), log_dir)
+    assert {path.rpartition(".")[2] for path in lines.inputFiles()} == {"raw"}
+    read = values(lines.orderBy("log_id", "block", "line_no"), "log_id", "line")
+    whole = [row for row in read if row[0] < 100]
+    assert len(whole) == 20 and whole == [(n - 100, line) for n, line in read if n >= 100]
+
+
 def test_over_a_million_lines_make_one_file(spark, tmp_path):
     n = 1_000_005
     lines = spark.range(n).selectExpr("7L AS owner", "id AS position", "id || ' ' AS content")
