@@ -32,7 +32,8 @@ def start_log_ingest(
 
     def write_batch(transaction: Transaction, arrived: DataFrame) -> None:
         logs = store.spark.read.schema(SERIAL_LOGS.schema).parquet(log_list)
-        logs = logs.join(arrived, "log_id", "left_semi")
+        # Each use of the batch looks up all its files again, so it is used once.
+        logs = materialize(logs.join(arrived, "log_id", "left_semi"), "arrived-logs")
         stage_logs(transaction, logs, log_dir, noise_seed=noise_seed)
 
     files = stream_log_files(store.spark, log_dir)

@@ -22,6 +22,7 @@ from gaugeline.sources.archive import restore_serial_logs
 from gaugeline.sources.files import write_named_files
 from gaugeline.sources.serial_logs import list_log_files, read_serial_lines
 from gaugeline.sources.wide_csv import read_wide_csv
+from gaugeline.streaming import intake
 from tests.support import assert_matches_sql, at, frame, sorted_values, values, write_files
 
 LOG = (
@@ -158,3 +159,16 @@ def test_ingest_adds_bounded_uniform_noise_to_temperatures_only(spark, small_dir
     quartiles = np.quantile(unclamped.value - unclamped.base_value, [0, 0.25, 0.5, 0.75, 1])
     assert quartiles == pytest.approx([-1, -0.375, 0.25, 0.875, 1.5], abs=0.1)
     assert -1.011 < quartiles[0] and quartiles[-1] < 1.511
+
+
+def test_a_streamed_batch_of_files_is_scanned_once(spark, store, tmp_path, monkeypatch):
+    seen, log_list = [], str(tmp_path / "list")
+
+    def record(transaction, arrived, *arguments, **named):
+        seen.append((values(arrived, "log_id"), "Join" in arrived._jdf.queryExecution().toString()))
+
+    monkeypatch.setattr(intake, "stage_logs", record)
+    listed(spark, 1, 2).write.parquet(log_list)
+    log_dir = write_files(tmp_path / "logs", {"1.log": LOG, "3.log": LOG})
+    intake.start_log_ingest(store, log_list, log_dir).awaitTermination()
+    assert seen == [([(1,)], False)]
