@@ -64,6 +64,20 @@ def test_a_tree_equals_a_brute_force_tree_on_the_same_bootstrap_sample(seed):
     assert actual == pytest.approx(expected)
 
 
+def test_a_forest_sorts_its_points_and_not_each_trees_copy_of_them(monkeypatch):
+    sizes = []
+    for name in ("argsort", "lexsort"):
+
+        def counted(keys, sort=getattr(np, name), **options):
+            sizes.append(np.shape(keys)[-1])
+            return sort(keys, **options)
+
+        monkeypatch.setattr(np, name, counted)
+    points = np.random.default_rng(0).random((50, 2))
+    forest_predictions(points, np.ones(50, int), points[:, 0], points, 200, None, 42)
+    assert max(sizes) == 50
+
+
 def predictions(spark, rows, probes, partitions=1, **settings):
     flagged = [(*row, True, False) for row in rows] + [(*row, None, False, True) for row in probes]
     split = frame(spark, f"{EXAMPLE}, is_train boolean, is_test boolean", flagged)
