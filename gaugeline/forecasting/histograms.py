@@ -57,25 +57,63 @@ def partial_histograms(
     batches: Iterator[pa.RecordBatch], trees: Sequence[np.ndarray], depth: int, bins: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Per tree, the drawn weight and label total of each leaf, feature and bin that has rows."""
-    for batch in batches:
-        for start in range(0, len(batch), _BLOCKS_AT_ONCE):
-            rows = batch.slice(start, _BLOCKS_AT_ONCE).to_pylist()
-            blocks = [_Block(**row, seed=seed) for row in rows]
-            for number, tree in enumerate(trees):
-                totals = np.zeros((len(blocks[0].cells), len(tree) * bins), complex)
-                for block in blocks:
-                    block.add_next_sample(totals, block.leaves(tree, depth) * bins)
-                slots = np.flatnonzero(totals.real > 0).astype(np.int32)
-                packed = {"slots": [slots.tobytes()], "totals": [totals.take(slots).tobytes()]}
-                yield pa.record_batch({"tree": [number], **packed})
+    for blocks in _block_groups(batches, seed):
+        for number, tree in enumerate(trees):
+            totals = np.zeros((len(blocks[0].cells), len(tree) * bins), complex)
+            for block in blocks:
+                _add_cells(totals, block.cells, block.next_sample(), tree, depth)
+            slots = np.flatnonzero(totals.real > 0)
+            yield _histogram(number, slots, totals.take(slots))
+
+
+def partial_cell_totals(
+    batches: Iterator[pa.RecordBatch], trees: int, bins: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Per tree, the drawn weight and label total of each cell that has rows."""
+    for blocks in _block_groups(batches, seed):
+        cells = np.hstack([block.cells for block in blocks])
+        numbers = np.ravel_multi_index(cells, (bins,) * len(cells))
+        slots, places = np.unique(numbers, return_inverse=True)
+        for number in range(trees):
+            totals = np.zeros(len(slots), complex)
+            np.add.at(totals, places, np.concatenate([block.next_sample() for block in blocks]))
+            yield _histogram(number, slots, totals)
+
+
+def whole_tree(parts: pa.Table, features: int, bins: int, max_depth: int) -> np.ndarray:
+    """All levels of a tree, from its :func:`partial_cell_totals`."""
+    drawn = _summed(parts, bins**features)
+    filled = np.flatnonzero(drawn.real > 0)
+    cells, tree = np.array(np.unravel_index(filled, (bins,) * features)), leaves(0, 1)
+    for depth in range(max_depth):
+        totals = np.zeros((features, len(tree) * bins), complex)
+        _add_cells(totals, cells, drawn[filled], tree, depth)
+        size, tree = len(tree), _split(totals, tree, features, bins)
+        if len(tree) == size:
+            break
+    return tree
 
 
 def split_leaves(parts: pa.Table, tree: np.ndarray, features: int, bins: int) -> np.ndarray:
-    """The tree with each leaf cut where its squared error falls most, if it falls anywhere."""
-    totals = np.zeros(features * len(tree) * bins, complex)
+    """One more level of a tree, from its :func:`partial_histograms`."""
+    return _split(_summed(parts, features * len(tree) * bins), tree, features, bins)
+
+
+def _histogram(tree: int, slots: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+    packed = {"slots": [slots.astype(np.int32).tobytes()], "totals": [totals.tobytes()]}
+    return pa.record_batch({"tree": [tree], **packed})
+
+
+def _summed(parts: pa.Table, size: int) -> np.ndarray:
+    totals = np.zeros(size, complex)
     for slots, part in zip(parts["slots"], parts["totals"]):
         slots = np.frombuffer(slots.as_buffer(), np.int32)
         totals[slots] += np.frombuffer(part.as_buffer(), complex)
+    return totals
+
+
+def _split(totals: np.ndarray, tree: np.ndarray, features: int, bins: int) -> np.ndarray:
+    """The tree with each leaf cut where its squared error falls most, if it falls anywhere."""
     totals = totals.reshape(features, len(tree), bins).swapaxes(0, 1)
     reached = np.flatnonzero(totals[:, 0].any(axis=1))
     below = totals[reached].cumsum(axis=2)
@@ -103,15 +141,26 @@ class _Block:
         self._samples = bootstrap_draws(seed, block, len(self._rows))
         self.cells = np.frombuffer(cells, np.int32).reshape(len(self._starts), -1).T.copy()
 
-    def leaves(self, tree: np.ndarray, depth: int) -> np.ndarray:
-        """The leaf that each cell reaches."""
-        place, node = np.arange(len(self._starts)), np.zeros(1, np.intp)
-        left, column, limit = tree["left"].copy(), tree["feature"] * len(place), tree["bin"].copy()
-        for _ in range(depth):
-            node = left[node] + (self.cells.ravel()[column[node] + place] > limit[node])
-        return node
-
-    def add_next_sample(self, totals: np.ndarray, first_slots: np.ndarray) -> None:
-        drawn = np.add.reduceat(next(self._samples) * self._rows, self._starts)
-        for feature_totals, cell_bins in zip(totals, self.cells):
-            np.add.at(feature_totals, first_slots + cell_bins, drawn)
+    def next_sample(self) -> np.ndarray:
+        """What the next tree draws from each cell."""
+        return np.add.reduceat(next(self._samples) * self._rows, self._starts)
+
+
+def _block_groups(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[list[_Block]]:
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCKS_AT_ONCE):
+            rows = batch.slice(start, _BLOCKS_AT_ONCE).to_pylist()
+            yield [_Block(**row, seed=seed) for row in rows]
+
+
+def _add_cells(
+    totals: np.ndarray, cells: np.ndarray, drawn: np.ndarray, tree: np.ndarray, depth: int
+) -> None:
+    """Add what was drawn from each cell to the histograms of the leaf that it reaches."""
+    place, node = np.arange(len(drawn)), np.zeros(1, np.intp)
+    left, column, limit = tree["left"].copy(), tree["feature"] * len(place), tree["bin"].copy()
+    for _ in range(depth):
+        node = left[node] + (cells.ravel()[column[node] + place] > limit[node])
+    first_slots = node * (totals.shape[1] // len(tree))
+    for feature_totals, cell_bins in zip(totals, cells):
+        np.add.at(feature_totals, first_slots + cell_bins, drawn)

@@ -4,13 +4,16 @@ MLlib caches a count for every row and tree, and walks every row down every tree
 This job fits the same kind of model: quantile bins, a Poisson draw for every row and tree, and the
 cut of least variance over all features. But it stores a row as its label alone, and draws the same
 samples again for each level. Tasks sum histograms, which meet by tree to choose the next cuts.
+
+With few features, the bins form a small grid however many rows there are. Then one pass sums each
+tree's draws by cell of that grid, and all levels are grown from these sums.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROWS_PER_TASK, _FEWEST_TASKS = 1_000_000, 24
 _ROWS_PER_LANE = 100_000
 _QUANTILES_PER_BIN = 16
+# The most cells of a grid that one task holds whole.
+GRID_CELLS = 1 << 16
 
 
 def grow_trees(
@@ -37,14 +42,10 @@ def grow_trees(
 ) -> DataFrame:
     """The nodes of a forest that is fitted on all ``count`` of ``rows(*features, label)``."""
     cuts = _candidate_cuts(rows, features, forest.bins)
-    trees = [histograms.leaves(0, 1)] * forest.trees
+    grow = _grow_from_grid if forest.bins ** len(features) <= GRID_CELLS else _grow_by_levels
     with scratch_scope():
         blocks = materialize(_blocks(rows, features, cuts, count), "blocks")
-        for depth in range(forest.max_depth):
-            size = sum(map(len, trees))
-            trees = _grow_level(blocks, trees, depth, len(features), forest.bins, forest.seed)
-            if sum(map(len, trees)) == size:
-                break
+        trees = grow(blocks, len(features), forest)
     return rows.sparkSession.createDataFrame(_node_table(trees, cuts))
 
 
@@ -126,28 +127,54 @@ def _blocks(
     )
 
 
+def _grow_from_grid(blocks: DataFrame, features: int, forest: ForestSettings) -> list[np.ndarray]:
+    trees, seed, max_depth, bins = forest.trees, forest.seed, forest.max_depth, forest.bins
+    return _sum_and_grow(
+        blocks,
+        lambda batches: histograms.partial_cell_totals(batches, trees, bins, seed),
+        lambda parts, _: histograms.whole_tree(parts, features, bins, max_depth),
+    )
+
+
+def _grow_by_levels(blocks: DataFrame, features: int, forest: ForestSettings) -> list[np.ndarray]:
+    trees = [histograms.leaves(0, 1)] * forest.trees
+    for depth in range(forest.max_depth):
+        size = sum(map(len, trees))
+        trees = _grow_level(blocks, trees, depth, features, forest.bins, forest.seed)
+        if sum(map(len, trees)) == size:
+            break
+    return trees
+
+
 def _grow_level(
     blocks: DataFrame, trees: list[np.ndarray], depth: int, features: int, bins: int, seed: int
 ) -> list[np.ndarray]:
-    context = blocks.sparkSession.sparkContext
-    shared = context.broadcast(trees)
+    shared = blocks.sparkSession.sparkContext.broadcast(trees)
+    trees = _sum_and_grow(
+        blocks,
+        lambda batches: histograms.partial_histograms(batches, shared.value, depth, bins, seed),
+        lambda parts, number: histograms.split_leaves(parts, shared.value[number], features, bins),
+    )
+    shared.unpersist()
+    return trees
 
-    def summed(batches):
-        return histograms.partial_histograms(batches, shared.value, depth, bins, seed)
+
+def _sum_and_grow(
+    blocks: DataFrame, summed: Callable, grow: Callable[[pa.Table, int], np.ndarray]
+) -> list[np.ndarray]:
+    """One pass over the blocks, whose sums meet by tree."""
 
     def grown(parts: pa.Table) -> pa.Table:
         number = parts["tree"][0].as_py()
-        tree = histograms.split_leaves(parts, shared.value[number], features, bins)
-        return pa.table({"tree": [number], "nodes": [tree.tobytes()]})
+        return pa.table({"tree": [number], "nodes": [grow(parts, number).tobytes()]})
 
     level = (
         blocks.mapInArrow(summed, histograms.HISTOGRAM)
-        .repartition(context.defaultParallelism, "tree")
+        .repartition(blocks.sparkSession.sparkContext.defaultParallelism, "tree")
         .groupBy("tree")
         .applyInArrow(grown, "tree bigint, nodes binary")
         .collect()
     )
-    shared.unpersist()
     return [np.frombuffer(nodes, histograms.NODE) for _, nodes in sorted(level)]
 
 

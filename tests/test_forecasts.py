@@ -10,7 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.forecasting import failures, fleet, fleet_model, histograms, pair_models
+from gaugeline.forecasting import (
+    failures,
+    fleet,
+    fleet_model,
+    histograms,
+    large_forest,
+    pair_models,
+)
 from gaugeline.forecasting.examples import training_rows, with_window_features
 from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.forecasting.trees import forest_predictions
@@ -225,6 +232,26 @@ def test_a_long_history_is_fitted_without_caching_bootstrap_samples(spark, monke
     assert list(drawn) == pytest.approx([300_000] * 5, rel=0.01)
 
 
+def test_two_features_take_one_pass_for_the_trees_that_a_pass_per_level_gives(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("id % 20 / 2 AS temp", "id % 7 / 2 AS aux", "sin(id) label")
+    map_in_arrow, passes = type(rows).mapInArrow, []
+
+    def counted(blocks, function, schema):
+        passes.append(schema)
+        return map_in_arrow(blocks, function, schema)
+
+    def nodes():
+        grown = large_forest.grow_trees(rows, ("temp", "aux"), 6000, SMALL_FOREST)
+        return np.array(sorted_values(grown))
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counted)
+    at_once = nodes()
+    assert passes.count(histograms.HISTOGRAM) == 1
+    monkeypatch.setattr(large_forest, "GRID_CELLS", 0)
+    assert at_once == pytest.approx(nodes())
+    assert passes.count(histograms.HISTOGRAM) == 1 + SMALL_FOREST.max_depth
+
+
 def test_window_features_reach_across_blocks(spark, awkward_dir):
     split = training_rows(*read_tables(spark, awkward_dir, READINGS, SENSOR_PAIRS))
     tested = with_window_features(split, block_rows=3).where("is_test")
