@@ -13,7 +13,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.forecasting.large_forest import grow_trees, save_trees
+from gaugeline.forecasting.large_forest import grid_cuts, grow_trees, save_trees
+from gaugeline.forecasting.prediction_grid import Cuts, PredictionGrid
 from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.runtime import scratch_folder, scratch_scope
 from gaugeline.sources.folder import Folder
@@ -44,11 +45,13 @@ class _Regressor(RandomForestRegressor):
 
 def _fit_without_cache(
     rows: DataFrame, features: Sequence[str], count: int, settings: ForestSettings
-) -> _Forest:
+) -> tuple[_Forest, Cuts | None]:
     with scratch_scope():
         location = f"{scratch_folder(rows.sparkSession, 'trees')}/forest"
-        save_trees(grow_trees(rows, features, count, settings), len(features), settings, location)
-        return _load_forest(rows.sparkSession, location).setPredictionCol("predicted")
+        nodes = grow_trees(rows, features, count, settings)
+        save_trees(nodes, len(features), settings, location)
+        forest = _load_forest(rows.sparkSession, location).setPredictionCol("predicted")
+        return forest, grid_cuts(nodes, len(features))
 
 
 def _load_forest(spark: SparkSession, location: str) -> _Forest:
@@ -68,7 +71,8 @@ class FleetModel:
     """The forest learns each label's distance from the mean label.
 
     So a tree whose bootstrap sample came out empty, as happens with a handful of examples, predicts
-    that mean, and predictions lie within the labels' range at every size.
+    that mean, and predictions lie within the labels' range at every size. A forest of a long history
+    and few features has a ``grid``, in which its predictions are looked up.
     """
 
     features: Sequence[str]
@@ -76,6 +80,7 @@ class FleetModel:
     mean: float
     highest: float
     forest: RandomForestRegressionModel
+    grid: PredictionGrid | None = None
 
     @classmethod
     def fit(
@@ -87,8 +92,8 @@ class FleetModel:
             settings = replace(settings, max_depth=_DEEPEST)
         if count >= _CACHED_ROWS:
             centred = rows.select(*features, (F.col(label) - mean).alias("label"))
-            forest = _fit_without_cache(centred, features, count, settings)
-            return cls(features, lowest, mean, highest, forest)
+            forest, cuts = _fit_without_cache(centred, features, count, settings)
+            return cls(features, lowest, mean, highest, forest)._with_grid(rows.sparkSession, cuts)
         rows = rows.select(*features, label).repartition(_TASKS)
         # In a fixed order, a task that is run again draws the same bootstrap sample.
         rows = rows.sortWithinPartitions(*features, label)
@@ -107,17 +112,28 @@ class FleetModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FleetModel:
         fields = json.loads(Folder(spark, location).read_text("model.json"))
-        return cls(**fields, forest=_load_forest(spark, f"{location}/forest"))
+        cuts = fields.pop("cuts", None)
+        model = cls(**fields, forest=_load_forest(spark, f"{location}/forest"))
+        return model._with_grid(spark, cuts)
 
     def save(self, spark: SparkSession, models_dir: str) -> str:
         """Save to a new subfolder and return it. Its ``forest`` is an ordinary MLlib model."""
         folder = Folder(spark, f"{models_dir}/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
         fields = dict(vars(self))
         fields.pop("forest").save(f"{folder.location}/forest")
+        if grid := fields.pop("grid"):
+            fields["cuts"] = grid.cuts
         folder.publish_text("model.json", json.dumps(fields))
         return folder.location
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        if self.grid:
+            return self.grid.predict(rows)
         scored = self.forest.transform(assemble_features(rows, self.features)).drop("features")
         predicted = F.least(F.col("predicted") + self.mean, F.lit(self.highest))
         return scored.withColumn("predicted", F.greatest(predicted, F.lit(self.lowest)))
+
+    def _with_grid(self, spark: SparkSession, cuts: Cuts | None) -> FleetModel:
+        if cuts is None:
+            return self
+        return replace(self, grid=PredictionGrid.of(spark, self.features, cuts, self.predict))

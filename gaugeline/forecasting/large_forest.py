@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Callable, Sequence
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,25 @@ def save_trees(nodes: DataFrame, features: int, forest: ForestSettings, location
     spark.range(0, 1, 1, 1).select(F.lit(text)).write.text(f"{location}/metadata")
 
 
+def with_bins(
+    rows: DataFrame, features: Sequence[str], cuts: Sequence[Sequence[float]], names: list[str]
+) -> DataFrame:
+    """Add, under ``names``, how many of its cuts lie below each feature."""
+    # A bucket excludes its upper end, while a value on a cut belongs to the lower side.
+    splits = [[-np.inf, *np.nextafter(places, np.inf).tolist(), np.inf] for places in cuts]
+    binning = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=names)
+    return binning.transform(rows).withColumns({name: F.col(name).cast("int") for name in names})
+
+
+def grid_cuts(nodes: DataFrame, features: int) -> list[list[float]] | None:
+    """Each feature's thresholds in the trees; None if they make more than ``GRID_CELLS`` cells."""
+    used = nodes.where("`left` != id").groupBy("feature").agg(F.collect_set("threshold"))
+    thresholds = dict(used.collect())
+    # Binning needs a cut, and any will do for a feature that no tree uses.
+    cuts = [sorted(thresholds.get(feature, [0.0])) for feature in range(features)]
+    return cuts if prod(len(places) + 1 for places in cuts) <= GRID_CELLS else None
+
+
 def _candidate_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> list[np.ndarray]:
     """For each feature, the midpoints that part its values into up to ``bins`` similar shares."""
     steps = _QUANTILES_PER_BIN * bins
@@ -110,11 +130,8 @@ def _blocks(
     A cell stays together unless it is crowded; then its rows are dealt out over several lanes.
     """
     names = [f"{feature}_bin" for feature in features]
-    # A bucket excludes its upper end, while a value on a cut belongs to the lower side.
-    splits = [[-np.inf, *np.nextafter(places, np.inf).tolist(), np.inf] for places in cuts]
-    binning = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=names)
     tasks = _FEWEST_TASKS + count // _ROWS_PER_TASK
-    binned = binning.transform(rows).withColumns({name: F.col(name).cast("int") for name in names})
+    binned = with_bins(rows, features, cuts, names)
     lanes = binned.groupBy(*names).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("lanes"))
     crowded = materialize(lanes.where("lanes > 1"), "crowded")
     return (

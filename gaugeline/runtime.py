@@ -24,7 +24,7 @@ MANY_SMALL_FILES = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
-# No table here has a fixed size, so no join carries a broadcast hint. Spark broadcasts a side only
+# No input table has a fixed size, so none carries a broadcast hint. Spark broadcasts a side only
 # when it measures below its threshold; beyond that, skew handling splits a hot key's partition.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",

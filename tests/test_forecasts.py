@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -252,6 +253,26 @@ def test_two_features_take_one_pass_for_the_trees_that_a_pass_per_level_gives(sp
     assert passes.count(histograms.HISTOGRAM) == 1 + SMALL_FOREST.max_depth
 
 
+def test_looked_up_predictions_are_the_forests_own_on_and_beside_every_cut(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(fleet_model, "_CACHED_ROWS", 0)
+    rows = spark.range(6000).selectExpr("id % 20 / 1 AS temp", "id % 7 / 1 AS aux", "id")
+    rows = rows.withColumn("temp_next", F.expr("temp * aux + sin(id)"))
+    location = training.save_fleet_model(rows, str(tmp_path), ForestSettings(trees=5, max_depth=8))
+    model = training.load_fleet_model(spark, location)
+    halves = np.arange(-1, 21, 0.5)
+    axis = [-np.inf, *halves, *np.nextafter(halves, 99), *np.nextafter(halves, -99), np.inf]
+    temp, aux = (side.ravel() for side in np.meshgrid(axis, axis))
+    probes = spark.createDataFrame(pa.table({"temp": temp, "aux": aux}))
+    with monkeypatch.context() as patch:
+        patch.setattr(fleet_model._Forest, "transform", lambda *_: pytest.fail("Trees walked"))
+        looked_up = model.predict(probes)
+    assert looked_up.columns == ["temp", "aux", "predicted"]
+    walked = replace(model, grid=None).predict(probes)
+    assert sorted(looked_up.collect()) == sorted(walked.collect())
+
+
 def test_window_features_reach_across_blocks(spark, awkward_dir):
     split = training_rows(*read_tables(spark, awkward_dir, READINGS, SENSOR_PAIRS))
     tested = with_window_features(split, block_rows=3).where("is_test")
