@@ -110,6 +110,28 @@ def test_a_rule_of_300_steps_is_learned_exactly_even_beside_one_very_common_valu
     assert len(set(predictions(spark, rows, probes, forest=ForestSettings(trees=5, bins=7)))) <= 7
 
 
+def test_short_histories_get_no_knots_and_the_predictions_that_knots_give(spark, monkeypatch):
+    draw, forest = np.random.default_rng(0), ForestSettings(trees=5, bins=40)
+
+    def points(pair, count, step):
+        return [(pair, *point) for point in (draw.integers(0, 60, (count, 2)) * step).tolist()]
+
+    rows = points(1, 40, 1.0) + points(2, 300, 1.0) + points(3, 9, 1.0)
+    rows = [(*row, draw.normal()) for row in rows]
+    probes = points(1, 40, 1.5) + points(2, 40, 1.5) + [(3, np.inf, 1.0), (4, 1.0, 1.0)]
+    knots, binned = pair_models._knots, set()
+
+    def recorded(train, bins):
+        binned.update(row.pair_id for row in train.collect())
+        return knots(train, bins)
+
+    monkeypatch.setattr(pair_models, "_knots", recorded)
+    predicted = predictions(spark, rows, probes, forest=forest)
+    assert binned == {2, 3}
+    monkeypatch.setattr(pair_models, "_pairs_to_bin", lambda split, _: split.select("pair_id"))
+    assert predicted == predictions(spark, rows, probes, forest=forest)
+
+
 def test_pair_forests_beat_the_mean_label(spark, medium_dir):
     report = forecasts.train_pair_forecasts(spark, medium_dir).toArrow()
     assert_matches_sql(report, medium_dir, forecasts_sql.PAIR_TRAINING_STATUS)
