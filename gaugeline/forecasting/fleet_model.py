@@ -5,14 +5,15 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.forecasting.batch_scoring import forest_prediction
 from gaugeline.forecasting.large_forest import grid_cuts, grow_trees, save_trees
 from gaugeline.forecasting.prediction_grid import Cuts, PredictionGrid
 from gaugeline.forecasting.settings import ForestSettings
@@ -45,13 +46,13 @@ class _Regressor(RandomForestRegressor):
 
 def _fit_without_cache(
     rows: DataFrame, features: Sequence[str], count: int, settings: ForestSettings
-) -> tuple[_Forest, Cuts | None]:
+) -> tuple[_Forest, DataFrame]:
     with scratch_scope():
         location = f"{scratch_folder(rows.sparkSession, 'trees')}/forest"
         nodes = grow_trees(rows, features, count, settings)
         save_trees(nodes, len(features), settings, location)
         forest = _load_forest(rows.sparkSession, location).setPredictionCol("predicted")
-        return forest, grid_cuts(nodes, len(features))
+        return forest, nodes
 
 
 def _load_forest(spark: SparkSession, location: str) -> _Forest:
@@ -71,8 +72,9 @@ class FleetModel:
     """The forest learns each label's distance from the mean label.
 
     So a tree whose bootstrap sample came out empty, as happens with a handful of examples, predicts
-    that mean, and predictions lie within the labels' range at every size. A forest of a long history
-    and few features has a ``grid``, in which its predictions are looked up.
+    that mean, and predictions lie within the labels' range at every size. A forest of a long
+    history and few features has a ``grid``, in which its predictions are looked up. With many
+    features, fitting gives it the column ``batched``, which computes them in batches.
     """
 
     features: Sequence[str]
@@ -81,6 +83,7 @@ class FleetModel:
     highest: float
     forest: RandomForestRegressionModel
     grid: PredictionGrid | None = None
+    batched: Column | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -92,8 +95,11 @@ class FleetModel:
             settings = replace(settings, max_depth=_DEEPEST)
         if count >= _CACHED_ROWS:
             centred = rows.select(*features, (F.col(label) - mean).alias("label"))
-            forest, cuts = _fit_without_cache(centred, features, count, settings)
-            return cls(features, lowest, mean, highest, forest)._with_grid(rows.sparkSession, cuts)
+            forest, nodes = _fit_without_cache(centred, features, count, settings)
+            model = cls(features, lowest, mean, highest, forest)
+            if cuts := grid_cuts(nodes, len(features)):
+                return model._with_grid(rows.sparkSession, cuts)
+            return replace(model, batched=forest_prediction(nodes, features))
         rows = rows.select(*features, label).repartition(_TASKS)
         # In a fixed order, a task that is run again draws the same bootstrap sample.
         rows = rows.sortWithinPartitions(*features, label)
@@ -120,6 +126,7 @@ class FleetModel:
         """Save to a new subfolder and return it. Its ``forest`` is an ordinary MLlib model."""
         folder = Folder(spark, f"{models_dir}/{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
         fields = dict(vars(self))
+        del fields["batched"]
         fields.pop("forest").save(f"{folder.location}/forest")
         if grid := fields.pop("grid"):
             fields["cuts"] = grid.cuts
@@ -129,7 +136,10 @@ class FleetModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         if self.grid:
             return self.grid.predict(rows)
-        scored = self.forest.transform(assemble_features(rows, self.features)).drop("features")
+        if self.batched is not None:
+            scored = rows.withColumn("predicted", self.batched)
+        else:
+            scored = self.forest.transform(assemble_features(rows, self.features)).drop("features")
         predicted = F.least(F.col("predicted") + self.mean, F.lit(self.highest))
         return scored.withColumn("predicted", F.greatest(predicted, F.lit(self.lowest)))
 

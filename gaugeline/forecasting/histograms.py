@@ -7,7 +7,7 @@ up first and the cell walks down each tree once.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from math import exp, factorial
+from math import exp, factorial, inf
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ NODE = np.dtype(
 _BEYOND_ALL_BINS = np.iinfo(np.int64).max
 _NO_GAIN = 1e-14
 _BLOCKS_AT_ONCE = 128
+_LEVELS_IN_A_WORD = 6
 
 # How often a row enters a bootstrap sample (Poisson with mean 1), by a uniform 16-bit number.
 _DRAWS = np.searchsorted(
@@ -60,8 +61,9 @@ def partial_histograms(
     for blocks in _block_groups(batches, seed):
         for number, tree in enumerate(trees):
             totals = np.zeros((len(blocks[0].cells), len(tree) * bins), complex)
+            finder = LeafFinder(tree, len(totals), bins, depth)
             for block in blocks:
-                _add_cells(totals, block.cells, block.next_sample(), tree, depth)
+                _add_cells(totals, block.cells, block.next_sample(), finder, bins)
             slots = np.flatnonzero(totals.real > 0)
             yield _histogram(number, slots, totals.take(slots))
 
@@ -85,9 +87,9 @@ def whole_tree(parts: pa.Table, features: int, bins: int, max_depth: int) -> np.
     drawn = _summed(parts, bins**features)
     filled = np.flatnonzero(drawn.real > 0)
     cells, tree = np.array(np.unravel_index(filled, (bins,) * features)), leaves(0, 1)
-    for depth in range(max_depth):
+    for _ in range(max_depth):
         totals = np.zeros((features, len(tree) * bins), complex)
-        _add_cells(totals, cells, drawn[filled], tree, depth)
+        _add_cells(totals, cells, drawn[filled], LeafFinder(tree, features, bins), bins)
         size, tree = len(tree), _split(totals, tree, features, bins)
         if len(tree) == size:
             break
@@ -153,14 +155,47 @@ def _block_groups(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[list
             yield [_Block(**row, seed=seed) for row in rows]
 
 
+class LeafFinder:
+    """Takes cells to their leaves in one tree, or to their nodes at ``depth``.
+
+    The ways through the top levels are the bits of a word. Each feature's bin rules out the ways
+    below the cuts that it exceeds, and a cell takes the lowest that is left. From there it walks.
+    """
+
+    def __init__(self, tree: np.ndarray, features: int, bins: int, depth: float = inf):
+        self._left, self._feature, self._bin = (tree[n].copy() for n in ("left", "feature", "bin"))
+        is_cut = self._left != np.arange(len(tree))
+        children = np.column_stack((self._left, self._left + is_cut))
+        levels, nodes = 0, np.zeros(1, np.intp)
+        while levels < depth and is_cut[nodes].any():
+            levels, nodes = levels + 1, children[nodes[is_cut[nodes]]].ravel()
+        top = min(levels, _LEVELS_IN_A_WORD)
+        self._steps, self._exits = levels - top, np.zeros(1, np.intp)
+        ruled_out = np.zeros((features, bins), np.uint64)
+        for level in range(top):
+            ways = 1 << (top - level - 1)
+            for place in np.flatnonzero(is_cut[self._exits]).tolist():
+                node, lower = self._exits[place], ((1 << ways) - 1) << (2 * place * ways)
+                ruled_out[self._feature[node], self._bin[node] + 1 :] |= np.uint64(lower)
+            self._exits = children[self._exits].ravel()
+        self._open = [(feature, ~own) for feature, own in enumerate(ruled_out) if own.any()]
+
+    def leaves(self, cells: np.ndarray) -> np.ndarray:
+        count = cells.shape[1]
+        ways, place = np.full(count, ~np.uint64(0)), np.arange(count)
+        for feature, by_bin in self._open:
+            ways &= by_bin.take(cells[feature], mode="wrap")
+        node = self._exits.take(np.bitwise_count(~ways & (ways - 1)), mode="wrap")
+        for _ in range(self._steps):
+            is_above = cells.ravel()[(self._feature * count)[node] + place] > self._bin[node]
+            node = self._left[node] + is_above
+        return node
+
+
 def _add_cells(
-    totals: np.ndarray, cells: np.ndarray, drawn: np.ndarray, tree: np.ndarray, depth: int
+    totals: np.ndarray, cells: np.ndarray, drawn: np.ndarray, finder: LeafFinder, bins: int
 ) -> None:
     """Add what was drawn from each cell to the histograms of the leaf that it reaches."""
-    place, node = np.arange(len(drawn)), np.zeros(1, np.intp)
-    left, column, limit = tree["left"].copy(), tree["feature"] * len(place), tree["bin"].copy()
-    for _ in range(depth):
-        node = left[node] + (cells.ravel()[column[node] + place] > limit[node])
-    first_slots = node * (totals.shape[1] // len(tree))
+    first_slots = finder.leaves(cells) * bins
     for feature_totals, cell_bins in zip(totals, cells):
         np.add.at(feature_totals, first_slots + cell_bins, drawn)

@@ -295,6 +295,24 @@ def test_looked_up_predictions_are_the_forests_own_on_and_beside_every_cut(
     assert sorted(looked_up.collect()) == sorted(walked.collect())
 
 
+@pytest.mark.parametrize("depth", [5, 9])
+def test_many_features_are_scored_in_batches_exactly_as_mllib_scores_them(
+    spark, monkeypatch, tmp_path, depth
+):
+    monkeypatch.setattr(fleet_model, "_CACHED_ROWS", 0)
+    draw, features = np.random.default_rng(0), list("abcdef")
+    columns = dict(zip(features, draw.integers(0, 30, (6, 3000)) / 1))
+    rows = spark.createDataFrame(pa.table(columns | {"temp_next": draw.normal(size=3000)}))
+    model = fleet.fit_fleet_forest(rows, features, ForestSettings(trees=8, max_depth=depth))
+    axis = [-np.inf, *np.arange(-1, 31, 0.5), np.inf]
+    probes = spark.createDataFrame(pa.table(dict(zip(features, draw.choice(axis, (6, 3000))))))
+    with monkeypatch.context() as patch:
+        patch.setattr(fleet_model._Forest, "transform", lambda *_: pytest.fail("Scored row by row"))
+        batched = model.predict(probes)
+    walked = training.load_fleet_model(spark, model.save(spark, str(tmp_path))).predict(probes)
+    assert sorted(batched.collect()) == sorted(walked.collect())
+
+
 def test_window_features_reach_across_blocks(spark, awkward_dir):
     split = training_rows(*read_tables(spark, awkward_dir, READINGS, SENSOR_PAIRS))
     tested = with_window_features(split, block_rows=3).where("is_test")
