@@ -11,6 +11,7 @@ import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,11 @@ _PADDING = " \t\r\v\f"
 # At a fixed width, a shingle is found without scanning its line.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 _SHINGLES_PER_ROW = 24
+# How many shingles of a line are expected under the ceiling below which its minima are sought.
+_UNDER_CEILING = 12
 _BLOCK_ROWS = 256
+# The 64-bit words of a bitmap in which each of a follower's changes flips one bit.
+_PARITIES = [f"parity_{n}" for n in range(16)]
 # A broadcast Bloom filter has at most four million words, however many keys it holds.
 _FILTER_WORD_BITS = 22
 
@@ -85,9 +90,8 @@ def deduplicate_lines(
 
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(doc_id, version, kept)``: the numbers of the lines that come first in their component."""
-    lines = _lines(docs)
-    signed = stored(_signed(lines, similarity), "lines")
-    copies = _near_copies(_candidates(signed, lines), similarity).select("id.*")
+    signed = _signed_lines(docs, similarity)
+    copies = _near_copies(_candidates(signed, docs), similarity).select("id.*")
     kept = signed.join(copies, [signed[name].eqNullSafe(copies[name]) for name in _PLACE], "anti")
     return kept.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept"))
 
@@ -100,6 +104,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").select(F.struct(*_PLACE).alias("id"), "line")
 
 
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the ``line`` to ``places(id, ...)``. Texts that have none of them are not split."""
+    texts = _sieved(docs.select("doc_id", "text"), places.select("id.doc_id"), "doc_id")
+    return _sparse_join(_lines(texts), places, "id")
+
+
 def _trimmed(line: Column) -> Column:
     """Trimming walks the whole line, so it is left to lines that start or end in a low byte."""
     raw, space = line.cast("binary"), F.lit(b" ")
@@ -107,9 +117,23 @@ def _trimmed(line: Column) -> Column:
     return F.when(is_bare, line).otherwise(F.btrim(line, F.lit(_PADDING)))
 
 
-def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The first place of each distinct line, with a ``number`` and the ``buckets`` of its bands.
 
+    A minimum is found faster if it seldom changes on the way, so each starts at a low ceiling. A
+    line with no shingle under that in some order, such as one that repeats itself, is signed again.
+    """
+    first = stored(_signed(_lines(docs), similarity, _UNDER_CEILING), "lines")
+    missed = first.where("NOT complete").select(F.struct(*_PLACE).alias("id"))
+    if missed.isEmpty():
+        return first
+    again = stored(_signed(_lines_at(docs, missed), similarity), "lines")
+    return first.where("complete").union(again.withColumn("number", F.bitwise_not("number")))
+
+
+def _signed(lines: DataFrame, similarity: LineSimilarity, under_ceiling: float = inf) -> DataFrame:
+    """Sign each distinct line. Its buckets are ``complete`` if no minimum stayed at the ceiling.
+
     Both aggregations start their key with the line's digest, so only the first one shuffles.
     """
     digest = {"digest": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")}
@@ -124,21 +148,25 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for n in range(_SHINGLES_PER_ROW)
     }
     minima = {
-        f"min_{n}": f"min(least({', '.join(map(order.format, shingles))}))"
+        f"min_{n}": f"min(least(ceiling, {', '.join(map(order.format, shingles))}))"
         for n, order in enumerate(_orders(similarity))
     }
     bands = (list(minima)[band :: similarity.bands] for band in range(similarity.bands))
+    share = under_ceiling * _CHAR_BYTES / (F.col("last") + 1)
+    ceiling = F.coalesce(((share - 0.5) * 2.0**64).try_cast("long"), F.lit((1 << 63) - 1))
     return (
         distinct.select(*digest, "id.*", F.encode("line", _ENCODING).alias("chars"))
         .withColumn("last", similarity.last_start(chars))
+        .withColumn("ceiling", ceiling)
         .withColumn("start", F.explode(starts))
-        .select(*key, *(shingle.alias(name) for name, shingle in shingles.items()))
-        .groupBy(*key)
+        .select(*key, "ceiling", *(shingle.alias(name) for name, shingle in shingles.items()))
+        .groupBy(*key, "ceiling")
         .agg(*(F.expr(minimum).alias(name) for name, minimum in minima.items()))
         .select(
             *_PLACE,
             F.monotonically_increasing_id().alias("number"),
             F.array(*(F.xxhash64(*band) for band in bands)).alias("buckets"),
+            (F.array_max(F.array(*minima)) < F.col("ceiling")).alias("complete"),
         )
     )
 
@@ -156,7 +184,7 @@ def _orders(similarity: LineSimilarity) -> Iterator[str]:
         yield f"shiftleft({{}} ^ {mask >> shift:d}L, {shift})"
 
 
-def _candidates(signed: DataFrame, lines: DataFrame) -> DataFrame:
+def _candidates(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """``(id, line, buckets, mates)`` of the lines that share a bucket, with only such buckets.
 
     ``mates`` counts the entries in them; it is highest for the line that others were derived from.
@@ -172,11 +200,16 @@ def _candidates(signed: DataFrame, lines: DataFrame) -> DataFrame:
         "sharing",
     )
     shared.remove()
-    return stored(_sparse_join(lines, sharing, "id").dropDuplicates(["id"]), "candidates")
+    return stored(_lines_at(docs, sharing).dropDuplicates(["id"]), "candidates")
 
 
 def _sparse_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """An inner join that shuffles only the ``rows`` which pass a Bloom filter of the other keys.
+    """An inner join that shuffles only the ``rows`` which pass a Bloom filter of the other keys."""
+    return _sieved(rows, few, key).join(few, key)
+
+
+def _sieved(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is among ``few``, and the odd other one that passes a Bloom filter.
 
     The filter is a table of 64-bit words, in each of which a key sets three bits.
     """
@@ -184,7 +217,7 @@ def _sparse_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {6 * n}) & 63))" for n in range(3))
     words = few.groupBy(F.expr(word).alias("word")).agg(F.bit_or(F.expr(bits)).alias("bits"))
     may_match = F.expr(f"word = {word} AND (({bits}) & ~bits) = 0")
-    return rows.join(F.broadcast(words), may_match, "left_semi").join(few, key)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
 
 
 def _near_copies(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -202,7 +235,9 @@ def _near_copies(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame
         .join(roots.toDF("leader", "leader_root"), "leader", "left")
         .withColumn("root", F.coalesce("root", "id"))
         .withColumn("settled", F.col("root") == F.coalesce("leader_root", "leader"))
-        .selectExpr("leader AS group", "id", "root", "settled", "buckets", "size", "changes")
+        .join(stored(_parities(followers), "parities"), "number")
+        .withColumnRenamed("leader", "group")
+        .select("group", "id", "root", "settled", "buckets", "size", "changes", *_PARITIES)
     )
     tiles = spread_over_tiles(members, F.lit(1 / _BLOCK_ROWS))
     return roots.union(connected_components(_links_in_tiles(tiles, similarity))).select("id")
@@ -230,11 +265,25 @@ def _followers(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("size", F.col("leader_size") + F.size("added") - F.size("lost"))
         .withColumn("changes", F.concat("added", "lost"))
         .drop("own", "led", "added", "lost")
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
+def _parities(followers: DataFrame) -> DataFrame:
+    """Each follower's bitmap. Two followers differ in at least as many shingles as bits."""
+    change = F.col("change")
+    word, bit = F.pmod(change, len(_PARITIES)), F.expr("shiftleft(1L, int(change >>> 58))")
+    flips = followers.select("number", F.explode_outer("changes").alias("change"))
+    flips = flips.select("number", word.alias("word"), bit.alias("bit"))
+    words = (F.expr(f"bit_xor(IF(word = {n}, bit, 0)) {name}") for n, name in enumerate(_PARITIES))
+    return flips.groupBy("number").agg(*words)
+
+
 def _links_in_tiles(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Pairs of roots to unite. Lines are verified inside the join, so only links leave it."""
+    """Pairs of roots to unite. Lines are verified inside the join, so only links leave it.
+
+    Their changes are intersected only if their bitmaps leave room for a link.
+    """
     one = tiles.where("block = low_block").alias("one")
     other = tiles.where("block = high_block").alias("other")
     same_tile = [F.col(f"one.{name}") == F.col(f"other.{name}") for name in TILE]
@@ -245,8 +294,10 @@ def _links_in_tiles(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     changes = F.col("one.changes"), F.col("other.changes")
     unshared = sum(map(F.size, changes)) - 2 * F.size(F.array_intersect(*changes))
-    is_linked = similarity.links(F.col("one.size") + F.col("other.size"), unshared)
-    return one.join(other, [*same_tile, is_due, is_linked]).select(
+    flipped = F.expr(" + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _PARITIES))
+    sizes = F.col("one.size") + F.col("other.size")
+    may_link, is_linked = similarity.links(sizes, flipped), similarity.links(sizes, unshared)
+    return one.join(other, [*same_tile, may_link, is_due, is_linked]).select(
         F.col("one.root").alias("one"), F.col("other.root").alias("other")
     )
 

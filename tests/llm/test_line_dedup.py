@@ -4,7 +4,10 @@ import random
 import string
 from collections import Counter
 
-from gaugeline.llm.line_dedup import deduplicate_lines
+from pyspark.sql import functions as F
+
+from gaugeline.llm import line_dedup
+from gaugeline.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tests.llm.corpus import (
     all_links,
     by_id,
@@ -47,6 +50,25 @@ def test_short_lines_right_at_the_threshold_are_nearly_all_found(spark):
     assert sum(row.n_removed for row in deduplicate_lines(docs).collect()) >= 975
 
 
+def test_lines_that_share_only_a_passage_are_told_apart_without_intersecting(spark, monkeypatch):
+    rng = random.Random(0)
+    passage, *endings = ("".join(rng.choices(string.ascii_letters, k=300)) for _ in range(60))
+    lines = [passage + ending[:100] for ending in endings]
+    refused = F.raise_error("Changes intersected").cast("array<bigint>")
+    monkeypatch.setattr(F, "array_intersect", lambda one, other: F.concat(one, other, refused))
+    found = by_id(deduplicate_lines(documents(spark, enumerate(lines))))
+    assert {doc: row.text for doc, row in found.items()} == dict(enumerate(lines))
+
+
+def test_a_ceiling_changes_no_signature_even_of_lines_that_repeat_themselves(spark):
+    lines = [prose(n, 1 + n) for n in range(100)] + [f"{n} - " * 200 for n in range(20)]
+    docs = documents(spark, [*enumerate(lines), (None, "=" * 500), (999, lines[-1])])
+    plain = line_dedup._signed(line_dedup._lines(docs), LineSimilarity()).collect()
+    signed = line_dedup._signed_lines(docs, LineSimilarity()).collect()
+    assert len({row.number for row in signed}) == len(signed) == len(lines) + 1
+    assert {row.doc_id: row.buckets for row in signed} == {row.doc_id: row.buckets for row in plain}
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(0, 40_000), "\n".join(map(str, range(20_000)))
     rows = [(1, None), (2, ""), (3, "é\n\n \nb\né"), (4, " é\r\nc\n"), (5, "d"), (5, "d")]
