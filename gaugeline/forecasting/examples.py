@@ -36,8 +36,9 @@ def with_next_value(paired: DataFrame) -> DataFrame:
 
     Also adds the row's ``ordinal`` in its pair, from 0, and the pair's ``n_examples``. Rows are
     sorted day by day; only a count and the first row of each day are compared across days.
+    Rows that bring the ``day`` of their minute, and are dealt by it, are not shuffled for that.
     """
-    dated = paired.withColumn("day", F.to_date("minute"))
+    dated = paired if "day" in paired.columns else paired.withColumn("day", F.to_date("minute"))
     pair, n = Window.partitionBy("pair_id"), F.col("n")
     point = F.struct("minute", "temp")
     days = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import mean_of_totals
@@ -13,7 +13,7 @@ from gaugeline.operators.reports import asset_totals
 from gaugeline.runtime import concurrently, frees_scratch, materialize
 from gaugeline.schemas import ASSETS, READINGS, REJECTED_READINGS, SENSORS, Table
 from gaugeline.sources.footprint import Footprint
-from gaugeline.sources.store import Store, Transaction
+from gaugeline.sources.store import Store, Transaction, all_revisions, deal_by_time
 
 CLEAN_READINGS = Table(
     "clean_readings",
@@ -115,14 +115,27 @@ def accumulate(
     """Add ``increments`` to a table of totals; return the changed rows and their footprint.
 
     Only the hours and keys that the increments touch are read, and only changed rows are written.
+    A key may have several increments. One shuffle serves to add them up, to find each key's stored
+    total and to lay out the files.
     """
     key = list(table.upsert_key)
     increments = materialize(increments.select(*table.columns), "increments")
     touched = Footprint.of(increments, table.time_column, key[0])
-    stored = transaction.read_around(table, touched).join(increments, key, "left_semi")
-    sums = [F.sum(name).alias(name) for name in table.columns if name not in key]
-    totals = stored.unionByName(increments).groupBy(*key).agg(*sums)
-    return transaction.upsert(table, totals), touched
+    stored = transaction.read_around(table, touched, all_revisions)
+    is_increment = F.col("revision").isNull()
+
+    def total(name: str) -> Column:
+        earlier = F.max_by(F.when(F.expr("withdrawn IS NOT TRUE"), F.col(name)), "revision")
+        added = F.sum(F.when(is_increment, F.col(name)))
+        return F.coalesce(earlier + added, earlier, added).alias(name)
+
+    sums = (total(name) for name in table.columns if name not in key)
+    totals = (
+        deal_by_time(stored.unionByName(increments, allowMissingColumns=True), table)
+        .groupBy("_task", *key)
+        .agg(*sums, F.bool_or(is_increment).alias("changed"))
+    )
+    return transaction.upsert(table, totals.where("changed"), dealt=True), touched
 
 
 def _hourly_totals(transaction: Transaction, readings: DataFrame) -> DataFrame:

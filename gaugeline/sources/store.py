@@ -21,11 +21,13 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import hour_number
+from gaugeline.functions.clock import bucket_start, hour_number, instant
 from gaugeline.operators.readings import narrow_readings
 from gaugeline.operators.selection import covering_ranges, within
 from gaugeline.runtime import scratch_folder
@@ -38,6 +40,10 @@ _DAY = "on_day"
 # Parquet statistics skip pages by this integer, which they do not by a zone-less time.
 _HOUR = "in_hour"
 _REVISION_TYPES = {"revision": "bigint", "withdrawn": "boolean"}
+_ROWS_PER_TASK = 250_000
+
+# Chooses among the stored revisions of a table's rows.
+Resolver = Callable[[DataFrame, Table], DataFrame]
 
 # For each session that follows a store, the store's location and what to do after its commits.
 _followers: dict[SparkSession, tuple[str, Callable[[], None]]] = {}
@@ -83,12 +89,19 @@ class Snapshot:
         return self.entries.get(table.name) or Entry(table)
 
     def read(
-        self, table: Table, days: Collection[date] | None = None, since: date | None = None
+        self,
+        table: Table,
+        days: Collection[date] | None = None,
+        since: date | None = None,
+        resolve: Resolver | None = None,
     ) -> DataFrame:
         """A table's rows; none if it was never written.
 
         With ``days`` or ``since``, only those calendar days are returned and no other day's files
         are opened. A filter alone would not do that: Spark skips no row groups on zone-less times.
+
+        Finding the current revisions costs a shuffle. A caller that shuffles the rows anyway can
+        share it by giving :func:`all_revisions` or :func:`current_by_day` as ``resolve``.
         """
 
         def is_wanted(text: str) -> bool:
@@ -103,12 +116,17 @@ class Snapshot:
                 rows = rows.where(F.to_date(table.time_column).isin(list(days)))
             if since is not None:
                 rows = rows.where(F.to_date(table.time_column) >= since)
+        if resolve:
+            return resolve(rows, table)
         return _current_rows(rows, table).select(*table.columns)
 
-    def read_around(self, table: Table, touched: Footprint) -> DataFrame:
+    def read_around(
+        self, table: Table, touched: Footprint, resolve: Resolver | None = None
+    ) -> DataFrame:
         """The rows that a batch can concern, and perhaps a few more.
 
         Only the files of its days are opened, and of those only the pages of its hours and keys.
+        See :meth:`read` for ``resolve``.
         """
         days = {day.isoformat() for day in touched.days}
         paths = [
@@ -119,6 +137,8 @@ class Snapshot:
         hours = covering_ranges((hour, hour) for hour in touched.hours)
         rows = self._scan(table, paths).where(within(_HOUR, hours) | F.col(_HOUR).isNull())
         rows = rows.where(within(touched.key, touched.ranges))
+        if resolve:
+            return resolve(rows, table)
         return _current_rows(rows, table).select(*table.columns)
 
     def read_by_day(self, table: Table) -> DataFrame:
@@ -160,15 +180,17 @@ class Transaction(Snapshot):
         """Add rows. Declared columns that ``rows`` lacks are null; other columns are left out."""
         self._add(self.entry(table), table, rows, highest_key)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, dealt: bool = False) -> DataFrame:
         """Insert or update one row per ``table.upsert_key``, or remove it if ``withdrawn`` is true.
 
         Only ``rows`` are written, as a new revision, so the cost does not grow with the table.
-        They are returned as read back from there.
+        They are returned as read back from there. Rows that are ``dealt`` by time already, as they
+        are after :func:`deal_by_time` or another upsert, are written without a shuffle.
         """
         if not table.upsert_key:
             raise ValueError(f"{table.name} has no upsert key")
-        return self._scan(table, self._add(self.entry(table), table, rows)).select(*table.columns)
+        written = self._add(self.entry(table), table, rows, dealt=dealt)
+        return self._scan(table, written).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
@@ -204,19 +226,24 @@ class Transaction(Snapshot):
         return json.dumps({"entries": entries, "stream_batches": self.stream_batches})
 
     def _add(
-        self, entry: Entry, table: Table, rows: DataFrame, highest_key: int | None = None
+        self,
+        entry: Entry,
+        table: Table,
+        rows: DataFrame,
+        highest_key: int | None = None,
+        dealt: bool = False,
     ) -> Collection[str]:
         """Write ``rows`` to new folders, record them in ``entry`` and return them."""
         entry.revision += 1
         rows = _conform(rows.withColumn("revision", F.lit(entry.revision)), _file_types(table))
-        written = self._write(table, rows)
+        written = self._write(table, rows, dealt)
         entry.folders |= written
         entry.highest_key = highest_key
         entry.table = max(entry.table, table, key=lambda declared: len(declared.columns))
         self.entries[table.name] = entry
         return written
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str | None]:
+    def _write(self, table: Table, rows: DataFrame, dealt: bool) -> dict[str, str | None]:
         path = f"{table.name}/{uuid.uuid4().hex}"
         location = f"{self.store.location}/{path}"
         if not table.time_column:
@@ -227,7 +254,7 @@ class Transaction(Snapshot):
         # Both layouts spread a busy day or sensor over as many tasks as it needs.
         if table.cluster_by:
             rows = rows.repartitionByRange(_DAY, *table.cluster_by)
-        else:
+        elif not dealt:
             rows = rows.hint("rebalance", _DAY)
         rows = rows.sortWithinPartitions(_DAY, *(table.cluster_by or (_HOUR, *table.upsert_key)))
         rows.write.options(**NO_SUCCESS_FILE).partitionBy(_DAY).parquet(location)
@@ -281,6 +308,51 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store
 
 
+def all_revisions(rows: DataFrame, table: Table) -> DataFrame:
+    """Every stored row with its ``revision`` and ``withdrawn``, whether it is current or not."""
+    return rows.select(*table.columns, *_REVISION_TYPES)
+
+
+def current_by_day(rows: DataFrame, table: Table) -> DataFrame:
+    """The current rows of a table keyed by a series and its time, with ``day`` and ``revision``.
+
+    Each day of a series lies together and in time order, so a window over it needs no shuffle.
+    """
+    time = F.col(table.time_column)
+    series = [name for name in table.upsert_key if name != table.time_column]
+    in_day = Window.partitionBy(*series, "day").orderBy(time, "revision")
+    is_replaced = F.lead("revision").over(in_day).isNotNull()
+    is_replaced &= F.lead(time).over(in_day).eqNullSafe(time)
+    return (
+        rows.withColumn("day", F.to_date(time))
+        .withColumn("replaced", is_replaced)
+        .where("NOT replaced AND withdrawn IS NOT TRUE")
+        .select(*table.columns, "day", "revision")
+    )
+
+
+def deal_by_time(rows: DataFrame, table: Table) -> DataFrame:
+    """Deal ``rows`` out in similar shares of consecutive hours, and add each row's ``_task``.
+
+    A busy hour is spread over several tasks, and the rows of a key stay together. Only one count
+    per hour is collected. ``rows`` is read twice, so it should be stored.
+    """
+    time = F.coalesce(table.time_column, instant(datetime.min))
+    timed = rows.withColumn("_start", bucket_start(time, "1 hour"))
+    counts = timed.groupBy("_start").agg(F.count("*").alias("_size"))
+    hours = counts.toArrow().sort_by("_start")
+    *before, total = accumulate(hours["_size"].to_pylist(), initial=0)
+    hours = rows.sparkSession.createDataFrame(
+        hours.append_column("_before", pa.array(before, pa.int64())),
+        counts.withColumn("_before", F.col("_size")).schema,
+    )
+    tasks = total // _ROWS_PER_TASK + 1
+    place = f"_before + pmod(xxhash64({', '.join(table.upsert_key)}), _size)"
+    task = F.expr(f"({place}) div {total // tasks + 1:d}").cast("int").alias("_task")
+    dealt = timed.join(F.broadcast(hours), "_start").select(*rows.columns, task)
+    return dealt.repartitionById(tasks, "_task")
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

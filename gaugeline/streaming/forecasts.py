@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.forecasting.evaluation import mean_absolute_error
-from gaugeline.forecasting.examples import temporal_split, with_next_value
+from gaugeline.forecasting.examples import stored_split, temporal_split, with_next_value
 from gaugeline.forecasting.fleet import fit_fleet_forest, predict
 from gaugeline.forecasting.fleet_model import FleetModel
 from gaugeline.forecasting.settings import FLEET_FOREST, ForestSettings
@@ -18,7 +18,7 @@ from gaugeline.operators.series import complete_pairs
 from gaugeline.runtime import materialize
 from gaugeline.schemas import Table
 from gaugeline.sources.footprint import Footprint
-from gaugeline.sources.store import Transaction
+from gaugeline.sources.store import Transaction, current_by_day
 from gaugeline.streaming.pairs import pair_minute_table
 
 LIVE_PREDICTIONS = pair_minute_table(
@@ -45,7 +45,8 @@ class ForecastScoring:
     model: FleetModel | None
 
     def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
-        transaction.upsert(LIVE_PREDICTIONS, predict(self.model, complete_pairs(changed)))
+        scored = predict(self.model, complete_pairs(changed))
+        transaction.upsert(LIVE_PREDICTIONS, scored, dealt=True)
 
 
 @dataclass
@@ -71,29 +72,31 @@ class ForecastRetraining:
         last = log.orderBy(F.desc("batch_no")).first() or _BEFORE_FIRST_BATCH
         model = self._model_at(transaction.spark, last.model_location)
         scored = predict(model, paired).withColumn("model_version", F.lit(last.serving_version))
-        transaction.upsert(LIVE_PREDICTIONS, scored)
+        transaction.upsert(LIVE_PREDICTIONS, scored, dealt=True)
 
-        nearby = transaction.read_around(LIVE_PREDICTIONS, touched.whole_days())
-        transaction.upsert(DAY_ENDS, _day_ends(nearby))
+        nearby = transaction.read_around(LIVE_PREDICTIONS, touched.whole_days(), current_by_day)
+        arrived = F.col("revision") == transaction.entry(LIVE_PREDICTIONS).revision
+        days = materialize(_day_summaries(nearby, arrived, last.serving_version), "day-summaries")
         other_ends = transaction.read(DAY_ENDS).where(within(touched.key, touched.ranges))
-        other_ends = other_ends.where(~F.col("day").isin(list(touched.days))).drop("day")
+        other_ends = other_ends.where(~F.col("day").isin(list(touched.days)))
+        transaction.upsert(DAY_ENDS, days.where("changed"))
         entry = {
             **last.asDict(),
-            **_live_errors(nearby.unionByName(other_ends), paired, last.serving_version).asDict(),
+            **_live_errors(days, other_ends, last.serving_version).asDict(),
             "batch_no": last.batch_no + 1,
             "model_version": last.serving_version,
             "action": "kept",
         }
         if model is None or (entry["live_mae"] or 0) > last.expected_mae * (1 + self.tolerance):
-            minutes = transaction.read(LIVE_PREDICTIONS).drop("predicted")
-            entry |= self._challenge(transaction, minutes, model, last)
+            minutes = transaction.read(LIVE_PREDICTIONS, resolve=current_by_day)
+            entry |= self._challenge(transaction, minutes.drop("predicted"), model, last)
         values = (F.lit(value).alias(name) for name, value in entry.items())
         transaction.append(FORECAST_LOG, transaction.spark.range(0, 1, 1, 1).select(*values))
 
     def _challenge(
         self, transaction: Transaction, minutes: DataFrame, serving: FleetModel | None, last: Row
     ) -> dict:
-        split = materialize(temporal_split(with_next_value(minutes)), "examples")
+        split = stored_split(temporal_split(with_next_value(minutes)))
         challenger = fit_fleet_forest(split.where("is_train"), forest=self.forest)
         if challenger is None:
             return {"action": "waiting"}
@@ -115,28 +118,58 @@ class ForecastRetraining:
         return self._loaded[location]
 
 
-def _day_ends(predictions: DataFrame) -> DataFrame:
-    values = (name for name in predictions.columns if name != "pair_id")
-    days = predictions.groupBy("pair_id", F.to_date("minute").alias("day"))
-    return days.agg(*(F.max_by(name, "minute").alias(name) for name in values))
+def _day_summaries(predictions: DataFrame, arrived: Column, version: int) -> DataFrame:
+    """Per pair and day: its last prediction, and the sums of the :func:`_checks` within the day.
 
+    Only ``arrived`` minutes count as actual values. If the day's first minute is one of them, it is
+    the ``opening`` against which the last prediction of an earlier day is checked.
+    """
+    in_day = Window.partitionBy("pair_id", "day").orderBy("minute")
+    checks = _checks(F.col("next_actual"), version)
+    values = (name for name in LIVE_PREDICTIONS.columns if name != "pair_id")
+    return (
+        predictions.withColumn("actual", F.when(arrived, F.col("temp")))
+        .withColumn("next_actual", F.lead("actual").over(in_day))
+        .groupBy("pair_id", "day")
+        .agg(
+            *(F.max_by(name, "minute").alias(name) for name in values),
+            *(F.sum(check).alias(name) for name, check in checks.items()),
+            F.min_by("actual", "minute").alias("opening"),
+            F.bool_or(arrived).alias("changed"),
+        )
+    )
 
-def _live_errors(predictions: DataFrame, arrived: DataFrame, version: int) -> Row:
-    """The errors of one model's predictions whose actual value is among the ``arrived`` minutes."""
-    actuals = arrived.select("pair_id", F.col("minute").alias("label_minute"))
+
+def _live_errors(days: DataFrame, other_ends: DataFrame, version: int) -> Row:
+    """One model's errors within the summarised ``days``, and from each day's end to the next."""
+    by_day = Window.partitionBy("pair_id").orderBy("day")
+    count, model_error, persistence_error = (
+        F.coalesce(F.sum(name), F.lit(0)) + F.coalesce(F.sum(check), F.lit(0))
+        for name, check in _checks(F.col("next_actual"), version).items()
+    )
     return (
-        with_next_value(predictions)
-        .where((F.col("model_version") == version) & F.col("predicted").isNotNull())
-        .join(actuals, ["pair_id", "label_minute"], "left_semi")
+        days.unionByName(other_ends, allowMissingColumns=True)
+        .withColumn("next_actual", F.lead("opening").over(by_day))
         .agg(
-            F.count("*").alias("n_checked"),
-            mean_absolute_error(F.col("predicted")).alias("live_mae"),
-            mean_absolute_error(F.col("temp")).alias("persistence_mae"),
+            count.alias("n_checked"),
+            F.try_divide(model_error, count).alias("live_mae"),
+            F.try_divide(persistence_error, count).alias("persistence_mae"),
         )
         .first()
     )
 
 
+def _checks(actual: Column, version: int) -> dict[str, Column]:
+    """What a prediction adds to one model's count and errors; null if it is not checked."""
+    is_own = (F.col("model_version") == version) & F.col("predicted").isNotNull()
+    added = {
+        "n_checked": F.lit(1),
+        "model_error": F.abs(actual - F.col("predicted")),
+        "persistence_error": F.abs(actual - F.col("temp")),
+    }
+    return {name: F.when(is_own & actual.isNotNull(), value) for name, value in added.items()}
+
+
 def _holdout_error(model: FleetModel | None, split: DataFrame) -> float | None:
     scored = predict(model, split.where("is_test"))
     return scored.agg(mean_absolute_error(F.col("predicted"))).first()[0]

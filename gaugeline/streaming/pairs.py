@@ -51,7 +51,7 @@ SLIDING_KPIS = Table(
 
 class PairView(Protocol):
     def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
-        """Bring the view up to date with ``changed(pair_id, minute, temp, aux)``."""
+        """Bring the view up to date with ``changed(pair_id, minute, temp, aux)``, dealt by time."""
 
 
 def start_pair_views(
@@ -62,13 +62,13 @@ def start_pair_views(
     every: str | None = None,
 ) -> StreamingQuery:
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
-        sums = [
-            F.sum(of_role(role, column)).alias(f"{role}_{name}")
+        shares = [
+            of_role(role, column).alias(f"{role}_{name}")
             for role in ROLES
             for name, column in (("n", "n_readings"), ("total", "total"))
         ]
         by_role = minute_totals(batch).join(pair_members(pairs), "sensor_id")
-        increments = by_role.groupBy(*PAIR_MINUTE).agg(*sums)
+        increments = by_role.select(*PAIR_MINUTE, *shares)
         totals, touched = accumulate(transaction, PAIR_TOTALS, increments)
         updates = (partial(view.update, transaction, pair_means(totals), touched) for view in views)
         concurrently(store.spark, *updates)
@@ -85,7 +85,7 @@ class PairedMinutes:
     """The minutes in which both sensors have reported, however far apart their readings arrived."""
 
     def update(self, transaction: Transaction, changed: DataFrame, touched: Footprint) -> None:
-        transaction.upsert(PAIRED_MINUTES, complete_pairs(changed))
+        transaction.upsert(PAIRED_MINUTES, complete_pairs(changed), dealt=True)
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import re
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from gaugeline.forecasting.fleet import predict
 from gaugeline.forecasting.settings import ForestSettings
 from gaugeline.jobs.ingest import ingest_summary
 from gaugeline.jobs.training import load_fleet_model, save_fleet_model
+from gaugeline.jobs.upkeep import accumulate
 from gaugeline.plans import streams, streams_sql
 from gaugeline.schemas import READINGS, SENSOR_PAIRS, SERIAL_LOGS, STAGED_READINGS
 from gaugeline.sources.store import Transaction
@@ -116,6 +120,31 @@ def test_one_late_reading_rereads_a_small_part_of_its_day(spark, store, lookups)
     assert values(sensors.stored_minute_means(store).where("n_readings > 1")) == [(7, at(), 2, 2)]
 
 
+def test_totals_add_to_the_newest_revision_at_any_time(spark, store):
+    table, transaction = sensors.MINUTE_TOTALS, store.begin()
+    # The session's zone skips the first of these hours and has the third twice.
+    times = [datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 3), datetime(2025, 11, 2, 1), None]
+    for total in (9.0, 1.0):
+        transaction.upsert(table, frame(spark, table, [(1, time, 1, total) for time in times]))
+    others = [(2, at(), 5, 5.0, True), (3, at(), 5, 5.0, False), (4, at(), 5, 5.0, False)]
+    transaction.upsert(table, frame(spark, f"{table.schema}, withdrawn boolean", others))
+
+    increments = [(1, time, 1, 2.0) for time in times] * 2 + [(2, at(), 1, 7.0), (3, at(), 0, None)]
+    changed, _ = accumulate(transaction, table, frame(spark, table, increments))
+    expected = [(1, time, 3, 5.0) for time in times] + [(2, at(), 1, 7.0), (3, at(), 5, 5.0)]
+    assert sorted_values(changed) == sorted_values(frame(spark, table, expected))
+    assert accumulate(transaction, table, frame(spark, table, []))[0].isEmpty()
+
+
+def test_a_busy_hour_is_added_up_by_many_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr("gaugeline.sources.store._ROWS_PER_TASK", 500)
+    rows = [(n, at(), 1, 1.0) for n in range(2000)] + [(1, at(-60 * n), 1, 1.0) for n in (1, 2, 3)]
+    table = sensors.MINUTE_TOTALS
+    changed, _ = accumulate(store.begin(), table, frame(spark, table, rows))
+    sizes = [spark.read.parquet(path).count() for path in changed.inputFiles()]
+    assert (len(sizes), sum(sizes)) == (5, 2003) and max(sizes) <= 500
+
+
 def test_one_redelivery_rereads_a_small_part_of_the_quarantine(spark, store, lookups):
     refused = [(n, 1, None, 404, f"2025-07-0{n % 10} 08:00:00", "1") for n in range(1000)]
     deliveries = (frame(spark, STAGED_READINGS, rows) for rows in (refused, refused[1:2]))
@@ -186,6 +215,44 @@ def test_a_far_future_reading_costs_no_history_and_a_long_silence_no_check(spark
     assert log[2].live_mae == pytest.approx(0, abs=1e-6)
 
 
+def test_a_batch_shuffles_once_for_totals_and_once_for_checks(spark, store, deliver, monkeypatch):
+    job = pair_job(spark, store, forecasts.ForecastRetraining(100, forest=SMALL_FOREST))
+    deliver(job, *((sensor, m, m % 7) for sensor in (1, 2) for m in range(20)))
+    shuffles, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        shuffles[path] = len(re.findall(r"\bExchange ", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    deliver(job, (1, 3, 3), (1, 20, 6), (2, 20, 6))
+    for name, expected in {"pair_totals": 1, "live_predictions": 0, "day-summaries": 1}.items():
+        assert [count for path, count in shuffles.items() if name in path] == [expected], name
+
+
+def test_late_minutes_check_the_prediction_before_them_on_any_day(spark, store, deliver):
+    job, day = pair_job(spark, store, forecasts.ForecastRetraining(1e9, forest=SMALL_FOREST)), 1440
+    live = [day, day + 2, day + 3, 3 * day, 3 * day + 1, 5 * day, 7 * day]
+    late = [5, day + 1, day + 3, 2 * day, 3 * day + 1, 7 * day]
+    for batch, minutes in enumerate((range(40), live, late)):
+        temperatures = [(1, m, 20 + batch + m * m % 11) for m in minutes]
+        deliver(job, *temperatures, *((2, m, 1) for m in minutes))
+
+    rows = store.read(forecasts.LIVE_PREDICTIONS).orderBy("minute").collect()
+    errors = [
+        (abs(actual.temp - row.predicted), abs(actual.temp - row.temp))
+        for row, actual in zip(rows, rows[1:])
+        if row.model_version == 1 and actual.minute in map(at, late)
+    ]
+    last = store.read(forecasts.FORECAST_LOG).orderBy("batch_no").collect()[-1]
+    assert last.n_checked == len(errors) == 5
+    means = [sum(own) / len(own) for own in zip(*errors)]
+    assert [last.live_mae, last.persistence_mae] == pytest.approx(means)
+    ends = {row.minute.date(): (row.minute, row.temp) for row in rows}
+    assert sorted_values(store.read(forecasts.DAY_ENDS), "minute", "temp") == list(ends.values())
+
+
 def test_a_backfill_trains_on_its_first_batch_and_tracks_the_later_ones(spark, small_dir):
     first, *later = streams.stream_forecast_retraining(spark, small_dir).collect()
     assert (first.action, first.n_checked, first.serving_version) == ("trained", 0, 1)
